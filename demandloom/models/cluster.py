@@ -1,0 +1,104 @@
+"""Tree models that the whole cluster fits together with MLlib, on training sets of any size."""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml import Transformer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from demandloom.kernels.boosting import MISSING, Boosting, Node
+from demandloom.runtime import materialize, new_folder
+
+# Each level of each tree is a Spark job, so small training sets get few tasks and large ones full tasks.
+_SMALLEST_TASK_ROWS = 5_000
+_LARGEST_TASK_ROWS = 500_000
+
+
+@dataclass(frozen=True)
+class Forest:
+    """Settings of a random forest. Each split chooses among ``column_share`` of the inputs."""
+
+    tree_cnt: int = 24
+    max_depth: int = 9
+    min_leaf_rows: int = 5
+    column_share: float = 1 / 3
+    bins: int = 64
+    seed: int = 42
+
+
+def training_set(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The training examples as MLlib vectors, stored in a layout that depends on their keys alone.
+
+    MLlib draws its samples by partition and position, so this is what makes reruns agree.
+    """
+    train = examples.where(~F.col("is_test"))
+    rows = train.count()
+    if not rows:
+        raise ValueError("there are no training rows")
+    tasks = math.ceil(max(math.sqrt(rows / _SMALLEST_TASK_ROWS), rows / _LARGEST_TASK_ROWS))
+    laid_out = train.repartition(tasks, *keys).sortWithinPartitions(*keys)
+    return materialize(laid_out.select(_vector(), F.col("label").cast("double")))
+
+
+def fit_boosted(train: DataFrame, settings: Boosting) -> GBTRegressionModel:
+    """Fit boosted trees to a :func:`training_set`.
+
+    MLlib grows whole levels, so ``max_leaves`` acts as a limit on depth. It also fits trees to twice the
+    residual, so its step is half the learning rate.
+    """
+    return GBTRegressor(
+        maxIter=settings.tree_cnt,
+        stepSize=settings.learning_rate / 2,
+        maxDepth=min(settings.max_depth, math.ceil(math.log2(settings.max_leaves))),
+        minInstancesPerNode=settings.min_leaf_rows,
+        subsamplingRate=settings.row_share,
+        featureSubsetStrategy=str(float(settings.column_share)),
+        maxBins=settings.bins,
+        seed=settings.seed,
+    ).fit(train)
+
+
+def fit_forest(train: DataFrame, settings: Forest) -> RandomForestRegressionModel:
+    """Fit a random forest to a :func:`training_set`."""
+    return RandomForestRegressor(
+        numTrees=settings.tree_cnt,
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_leaf_rows,
+        featureSubsetStrategy=str(float(settings.column_share)),
+        maxBins=settings.bins,
+        seed=settings.seed,
+    ).fit(train)
+
+
+def predict(examples: DataFrame, **models: Transformer) -> DataFrame:
+    """The test examples without their features, and each model's unrounded forecast under its keyword."""
+    scored = examples.where("is_test").withColumn("features", _vector())
+    for name, model in models.items():
+        scored = model.transform(scored).withColumnRenamed("prediction", name)
+    return scored.drop("features", "is_test")
+
+
+def model_nodes(spark: SparkSession, model: GBTRegressionModel) -> list[Node]:
+    """The nodes of a fitted model, whose number its settings bound. Only MLlib's saved form shows their row counts."""
+    folder = new_folder(spark, "model")
+    model.save(folder)
+    is_leaf = F.col("nodeData.leftChild") < 0
+    nodes = spark.read.parquet(f"{folder}/data").select(
+        "treeID",
+        "nodeData.id",
+        "nodeData.leftChild",
+        "nodeData.rightChild",
+        "nodeData.split.featureIndex",
+        F.when(is_leaf, 0.0).otherwise(F.col("nodeData.split.leftCategoriesOrThreshold")[0]),
+        F.when(is_leaf, F.col("nodeData.prediction") * F.lit(model.treeWeights)[F.col("treeID")]).otherwise(0.0),
+        "nodeData.rawCount",
+    )
+    return [Node(*row) for row in nodes.collect()]
+
+
+def _vector() -> Column:
+    return array_to_vector(F.transform("features", lambda value: F.coalesce(value, F.lit(MISSING)))).alias("features")
