@@ -4,10 +4,10 @@ A *lane* is the part of a series that history runs along: the same hour of earli
 weekday of earlier weeks, or the whole series. It is given as an ordered window. Offsets count rows,
 not calendar time, so a missing day is skipped, and they give null before the lane starts.
 
-Functions that make a family of columns return them by name, ready for ``withColumns``.
+A family of features, such as 29 lags, is one array column. That keeps plans small; :func:`unpack` gives it columns.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,14 +18,9 @@ def numbered(prefix: str, numbers: Iterable[int]) -> list[str]:
     return [f"{prefix}{number}" for number in numbers]
 
 
-def pack(prefix: str, numbers: Iterable[int]) -> Column:
-    """A numbered family as one array column, named without the number."""
-    return F.array(*numbered(prefix, numbers)).alias(prefix)
-
-
 def unpack(array: str, numbers: Iterable[int]) -> list[Column]:
     """The elements of an array column as a numbered family."""
-    return [F.col(array)[position].alias(name) for position, name in enumerate(numbered(array, numbers))]
+    return [F.expr(f"`{array}`[{position}] AS `{name}`") for position, name in enumerate(numbered(array, numbers))]
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -58,9 +53,10 @@ def forward_fill(column: str, period: WindowSpec) -> Column:
     return F.last(column, ignorenulls=True).over(so_far(period))
 
 
-def lags(column: str, lane: WindowSpec, offsets: Iterable[int], prefix: str, stride: int = 1) -> dict[str, Column]:
-    """For each offset N, the value N times ``stride`` rows earlier."""
-    return {f"{prefix}{offset}": F.lag(column, offset * stride).over(lane) for offset in offsets}
+def lags(column: str, lane: WindowSpec, offsets: Iterable[int]) -> Column:
+    """An array with the value so many rows earlier, for each offset."""
+    value = F.col(column)
+    return F.array(*(F.lag(value, offset).over(lane) for offset in offsets))
 
 
 def trailing_mean(column: str, lane: WindowSpec, size: int) -> Column:
@@ -68,19 +64,32 @@ def trailing_mean(column: str, lane: WindowSpec, size: int) -> Column:
     return F.avg(column).over(lane.rowsBetween(-size, -1))
 
 
-def trailing_means(column: str, lane: WindowSpec, sizes: Iterable[int], prefix: str) -> dict[str, Column]:
-    """One :func:`trailing_mean` per size."""
-    return {f"{prefix}{size}": trailing_mean(column, lane, size) for size in sizes}
+def trailing_means(column: str, lane: WindowSpec, sizes: Iterable[int]) -> Column:
+    """An array with one :func:`trailing_mean` per size."""
+    return F.array(*(trailing_mean(column, lane, size) for size in sizes))
+
+
+def trailing_count_means(column: str, lane: WindowSpec, sizes: Sequence[int]) -> Column:
+    """:func:`trailing_means` of an integer column, at a cost that does not grow with the sizes.
+
+    Each mean is the difference between two running totals, which only integers give exactly.
+    """
+    total, seen = F.coalesce(F.sum(column).over(earlier(lane)), F.lit(0)), F.count(column).over(earlier(lane))
+    older_totals = F.array(*(F.lag(total, size, 0).over(lane) for size in sizes))
+    older_seen = F.array(*(F.lag(seen, size, 0).over(lane) for size in sizes))
+    return F.zip_with(older_totals, older_seen, lambda before, skipped: F.try_divide(total - before, seen - skipped))
+
+
+def step_changes(lagged: str, count: int) -> Column:
+    """From an array of consecutive lags, the relative change of each of the first ``count`` over the next older one."""
+    newer, older = F.slice(lagged, 1, count), F.slice(lagged, 2, count)
+    return F.zip_with(newer, older, lambda new, old: F.try_divide(new - old, old))
 
 
-def lag_changes(lag_prefix: str, triples: Mapping[int, tuple[int, int, int]], prefix: str) -> dict[str, Column]:
-    """For each numbered triple (a, b, c) of existing lag columns, (lag a - lag b) / lag c."""
-    return {
-        f"{prefix}{number}": F.try_divide(F.col(f"{lag_prefix}{a}") - F.col(f"{lag_prefix}{b}"), f"{lag_prefix}{c}")
-        for number, (a, b, c) in triples.items()
-    }
+def lag_changes(lagged: str, offsets: Sequence[int], triples: Iterable[tuple[int, int, int]]) -> Column:
+    """From an array of the lags at ``offsets``, an array of (lag a - lag b) / lag c for each triple (a, b, c)."""
 
+    def lag(offset: int) -> Column:
+        return F.col(lagged)[offsets.index(offset)]
 
-def step_changes(lag_prefix: str, offsets: Iterable[int], prefix: str) -> dict[str, Column]:
-    """For each offset, the relative change of that lag column over the next older one."""
-    return lag_changes(lag_prefix, {offset: (offset, offset + 1, offset + 1) for offset in offsets}, prefix)
+    return F.array(*(F.try_divide(lag(a) - lag(b), lag(c)) for a, b, c in triples))

@@ -37,7 +37,7 @@ def varies(value: Column | str) -> Column:
     return F.min(value) < F.max(value)
 
 
-def row_mean(*columns: str) -> Column:
+def row_mean(*columns: Column) -> Column:
     """The mean across columns, skipping nulls; null if all are null."""
     summed = reduce(add, (F.coalesce(column, F.lit(0)) for column in columns))
     return F.try_divide(summed, reduce(add, (flag(F.isnotnull(column)) for column in columns)))

@@ -1 +1 @@
-"""Small NumPy routines for the recursive arithmetic that SQL cannot state. Each runs inside a task, on bounded input."""
+"""NumPy routines for the recursive arithmetic that SQL cannot state. Each runs inside a task, on bounded input."""

@@ -3,8 +3,6 @@
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-# Autoregressive roots are pulled in to this modulus, so that a forecast cannot explode.
-_LARGEST_ROOT = 0.999
 # Directions in which the regressors vary less than this, relative to the strongest, are rounding noise.
 _COLLINEAR = 1e-9
 
@@ -19,7 +17,7 @@ def forecast(history: np.ndarray, steps: int, order: tuple[int, int, int]) -> np
     start = max(p, q)
     regressors = np.hstack([_lagged(changes, p, start), _lagged(shocks, q, start)])
     weights = _regress(regressors, (changes - shocks)[start:])
-    ar, ma = _stationary(weights[:p]), weights[p:]
+    ar, ma = _damped(weights[:p]), weights[p:]
 
     known = len(changes)
     changes, shocks = np.append(changes, np.zeros(steps)), np.append(shocks, np.zeros(steps))
@@ -47,6 +45,7 @@ def _regress(regressors: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.linalg.lstsq(regressors, target, rcond=_COLLINEAR)[0]
 
 
-def _stationary(ar: np.ndarray) -> np.ndarray:
-    largest = np.abs(np.roots(np.append(1, -ar))).max(initial=0)
-    return ar if largest <= _LARGEST_ROOT else ar * (_LARGEST_ROOT / largest) ** np.arange(1, len(ar) + 1)
+def _damped(ar: np.ndarray) -> np.ndarray:
+    """Pull the roots back onto the unit circle if one lies outside, so that a forecast cannot explode."""
+    largest = np.abs(np.roots(np.append(1, -ar))).max(initial=1)
+    return ar / largest ** np.arange(1, len(ar) + 1)

@@ -9,11 +9,13 @@ import numpy as np
 
 # Stands for a missing input. It lies below every real value, so one split can set missing values apart.
 MISSING = float(np.finfo(np.float32).min)
+# From this many rows on, histograms are filled one input at a time, which keeps the work in the cache.
+_MANY_ROWS = 2000
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of a boosted-tree model. Each tree sees ``row_share`` of the rows and ``column_share`` of the inputs."""
+    """Settings of a boosted model. Each tree sees ``row_share`` of the rows and ``column_share`` of the inputs."""
 
     tree_cnt: int = 100
     learning_rate: float = 0.1
@@ -27,155 +29,159 @@ class Boosting:
 
 
 class Node(NamedTuple):
-    """A tree node. Inputs up to ``threshold`` go left; ``left`` is -1 in a leaf, which adds ``value`` to the forecast."""
+    """A tree node; 0 is the root. Inputs up to ``threshold`` go left. A leaf has no children and adds ``value``."""
 
     tree: int
     node: int
-    left: int
-    right: int
-    feature: int
-    threshold: float
     value: float
     row_cnt: float
+    left: int = -1
+    right: int = -1
+    feature: int = -1
+    threshold: float = 0.0
 
 
 class Binned(NamedTuple):
-    """Inputs as bin numbers, one row per input, and each bin's upper edge. Training examples come first."""
+    """Inputs as bin numbers, one row per input, and each input's bin edges. Training examples come first."""
 
     codes: np.ndarray
-    edges: np.ndarray
-
-
-class _Splits(NamedTuple):
-    """Leaves split in one step. The larger child keeps its parent's leaf number and the smaller gets a new one."""
-
-    parents: np.ndarray
-    smaller: np.ndarray
-    features: np.ndarray
-    cuts: np.ndarray
-    smaller_is_right: np.ndarray
+    edges: list[np.ndarray]
 
 
 def bin_inputs(inputs: np.ndarray, train_rows: int, bins: int) -> Binned:
-    """Bin an (examples, inputs) matrix at quantiles of its first ``train_rows`` rows."""
+    """Bin an (examples, inputs) matrix at edges that are taken from its first ``train_rows`` rows."""
     codes = np.empty(inputs.shape[::-1], np.min_scalar_type(bins - 1))
-    edges = np.full((inputs.shape[1], bins), np.inf)
-    for feature in range(inputs.shape[1]):
-        values = np.fmax(inputs[:, feature], MISSING)
-        ordered = np.sort(values[:train_rows])
-        steps = np.flatnonzero(ordered[1:] > ordered[:-1])
-        if len(steps) >= bins:
-            steps = steps[np.unique(np.searchsorted(steps[:-1], np.linspace(steps[0], train_rows, bins)[:-1]))]
-        edges[feature, : len(steps)] = (ordered[steps].astype(np.float64) + ordered[steps + 1]) / 2
-        codes[feature] = np.searchsorted(edges[feature, : len(steps)], values)
+    edges = []
+    for feature, column in enumerate(inputs.T):
+        values = np.nan_to_num(column, nan=MISSING)
+        edges.append(_bin_edges(values[:train_rows], bins))
+        codes[feature] = np.searchsorted(edges[feature], values)
     return Binned(codes, edges)
 
 
+def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
+    """Edges between distinct values. The least value, which may be the missing one, always has its own bin.
+
+    Plain quantiles would put all of the few largest series, which hold most of the demand, into the top bin.
+    So the edges follow the number of rows in part, and in part the distance between the values.
+    """
+    distinct, counts = np.unique(values, return_counts=True)
+    middles = (distinct[:-1].astype(np.float64) + distinct[1:]) / 2
+    if len(middles) < bins:
+        return middles
+    by_rows = np.cumsum(counts[1:-1])
+    by_distance = np.cumsum(np.sqrt(counts[1:-1] * (middles[1:] - distinct[1:-1])))
+    progress = np.append(0, by_rows / by_rows[-1] + by_distance / by_distance[-1])
+    return middles[np.unique(np.searchsorted(progress, np.linspace(0, 2, bins)[:-1]))]
+
+
 def fit_predict(binned: Binned, labels: np.ndarray, settings: Boosting) -> np.ndarray:
     """Fit on the labelled examples and return the forecasts of the examples after them."""
     forecasts = np.full(binned.codes.shape[1], labels.mean())
-    for _ in _boost(binned, labels, forecasts, settings):
+    for _ in _add_trees(forecasts, binned.codes, labels, settings):
         pass
     return forecasts[len(labels) :]
 
 
-def fit_nodes(binned: Binned, labels: np.ndarray, settings: Boosting) -> list[Node]:
+def fit_nodes(binned: Binned, labels: np.ndarray, settings: Boosting) -> Iterator[Node]:
     """The model of :func:`fit_predict` as nodes. Tree 0 is a single leaf that holds the mean label."""
-    nodes = [Node(0, 0, -1, -1, -1, 0.0, labels.mean(), len(labels))]
+    yield Node(0, 0, labels.mean(), len(labels))
     forecasts = np.full(binned.codes.shape[1], labels.mean())
-    for tree, (inputs, steps, values, sizes) in enumerate(_boost(binned, labels, forecasts, settings), start=1):
-        built = [Node(tree, leaf, -1, -1, -1, 0.0, *figures) for leaf, figures in enumerate(zip(values, sizes))]
-        subtrees = list(built)
-        for parent, smaller, feature, cut, is_right in (split for step in reversed(steps) for split in zip(*step)):
-            left, right = (subtrees[parent], subtrees[smaller]) if is_right else (subtrees[smaller], subtrees[parent])
-            test = inputs[feature], binned.edges[inputs[feature], cut]
-            subtrees[parent] = Node(tree, len(built), left.node, right.node, *test, 0.0, left.row_cnt + right.row_cnt)
-            built.append(subtrees[parent])
-        nodes += built
-    return nodes
-
-
-def _boost(binned: Binned, labels: np.ndarray, forecasts: np.ndarray, settings: Boosting) -> Iterator[tuple]:
-    """Add trees to ``forecasts`` in place, and yield each one's inputs, splits, leaf values and leaf sizes."""
+    for tree, (inputs, splits, values, sizes) in enumerate(_add_trees(forecasts, binned.codes, labels, settings), 1):
+        for node, (value, size) in enumerate(zip(values, sizes)):
+            if node in splits:
+                feature, cut, left = splits[node]
+                yield Node(tree, node, value, size, left, left + 1, inputs[feature], binned.edges[inputs[feature]][cut])
+            else:
+                yield Node(tree, node, value, size)
+
+
+def _add_trees(forecasts: np.ndarray, codes: np.ndarray, labels: np.ndarray, settings: Boosting) -> Iterator[tuple]:
+    """Improve ``forecasts`` in place, and yield each tree's inputs, splits, node values and node sizes."""
     random = np.random.default_rng(settings.seed)
-    width, train_rows = len(binned.codes), len(labels)
-    drawn = max(1, math.ceil(width * settings.column_share))
-    grid = 2.0 ** train_rows.bit_length()
+    (width, examples), train_rows = codes.shape, len(labels)
+    rows, learning_rows = np.arange(examples), train_rows
+    grid, step = 2.0 ** train_rows.bit_length(), np.empty(examples)
     for _ in range(settings.tree_cnt):
         residuals = labels - forecasts[:train_rows]
         scale = 4 * np.abs(residuals).sum()
         if scale == 0:
             return
-        # A row weighs 1 plus its residual, shrunk so that all residuals together stay below one half. The nearest
-        # whole number to a sum of weights is then a row count and the rest a residual sum: one histogram holds both.
-        # Snapping the weights to a binary grid makes every sum exact, so equally good splits tie the same way each time.
+        # A row weighs 1 plus its residual, shrunk so that all residuals together stay below one half. The whole
+        # number nearest to a sum of weights is then a row count and the rest a residual sum: one histogram holds
+        # both. On a binary grid all these sums are exact, so equally good splits always tie the same way.
         weights = (residuals / scale + (1 + grid)) - grid
+        inputs = np.sort(random.permutation(width)[: math.ceil(width * settings.column_share)])
         if settings.row_share < 1:
-            weights *= random.random(train_rows, np.float32) < settings.row_share
-        inputs = np.sort(random.permutation(width)[:drawn])
-        leaf_of, totals, steps = _grow(binned.codes[inputs], weights, settings)
+            drawn = random.random(train_rows, np.float32) < settings.row_share
+            rows[:train_rows] = np.concatenate([drawn.nonzero()[0], (~drawn).nonzero()[0]])
+            learning_rows = np.count_nonzero(drawn)
+
+        splits, leaves, totals = _grow(codes[inputs], weights, rows, learning_rows, settings)
         sizes = np.rint(totals)
         values = settings.learning_rate * scale * (totals - sizes) / np.maximum(sizes, 1)
-        forecasts += values[leaf_of]
-        yield inputs, steps, values, sizes
+        for leaf, members in leaves.items():
+            step[members] = values[leaf]
+        forecasts += step
+        yield inputs, splits, values, sizes
 
 
-def _grow(codes: np.ndarray, weights: np.ndarray, settings: Boosting) -> tuple[np.ndarray, np.ndarray, list[_Splits]]:
-    """Grow one tree; return each example's leaf, each leaf's summed weight and the splits.
+def _grow(codes: np.ndarray, weights: np.ndarray, rows: np.ndarray, learning_rows: int, settings: Boosting) -> tuple:
+    """Grow a tree from the first ``learning_rows`` of ``rows``; the others only follow its splits.
 
-    Each of ``max_depth`` steps spends an even part of the leaves that are left on the splits that gain most.
+    Each of ``max_depth`` steps spends an even part of the remaining leaves on the splits that gain most. Returns
+    the (input, bin, left child) of each split node, the rows of each leaf and the summed weight of each node.
     """
-    width, examples = codes.shape
-    everyone = np.arange(examples)
-    counted = np.zeros(examples, bool)
-    counted[: len(weights)] = weights > 0
-    leaf_of = np.zeros(examples, np.intp)
-    below = np.empty((settings.max_leaves, width * settings.bins))
-    gains, cells = np.zeros(settings.max_leaves), np.zeros(settings.max_leaves, np.intp)
-
-    below[:1] = _cumulative_histograms(codes, weights, counted.nonzero()[0], 0, 1, settings.bins)
-    changed, leaves, steps = everyone[:1], 1, []
+    capacity = 2 * settings.max_leaves - 1
+    below = np.empty((capacity, len(codes) * settings.bins))
+    gains, cells = np.zeros(capacity), np.zeros(capacity, np.intp)
+    below[:1] = _cumulative_histograms(codes, weights, [rows[:learning_rows]], settings.bins)
+    splits, leaves, judged, nodes = {}, {0: rows}, 0, 1
     for steps_left in range(settings.max_depth, 0, -1):
-        gains[changed], cells[changed] = _best_splits(below[changed], settings.min_leaf_rows)
-        budget = min(math.ceil((settings.max_leaves - leaves) / steps_left), np.count_nonzero(gains))
+        gains[judged:nodes], cells[judged:nodes] = _best_splits(below[judged:nodes], settings.min_leaf_rows)
+        budget = min(math.ceil((settings.max_leaves - len(leaves)) / steps_left), np.count_nonzero(gains))
         if budget == 0:
             break
         parents = (-gains).argsort(kind="stable")[:budget]
-        smaller = np.arange(leaves, leaves + budget)
-        features, cuts = np.divmod(cells[parents], settings.bins)
-        smaller_is_right = 2 * below[parents, cells[parents]] > below[parents, -1]
-        steps.append(_Splits(parents, smaller, features, cuts, smaller_is_right))
-
-        tested, target = np.zeros((2, leaves), np.intp)
-        tested[parents], target[parents] = features * examples, smaller
-        moves = np.zeros((leaves, settings.bins), bool)
-        moves[parents] = (np.arange(settings.bins) > cuts[:, None]) == smaller_is_right[:, None]
-        moved = moves.take(leaf_of * settings.bins + codes.take(tested.take(leaf_of) + everyone)).nonzero()[0]
-        leaf_of[moved] = target.take(leaf_of.take(moved))
-
-        moved = moved[counted.take(moved)]
-        fresh = _cumulative_histograms(codes, weights, moved, leaf_of.take(moved) - leaves, budget, settings.bins)
-        below[smaller] = fresh
-        below[parents] -= fresh
-        changed, leaves = np.concatenate([parents, smaller]), leaves + budget
-    return leaf_of, below[:leaves, -1], steps
-
-
-def _cumulative_histograms(codes, weights, rows, slots, slot_cnt: int, bins: int) -> np.ndarray:
-    """Per slot, input and bin, the summed weight of the slot's rows in that bin or below."""
-    width = len(codes)
-    cells = np.arange(0, width * bins, bins)[:, None] + slots * (width * bins) + codes.take(rows, axis=1)
-    repeated = weights.take(rows)[None].repeat(width, axis=0)
-    sums = np.bincount(cells.ravel(), repeated.ravel(), slot_cnt * width * bins)
-    return sums.reshape(slot_cnt, width, bins).cumsum(axis=2).reshape(slot_cnt, -1)
+        gains[parents], judged = 0, nodes
+        smaller, larger, smaller_rows = [], [], []
+        for parent, cell in zip(parents.tolist(), cells[parents].tolist()):
+            feature, cut = divmod(cell, settings.bins)
+            members, splits[parent] = leaves.pop(parent), (feature, cut, nodes)
+            goes_right = codes[feature].take(members) > cut
+            leaves[nodes], leaves[nodes + 1] = members.compress(~goes_right), members.compress(goes_right)
+            left_size, size = round(below.item(parent, cell)), round(below.item(parent, -1))
+            side = int(2 * left_size > size)
+            smaller.append(nodes + side)
+            larger.append(nodes + 1 - side)
+            smaller_rows.append(leaves[nodes + side][: min(left_size, size - left_size)])
+            nodes += 2
+        # Only the smaller child is counted; the larger one is what remains of the parent.
+        below[smaller] = counted = _cumulative_histograms(codes, weights, smaller_rows, settings.bins)
+        below[larger] = below[parents] - counted
+    return splits, leaves, below[:nodes, -1]
+
+
+def _cumulative_histograms(codes: np.ndarray, weights: np.ndarray, groups: list[np.ndarray], bins: int) -> np.ndarray:
+    """Per group of rows, input and bin, the summed weight of the group's rows in that bin or below."""
+    rows, span = np.concatenate(groups), len(groups) * bins
+    starts = np.arange(0, span, bins).repeat([len(group) for group in groups])
+    weights, codes = weights.take(rows), codes.take(rows, axis=1)
+    if len(rows) >= _MANY_ROWS:
+        sums = np.array([np.bincount(starts + column, weights, span) for column in codes])
+    else:
+        cells = codes + starts
+        cells += np.arange(0, len(codes) * span, span)[:, None]
+        sums = np.bincount(cells.ravel(), weights[None].repeat(len(codes), axis=0).ravel(), len(codes) * span)
+    return sums.reshape(len(codes), -1, bins).cumsum(axis=2).swapaxes(0, 1).reshape(len(groups), -1)
 
 
 def _best_splits(below: np.ndarray, min_leaf_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per leaf, the largest drop in squared error that a split offers, and the histogram cell it cuts at."""
+    """Per node, the largest drop in squared error that a split offers, and the histogram cell it cuts at."""
     total = below[:, -1:]
     size, left = np.maximum(np.rint(total), 1), np.rint(below)
     balance = left * (size - left)
-    allowed = balance >= min_leaf_rows * np.maximum(size - min_leaf_rows, min_leaf_rows)
-    scores = np.square(below - left * (total / size)) * allowed / np.maximum(balance, 1)
+    np.putmask(balance, balance < min_leaf_rows * np.maximum(size - min_leaf_rows, min_leaf_rows), np.inf)
+    scores = np.square(below - left * (total / size)) / balance
     cells = scores.argmax(axis=1)
     return scores[np.arange(len(cells)), cells] * size[:, 0], cells

@@ -41,6 +41,10 @@ class Network:
         """The network's output for each sequence."""
         return self._forward(sequences)[0]
 
+    def loss(self, sequences: np.ndarray, targets: np.ndarray) -> float:
+        """The mean squared error of the outputs."""
+        return float(np.square(self.predict(sequences) - targets).mean())
+
     def train(self, sequences: np.ndarray, targets: np.ndarray) -> Iterator[float]:
         """Train in shuffled batches, and yield after each epoch the mean squared error met during it."""
         momentum, variance = np.zeros_like(self.weights), np.zeros_like(self.weights)
@@ -54,7 +58,8 @@ class Network:
                 updates += 1
                 momentum += (1 - _MOMENTUM_DECAY) * (gradient - momentum)
                 variance += (1 - _VARIANCE_DECAY) * (gradient * gradient - variance)
-                rate = self.settings.learning_rate * (1 - _VARIANCE_DECAY**updates) ** 0.5 / (1 - _MOMENTUM_DECAY**updates)
+                warm_up = (1 - _VARIANCE_DECAY**updates) ** 0.5 / (1 - _MOMENTUM_DECAY**updates)
+                rate = self.settings.learning_rate * warm_up
                 self.weights -= rate * momentum / (np.sqrt(variance) + _EPSILON)
             # Momentum of idle units decays into subnormal numbers, on which processors are very slow.
             momentum[np.abs(momentum) < 1e-25] = 0

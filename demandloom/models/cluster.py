@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +22,8 @@ _LARGEST_TASK_ROWS = 500_000
 class Forest:
     """Settings of a random forest. Each split chooses among ``column_share`` of the inputs."""
 
-    tree_cnt: int = 24
-    max_depth: int = 9
+    tree_cnt: int = 20
+    max_depth: int = 8
     min_leaf_rows: int = 5
     column_share: float = 1 / 3
     bins: int = 64
@@ -44,33 +44,24 @@ def training_set(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
     return materialize(laid_out.select(_vector(), F.col("label").cast("double")))
 
 
-def fit_boosted(train: DataFrame, settings: Boosting) -> GBTRegressionModel:
-    """Fit boosted trees to a :func:`training_set`.
-
-    MLlib grows whole levels, so ``max_leaves`` acts as a limit on depth. It also fits trees to twice the
-    residual, so its step is half the learning rate.
-    """
+def fit(train: DataFrame, settings: Boosting | Forest) -> Transformer:
+    """Fit boosted trees or a random forest to a :func:`training_set`."""
+    shared = {
+        "minInstancesPerNode": settings.min_leaf_rows,
+        "featureSubsetStrategy": str(float(settings.column_share)),
+        "maxBins": settings.bins,
+        "seed": settings.seed,
+    }
+    if isinstance(settings, Forest):
+        return RandomForestRegressor(numTrees=settings.tree_cnt, maxDepth=settings.max_depth, **shared).fit(train)
     return GBTRegressor(
         maxIter=settings.tree_cnt,
+        # MLlib fits each tree to twice the residual.
         stepSize=settings.learning_rate / 2,
+        # It grows whole levels, so a limit on leaves can only act as a limit on depth.
         maxDepth=min(settings.max_depth, math.ceil(math.log2(settings.max_leaves))),
-        minInstancesPerNode=settings.min_leaf_rows,
         subsamplingRate=settings.row_share,
-        featureSubsetStrategy=str(float(settings.column_share)),
-        maxBins=settings.bins,
-        seed=settings.seed,
-    ).fit(train)
-
-
-def fit_forest(train: DataFrame, settings: Forest) -> RandomForestRegressionModel:
-    """Fit a random forest to a :func:`training_set`."""
-    return RandomForestRegressor(
-        numTrees=settings.tree_cnt,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        featureSubsetStrategy=str(float(settings.column_share)),
-        maxBins=settings.bins,
-        seed=settings.seed,
+        **shared,
     ).fit(train)
 
 
@@ -86,16 +77,15 @@ def model_nodes(spark: SparkSession, model: GBTRegressionModel) -> list[Node]:
     """The nodes of a fitted model, whose number its settings bound. Only MLlib's saved form shows their row counts."""
     folder = new_folder(spark, "model")
     model.save(folder)
-    is_leaf = F.col("nodeData.leftChild") < 0
     nodes = spark.read.parquet(f"{folder}/data").select(
         "treeID",
         "nodeData.id",
+        F.col("nodeData.prediction") * F.lit(model.treeWeights)[F.col("treeID")],
+        "nodeData.rawCount",
         "nodeData.leftChild",
         "nodeData.rightChild",
         "nodeData.split.featureIndex",
-        F.when(is_leaf, 0.0).otherwise(F.col("nodeData.split.leftCategoriesOrThreshold")[0]),
-        F.when(is_leaf, F.col("nodeData.prediction") * F.lit(model.treeWeights)[F.col("treeID")]).otherwise(0.0),
-        "nodeData.rawCount",
+        F.get("nodeData.split.leftCategoriesOrThreshold", 0),
     )
     return [Node(*row) for row in nodes.collect()]
 

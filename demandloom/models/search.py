@@ -41,7 +41,8 @@ class Search:
         return {number: self._settings(np.unravel_index(cell, shape)) for number, cell in enumerate(cells, start=1)}
 
     def _settings(self, choices: Sequence[int]) -> Boosting:
-        return replace(self.base, **{name: values[choice] for (name, values), choice in zip(self.space.items(), choices)})
+        chosen = {name: values[choice] for (name, values), choice in zip(self.space.items(), choices)}
+        return replace(self.base, **chosen)
 
 
 def hold_out_each_fold(rows: DataFrame, folds: int) -> DataFrame:
@@ -66,7 +67,8 @@ def cross_validate(problems: Problems, searches: Sequence[tuple], search: Search
     fold_scores, mean_score = f"fold_{search.metric}", f"mean_{search.metric}"
     in_order = F.sort_array(F.collect_list(F.struct("held_out", "score")))["score"]
     scores = folds.groupBy(*by, "trial_no").agg(in_order.alias(fold_scores))
-    scores = scores.withColumn(mean_score, F.aggregate(fold_scores, F.lit(0.0), lambda a, b: a + b) / F.size(fold_scores))
+    summed = F.aggregate(fold_scores, F.lit(0.0), lambda so_far, score: so_far + score)
+    scores = scores.withColumn(mean_score, summed / F.size(fold_scores))
     place = F.row_number().over(Window.partitionBy(*by).orderBy(best_first(mean_score), "trial_no"))
     drawn = (
         F.element_at(F.lit([getattr(settings, name) for settings in trials.values()]), F.col("trial_no")).alias(name)

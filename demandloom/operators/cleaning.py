@@ -7,8 +7,6 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandloom.operators.joins import attach
-
 
 def with_parsed(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns that are going to be filtered on, and have each computed once per row.
@@ -24,8 +22,12 @@ def drop_incomplete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.where(reduce(and_, map(F.isnotnull, columns), F.lit(True)))
 
 
-def impute_mean(df: DataFrame, columns: Sequence[str], fit_on: DataFrame | None = None) -> DataFrame:
-    """Replace nulls by the column's mean over ``fit_on``, by default ``df``. A column without values stays null."""
-    means = (df if fit_on is None else fit_on).agg(*(F.avg(name).alias(f"_mean_{name}") for name in columns))
-    filled = {name: F.coalesce(name, f"_mean_{name}") for name in columns}
-    return attach(df, means).withColumns(filled).select(*df.columns)
+def column_means(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row with the mean of each column; null for a column without values."""
+    return df.agg(*(F.avg(name).alias(name) for name in columns))
+
+
+def fill_missing(df: DataFrame, fills: DataFrame) -> DataFrame:
+    """Replace nulls by the values of a single row, such as the :func:`column_means` of all or of the training rows."""
+    filled = {name: F.coalesce(name, F.col("_fills")[name]) for name in fills.columns}
+    return df.withColumn("_fills", fills.select(F.struct("*")).scalar()).withColumns(filled).drop("_fills")

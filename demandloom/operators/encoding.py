@@ -1,8 +1,8 @@
 """Turning categories and raw numbers into model inputs, with figures fitted on training rows only."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from demandloom.functions.numbers import varies
@@ -51,7 +51,7 @@ def input_statistics(train: DataFrame, inputs: Sequence[str], target: str, by: S
     Columns: ``feature``, its ``position`` among the inputs, ``row_cnt``, ``mean``, the population ``deviation``
     (1 for a constant input) and ``pearson_r`` with the target.
     """
-    values = train.select(*by, target, F.posexplode(_as_doubles(inputs)).alias("position", "value"))
+    values = train.select(*by, target, F.posexplode(F.array(*inputs).cast("array<double>")).alias("position", "value"))
     value = F.col("value")
     statistics = values.groupBy(*by, "position").agg(
         F.count("*").alias("row_cnt"),
@@ -75,17 +75,7 @@ def select_features(statistics: DataFrame, k: int, by: Sequence[str] = ()) -> Da
     return ranked.withColumn("selected", F.col("rank_no") <= k)
 
 
-def standard_scale(
-    df: DataFrame, inputs: Sequence[str], statistics: DataFrame, name: str, by: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``name``: an array of (value - mean) / deviation for those inputs that ``statistics`` lists, in input order."""
-    scalers = statistics.groupBy(*by).agg(
-        F.sort_array(F.collect_list(F.struct("position", "mean", "deviation"))).alias("_scalers")
-    )
-    values = F.col("_values")
-    scaled = F.transform("_scalers", lambda scaler: (values[scaler["position"]] - scaler["mean"]) / scaler["deviation"])
-    return attach(df.withColumn("_values", _as_doubles(inputs)), scalers, by).select(*df.columns, scaled.alias(name))
-
-
-def _as_doubles(columns: Sequence[str]) -> Column:
-    return F.array(*(F.col(name).cast("double") for name in columns))
+def standard_scale(statistics: Iterable[Row]) -> dict[str, Column]:
+    """(value - mean) / deviation for each collected row of :func:`input_statistics`, by name and in input order."""
+    in_order = sorted(statistics, key=lambda row: row.position)
+    return {row.feature: (F.col(row.feature) - row.mean) / row.deviation for row in in_order}

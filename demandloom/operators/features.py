@@ -25,11 +25,6 @@ class FeatureFamily:
     history: Mapping[str, Column] = field(default_factory=dict)
     derived: Mapping[str, Column] = field(default_factory=dict)
 
-    @property
-    def columns(self) -> list[str]:
-        """The names of all the family's columns."""
-        return [*self.current, *self.history, *self.derived]
-
 
 def add_features(panel: DataFrame, *families: FeatureFamily) -> DataFrame:
     """Add the families step by step rather than one after the other.

@@ -14,10 +14,18 @@ def attach(df: DataFrame, figures: DataFrame, by: Sequence[str] = ()) -> DataFra
     Without ``by``, ``figures`` is a single row and is added as a scalar subquery, not by a join.
     """
     if by:
-        return df.join(figures, list(by), "left")
+        return df.join(_ungrouped(figures), list(by), "left")
     return df.withColumn("_figures", figures.select(F.struct("*")).scalar()).select(*df.columns, "_figures.*")
 
 
+def _ungrouped(df: DataFrame) -> DataFrame:
+    """The same rows, with Spark no longer knowing that an aggregation has partitioned them by key.
+
+    Adaptive execution splits a hot key of a join only if it shuffles both sides for that join itself.
+    """
+    return df.select(F.inline(F.array(F.struct("*"))))
+
+
 def enrich(fact: DataFrame, side: DataFrame, on: Sequence[str], side_name: str) -> DataFrame:
     """Left-join a side table, and fail the job if that would change the number of fact rows.
 
@@ -33,7 +41,7 @@ def enrich(fact: DataFrame, side: DataFrame, on: Sequence[str], side_name: str)
         F.concat_ws(", ", *(F.col(name).cast("string") for name in on)),
     )
     unambiguous = F.assert_true(~F.col("_ambiguous").eqNullSafe(True), complaint).isNull()
-    return fact.join(lookup, list(on), "left").where(unambiguous).select(*fact.columns, *attributes)
+    return attach(fact, lookup, on).where(unambiguous).select(*fact.columns, *attributes)
 
 
 def audit_join(fact: DataFrame, side: DataFrame, on: Sequence[str]) -> DataFrame:

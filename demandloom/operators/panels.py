@@ -14,7 +14,9 @@ from demandloom.functions.dates import period_start
 from demandloom.functions.history import forward_fill, throughout
 from demandloom.functions.numbers import total
 from demandloom.operators.cleaning import drop_incomplete
+from demandloom.operators.joins import attach
 from demandloom.operators.quantiles import exact_quantiles
+from demandloom.runtime import as_lookup, materialize
 
 
 def roll_up(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -59,7 +61,9 @@ def spread_forward(panel: DataFrame, amount: str, period: WindowSpec) -> DataFra
     return filled.withColumn(amount, F.coalesce(per_row, F.lit(0.0)))
 
 
-def extend_panel(panel: DataFrame, series: Sequence[str], day: str, slot: str, target: date, slots: Column) -> DataFrame:
+def extend_panel(
+    panel: DataFrame, series: Sequence[str], day: str, slot: str, target: date, slots: Column
+) -> DataFrame:
     """Give every series a row for each of the ``slots`` (an array, such as hours) that it lacks on the target day.
 
     Added rows have null measures and ``is_added`` true. Each series' first row emits them, so the panel
@@ -83,13 +87,17 @@ def repair_by_quantile(
 
     The broken rows count among their peers. Quantiles are computed only for peer groups that need one, are
     rounded to four decimals so that 6.9999999 cannot become 6, and then take the measure's own type.
+    Sound rows, which are nearly all, pass through without a shuffle.
     """
-    needed = df.join(df.where(broken).select(*peers).distinct(), list(peers), "left_semi")
+    broken_rows = materialize(df.where(broken))
+    needed = df.join(as_lookup(broken_rows.select(*peers).distinct()), list(peers), "left_semi")
     values = needed.unpivot(list(peers), list(measures), "measure", "value")
     quantiles = exact_quantiles(values, [*peers, "measure"], "value", {"typical": quantile})
     typical = quantiles.groupBy(*peers).agg(
         *(F.max(F.when(F.col("measure") == name, F.round("typical", 4))).alias(f"_{name}") for name in measures)
     )
     types = dict(df.dtypes)
-    repaired = {name: F.when(F.col(broken), F.col(f"_{name}").cast(types[name])).otherwise(F.col(name)) for name in measures}
-    return df.join(typical, list(peers), "left").withColumns(repaired).select(*df.columns)
+    repaired = attach(broken_rows, typical, peers).withColumns(
+        {name: F.col(f"_{name}").cast(types[name]) for name in measures}
+    )
+    return df.where(~F.col(broken).eqNullSafe(True)).union(repaired.select(*df.columns))

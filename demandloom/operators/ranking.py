@@ -64,4 +64,5 @@ def with_offsets(df: DataFrame, order: Sequence[str], weight: Column, by: Sequen
         F.sum("_size").over(throughout(group)).alias("extent"),
     )
     inside = F.sum("_weight").over(so_far(Window.partitionBy(*by, "_range").orderBy(*order))) - F.col("_weight")
-    return ranges.join(starts, [*by, "_range"]).select(*df.columns, (F.col("_start") + inside).alias("offset"), "extent")
+    offset = (F.col("_start") + inside).alias("offset")
+    return ranges.join(starts, [*by, "_range"]).select(*df.columns, offset, "extent")

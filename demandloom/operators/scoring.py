@@ -26,7 +26,8 @@ def r_squared(actual: str) -> Column:
 
 
 def _tallies(actual: str) -> list[Column]:
-    return [F.count("*").alias("row_cnt"), F.count_if(F.col(actual) == 0).alias("zero_cnt"), r_squared(actual).alias("r2")]
+    zeros = F.count_if(F.col(actual) == 0)
+    return [F.count("*").alias("row_cnt"), zeros.alias("zero_cnt"), r_squared(actual).alias("r2")]
 
 
 def score_series(errors: DataFrame, series: Sequence[str], actual: str, *extra: Column) -> DataFrame:

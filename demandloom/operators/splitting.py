@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from demandloom.functions.history import throughout
 from demandloom.functions.numbers import whole_quotient
 from demandloom.operators.ranking import with_offsets
+from demandloom.runtime import as_lookup
 
 
-def totals_by_origin(panel: DataFrame, keys: Sequence[str], time: str, target: str, first: date, last: date) -> DataFrame:
+def totals_by_origin(
+    panel: DataFrame, keys: Sequence[str], time: str, target: str, first: date, last: date
+) -> DataFrame:
     """What is known of each key on the morning of each ``forecast_day`` from ``first`` to ``last``.
 
     One row per day and key with a panel row on or before it: ``train_rows`` and ``train_sum`` of the target
@@ -38,7 +41,7 @@ def assign_folds(panel: DataFrame, series: Sequence[str], time: str, folds: int,
     lengths are put in a total order; rows are numbered inside their own series.
     """
     keys = [*by, *series]
-    starts = with_offsets(panel.groupBy(*keys).count(), series, F.col("count"), by).drop("count")
+    starts = as_lookup(with_offsets(panel.groupBy(*keys).count(), series, F.col("count"), by).drop("count"))
     row_no = F.col("offset") + F.row_number().over(Window.partitionBy(*keys).orderBy(time))
     numbered = panel.join(starts, keys).withColumn("row_no", row_no)
 

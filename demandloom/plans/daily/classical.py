@@ -35,7 +35,8 @@ def daily_model_comparison(spark: SparkSession, source: str, config: DailyConfig
     """The ARIMA, Holt-Winters and same-weekday forecasts stacked beside actual demand, ready to chart."""
     models = {"arima": arima_model(config.arima_order), "holt_winters": holt_winters_model(config.season_rows)}
     panel = with_weekday_mean(daily_demand_panel(spark, source, config), [WAREHOUSE], config)
-    wide = extrapolate(panel.withColumnRenamed("pred_cnt", "weekday_mean"), [WAREHOUSE], DAY, DEMAND, config.cutoff, models)
+    panel = panel.withColumnRenamed("pred_cnt", "weekday_mean")
+    wide = extrapolate(panel, [WAREHOUSE], DAY, DEMAND, config.cutoff, models)
     stacked = wide.unpivot([*KEY, DEMAND], [*models, "weekday_mean"], "model_name", "forecast")
     return with_errors(stacked.select(*KEY, "model_name", DEMAND, "forecast"), DEMAND, "forecast")
 
@@ -43,7 +44,8 @@ def daily_model_comparison(spark: SparkSession, source: str, config: DailyConfig
 def scaled_sequences(panel: DataFrame, config: DailyConfig) -> DataFrame:
     """The days before the cutoff that have a full sequence behind them, scaled to their warehouse's range."""
     series = Window.partitionBy(WAREHOUSE).orderBy(DAY)
-    extremes = {"demand_min": F.min(DEMAND).over(throughout(series)), "demand_max": F.max(DEMAND).over(throughout(series))}
+    whole = throughout(series)
+    extremes = {"demand_min": F.min(DEMAND).over(whole), "demand_max": F.max(DEMAND).over(whole)}
     history = panel.where(F.col(DAY) < config.cutoff).withColumns(extremes)
     scaled = history.withColumn("next_value", to_unit_range(F.col(DEMAND), *map(F.col, extremes)))
     windows = sequence_windows(scaled, series, "next_value", config.sequence_rows, "inputs")

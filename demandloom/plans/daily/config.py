@@ -5,13 +5,14 @@ from datetime import date
 
 from demandloom.kernels.boosting import Boosting
 from demandloom.kernels.lstm import Recurrent
+from demandloom.models.cluster import Forest
 from demandloom.models.search import Search
 
 WAREHOUSE, DAY, DEMAND = "warehouse", "target_date", "demand"
 KEY = (WAREHOUSE, DAY)
 
 # Most of the 143 inputs are near copies of each other, so a tree loses nothing by seeing about the square root of them.
-BOOSTING = Boosting(column_share=1 / 12)
+BOOSTING = Boosting(column_share=1 / 12, bins=32)
 
 # The settings that tuning draws from. Learning rates are 100 even steps on a logarithmic scale from 0.001 to 1.
 SEARCH_SPACE = {
@@ -36,7 +37,8 @@ class DailyConfig:
         baseline_weeks: How many earlier same weekdays the baseline forecast averages.
         large_order: Lines of this many units or more are left out of profiles of ordinary orders.
         boosting: The pooled model.
-        search: The search that replaces those settings in a tuned run.
+        forest: The random forest that a blend averages it with.
+        search: The search that replaces its settings in a tuned run.
         arima_order: p, d and q of the ARIMA model.
         season_rows: The length of the Holt-Winters season.
         sequence_rows: How many earlier days the recurrent network reads.
@@ -52,6 +54,7 @@ class DailyConfig:
     baseline_weeks: int = 4
     large_order: int = 10_000
     boosting: Boosting = BOOSTING
+    forest: Forest = Forest(column_share=BOOSTING.column_share)
     search: Search = Search(SEARCH_SPACE, draws=50, folds=3, metric="mse", base=BOOSTING)
     arima_order: tuple[int, int, int] = (14, 2, 7)
     season_rows: int = 7

@@ -71,11 +71,13 @@ FROM (
 
 RATIO_FEATURES = f"""
 WITH lagged AS (
-    SELECT *, demand / nullif(demand_cum, 0) AS ratio_day, {each("lag(demand_cum, #) OVER lane AS c#", (*range(1, 8), 14))}
+    SELECT *, demand / nullif(demand_cum, 0) AS ratio_day,
+        {each("lag(demand_cum, #) OVER lane AS c#", (*range(1, 8), 14))}
     FROM ({_MONTH_TO_DATE}) {_LANE}
 )
 SELECT warehouse, target_date, month_total, ratio_day,
-    (c1 - c2) / nullif(c2, 0) AS change_d1, (c2 - c3) / nullif(c3, 0) AS change_d2, (c4 - c5) / nullif(c5, 0) AS change_d4,
+    (c1 - c2) / nullif(c2, 0) AS change_d1, (c2 - c3) / nullif(c3, 0) AS change_d2,
+    (c4 - c5) / nullif(c5, 0) AS change_d4,
     (c6 - c7) / nullif(c6, 0) AS change_d6, (c14 - c7) / nullif(c6, 0) AS change_d14,
     {each("lag(ratio_day, #) OVER lane AS ratio_w#", range(1, 8))}
 FROM lagged {_LANE}
@@ -113,7 +115,9 @@ SEQUENCE_WINDOWS = f"""
 WITH ranged AS (
     SELECT *, {each("#(demand) OVER (PARTITION BY warehouse) AS demand_#", ("min", "max"))}
     FROM ({DEMAND_PANEL}) WHERE target_date < DATE '2016-12-01'
-), scaled AS (SELECT *, coalesce((demand - demand_min) / nullif(demand_max - demand_min, 0), 0) AS next_value FROM ranged),
+), scaled AS (
+    SELECT *, coalesce((demand - demand_min) / nullif(demand_max - demand_min, 0), 0) AS next_value FROM ranged
+),
 cut AS (
     SELECT *, [{each("lag(next_value, #) OVER series", range(10, 0, -1))}] AS inputs
     FROM scaled WINDOW series AS (PARTITION BY warehouse ORDER BY target_date) QUALIFY row_number() OVER series > 10
@@ -143,7 +147,9 @@ FROM scored GROUP BY warehouse
 ERROR_HISTOGRAM = f"""
 SELECT warehouse, if(gap_min = gap_max, 0, least(30 * (gap - gap_min) // (gap_max - gap_min), 29))::INT AS bin_no,
     gap_min, gap_max, count(*) AS day_cnt
-FROM (SELECT *, min(gap) OVER () AS gap_min, max(gap) OVER () AS gap_max FROM ({BASELINE_BACKTEST}) WHERE gap IS NOT NULL)
+FROM (
+    SELECT *, min(gap) OVER () AS gap_min, max(gap) OVER () AS gap_max FROM ({BASELINE_BACKTEST}) WHERE gap IS NOT NULL
+)
 GROUP BY ALL
 """
 
@@ -154,7 +160,8 @@ WITH days AS (
 ), errors AS (
     SELECT *, abs(trunc(avg(actual) OVER lane)::BIGINT - actual) AS miss FROM days
     WINDOW lane AS (
-        PARTITION BY prd_code, warehouse, isodow(target_date) ORDER BY target_date ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING
+        PARTITION BY prd_code, warehouse, isodow(target_date) ORDER BY target_date
+        ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING
     )
 )
 SELECT prd_code, warehouse, count(*) AS day_cnt, sum(actual)::BIGINT AS demand, sum(miss)::BIGINT AS abs_gap,
@@ -202,7 +209,8 @@ QUANTITY_BOXES = f"""
 WITH lines AS ({CLEAN_LINES}), viewed (view_name, warehouse, season_no, qty) AS (
     SELECT 'weekday', warehouse, isodow(target_date) - 1, qty FROM lines WHERE warehouse IS NOT NULL
     UNION ALL
-    SELECT 'weekday_small', warehouse, isodow(target_date) - 1, qty FROM lines WHERE warehouse IS NOT NULL AND qty < 10000
+    SELECT 'weekday_small', warehouse, isodow(target_date) - 1, qty FROM lines
+    WHERE warehouse IS NOT NULL AND qty < 10000
     UNION ALL
     SELECT 'month', '', month(target_date), qty FROM lines
 ), boxes AS (SELECT view_name, warehouse, season_no, {quartiles("qty")} FROM viewed GROUP BY ALL), fenced AS (

@@ -43,7 +43,7 @@ def rejected_lines(raw: DataFrame, config: DailyConfig = DEFAULTS) -> DataFrame:
 
 
 def demand_lines_clean(spark: SparkSession, source: str, config: DailyConfig = DEFAULTS) -> DataFrame:
-    """The valid order lines with proper types. ``source`` is a folder of tables, or the lines' own Parquet or CSV path."""
+    """The valid order lines with proper types. ``source`` is a folder of tables, or the lines' Parquet or CSV path."""
     return clean_lines(read_table(spark, source, DEMAND_LINES), config)
 
 

@@ -21,7 +21,8 @@ def product_baseline_backtest(spark: SparkSession, source: str, config: DailyCon
     """The same-weekday walk-forward backtest, run and scored for every product at every warehouse."""
     forecasts = with_weekday_mean(daily_demand_panel(spark, source, config, PRODUCT_SERIES), PRODUCT_SERIES, config)
     errors = with_errors(forecasts.where(F.isnotnull("pred_cnt")), DEMAND, "pred_cnt")
-    scores = score_series(errors, PRODUCT_SERIES, DEMAND, F.sum(DEMAND).alias(DEMAND), F.sum(F.abs("gap")).alias("abs_gap"))
+    volumes = F.sum(DEMAND).alias(DEMAND), F.sum(F.abs("gap")).alias("abs_gap")
+    scores = score_series(errors, PRODUCT_SERIES, DEMAND, *volumes)
     return scores.select(*PRODUCT_SERIES, F.col("row_cnt").alias("day_cnt"), DEMAND, "abs_gap", "median_accuracy")
 
 

@@ -31,7 +31,12 @@ SKETCH_PRECISION = 14
 def line_tally(spark: SparkSession, source: str, config: DailyConfig) -> DataFrame:
     """The clean lines as a tally, with their month and weekday."""
     return demand_lines_clean(spark, source, config).withColumns(
-        {"month_start": month_start(F.col(DAY)), "weekday_no": F.weekday(DAY), "line_cnt": F.lit(1), DEMAND: F.col("qty")}
+        {
+            "month_start": month_start(F.col(DAY)),
+            "weekday_no": F.weekday(DAY),
+            "line_cnt": F.lit(1),
+            DEMAND: F.col("qty"),
+        }
     )
 
 
@@ -71,7 +76,8 @@ def top_lists(tally: DataFrame) -> DataFrame:
     }
     entries = stack(condense(tally, [category, product]), "list_name", lists).where(F.isnotnull("code"))
     amounts = roll_up(entries, ["list_name", "code"], ["amount"])
-    return top_k(amounts, ["list_name"], [F.desc("amount"), "code"], TOP_ENTRIES).select("list_name", "rank_no", "code", "amount")
+    leaders = top_k(amounts, ["list_name"], [F.desc("amount"), "code"], TOP_ENTRIES)
+    return leaders.select("list_name", "rank_no", "code", "amount")
 
 
 def quantity_histogram(tally: DataFrame, large_order: int) -> DataFrame:
@@ -135,7 +141,8 @@ def monthly_summary(tally: DataFrame) -> DataFrame:
         **{name: F.percentile(DEMAND, level) for name, level in QUARTILES.items()},
         "max_demand": F.max(DEMAND),
     }
-    return monthly_demand(tally).groupBy(WAREHOUSE).agg(*(truncate(figure).alias(name) for name, figure in figures.items()))
+    warehouses = monthly_demand(tally).groupBy(WAREHOUSE)
+    return warehouses.agg(*(truncate(figure).alias(name) for name, figure in figures.items()))
 
 
 def product_line_counts(spark: SparkSession, source: str, config: DailyConfig = DEFAULTS) -> DataFrame:
@@ -188,7 +195,9 @@ def approx_distinct_products(spark: SparkSession, source: str, config: DailyConf
     """The number of different products and categories that each warehouse ships per month, estimated by sketches."""
 
     def distinct(code: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(code, SKETCH_PRECISION))
+        # The estimate of a merged sketch depends only on the set of values, not on the order they came in.
+        sketch = F.hll_sketch_agg(code, SKETCH_PRECISION)
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
     months = drop_incomplete(line_tally(spark, source, config), [WAREHOUSE]).groupBy(WAREHOUSE, "month_start")
     return months.agg(

@@ -37,4 +37,4 @@ def quartiles(column: str) -> str:
 
 def r_squared(actual: str) -> str:
     """R squared from the column ``gap``."""
-    return f"CASE WHEN min({actual}) < max({actual}) THEN 1 - sum(gap::DOUBLE * gap) / (count(*) * var_pop({actual})) END"
+    return f"if(min({actual}) < max({actual}), 1 - sum(gap::DOUBLE * gap) / (count(*) * var_pop({actual})), NULL)"

@@ -81,7 +81,8 @@ WITH raw AS (
         coalesce(sum(ord_cnt) FILTER (center_code IS NULL), 0)::BIGINT AS dropped_cnt
     FROM hourly_orders LEFT JOIN region_map USING (region_group_code) WHERE {_IN_RANGE} GROUP BY ALL
 ), carried AS (
-    SELECT biz_ymd, sum(carry_cnt) FILTER (own_cnt IS NOT NULL) AS added, sum(carry_cnt) FILTER (own_cnt IS NULL) AS lost
+    SELECT biz_ymd, sum(carry_cnt) FILTER (own_cnt IS NOT NULL) AS added,
+        sum(carry_cnt) FILTER (own_cnt IS NULL) AS lost
     FROM ({_CARRYOVER}) LEFT JOIN ({_TOTALS}) USING ({_KEY}) GROUP BY ALL
 ), kept AS (SELECT biz_ymd, sum(ord_cnt) AS orders FROM ({SERIES_PANEL}) GROUP BY ALL)
 SELECT raw.*, coalesce(added, 0)::BIGINT AS carry_added, coalesce(lost, 0)::BIGINT AS carry_lost,
@@ -98,7 +99,8 @@ SELECT {_KEY}, sum(pure_hit_cnt) AS pure_hit_cnt
 FROM (
     SELECT * FROM campaigns WHERE center_dlvy <> '0_0'
     UNION ALL
-    SELECT biz_ymd, biz_hour, unnest(['FC1_BASIC', 'FC2_BASIC']), pure_hit_cnt / 2 FROM campaigns WHERE center_dlvy = '0_0'
+    SELECT biz_ymd, biz_hour, unnest(['FC1_BASIC', 'FC2_BASIC']), pure_hit_cnt / 2
+    FROM campaigns WHERE center_dlvy = '0_0'
 )
 GROUP BY ALL
 """
@@ -136,7 +138,8 @@ WITH named AS (
         bool_or(regexp_matches(holiday, 'Lumenfest|Frostmoot|Thávra')) AS is_major
     FROM holidays WHERE ymd >= {_START} AND NOT contains(holiday, 'Shop_') GROUP BY ALL
 ), majors AS (SELECT biz_ymd AS major_day FROM named WHERE is_major)
-SELECT {_KEY}, holiday_names, (is_major IS TRUE)::INT AS traditional_holiday_yn, (is_major IS FALSE)::INT AS public_holiday_yn,
+SELECT {_KEY}, holiday_names,
+    (is_major IS TRUE)::INT AS traditional_holiday_yn, (is_major IS FALSE)::INT AS public_holiday_yn,
     (is_major IS NOT TRUE AND EXISTS (FROM majors WHERE major_day - biz_ymd BETWEEN 1 AND 14))::INT AS before_holiday,
     (is_major IS NOT TRUE AND EXISTS (FROM majors WHERE biz_ymd - major_day BETWEEN 1 AND 7))::INT AS after_holiday
 FROM ({FUTURE_PANEL}) LEFT JOIN named USING (biz_ymd)
@@ -178,7 +181,9 @@ WITH goals AS (
 ), ratios AS (
     SELECT {_KEY}, ar_cnt, ord_cnt / nullif(ar_cnt, 0) AS ord_ratio_ar
     FROM ({FUTURE_PANEL}) LEFT JOIN goals USING (biz_ymd, center_dlvy)
-), lagged AS (SELECT *, {each("lag(ord_ratio_ar, 7 * #) OVER lane AS ord_ratio_ar_w#", (1, 2, 3))} FROM ratios {_WINDOWS})
+), lagged AS (
+    SELECT *, {each("lag(ord_ratio_ar, 7 * #) OVER lane AS ord_ratio_ar_w#", (1, 2, 3))} FROM ratios {_WINDOWS}
+)
 SELECT *, list_avg([ord_ratio_ar_w1, ord_ratio_ar_w2]) AS ord_ratio_ar_w2_mean,
     list_avg([ord_ratio_ar_w1, ord_ratio_ar_w2, ord_ratio_ar_w3]) AS ord_ratio_ar_w3_mean,
     {each("ord_ratio_ar_w#_mean * ar_cnt AS ord_pred_cnt_ar_w#", (2, 3))}
@@ -217,7 +222,8 @@ CHANGE_FEATURES = f"SELECT {_KEY}, {_changes('ord_cnt')}, {_changes('ord_cnt_cum
 
 SHARE_FEATURES = f"""
 WITH summed AS (
-    SELECT *, (sum(coalesce(ord_cnt, 0)) OVER (PARTITION BY biz_ymd, center_dlvy))::BIGINT AS ord_sum FROM ({FUTURE_PANEL})
+    SELECT *, (sum(coalesce(ord_cnt, 0)) OVER (PARTITION BY biz_ymd, center_dlvy))::BIGINT AS ord_sum
+    FROM ({FUTURE_PANEL})
 ), shares AS (SELECT {_KEY}, ord_sum, ord_cnt / nullif(ord_sum, 0) AS ord_ratio FROM summed)
 SELECT *,
     {each("lag(ord_sum, #) OVER lane AS ord_sum_d#", _SHARES)},
@@ -282,7 +288,8 @@ WITH panel AS ({FUTURE_PANEL}), train AS (FROM panel WHERE biz_ymd < {_RUN_DAY})
     SELECT center_dlvy, biz_hour, count(*) AS n, avg(ord_cnt) AS own, 1 / (1 + exp(-(count(*) - 20) / 10)) AS weight
     FROM train GROUP BY ALL
 ), priors AS (SELECT center_dlvy, avg(ord_cnt) AS overall FROM train GROUP BY ALL)
-SELECT center_dlvy, biz_hour, coalesce(n, 0) AS train_rows, coalesce(weight * own + (1 - weight) * overall, overall) AS hour_enc
+SELECT center_dlvy, biz_hour, coalesce(n, 0) AS train_rows,
+    coalesce(weight * own + (1 - weight) * overall, overall) AS hour_enc
 FROM panel LEFT JOIN hours USING (center_dlvy, biz_hour) LEFT JOIN priors USING (center_dlvy)
 WHERE biz_ymd = {_RUN_DAY}
 """
@@ -296,7 +303,9 @@ WITH estimates AS (
     WHERE biz_ymd < {_RUN_DAY}
 ), errors AS (
     SELECT *, forecast - ord_cnt AS gap FROM estimates
-    UNPIVOT (forecast FOR method IN (ord_pred_cnt_ar_w2, ord_pred_cnt_ar_w3, ord_cnt_d7, ord_cnt_roll_d7, ord_cnt_ewm_d7))
+    UNPIVOT (
+        forecast FOR method IN (ord_pred_cnt_ar_w2, ord_pred_cnt_ar_w3, ord_cnt_d7, ord_cnt_roll_d7, ord_cnt_ewm_d7)
+    )
 )
 SELECT center_dlvy, method, count(*) AS hour_cnt, count(*) FILTER (ord_cnt = 0) AS zero_cnt,
     median(1 - abs(gap) / nullif(ord_cnt, 0)) AS median_accuracy, {r_squared("ord_cnt")} AS r2

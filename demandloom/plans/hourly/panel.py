@@ -89,14 +89,15 @@ def campaign_free_panel(inputs: HourlyInputs) -> DataFrame:
     return panel.withColumn("ord_cnt_purehit", truncate(F.col("ord_cnt") - F.col("uplift_cnt")))
 
 
-def observed(inputs: HourlyInputs, part: Column) -> Column:
-    """The array of values that a calendar part, such as the hour, takes anywhere in the panel."""
-    return map_to_series(inputs.extract("orders"), inputs.regions).agg(F.collect_set(part)).scalar()
+def observed(inputs: HourlyInputs, part: Column) -> DataFrame:
+    """The distinct ``value``s that a calendar part, such as the hour, takes anywhere in the panel."""
+    return map_to_series(inputs.extract("orders"), inputs.regions).select(part.alias("value")).distinct()
 
 
 def with_run_day(panel: DataFrame, inputs: HourlyInputs) -> DataFrame:
     """Complete the run day: every series, closed ones too, gets a row for every hour seen in the panel."""
-    return extend_panel(spread(panel, [SERIES]), [SERIES], DAY, HOUR, inputs.config.run_day, observed(inputs, F.col(HOUR)))
+    hours = observed(inputs, F.col(HOUR)).agg(F.collect_list("value")).scalar()
+    return extend_panel(spread(panel, [SERIES]), [SERIES], DAY, HOUR, inputs.config.run_day, hours)
 
 
 def future_panel(inputs: HourlyInputs) -> DataFrame:

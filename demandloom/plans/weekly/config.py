@@ -27,16 +27,16 @@ class WeeklyConfig:
 
     Attributes:
         cutoff: The first day of the holdout.
-        boosting: The base model. Every tree level costs a pass over the data, so it takes few, bold steps.
+        boosting: The base model. Every tree level costs a pass over the data, so it grows few, deep trees.
         forest: The random forest that a blend averages it with.
         search: The search of a tuned run.
         selected_inputs: How many inputs a tuned model keeps.
     """
 
     cutoff: date = date(2012, 10, 1)
-    boosting: Boosting = Boosting(tree_cnt=30, learning_rate=0.3, max_leaves=64)
+    boosting: Boosting = Boosting(tree_cnt=12, learning_rate=0.4, max_depth=8, max_leaves=256)
     forest: Forest = Forest()
-    search: Search = Search(SEARCH_SPACE, draws=10, folds=5, metric="r2", base=Boosting(bins=128))
+    search: Search = Search(SEARCH_SPACE, draws=10, folds=5, metric="r2")
     selected_inputs: int = 15
 
 

@@ -31,8 +31,8 @@ _JOIN_COUNTS = " UNION ALL ".join(
         (SELECT count(*) FROM dept_sales) AS fact_rows,
         (SELECT count(*) FROM dept_sales LEFT JOIN {side} USING ({key})) AS joined_rows,
         (SELECT count(*) FROM dept_sales ANTI JOIN {side} USING ({key})) AS unmatched_rows,
-        (SELECT count(*) FROM (SELECT {key} FROM {side} GROUP BY ALL HAVING count(*) > 1) SEMI JOIN dept_sales USING ({key}))
-            AS repeated_keys"""
+        (SELECT count(*) FROM (SELECT {key} FROM {side} GROUP BY ALL HAVING count(*) > 1)
+            SEMI JOIN dept_sales USING ({key})) AS repeated_keys"""
     for side, key in (("store_weeks", "store, week_date, isholiday"), ("stores", "store"))
 )
 
@@ -49,7 +49,7 @@ MARKDOWN_IMPUTATION = f"SELECT {_KEY}, {each('#', _MARKDOWNS)}, filled_cnt FROM
 HISTORY_FEATURES = f"""
 WITH summed AS (
     SELECT {_KEY}, weekly_sales, {calendar_parts("week_date")},
-        sum(weekly_sales) OVER (PARTITION BY store, dept, year(week_date), month(week_date) ORDER BY week_date) AS sales_cum
+        sum(weekly_sales) OVER (PARTITION BY store, dept, last_day(week_date) ORDER BY week_date) AS sales_cum
     FROM {_SALES}
 )
 SELECT *, {each("lag(weekly_sales, #) OVER series AS sales_d#", _LAGS)},
@@ -65,7 +65,9 @@ WITH joined AS (
     FROM ({_FILLED}) JOIN ({HISTORY_FEATURES}) USING ({_KEY}, weekly_sales)
 ), complete AS (FROM joined WHERE COLUMNS(*) IS NOT NULL), train AS (FROM complete WHERE NOT is_holdout),
 kinds AS (SELECT store_type, row_number() OVER (ORDER BY store_type) - 1 AS place FROM train GROUP BY store_type),
-means AS (SELECT store, avg(weekly_sales) AS own, 1 / (1 + exp(-(count(*) - 20) / 10)) AS weight FROM train GROUP BY store)
+means AS (
+    SELECT store, avg(weekly_sales) AS own, 1 / (1 + exp(-(count(*) - 20) / 10)) AS weight FROM train GROUP BY store
+)
 SELECT complete.* EXCLUDE store_type, coalesce(place, -1)::INT AS type_code,
     coalesce(weight * own, 0) + coalesce(1 - weight, 1) * (SELECT avg(weekly_sales) FROM train) AS store_enc
 FROM complete LEFT JOIN kinds USING (store_type) LEFT JOIN means USING (store)
@@ -113,7 +115,8 @@ FROM holdout GROUP BY store
 
 _RANKED_STORES = f"""
 WITH scores AS (FROM ({HOLDOUT_SCORES}) WHERE median_accuracy IS NOT NULL)
-SELECT 'best' AS list_name, (row_number() OVER (ORDER BY median_accuracy DESC, store))::INT AS rank_no, store, median_accuracy
+SELECT 'best' AS list_name, (row_number() OVER (ORDER BY median_accuracy DESC, store))::INT AS rank_no,
+    store, median_accuracy
 FROM scores
 UNION ALL SELECT 'worst', (row_number() OVER (ORDER BY median_accuracy, store))::INT, store, median_accuracy FROM scores
 """
@@ -162,7 +165,8 @@ SALES_TREND = f"""
 SELECT 'week' AS grain, week_date AS period_date, dayname(week_date) AS day_name,
     count(*) AS row_cnt, sum(weekly_sales) AS total_sales
 FROM {_SALES} GROUP BY week_date
-UNION ALL SELECT 'month', date_trunc('month', week_date)::DATE, NULL, count(*), sum(weekly_sales) FROM {_SALES} GROUP BY 2
+UNION ALL
+SELECT 'month', date_trunc('month', week_date)::DATE, NULL, count(*), sum(weekly_sales) FROM {_SALES} GROUP BY 2
 """
 
 HOLIDAY_SUMMARY = f"SELECT isholiday::INT AS isholiday, count(*) AS row_cnt, {_SALES_FIGURES} FROM {_SALES} GROUP BY 1"

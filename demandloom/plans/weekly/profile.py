@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom.functions.dates import day_name, month_start
-from demandloom.functions.numbers import flag, total, truncate
-from demandloom.operators.cleaning import drop_incomplete, impute_mean
+from demandloom.functions.numbers import total, truncate
+from demandloom.operators.cleaning import column_means, drop_incomplete, fill_missing
 from demandloom.operators.joins import attach
 from demandloom.operators.panels import roll_up
 from demandloom.operators.profiling import box_stats, correlation_matrix, describe, null_counts
 from demandloom.operators.quantiles import approx_quartiles
 from demandloom.operators.ranking import stack
 from demandloom.plans.weekly.config import SALES, SERIES, STORE, WEEK
-from demandloom.plans.weekly.star import valid_sales, weekly_star_load
+from demandloom.plans.weekly.star import valid_sales, weekly_star_load, with_holiday_flag
 from demandloom.sources.schemas import DEPT_SALES, MARKDOWNS, STORE_CONDITIONS, STORES
 from demandloom.sources.tables import read_table, write_tables
 
@@ -21,10 +21,6 @@ NUMERIC_COLUMNS = (*SERIES, SALES, "isholiday", *STORE_CONDITIONS, "store_size")
 _SALES_FIGURES = {figure: f"{figure}_sales" for figure in ("mean", "sd", "min", "max")}
 
 
-def _with_holiday_flag(sales: DataFrame) -> DataFrame:
-    return sales.withColumn("isholiday", flag(F.col("isholiday")))
-
-
 def _sales_of_listed_stores(spark: SparkSession, source: str) -> DataFrame:
     return valid_sales(spark, source).join(read_table(spark, source, STORES), STORE)
 
@@ -36,7 +32,8 @@ def weekly_null_counts(spark: SparkSession, source: str) -> DataFrame:
 
 def weekly_sales_trend(spark: SparkSession, source: str) -> DataFrame:
     """Chain-wide sales and row counts per week, with the weekday that it is dated on, and per month."""
-    weeks = valid_sales(spark, source).groupBy(WEEK).agg(F.count("*").alias("row_cnt"), F.sum(SALES).alias("total_sales"))
+    totals = F.count("*").alias("row_cnt"), F.sum(SALES).alias("total_sales")
+    weeks = valid_sales(spark, source).groupBy(WEEK).agg(*totals)
     week = F.col(WEEK)
     grains = {
         "week": {"period_date": week, "day_name": day_name(week)},
@@ -47,7 +44,8 @@ def weekly_sales_trend(spark: SparkSession, source: str) -> DataFrame:
 
 def holiday_sales_summary(spark: SparkSession, source: str) -> DataFrame:
     """Weekly department sales in holiday weeks against ordinary weeks, with exact quartiles."""
-    return describe(_with_holiday_flag(valid_sales(spark, source)), ["isholiday"], SALES).withColumnsRenamed(_SALES_FIGURES)
+    sales = with_holiday_flag(valid_sales(spark, source))
+    return describe(sales, ["isholiday"], SALES).withColumnsRenamed(_SALES_FIGURES)
 
 
 def store_type_box_stats(spark: SparkSession, source: str) -> DataFrame:
@@ -66,12 +64,14 @@ def store_size_sales(spark: SparkSession, source: str) -> DataFrame:
 
 def weekly_correlation_matrix(spark: SparkSession, source: str) -> DataFrame:
     """The Pearson correlation of every pair of numeric columns in the joined weekly table, markdowns filled."""
-    return correlation_matrix(impute_mean(weekly_star_load(spark, source), MARKDOWNS), NUMERIC_COLUMNS)
+    star = weekly_star_load(spark, source)
+    return correlation_matrix(fill_missing(star, column_means(star, MARKDOWNS)), NUMERIC_COLUMNS)
 
 
 def approx_sales_quartiles(spark: SparkSession, source: str) -> DataFrame:
     """Sales quartiles per store type and holiday flag, estimated in one pass."""
-    return approx_quartiles(_with_holiday_flag(_sales_of_listed_stores(spark, source)), ["store_type", "isholiday"], SALES)
+    sales = with_holiday_flag(_sales_of_listed_stores(spark, source))
+    return approx_quartiles(sales, ["store_type", "isholiday"], SALES)
 
 
 def weekly_profile_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -96,4 +96,5 @@ def weekly_profile_report(spark: SparkSession, source: str, output: str | None =
     )
     spread = describe(raw, [], SALES).withColumnsRenamed({"row_cnt": "sales_cnt", **_SALES_FIGURES})
     overview = attach(extent, spread)
-    return overview.select("row_cnt", "store_cnt", "dept_cnt", "sales_cnt", "kept_cnt", *spread.drop("sales_cnt").columns)
+    counts = "row_cnt", "store_cnt", "dept_cnt", "sales_cnt", "kept_cnt"
+    return overview.select(*counts, *overview.drop(*counts).columns)

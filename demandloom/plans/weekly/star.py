@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom.functions.numbers import flag
-from demandloom.operators.cleaning import impute_mean
+from demandloom.operators.cleaning import column_means, fill_missing
 from demandloom.operators.joins import audit_join, enrich
 from demandloom.plans.weekly.config import KEY, SALES, STORE, WEEK
-from demandloom.sources.schemas import DEPT_SALES, MARKDOWNS, STORE_WEEKS, STORES
+from demandloom.sources.schemas import DEPT_SALES, MARKDOWNS, STORE_WEEKS, STORES, Table
 from demandloom.sources.tables import read_table
 
-# Each side table and the columns that it is matched on.
-SIDE_TABLES = ((STORE_WEEKS, (STORE, WEEK, "isholiday")), (STORES, (STORE,)))
+# The columns that each side table is matched on.
+JOIN_KEYS = {STORE_WEEKS.name: (STORE, WEEK, "isholiday"), STORES.name: (STORE,)}
 
 
 def valid_sales(spark: SparkSession, source: str) -> DataFrame:
@@ -22,31 +22,40 @@ def valid_sales(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, DEPT_SALES).where(F.col(SALES) >= 0)
 
 
-def with_side_tables(sales: DataFrame, source: str) -> DataFrame:
-    """Add store-week conditions and store attributes, null where nothing matches; fails if rows would multiply."""
-    for table, on in SIDE_TABLES:
-        sales = enrich(sales, read_table(sales.sparkSession, source, table), on, table.name)
+def with_side_table(sales: DataFrame, source: str, table: Table) -> DataFrame:
+    """Add a side table's columns, null where nothing matches. The job fails if sales rows would multiply."""
+    return enrich(sales, read_table(sales.sparkSession, source, table), JOIN_KEYS[table.name], table.name)
+
+
+def with_holiday_flag(sales: DataFrame) -> DataFrame:
+    """Turn ``isholiday`` into 1 or 0."""
     return sales.withColumn("isholiday", flag(F.col("isholiday")))
 
 
 def weekly_star_load(spark: SparkSession, source: str) -> DataFrame:
     """Valid weekly sales with their store-week conditions and store attributes, one row per sales row."""
-    return with_side_tables(valid_sales(spark, source), source)
+    return (
+        valid_sales(spark, source)
+        .transform(with_side_table, source, STORE_WEEKS)
+        .transform(with_side_table, source, STORES)
+        .transform(with_holiday_flag)
+    )
 
 
 def weekly_join_audit(spark: SparkSession, source: str) -> DataFrame:
     """Whether the raw side tables would multiply or miss sales rows. A failed check is reported, not raised."""
     sales = read_table(spark, source, DEPT_SALES)
-    audits = (
-        audit_join(sales, read_table(spark, source, table), on).select(F.lit(table.name).alias("side_table"), "*")
-        for table, on in SIDE_TABLES
-    )
-    return reduce(DataFrame.unionByName, audits)
+
+    def audit(table: Table) -> DataFrame:
+        findings = audit_join(sales, read_table(spark, source, table), JOIN_KEYS[table.name])
+        return findings.select(F.lit(table.name).alias("side_table"), "*")
+
+    return audit(STORE_WEEKS).unionByName(audit(STORES))
 
 
 def weekly_markdown_imputation(spark: SparkSession, source: str) -> DataFrame:
     """The markdown amounts of every sales row, with missing ones set to their column's mean and counted."""
-    star = weekly_star_load(spark, source)
+    sales = with_side_table(valid_sales(spark, source), source, STORE_WEEKS)
     present = reduce(add, (flag(F.isnotnull(name)) for name in MARKDOWNS))
-    filled = impute_mean(star.withColumn("given_cnt", present), MARKDOWNS)
+    filled = fill_missing(sales.withColumn("given_cnt", present), column_means(sales, MARKDOWNS))
     return filled.select(*KEY, *MARKDOWNS, (present - F.col("given_cnt")).alias("filled_cnt"))

@@ -10,8 +10,10 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BROADCAST_BYTES = 32 * 2**20
 
 T = TypeVar("T")
 R = TypeVar("R")
@@ -45,6 +47,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def as_lookup(df: DataFrame) -> DataFrame:
+    """Materialize a flat table that wide rows will be joined to, and broadcast it if it measures small enough.
+
+    Left alone, Spark would learn the size only after it had shuffled the wide rows. A larger table is joined
+    by a shuffle, in which adaptive execution splits hot keys.
+    """
+    stored = materialize(df)
+    text_bytes = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind == "string")
+    size = stored.agg(F.sum(sum(text_bytes, F.lit(8 * len(df.columns))))).first()[0] or 0
+    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+
+
 def spread(df: DataFrame, keys: Sequence[str], tasks_per_core: int = 1) -> DataFrame:
     """Partition by ``keys`` ahead of work that costs far more than its input weighs.
 

@@ -84,7 +84,9 @@ PUSH_CAMPAIGNS = Table(
         "pure_hit_cnt": "double",
     },
 )
-ORDER_GOALS = Table("order_goals", {"biz_ymd": "date", "center_cd": "string", "dlvy_type": "string", "ar_cnt": "double"})
+ORDER_GOALS = Table(
+    "order_goals", {"biz_ymd": "date", "center_cd": "string", "dlvy_type": "string", "ar_cnt": "double"}
+)
 PROMOTIONS = Table(
     "promotions", {"event_code": "string", "promo_type": "string", "period_from": "date", "period_to": "date"}
 )

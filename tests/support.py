@@ -2,13 +2,29 @@
 
 import math
 import os
+import shutil
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+
+from demandloom.sources.schemas import Table
+
+ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "boolean": pa.bool_(),
+    "date": pa.date32(),
+}
 
 
 def sample_folder(scale: str) -> str:
@@ -16,6 +32,47 @@ def sample_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def write_table(folder: Path, table: Table, values: Sequence[tuple], name: str | None = None) -> None:
+    """Write rows as one Parquet file with the table's schema."""
+    schema = pa.schema([(column_name, ARROW_TYPES[kind]) for column_name, kind in table.columns.items()])
+    folder.mkdir(parents=True, exist_ok=True)
+    records = [dict(zip(table.columns, row, strict=True)) for row in values]
+    pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name or table.name}.parquet")
+
+
+def altered_copy(source: str, folder: Path, table: Table, change: Callable[[pd.DataFrame], pd.DataFrame]) -> str:
+    """A copy of a folder of tables in which one table has been changed, and its rows shuffled."""
+    shutil.copytree(source, folder, copy_function=shutil.copyfile)
+    folder.chmod(0o755)
+    original = pq.read_table(folder / f"{table.name}.parquet")
+    changed = change(original.to_pandas()).sample(frac=1, random_state=1)
+    altered = pa.Table.from_pandas(changed, original.schema, preserve_index=False)
+    pq.write_table(altered, folder / f"{table.name}.parquet")
+    return str(folder)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def final_plan(df: DataFrame) -> str:
+    """Run a query and return the physical plan that it ended up with."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the Parquet tables of a folder."""
     connection = duckdb.connect()
@@ -30,6 +87,11 @@ def rows(df: DataFrame, *order: str) -> list[tuple]:
     return [tuple(row) for row in df.orderBy(*(order or df.columns)).collect()]
 
 
+def frame(df: DataFrame, *order: str) -> pd.DataFrame:
+    """The rows in pandas, sorted by the given columns."""
+    return df.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
+
+
 def column(df: DataFrame, name: str, *order: str) -> list:
     """One column's values, in the order of other columns."""
     return [row[name] for row in df.orderBy(*order).collect()]
@@ -44,7 +106,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Both tables have the same columns, types and rows, in any order; doubles may differ by rounding."""
     assert actual.column_names == expected.column_names, f"columns {actual.column_names} != {expected.column_names}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    exact = [field.name for field in actual.schema if not pa.types.is_floating(field.type) and not pa.types.is_list(field.type)]
+    exact = [field.name for field in actual.schema if field.type != pa.float64() and not pa.types.is_list(field.type)]
     order = [(name, "ascending") for name in exact]
     for name, ours, theirs in zip(actual.column_names, actual.sort_by(order).columns, expected.sort_by(order).columns):
         if pa.types.is_list(ours.type):
