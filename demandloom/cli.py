@@ -17,7 +17,7 @@ from demandloom.plans.daily.config import DailyConfig
 from demandloom.plans.daily.profile import line_profile_report
 from demandloom.plans.hourly.config import HourlyConfig, Site
 from demandloom.plans.hourly.forecast import hourly_forecast_run
-from demandloom.plans.weekly import holdout
+from demandloom.plans.weekly import holdout, scores
 from demandloom.plans.weekly.config import WeeklyConfig
 from demandloom.plans.weekly.profile import weekly_profile_report
 from demandloom.runtime import materialize
@@ -77,9 +77,11 @@ def _line_profile(spark: SparkSession, options: Namespace) -> None:
 
 
 def _weekly(spark: SparkSession, options: Namespace) -> None:
-    """Forecast and score the holdout weeks of every store and department."""
+    """Forecast the holdout weeks of every store and department, and show which stores are forecast well or badly."""
     config = _configured(WeeklyConfig(), options)
-    holdout.weekly_holdout_run(spark, options.input, config, options.output, options.model)
+    forecasts = holdout.weekly_holdout_run(spark, options.input, config, options.output, options.model)
+    analyses = scores.store_ranking, scores.cohort_errors, scores.worst_store_series
+    write_tables(spark, {analysis.__name__: analysis(forecasts) for analysis in analyses}, options.output)
 
 
 def _weekly_profile(spark: SparkSession, options: Namespace) -> None:

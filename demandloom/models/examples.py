@@ -12,18 +12,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 
-def input_values(df: DataFrame, columns: Sequence[str]) -> Column:
-    """The columns as one array of doubles, with the elements of array columns in their place."""
+def input_values(df: DataFrame, columns: Sequence[str], element_type: str = "double") -> Column:
+    """The columns as one array, with the elements of array columns in their place."""
     arrays = {field.name for field in df.schema if isinstance(field.dataType, ArrayType)}
     parts = []
     for is_array, names in groupby(columns, key=arrays.__contains__):
-        parts += map(F.col, names) if is_array else [F.array(*names)]
-    return F.concat(*(part.cast("array<double>") for part in parts))
+        if is_array:
+            parts += (F.col(name).cast(f"array<{element_type}>") for name in names)
+        else:
+            parts.append(F.array(*(F.col(name).cast(element_type) for name in names)))
+    return F.concat(*parts) if len(parts) > 1 else parts[0]
 
 
-def as_features(values: Column) -> Column:
-    """Input values as the ``features`` column.
+def features_of(df: DataFrame, columns: Sequence[str]) -> Column:
+    """The columns as ``features``.
 
     Single precision halves what is shuffled, and hides the last-digit noise of distributed sums from the trees.
     """
-    return values.cast("array<float>").alias("features")
+    return input_values(df, columns, "float").alias("features")

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from demandloom.functions.numbers import varies
+from demandloom.operators.correlation import pearson
 from demandloom.operators.joins import attach
-from demandloom.operators.profiling import pearson
 from demandloom.operators.ranking import with_offsets
 
 # Correlations that agree to this many decimals differ only by floating-point noise.

@@ -16,6 +16,7 @@ from demandloom.functions.numbers import total
 from demandloom.operators.cleaning import drop_incomplete
 from demandloom.operators.joins import attach
 from demandloom.operators.quantiles import exact_quantiles
+from demandloom.operators.ranking import stack
 from demandloom.runtime import as_lookup, materialize
 
 
@@ -91,7 +92,7 @@ def repair_by_quantile(
     """
     broken_rows = materialize(df.where(broken))
     needed = df.join(as_lookup(broken_rows.select(*peers).distinct()), list(peers), "left_semi")
-    values = needed.unpivot(list(peers), list(measures), "measure", "value")
+    values = stack(needed, "measure", {name: {"value": F.col(name).cast("double")} for name in measures})
     quantiles = exact_quantiles(values, [*peers, "measure"], "value", {"typical": quantile})
     typical = quantiles.groupBy(*peers).agg(
         *(F.max(F.when(F.col("measure") == name, F.round("typical", 4))).alias(f"_{name}") for name in measures)

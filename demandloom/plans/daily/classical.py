@@ -12,26 +12,26 @@ from demandloom.plans.daily.baseline import with_weekday_mean
 from demandloom.plans.daily.config import DAY, DEFAULTS, DEMAND, KEY, WAREHOUSE, DailyConfig
 from demandloom.plans.daily.lines import daily_demand_panel
 from demandloom.runtime import materialize
-from demandloom.sources.tables import write_tables
+from demandloom.sources.tables import Source, write_tables
 
 
 def _forecast_from_cutoff(panel: DataFrame, config: DailyConfig, name: str, model: Extrapolator) -> DataFrame:
     return extrapolate(panel, [WAREHOUSE], DAY, DEMAND, config.cutoff, {name: model}).where(F.col("train_rows") > 0)
 
 
-def daily_arima_run(spark: SparkSession, source: str, config: DailyConfig = DEFAULTS) -> DataFrame:
+def daily_arima_run(spark: SparkSession, source: Source, config: DailyConfig = DEFAULTS) -> DataFrame:
     """An ARIMA forecast of every warehouse's days from the cutoff on."""
     panel = daily_demand_panel(spark, source, config)
     return _forecast_from_cutoff(panel, config, "ar_pred", arima_model(config.arima_order))
 
 
-def daily_holt_winters_run(spark: SparkSession, source: str, config: DailyConfig = DEFAULTS) -> DataFrame:
+def daily_holt_winters_run(spark: SparkSession, source: Source, config: DailyConfig = DEFAULTS) -> DataFrame:
     """A Holt-Winters forecast, with fitted smoothing weights, of every warehouse's days from the cutoff on."""
     panel = daily_demand_panel(spark, source, config)
     return _forecast_from_cutoff(panel, config, "es_pred", holt_winters_model(config.season_rows))
 
 
-def daily_model_comparison(spark: SparkSession, source: str, config: DailyConfig = DEFAULTS) -> DataFrame:
+def daily_model_comparison(spark: SparkSession, source: Source, config: DailyConfig = DEFAULTS) -> DataFrame:
     """The ARIMA, Holt-Winters and same-weekday forecasts stacked beside actual demand, ready to chart."""
     models = {"arima": arima_model(config.arima_order), "holt_winters": holt_winters_model(config.season_rows)}
     panel = with_weekday_mean(daily_demand_panel(spark, source, config), [WAREHOUSE], config)
@@ -53,12 +53,12 @@ def scaled_sequences(panel: DataFrame, config: DailyConfig) -> DataFrame:
     return windows.select(*KEY, DEMAND, "inputs", "next_value", is_test.alias("is_test"), *extremes)
 
 
-def daily_sequence_windows(spark: SparkSession, source: str, config: DailyConfig = DEFAULTS) -> DataFrame:
+def daily_sequence_windows(spark: SparkSession, source: Source, config: DailyConfig = DEFAULTS) -> DataFrame:
     """Each warehouse's history scaled to 0-1, cut into sequences with their next value, and split for testing."""
     return scaled_sequences(daily_demand_panel(spark, source, config), config).drop(DEMAND)
 
 
-def _networks(spark: SparkSession, source: str, config: DailyConfig) -> DataFrame:
+def _networks(spark: SparkSession, source: Source, config: DailyConfig) -> DataFrame:
     sequences = scaled_sequences(daily_demand_panel(spark, source, config), config)
     return train_networks(sequences, [WAREHOUSE], DAY, config.network)
 
@@ -68,13 +68,13 @@ def _loss_curve(networks: DataFrame) -> DataFrame:
     return epochs.select(WAREHOUSE, (F.col("index") + 1).alias("epoch_no"), "fit_rows", "val_rows", "losses.*")
 
 
-def daily_lstm_loss_curve(spark: SparkSession, source: str, config: DailyConfig = DEFAULTS) -> DataFrame:
+def daily_lstm_loss_curve(spark: SparkSession, source: Source, config: DailyConfig = DEFAULTS) -> DataFrame:
     """The training and validation loss of each warehouse's recurrent network, epoch by epoch."""
     return _loss_curve(_networks(spark, source, config))
 
 
 def daily_lstm_run(
-    spark: SparkSession, source: str, config: DailyConfig = DEFAULTS, output: str | None = None
+    spark: SparkSession, source: Source, config: DailyConfig = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """One-step forecasts of the test days by a recurrent network per warehouse.
 

@@ -11,7 +11,7 @@ from demandloom.operators.panels import to_panel
 from demandloom.plans.daily.config import DAY, DEFAULTS, DEMAND, WAREHOUSE, DailyConfig
 from demandloom.runtime import new_folder
 from demandloom.sources.schemas import DEMAND_LINES
-from demandloom.sources.tables import read_table
+from demandloom.sources.tables import Source, read_table
 
 CODES = ("prd_code", WAREHOUSE, "category")
 
@@ -42,13 +42,13 @@ def rejected_lines(raw: DataFrame, config: DailyConfig = DEFAULTS) -> DataFrame:
     return _parsed(raw).where(~_is_valid(config)).select(*raw.columns, reason.alias("reason"))
 
 
-def demand_lines_clean(spark: SparkSession, source: str, config: DailyConfig = DEFAULTS) -> DataFrame:
-    """The valid order lines with proper types. ``source`` is a folder of tables, or the lines' Parquet or CSV path."""
+def demand_lines_clean(spark: SparkSession, source: Source, config: DailyConfig = DEFAULTS) -> DataFrame:
+    """The order lines that have a numeric quantity and a date in range, with proper types."""
     return clean_lines(read_table(spark, source, DEMAND_LINES), config)
 
 
 def demand_line_rejects(
-    spark: SparkSession, source: str, config: DailyConfig = DEFAULTS, output: str | None = None
+    spark: SparkSession, source: Source, config: DailyConfig = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Write the rejected lines to the new quarantine folder ``output``, and count them by warehouse and reason."""
     quarantine = output or new_folder(spark, "quarantine")
@@ -60,7 +60,7 @@ def demand_line_rejects(
 
 def daily_demand_panel(
     spark: SparkSession,
-    source: str,
+    source: Source,
     config: DailyConfig = DEFAULTS,
     series: Sequence[str] = (WAREHOUSE,),
     grain: str = "day",

@@ -9,6 +9,7 @@ from demandloom.operators.scoring import score_series, with_errors
 from demandloom.plans.daily.baseline import with_weekday_mean
 from demandloom.plans.daily.config import DAY, DEFAULTS, DEMAND, WAREHOUSE, DailyConfig
 from demandloom.plans.daily.lines import daily_demand_panel
+from demandloom.sources.tables import Source
 
 PRODUCT_SERIES = ("prd_code", WAREHOUSE)
 # Goods take more than a month to arrive, so a month is forecast from the one that ended two before it.
@@ -17,7 +18,7 @@ LEAD_MONTHS = 2
 MONTHLY_DECAY = 0.9
 
 
-def product_baseline_backtest(spark: SparkSession, source: str, config: DailyConfig = DEFAULTS) -> DataFrame:
+def product_baseline_backtest(spark: SparkSession, source: Source, config: DailyConfig = DEFAULTS) -> DataFrame:
     """The same-weekday walk-forward backtest, run and scored for every product at every warehouse."""
     forecasts = with_weekday_mean(daily_demand_panel(spark, source, config, PRODUCT_SERIES), PRODUCT_SERIES, config)
     errors = with_errors(forecasts.where(F.isnotnull("pred_cnt")), DEMAND, "pred_cnt")
@@ -26,7 +27,7 @@ def product_baseline_backtest(spark: SparkSession, source: str, config: DailyCon
     return scores.select(*PRODUCT_SERIES, F.col("row_cnt").alias("day_cnt"), DEMAND, "abs_gap", "median_accuracy")
 
 
-def product_month_after_next(spark: SparkSession, source: str, config: DailyConfig = DEFAULTS) -> DataFrame:
+def product_month_after_next(spark: SparkSession, source: Source, config: DailyConfig = DEFAULTS) -> DataFrame:
     """Each product's demand at each warehouse in the cutoff's month, forecast two months ahead.
 
     A series' level is its exponentially weighted monthly demand since its first line, empty months counting 0.

@@ -20,7 +20,7 @@ from demandloom.operators.ranking import stack, top_k
 from demandloom.plans.daily.config import DAY, DEFAULTS, DEMAND, WAREHOUSE, DailyConfig
 from demandloom.plans.daily.lines import CODES, demand_lines_clean
 from demandloom.runtime import materialize, run_concurrently
-from demandloom.sources.tables import write_tables
+from demandloom.sources.tables import Source, write_tables
 
 TOP_ENTRIES = 10
 MONTHS = range(1, 13)
@@ -28,7 +28,7 @@ MONTHS = range(1, 13)
 SKETCH_PRECISION = 14
 
 
-def line_tally(spark: SparkSession, source: str, config: DailyConfig) -> DataFrame:
+def line_tally(spark: SparkSession, source: Source, config: DailyConfig) -> DataFrame:
     """The clean lines as a tally, with their month and weekday."""
     return demand_lines_clean(spark, source, config).withColumns(
         {
@@ -145,53 +145,53 @@ def monthly_summary(tally: DataFrame) -> DataFrame:
     return warehouses.agg(*(truncate(figure).alias(name) for name, figure in figures.items()))
 
 
-def product_line_counts(spark: SparkSession, source: str, config: DailyConfig = DEFAULTS) -> DataFrame:
+def product_line_counts(spark: SparkSession, source: Source, config: DailyConfig = DEFAULTS) -> DataFrame:
     """Order lines and total demand of every product within its category."""
     return product_counts(line_tally(spark, source, config))
 
 
-def top_categories_and_products(spark: SparkSession, source: str, config: DailyConfig = DEFAULTS) -> DataFrame:
+def top_categories_and_products(spark: SparkSession, source: Source, config: DailyConfig = DEFAULTS) -> DataFrame:
     """The ten categories with most products, the ten with most demand, and the ten products with most demand."""
     return top_lists(line_tally(spark, source, config))
 
 
-def line_quantity_histogram(spark: SparkSession, source: str, config: DailyConfig = DEFAULTS) -> DataFrame:
+def line_quantity_histogram(spark: SparkSession, source: Source, config: DailyConfig = DEFAULTS) -> DataFrame:
     """A histogram of ordinary order sizes for each warehouse."""
     return quantity_histogram(line_tally(spark, source, config), config.large_order)
 
 
-def line_box_stats(spark: SparkSession, source: str, config: DailyConfig = DEFAULTS) -> DataFrame:
+def line_box_stats(spark: SparkSession, source: Source, config: DailyConfig = DEFAULTS) -> DataFrame:
     """Exact box-plot figures of order size by warehouse and weekday, and by month."""
     return quantity_boxes(line_tally(spark, source, config), config.large_order)
 
 
-def seasonal_line_means(spark: SparkSession, source: str, config: DailyConfig = DEFAULTS) -> DataFrame:
+def seasonal_line_means(spark: SparkSession, source: Source, config: DailyConfig = DEFAULTS) -> DataFrame:
     """Mean order size on each weekday and in each month, all years pooled."""
     return seasonal_means(line_tally(spark, source, config))
 
 
-def warehouse_season_crosstab(spark: SparkSession, source: str, config: DailyConfig = DEFAULTS) -> DataFrame:
+def warehouse_season_crosstab(spark: SparkSession, source: Source, config: DailyConfig = DEFAULTS) -> DataFrame:
     """Each warehouse's total demand by month, and its mean order size by month and by weekday."""
     return season_crosstab(line_tally(spark, source, config))
 
 
-def monthly_warehouse_demand(spark: SparkSession, source: str, config: DailyConfig = DEFAULTS) -> DataFrame:
+def monthly_warehouse_demand(spark: SparkSession, source: Source, config: DailyConfig = DEFAULTS) -> DataFrame:
     """The monthly demand trend of every warehouse."""
     return monthly_demand(line_tally(spark, source, config))
 
 
-def monthly_demand_summary(spark: SparkSession, source: str, config: DailyConfig = DEFAULTS) -> DataFrame:
+def monthly_demand_summary(spark: SparkSession, source: Source, config: DailyConfig = DEFAULTS) -> DataFrame:
     """Mean, deviation, extremes and quartiles of each warehouse's monthly demand."""
     return monthly_summary(line_tally(spark, source, config))
 
 
-def approx_line_quartiles(spark: SparkSession, source: str, config: DailyConfig = DEFAULTS) -> DataFrame:
+def approx_line_quartiles(spark: SparkSession, source: Source, config: DailyConfig = DEFAULTS) -> DataFrame:
     """Order-size quartiles per warehouse and weekday, estimated in one pass."""
     quartiles = approx_quartiles(line_tally(spark, source, config), [WAREHOUSE, "weekday_no"], "qty")
     return quartiles.withColumnRenamed("row_cnt", "line_cnt")
 
 
-def approx_distinct_products(spark: SparkSession, source: str, config: DailyConfig = DEFAULTS) -> DataFrame:
+def approx_distinct_products(spark: SparkSession, source: Source, config: DailyConfig = DEFAULTS) -> DataFrame:
     """The number of different products and categories that each warehouse ships per month, estimated by sketches."""
 
     def distinct(code: str) -> Column:
@@ -208,7 +208,7 @@ def approx_distinct_products(spark: SparkSession, source: str, config: DailyConf
 
 
 def line_profile_report(
-    spark: SparkSession, source: str, config: DailyConfig = DEFAULTS, output: str | None = None
+    spark: SparkSession, source: Source, config: DailyConfig = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Write all profile tables of the order lines to ``output``, and return totals and range of goods per warehouse."""
     lines = line_tally(spark, source, config)

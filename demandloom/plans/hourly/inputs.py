@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from demandloom.plans.hourly.config import DAY, DEFAULTS, HourlyConfig
 from demandloom.sources import schemas
 from demandloom.sources.stored_queries import run_stored_query
-from demandloom.sources.tables import read_table
+from demandloom.sources.tables import Source, read_table
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,7 @@ EXTRACTS = {
 class HourlyInputs:
     """The inputs of one run. A table is opened only when a step asks for it."""
 
-    def __init__(self, spark: SparkSession, source: str, config: HourlyConfig = DEFAULTS):
+    def __init__(self, spark: SparkSession, source: Source, config: HourlyConfig = DEFAULTS):
         self.spark, self.source, self.config = spark, source, config
 
     @cached_property
@@ -67,7 +67,7 @@ class HourlyInputs:
         return [name for name, has_rows in zip(required, found) if not has_rows]
 
 
-def hourly_source_extract(spark: SparkSession, source: str, config: HourlyConfig = DEFAULTS) -> DataFrame:
+def hourly_source_extract(spark: SparkSession, source: Source, config: HourlyConfig = DEFAULTS) -> DataFrame:
     """How many rows each of the hourly job's nine extracts delivers and which dates they span; warns of empty ones."""
     inputs = HourlyInputs(spark, source, config)
     for name in inputs.empty_sources():

@@ -18,6 +18,7 @@ from demandloom.operators.panels import (
 from demandloom.plans.hourly.config import DAY, DEFAULTS, HOUR, KEY, MEASURES, REGION, SERIES, HourlyConfig
 from demandloom.plans.hourly.inputs import HourlyInputs
 from demandloom.runtime import spread
+from demandloom.sources.tables import Source
 
 REPAIR_QUANTILE = 0.9
 
@@ -41,15 +42,16 @@ def map_to_series(orders: DataFrame, regions: DataFrame, how: str = "inner") ->
 def repaired_orders(inputs: HourlyInputs) -> DataFrame:
     """Regional orders with disrupted own-fleet hours set to a busy hour's level, and no parcel orders on Saturdays."""
     site, hour_key = inputs.config.site, [DAY, HOUR, REGION]
-    disrupted = inputs.extract("disruptions").where(F.col("is_continuity") == 1).distinct()
-    orders = inputs.extract("orders").join(inputs.regions, REGION, "left").join(disrupted, hour_key, "left")
+    disrupted = inputs.extract("disruptions").where(F.col("is_continuity") == 1).select(*hour_key).distinct()
+    orders = inputs.extract("orders").join(inputs.regions, REGION, "left")
+    orders = orders.join(disrupted.withColumn("disrupted", F.lit(True)), hour_key, "left")
     parcel_saturday = (F.col("dlvy_type") == site.parcel_type) & (F.weekday(DAY) == SATURDAY)
     flagged = orders.fillna(0, list(MEASURES)).select(
         *hour_key,
         F.weekday(DAY).alias("weekday"),
         F.when(parcel_saturday, 0).otherwise(F.col("ord_cnt")).alias("ord_cnt"),
         "ord_sales",
-        (F.col("dlvy_type").eqNullSafe(site.fleet_type) & F.isnotnull("is_continuity")).alias("repaired"),
+        (F.col("dlvy_type").eqNullSafe(site.fleet_type) & F.isnotnull("disrupted")).alias("repaired"),
     )
     repaired = repair_by_quantile(flagged, "repaired", [REGION, "weekday", HOUR], MEASURES, REPAIR_QUANTILE)
     return repaired.select(*hour_key, *(truncate(F.col(name)).alias(name) for name in MEASURES), "repaired")
@@ -105,32 +107,32 @@ def future_panel(inputs: HourlyInputs) -> DataFrame:
     return with_run_day(campaign_free_panel(inputs).drop("uplift_cnt"), inputs)
 
 
-def hourly_disruption_repair(spark: SparkSession, source: str, config: HourlyConfig = DEFAULTS) -> DataFrame:
+def hourly_disruption_repair(spark: SparkSession, source: Source, config: HourlyConfig = DEFAULTS) -> DataFrame:
     """Regional orders in which each disrupted hour takes the 90th percentile of its region, weekday and hour."""
     return repaired_orders(HourlyInputs(spark, source, config))
 
 
-def hourly_series_panel(spark: SparkSession, source: str, config: HourlyConfig = DEFAULTS) -> DataFrame:
+def hourly_series_panel(spark: SparkSession, source: Source, config: HourlyConfig = DEFAULTS) -> DataFrame:
     """Hourly orders and sales per centre and delivery type, parcel carry-over included."""
     return series_panel(HourlyInputs(spark, source, config))
 
 
-def campaign_uplift_allocation(spark: SparkSession, source: str, config: HourlyConfig = DEFAULTS) -> DataFrame:
+def campaign_uplift_allocation(spark: SparkSession, source: Source, config: HourlyConfig = DEFAULTS) -> DataFrame:
     """Campaign orders per series and hour; those without a series are split between the hubs."""
     return campaign_uplift(HourlyInputs(spark, source, config))
 
 
-def hourly_campaign_free_orders(spark: SparkSession, source: str, config: HourlyConfig = DEFAULTS) -> DataFrame:
+def hourly_campaign_free_orders(spark: SparkSession, source: Source, config: HourlyConfig = DEFAULTS) -> DataFrame:
     """Hourly orders as they would have been without push campaigns."""
     return campaign_free_panel(HourlyInputs(spark, source, config))
 
 
-def hourly_future_panel(spark: SparkSession, source: str, config: HourlyConfig = DEFAULTS) -> DataFrame:
+def hourly_future_panel(spark: SparkSession, source: Source, config: HourlyConfig = DEFAULTS) -> DataFrame:
     """The hourly panel plus the run day's hours that are still to be forecast."""
     return future_panel(HourlyInputs(spark, source, config))
 
 
-def hourly_rollup_audit(spark: SparkSession, source: str, config: HourlyConfig = DEFAULTS) -> DataFrame:
+def hourly_rollup_audit(spark: SparkSession, source: Source, config: HourlyConfig = DEFAULTS) -> DataFrame:
     """Each day's raw orders reconciled with the panel: what unmapped regions lose and carry-over adds or loses.
 
     The panel's own steps are replayed in one scan, with the unmapped rows kept under a null series.

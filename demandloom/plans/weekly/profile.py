@@ -6,31 +6,32 @@ from pyspark.sql import functions as F
 from demandloom.functions.dates import day_name, month_start
 from demandloom.functions.numbers import total, truncate
 from demandloom.operators.cleaning import column_means, drop_incomplete, fill_missing
+from demandloom.operators.correlation import correlation_matrix
 from demandloom.operators.joins import attach
 from demandloom.operators.panels import roll_up
-from demandloom.operators.profiling import box_stats, correlation_matrix, describe, null_counts
+from demandloom.operators.profiling import box_stats, describe, null_counts
 from demandloom.operators.quantiles import approx_quartiles
 from demandloom.operators.ranking import stack
 from demandloom.plans.weekly.config import SALES, SERIES, STORE, WEEK
 from demandloom.plans.weekly.star import valid_sales, weekly_star_load, with_holiday_flag
 from demandloom.sources.schemas import DEPT_SALES, MARKDOWNS, STORE_CONDITIONS, STORES
-from demandloom.sources.tables import read_table, write_tables
+from demandloom.sources.tables import Source, read_table, write_tables
 
 NUMERIC_COLUMNS = (*SERIES, SALES, "isholiday", *STORE_CONDITIONS, "store_size")
 
 _SALES_FIGURES = {figure: f"{figure}_sales" for figure in ("mean", "sd", "min", "max")}
 
 
-def _sales_of_listed_stores(spark: SparkSession, source: str) -> DataFrame:
+def _sales_of_listed_stores(spark: SparkSession, source: Source) -> DataFrame:
     return valid_sales(spark, source).join(read_table(spark, source, STORES), STORE)
 
 
-def weekly_null_counts(spark: SparkSession, source: str) -> DataFrame:
+def weekly_null_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The missing values in every column of the joined weekly table."""
     return null_counts(weekly_star_load(spark, source))
 
 
-def weekly_sales_trend(spark: SparkSession, source: str) -> DataFrame:
+def weekly_sales_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Chain-wide sales and row counts per week, with the weekday that it is dated on, and per month."""
     totals = F.count("*").alias("row_cnt"), F.sum(SALES).alias("total_sales")
     weeks = valid_sales(spark, source).groupBy(WEEK).agg(*totals)
@@ -42,19 +43,19 @@ def weekly_sales_trend(spark: SparkSession, source: str) -> DataFrame:
     return roll_up(stack(weeks, "grain", grains), ["grain", "period_date", "day_name"], ["row_cnt", "total_sales"])
 
 
-def holiday_sales_summary(spark: SparkSession, source: str) -> DataFrame:
+def holiday_sales_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Weekly department sales in holiday weeks against ordinary weeks, with exact quartiles."""
     sales = with_holiday_flag(valid_sales(spark, source))
     return describe(sales, ["isholiday"], SALES).withColumnsRenamed(_SALES_FIGURES)
 
 
-def store_type_box_stats(spark: SparkSession, source: str) -> DataFrame:
+def store_type_box_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Mean and exact box-plot figures of weekly department sales for each store type."""
     boxes = box_stats(_sales_of_listed_stores(spark, source), ["store_type"], SALES)
     return boxes.withColumn("mean", truncate(F.col("mean"))).withColumnsRenamed(_SALES_FIGURES)
 
 
-def store_size_sales(spark: SparkSession, source: str) -> DataFrame:
+def store_size_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Each store's size beside the range of its weekly department sales."""
     sizes = drop_incomplete(read_table(spark, source, STORES), ["store_size"]).select(STORE, "store_size")
     sales = valid_sales(spark, source).groupBy(STORE)
@@ -62,19 +63,19 @@ def store_size_sales(spark: SparkSession, source: str) -> DataFrame:
     return sizes.join(sales.agg(F.count("*").alias("row_cnt"), *figures), STORE)
 
 
-def weekly_correlation_matrix(spark: SparkSession, source: str) -> DataFrame:
+def weekly_correlation_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """The Pearson correlation of every pair of numeric columns in the joined weekly table, markdowns filled."""
     star = weekly_star_load(spark, source)
     return correlation_matrix(fill_missing(star, column_means(star, MARKDOWNS)), NUMERIC_COLUMNS)
 
 
-def approx_sales_quartiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_sales_quartiles(spark: SparkSession, source: Source) -> DataFrame:
     """Sales quartiles per store type and holiday flag, estimated in one pass."""
     sales = with_holiday_flag(_sales_of_listed_stores(spark, source))
     return approx_quartiles(sales, ["store_type", "isholiday"], SALES)
 
 
-def weekly_profile_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def weekly_profile_report(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write all weekly profile tables to ``output``, and return one row that describes the raw sales."""
     profiles = (
         weekly_null_counts,

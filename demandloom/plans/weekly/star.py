@@ -11,18 +11,18 @@ from demandloom.operators.cleaning import column_means, fill_missing
 from demandloom.operators.joins import audit_join, enrich
 from demandloom.plans.weekly.config import KEY, SALES, STORE, WEEK
 from demandloom.sources.schemas import DEPT_SALES, MARKDOWNS, STORE_WEEKS, STORES, Table
-from demandloom.sources.tables import read_table
+from demandloom.sources.tables import Source, read_table
 
 # The columns that each side table is matched on.
 JOIN_KEYS = {STORE_WEEKS.name: (STORE, WEEK, "isholiday"), STORES.name: (STORE,)}
 
 
-def valid_sales(spark: SparkSession, source: str) -> DataFrame:
+def valid_sales(spark: SparkSession, source: Source) -> DataFrame:
     """The sales rows of 0 or more. Negative and missing sales drop out and leave gaps."""
     return read_table(spark, source, DEPT_SALES).where(F.col(SALES) >= 0)
 
 
-def with_side_table(sales: DataFrame, source: str, table: Table) -> DataFrame:
+def with_side_table(sales: DataFrame, source: Source, table: Table) -> DataFrame:
     """Add a side table's columns, null where nothing matches. The job fails if sales rows would multiply."""
     return enrich(sales, read_table(sales.sparkSession, source, table), JOIN_KEYS[table.name], table.name)
 
@@ -32,7 +32,7 @@ def with_holiday_flag(sales: DataFrame) -> DataFrame:
     return sales.withColumn("isholiday", flag(F.col("isholiday")))
 
 
-def weekly_star_load(spark: SparkSession, source: str) -> DataFrame:
+def weekly_star_load(spark: SparkSession, source: Source) -> DataFrame:
     """Valid weekly sales with their store-week conditions and store attributes, one row per sales row."""
     return (
         valid_sales(spark, source)
@@ -42,7 +42,7 @@ def weekly_star_load(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def weekly_join_audit(spark: SparkSession, source: str) -> DataFrame:
+def weekly_join_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Whether the raw side tables would multiply or miss sales rows. A failed check is reported, not raised."""
     sales = read_table(spark, source, DEPT_SALES)
 
@@ -53,7 +53,7 @@ def weekly_join_audit(spark: SparkSession, source: str) -> DataFrame:
     return audit(STORE_WEEKS).unionByName(audit(STORES))
 
 
-def weekly_markdown_imputation(spark: SparkSession, source: str) -> DataFrame:
+def weekly_markdown_imputation(spark: SparkSession, source: Source) -> DataFrame:
     """The markdown amounts of every sales row, with missing ones set to their column's mean and counted."""
     sales = with_side_table(valid_sales(spark, source), source, STORE_WEEKS)
     present = reduce(add, (flag(F.isnotnull(name)) for name in MARKDOWNS))

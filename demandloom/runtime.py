@@ -19,6 +19,10 @@ T = TypeVar("T")
 R = TypeVar("R")
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The scratch folder that all executors reach, as named by ``spark.checkpoint.dir``.
 
@@ -27,7 +31,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root is None:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="demandloom-")
         atexit.register(shutil.rmtree, root, ignore_errors=True)
@@ -66,8 +70,11 @@ def spread(df: DataFrame, keys: Sequence[str], tasks_per_core: int = 1) -> DataF
     hundreds of columns, or to train a model each, into a few tasks. A stated task count stops that.
     """
     spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    return df.repartition(max(cores * tasks_per_core, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+    tasks = spark.sparkContext.defaultParallelism * tasks_per_core
+    if not _is_local(spark):
+        # A cluster may still be growing, and its shuffle setting reflects the size of its data.
+        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(tasks, *keys)
 
 
 def run_concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T], width: int = 8) -> list[R]:

@@ -9,6 +9,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Checkpoints are deleted by Spark once no DataFrame uses them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A feature table's window frames need more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each of several hundred feature columns slows planning down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -12,6 +12,9 @@ from demandloom.sources.schemas import Table
 
 log = logging.getLogger(__name__)
 
+# A folder of tables, the path of a single table, or DataFrames by table name.
+Source = str | Mapping[str, DataFrame]
+
 SUFFIXES = (".parquet", ".csv", ".csv.gz")
 # Quotes inside a field are doubled. Lines may end in LF, CRLF or a bare CR.
 CSV_OPTIONS = {"header": "true", "escape": '"'}
@@ -19,12 +22,15 @@ CSV_OPTIONS = {"header": "true", "escape": '"'}
 MISSING_MARKS = ("", "NA", "NaN")
 
 
-def read_table(spark: SparkSession, source: str, table: Table, **csv_options: str) -> DataFrame:
+def read_table(spark: SparkSession, source: Source, table: Table, **csv_options: str) -> DataFrame:
     """Read ``table`` with its declared schema.
 
     ``source`` is the table's own ``.parquet`` or ``.csv`` path, or a folder that holds it under its name.
+    Tables that live elsewhere, such as in a catalog or a database, are passed as DataFrames by name.
     CSV files are split between tasks at line ends; pass ``multiLine="true"`` if quoted fields span lines.
     """
+    if isinstance(source, Mapping):
+        return source[table.name].select(*(F.col(name).cast(kind).alias(name) for name, kind in table.columns.items()))
     path = _find(spark, str(source).rstrip("/"), table)
     if path.endswith(".parquet"):
         return spark.read.schema(table.schema).parquet(path)

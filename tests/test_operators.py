@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from demandloom.operators import calendars, cleaning, encoding, joins, panels, profiling, quantiles, ranking, scoring
+from demandloom.operators.correlation import correlation_matrix
 from demandloom.operators.splitting import assign_folds, beyond_share, totals_by_origin
 from tests.support import column, final_plan, rows, settings
 
@@ -136,13 +137,22 @@ def test_box_stats_scan_their_input_once(spark):
 def test_correlations_use_the_rows_that_have_both_values(spark):
     values = zip([1, 2, 3, 7, None], [2, None, 5, 6, 9], [0.1, 0.1, 0.1, 0.1, 0.7], [None] * 5)
     df = spark.createDataFrame(list(values), "x int, y int, flat double, void double")
-    cells = {(a, b): figures for a, b, *figures in profiling.correlation_matrix(df, df.columns).collect()}
+    cells = {(a, b): figures for a, b, *figures in correlation_matrix(df, df.columns).collect()}
     assert len(cells) == 16
     assert cells["x", "y"] == cells["y", "x"] == [3, pytest.approx(0.891042)]
     assert cells["x", "flat"] == [4, None]
     assert cells["void", "void"] == [0, None]
 
 
+def test_correlations_pool_many_tasks_without_losing_digits(spark):
+    df = spark.range(0, 60_000, 1, 4).selectExpr(
+        "1e12 + id % 97 AS far_from_zero", "if(id > 14000, id % 97 + id / 999, NULL) AS starts_late", "id"
+    )
+    expected = df.toPandas().sub([1e12, 0, 0]).corr()
+    for a, b, _, r in correlation_matrix(df, df.columns).collect():
+        assert r == pytest.approx(expected[a][b], abs=1e-5)
+
+
 def test_top_lists_break_ties_by_key_and_are_cut_before_the_shuffle(spark):
     df = spark.createDataFrame([(3, 0.5), (1, 0.5), (2, 0.9), (4, None)], "store int, score double")
     lists = ranking.best_and_worst(df, "store", "score", best=2, worst=1)

@@ -42,6 +42,12 @@ def test_store_tables_read_the_same_from_csv_with_other_headers_and_line_ends(sp
     assert rows(weekly_star_load(spark, str(tmp_path))) == rows(weekly_star_load(spark, awkward))
 
 
+def test_tables_can_be_handed_over_as_dataframes(spark, awkward):
+    tables = {name: spark.read.parquet(f"{awkward}/{name}.parquet") for name in ("dept_sales", "store_weeks", "stores")}
+    tables["stores"] = tables["stores"].selectExpr("string(store) AS STORE", "store_size", "store_type", "1 AS extra")
+    assert rows(weekly_star_load(spark, tables)) == rows(weekly_star_load(spark, awkward))
+
+
 def test_na_is_a_missing_number_but_an_ordinary_text(spark, tmp_path):
     (tmp_path / "stores.csv").write_text("Store,Type,Size\n1,NA,NA\n")
     assert rows(read_table(spark, str(tmp_path), schemas.STORES)) == [(1, "NA", None)]
