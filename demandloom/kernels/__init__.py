@@ -1 +1 @@
-"""NumPy routines for the recursive arithmetic that SQL cannot state. Each runs inside a task, on bounded input."""
+"""NumPy routines for arithmetic that SQL cannot state, or only slowly. Each runs inside a task, in bounded memory."""

@@ -7,6 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandloom.runtime import one_row
+
 
 def with_parsed(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns that are going to be filtered on, and have each computed once per row.
@@ -22,6 +24,11 @@ def drop_incomplete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.where(reduce(and_, map(F.isnotnull, columns), F.lit(True)))
 
 
+def with_blank_row(df: DataFrame) -> DataFrame:
+    """Add one row of nulls, so that a report derived from the rows keeps its fixed entries when there are none."""
+    return df.unionByName(one_row(df.sparkSession), allowMissingColumns=True)
+
+
 def column_means(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row with the mean of each column; null for a column without values."""
     return df.agg(*(F.avg(name).alias(name) for name in columns))

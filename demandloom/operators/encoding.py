@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from demandloom.functions.numbers import varies
+from demandloom.operators.cleaning import with_blank_row
 from demandloom.operators.correlation import pearson
 from demandloom.operators.joins import attach
 from demandloom.operators.ranking import with_offsets
@@ -51,10 +52,11 @@ def input_statistics(train: DataFrame, inputs: Sequence[str], target: str, by: S
     Columns: ``feature``, its ``position`` among the inputs, ``row_cnt``, ``mean``, the population ``deviation``
     (1 for a constant input) and ``pearson_r`` with the target.
     """
-    values = train.select(*by, target, F.posexplode(F.array(*inputs).cast("array<double>")).alias("position", "value"))
+    rows = train if by else with_blank_row(train)
+    values = rows.select(*by, target, F.posexplode(F.array(*inputs).cast("array<double>")).alias("position", "value"))
     value = F.col("value")
     statistics = values.groupBy(*by, "position").agg(
-        F.count("*").alias("row_cnt"),
+        F.count(value).alias("row_cnt"),
         F.when(varies(value), F.avg(value)).otherwise(F.min(value)).alias("mean"),
         F.when(varies(value), F.stddev_pop(value)).otherwise(1.0).alias("deviation"),
         pearson(value, F.col(target)).alias("pearson_r"),

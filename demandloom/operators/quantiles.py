@@ -4,8 +4,8 @@ Spark's ``percentile`` and ``median`` gather a group's distinct values in one ta
 that the calendar bounds, but not for, say, all sales of ordinary weeks. Here no task sees a whole group:
 
 1. Rows are reduced to a count per distinct value.
-2. Values fall into narrow bands on a logarithmic scale. Running totals of the band sizes tell which
-   bands hold the wanted ranks.
+2. Values fall into narrow bands on a logarithmic scale, about 2,400 per power of ten however many rows
+   there are. Running totals of the band sizes tell which bands hold the wanted ranks.
 3. Only those bands are sorted, each by itself.
 """
 

@@ -49,7 +49,7 @@ def with_offsets(df: DataFrame, order: Sequence[str], weight: Column, by: Sequen
     """Add ``offset``, the summed weight of the group's rows before this one in ``order``, and the group's ``extent``.
 
     Rows are cut into sorted ranges. Each range is summed by itself and shifted by the totals of the ranges
-    before it. The cuts come from a sample, so the ranges are stored before they are used twice.
+    before it, which is one row per task. The cuts come from a sample, so the ranges are stored before their two uses.
     ``by`` and ``order`` together identify a row and are never null.
     """
     ranges = df.withColumn("_weight", weight).repartitionByRange(*by, *order)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from demandloom.functions.dates import DAY_NAMES, month_start
 from demandloom.functions.numbers import flag, total, truncate, whole_quotient
-from demandloom.operators.cleaning import drop_incomplete
+from demandloom.operators.cleaning import drop_incomplete, with_blank_row
 from demandloom.operators.panels import roll_up
 from demandloom.operators.profiling import HISTOGRAM_BINS, box_stats, histogram, with_empty_bins
 from demandloom.operators.quantiles import QUARTILES, approx_quartiles
@@ -51,10 +51,11 @@ def _month_no() -> Column:
 
 def assortment(tally: DataFrame) -> DataFrame:
     """Lines, demand and distinct goods per warehouse, and for all lines under the warehouse ``""``."""
-    goods = condense(tally, CODES).withColumn(WAREHOUSE, F.explode(F.array_compact(F.array(WAREHOUSE, F.lit("")))))
+    own_and_overall = F.explode(F.array_compact(F.array(WAREHOUSE, F.lit(""))))
+    goods = with_blank_row(condense(tally, CODES)).withColumn(WAREHOUSE, own_and_overall)
     return goods.groupBy(WAREHOUSE).agg(
-        F.sum("line_cnt").alias("line_cnt"),
-        F.sum(DEMAND).alias(DEMAND),
+        total("line_cnt").alias("line_cnt"),
+        total(DEMAND).alias(DEMAND),
         F.count_distinct("category").alias("category_cnt"),
         F.count_distinct("prd_code").alias("product_cnt"),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom.plans.hourly.config import DAY, DEFAULTS, HourlyConfig
+from demandloom.runtime import one_row
 from demandloom.sources import schemas
 from demandloom.sources.stored_queries import run_stored_query
 from demandloom.sources.tables import Source, read_table
@@ -63,7 +64,7 @@ class HourlyInputs:
     def empty_sources(self) -> list[str]:
         """The extracts that must have rows but have none. Each scan stops at its first row."""
         required = [name for name, extract in EXTRACTS.items() if not extract.optional]
-        found = self.spark.range(0, 1, 1, 1).select(*(self.extract(name).exists() for name in required)).first()
+        found = one_row(self.spark).select(*(self.extract(name).exists() for name in required)).first()
         return [name for name, has_rows in zip(required, found) if not has_rows]
 
 

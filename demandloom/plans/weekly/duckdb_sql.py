@@ -91,7 +91,7 @@ related AS (
 )
 SELECT feature, r AS pearson_r, r * r * (n - 2) / nullif(1 - r * r, 0) AS f_score,
     (row_number() OVER (ORDER BY round(abs(r), 12) DESC NULLS LAST, feature))::INT AS rank_no, rank_no <= 15 AS selected
-FROM related
+FROM (SELECT unnest([{each("'#'", _INPUTS)}]) AS feature) LEFT JOIN related USING (feature)
 """
 
 CV_FOLDS = f"""

@@ -77,6 +77,11 @@ def spread(df: DataFrame, keys: Sequence[str], tasks_per_core: int = 1) -> DataF
     return df.repartition(tasks, *keys)
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row without columns, in a single task: what SQL selects from when there is no FROM."""
+    return spark.range(0, 1, numPartitions=1).select()
+
+
 def run_concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T], width: int = 8) -> list[R]:
     """Submit one Spark action per item, ``width`` at a time, and return the results in order."""
     with ThreadPoolExecutor(width) as pool:
