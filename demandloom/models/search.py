@@ -17,7 +17,7 @@ from demandloom.operators.scoring import r_squared
 
 @dataclass(frozen=True)
 class Search:
-    """What to try and how to judge it.
+    """What to try and how to score it.
 
     Attributes:
         space: The values to draw from, by the name of the setting.

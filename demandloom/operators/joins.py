@@ -14,14 +14,15 @@ def attach(df: DataFrame, figures: DataFrame, by: Sequence[str] = ()) -> DataFra
     Without ``by``, ``figures`` is a single row and is added as a scalar subquery, not by a join.
     """
     if by:
-        return df.join(_ungrouped(figures), list(by), "left")
+        return df.join(forget_partitioning(figures), list(by), "left")
     return df.withColumn("_figures", figures.select(F.struct("*")).scalar()).select(*df.columns, "_figures.*")
 
 
-def _ungrouped(df: DataFrame) -> DataFrame:
-    """The same rows, with Spark no longer knowing that an aggregation has partitioned them by key.
+def forget_partitioning(df: DataFrame) -> DataFrame:
+    """The same rows, with Spark no longer knowing how they are partitioned. By itself this moves no data.
 
-    Adaptive execution splits a hot key of a join only if it shuffles both sides for that join itself.
+    Adaptive execution splits a hot key of a shuffled join only if no step before or after the join counts on
+    that key staying in one task. Unlike ``repartition``, this costs no shuffle when the join is a broadcast.
     """
     return df.select(F.inline(F.array(F.struct("*"))))
 

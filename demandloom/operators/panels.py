@@ -14,7 +14,7 @@ from demandloom.functions.dates import period_start
 from demandloom.functions.history import forward_fill, throughout
 from demandloom.functions.numbers import total
 from demandloom.operators.cleaning import drop_incomplete
-from demandloom.operators.joins import attach
+from demandloom.operators.joins import attach, forget_partitioning
 from demandloom.operators.quantiles import exact_quantiles
 from demandloom.operators.ranking import stack
 from demandloom.runtime import as_lookup, materialize
@@ -92,6 +92,7 @@ def repair_by_quantile(
     """
     broken_rows = materialize(df.where(broken))
     needed = df.join(as_lookup(broken_rows.select(*peers).distinct()), list(peers), "left_semi")
+    needed = forget_partitioning(needed.select(*peers, *measures))
     values = stack(needed, "measure", {name: {"value": F.col(name).cast("double")} for name in measures})
     quantiles = exact_quantiles(values, [*peers, "measure"], "value", {"typical": quantile})
     typical = quantiles.groupBy(*peers).agg(

@@ -92,13 +92,14 @@ def campaign_free_panel(inputs: HourlyInputs) -> DataFrame:
 
 
 def observed(inputs: HourlyInputs, part: Column) -> DataFrame:
-    """The distinct ``value``s that a calendar part, such as the hour, takes anywhere in the panel."""
-    return map_to_series(inputs.extract("orders"), inputs.regions).select(part.alias("value")).distinct()
+    """One row with the array of ``values`` that a calendar part, such as the hour, takes anywhere in the panel."""
+    per_region = inputs.extract("orders").select(REGION, part.alias("value")).distinct()
+    return map_to_series(per_region, inputs.regions).agg(F.collect_set("value").alias("values"))
 
 
 def with_run_day(panel: DataFrame, inputs: HourlyInputs) -> DataFrame:
     """Complete the run day: every series, closed ones too, gets a row for every hour seen in the panel."""
-    hours = observed(inputs, F.col(HOUR)).agg(F.collect_list("value")).scalar()
+    hours = observed(inputs, F.col(HOUR)).scalar()
     return extend_panel(spread(panel, [SERIES]), [SERIES], DAY, HOUR, inputs.config.run_day, hours)
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Split a join's hot key even where that costs one more shuffle afterwards.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Checkpoints are deleted by Spark once no DataFrame uses them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A feature table's window frames need more generated classes than Spark keeps by default.

@@ -1,6 +1,7 @@
 """DataFrame operators, on worked cases and against brute force."""
 
 import random
+import re
 from datetime import date, timedelta
 from itertools import accumulate
 
@@ -32,17 +33,28 @@ def test_enrich_fails_if_rows_would_multiply_even_when_no_side_column_is_used(sp
         joins.enrich(fact, side, ["store"], "stores").count()
 
 
-def test_enrich_splits_a_hot_key_when_the_side_table_is_too_large_to_broadcast(spark):
+@pytest.mark.parametrize(
+    "job",
+    [
+        lambda fact, side: joins.enrich(fact, side, ["store"], "stores"),
+        lambda fact, _: profiling.box_stats(fact, ["store"], "id"),
+        lambda fact, _: profiling.histogram(fact, ["store"], "id", 30, range_by=["store"]),
+    ],
+    ids=["enrich", "box_stats", "histogram"],
+)
+def test_a_hot_key_is_split_when_nothing_is_small_enough_to_broadcast(spark, job):
     fact = spark.range(0, 30_000, 1, 6).selectExpr("id", "if(id % 2 = 0, 0, id) AS store")
     side = spark.range(30_000).select(F.col("id").alias("store"), (F.col("id") % 3).alias("kind"))
     tiny_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     }
     with settings(spark, tiny_limits):
-        assert "skew=true" in final_plan(joins.enrich(fact, side, ["store"], "stores"))
+        assert re.search(r"SortMergeJoin\(skew=true\).*LeftOuter", final_plan(job(fact, side)))
 
 
 def test_join_audit_counts_multiplied_and_missed_rows(spark):
