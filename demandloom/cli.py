@@ -23,6 +23,7 @@ from demandloom.plans.weekly.profile import weekly_profile_report
 from demandloom.runtime import materialize
 from demandloom.session import build_session
 from demandloom.sources import schemas
+from demandloom.sources.files import list_names
 from demandloom.sources.tables import read_arrivals, read_table, write_tables
 from demandloom.streaming import orders
 from demandloom.streaming.lines import demand_panel
@@ -172,4 +173,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("demandloom").setLevel(logging.INFO)
-    options.run(build_session(), options)
+    spark = build_session()
+    if options.run not in (_hourly, _stream) and list_names(spark, options.output):
+        raise SystemExit(f"{options.output} is not empty, and reports are never overwritten")
+    options.run(spark, options)

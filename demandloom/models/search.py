@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -77,7 +77,8 @@ def cross_validate(problems: Problems, searches: Sequence[tuple], search: Search
     return scores.select(*by, "trial_no", *drawn, fold_scores, mean_score, (place == 1).alias("is_best"))
 
 
-def _metric(name: str) -> tuple[Column, object]:
+def _metric(name: str) -> tuple[Column, Callable[[str], Column]]:
+    """The aggregate that scores a fold, and the sort order that puts the best score first."""
     mse = F.avg(F.col("gap") * F.col("gap"))
     if name == "mse":
         return mse, F.asc

@@ -243,6 +243,13 @@ SELECT warehouse, date_trunc('month', target_date)::DATE AS month_start, sum(dem
 FROM ({DEMAND_PANEL}) GROUP BY ALL
 """
 
+_YEAR_MONTHS = [f"{year}_{month:02d}" for year in range(2012, 2017) for month in _MONTHS]
+
+MONTHLY_CROSSTAB = f"""
+SELECT warehouse, {each("max(demand) FILTER (strftime(month_start, '%Y_%m') = '#') AS m#", _YEAR_MONTHS)}
+FROM ({MONTHLY_DEMAND}) GROUP BY warehouse
+"""
+
 MONTHLY_SUMMARY = f"""
 SELECT warehouse, trunc(COLUMNS(* EXCLUDE warehouse))::BIGINT
 FROM (

@@ -7,6 +7,7 @@ into two small tallies and derives all of its tables from those.
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -181,6 +182,15 @@ def monthly_warehouse_demand(spark: SparkSession, source: Source, config: DailyC
     return monthly_demand(line_tally(spark, source, config))
 
 
+def monthly_demand_crosstab(spark: SparkSession, source: Source, config: DailyConfig = DEFAULTS) -> DataFrame:
+    """The same trend laid out wide: a column such as ``m2016_12`` per month of the date range, null without lines."""
+    months = pd.period_range(config.first_day, config.last_day, freq="M").strftime("m%Y_%m").tolist()
+    labelled = monthly_demand(line_tally(spark, source, config)).withColumn(
+        "month", F.format_string("m%04d_%02d", F.year("month_start"), _month_no())
+    )
+    return labelled.groupBy(WAREHOUSE).pivot("month", months).sum(DEMAND)
+
+
 def monthly_demand_summary(spark: SparkSession, source: Source, config: DailyConfig = DEFAULTS) -> DataFrame:
     """Mean, deviation, extremes and quartiles of each warehouse's monthly demand."""
     return monthly_summary(line_tally(spark, source, config))

@@ -9,6 +9,11 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a join's hot key even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # No row is ever too late for the streams, so their state keeps growing and has to stay off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Checkpoints are deleted by Spark once no DataFrame uses them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A feature table's window frames need more generated classes than Spark keeps by default.

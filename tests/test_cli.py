@@ -44,6 +44,12 @@ def test_a_profile_writes_all_its_tables(spark, awkward, tmp_path, job):
         assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}").toArrow(), run_sql(awkward, statement))
 
 
+def test_a_report_refuses_a_used_folder_before_it_starts(spark, tmp_path):
+    (tmp_path / "scores").mkdir()
+    with pytest.raises(SystemExit, match="not empty"):
+        main(["weekly", "--input", "nowhere", "--output", str(tmp_path)])
+
+
 def test_the_hourly_job_takes_its_run_time_and_site(spark, awkward, tmp_path):
     (tmp_path / "site.toml").write_text('closing_series = "FC1_BASIC"\npromotion_types = ["gift"]\n')
     options = ["--run-at", "2023-01-28T09", "--lookback-days", "1", "--site", f"{tmp_path}/site.toml"]
