@@ -9,8 +9,6 @@ import numpy as np
 
 # Stands for a missing input. It lies below every real value, so one split can set missing values apart.
 MISSING = float(np.finfo(np.float32).min)
-# From this many rows on, histograms are filled one input at a time, which keeps the work in the cache.
-_MANY_ROWS = 2000
 
 
 @dataclass(frozen=True)
@@ -136,43 +134,40 @@ def _grow(codes: np.ndarray, weights: np.ndarray, rows: np.ndarray, learning_row
     below = np.empty((capacity, len(codes) * settings.bins))
     gains, cells = np.zeros(capacity), np.zeros(capacity, np.intp)
     below[:1] = _cumulative_histograms(codes, weights, [rows[:learning_rows]], settings.bins)
-    splits, leaves, judged, nodes = {}, {0: rows}, 0, 1
+    splits, leaves, totals, scored = {}, {0: rows}, [below.item(0, -1)], 0
     for steps_left in range(settings.max_depth, 0, -1):
-        gains[judged:nodes], cells[judged:nodes] = _best_splits(below[judged:nodes], settings.min_leaf_rows)
+        fresh, scored = slice(scored, len(totals)), len(totals)
+        gains[fresh], cells[fresh] = _best_splits(below[fresh], settings.min_leaf_rows)
         budget = min(math.ceil((settings.max_leaves - len(leaves)) / steps_left), np.count_nonzero(gains))
         if budget == 0:
             break
         parents = (-gains).argsort(kind="stable")[:budget]
-        gains[parents], judged = 0, nodes
+        gains[parents] = 0
         smaller, larger, smaller_rows = [], [], []
         for parent, cell in zip(parents.tolist(), cells[parents].tolist()):
             feature, cut = divmod(cell, settings.bins)
-            members, splits[parent] = leaves.pop(parent), (feature, cut, nodes)
+            members, left = leaves.pop(parent), len(totals)
+            splits[parent] = feature, cut, left
             goes_right = codes[feature].take(members) > cut
-            leaves[nodes], leaves[nodes + 1] = members.compress(~goes_right), members.compress(goes_right)
-            left_size, size = round(below.item(parent, cell)), round(below.item(parent, -1))
-            side = int(2 * left_size > size)
-            smaller.append(nodes + side)
-            larger.append(nodes + 1 - side)
-            smaller_rows.append(leaves[nodes + side][: min(left_size, size - left_size)])
-            nodes += 2
-        # Only the smaller child is counted; the larger one is what remains of the parent.
-        below[smaller] = counted = _cumulative_histograms(codes, weights, smaller_rows, settings.bins)
-        below[larger] = below[parents] - counted
-    return splits, leaves, below[:nodes, -1]
+            leaves[left], leaves[left + 1] = members.compress(~goes_right), members.compress(goes_right)
+            totals += below.item(parent, cell), totals[parent] - below.item(parent, cell)
+            small, large = (left, left + 1) if totals[left] < totals[left + 1] else (left + 1, left)
+            smaller.append(small)
+            larger.append(large)
+            smaller_rows.append(leaves[small][: round(totals[small])])
+        if steps_left > 1:
+            # Only the smaller child is counted; the larger one is what remains of the parent.
+            below[smaller] = counted = _cumulative_histograms(codes, weights, smaller_rows, settings.bins)
+            below[larger] = below[parents] - counted
+    return splits, leaves, np.array(totals)
 
 
 def _cumulative_histograms(codes: np.ndarray, weights: np.ndarray, groups: list[np.ndarray], bins: int) -> np.ndarray:
     """Per group of rows, input and bin, the summed weight of the group's rows in that bin or below."""
     rows, span = np.concatenate(groups), len(groups) * bins
-    starts = np.arange(0, span, bins).repeat([len(group) for group in groups])
-    weights, codes = weights.take(rows), codes.take(rows, axis=1)
-    if len(rows) >= _MANY_ROWS:
-        sums = np.array([np.bincount(starts + column, weights, span) for column in codes])
-    else:
-        cells = codes + starts
-        cells += np.arange(0, len(codes) * span, span)[:, None]
-        sums = np.bincount(cells.ravel(), weights[None].repeat(len(codes), axis=0).ravel(), len(codes) * span)
+    starts = np.arange(0, span, bins, np.min_scalar_type(span)).repeat([len(group) for group in groups])
+    weights, cells = weights.take(rows), codes.take(rows, axis=1) + starts
+    sums = np.array([np.bincount(column, weights, span) for column in cells])
     return sums.reshape(len(codes), -1, bins).cumsum(axis=2).swapaxes(0, 1).reshape(len(groups), -1)
 
 

@@ -10,7 +10,6 @@ from pyspark.errors import PythonException
 
 from demandloom.kernels.boosting import bin_inputs, fit_predict
 from demandloom.models.cluster import Forest
-from demandloom.models.explain import rank_features
 from demandloom.models.pooled import TASK_VALUES_SETTING
 from demandloom.plans.daily import backtest, classical, duckdb_sql
 from demandloom.plans.daily.config import DEFAULTS, KEY, SEARCH_SPACE
@@ -74,6 +73,7 @@ def test_contributions_add_up_to_the_backtests_own_forecasts(spark, awkward, lim
     with settings(spark, limits):
         run = frame(backtest.daily_backtest_run(spark, awkward, BRIEF), *KEY)
         explained = backtest.daily_forecast_contributions(spark, awkward, BRIEF)
+        ranking = frame(backtest.daily_feature_ranking(spark, awkward, BRIEF), "rank_no")
     parts = frame(explained, *KEY, "feature")
     forecasts = parts.groupby(list(KEY), as_index=False).agg(
         inputs=("feature", "nunique"),
@@ -88,7 +88,6 @@ def test_contributions_add_up_to_the_backtests_own_forecasts(spark, awkward, lim
     assert parts.query("warehouse == 'OPENS-LATE' and feature == 'warehouse_label_enc'").feature_value.isna().all()
 
     means = parts.contribution.abs().groupby(parts.feature).mean().sort_values(ascending=False, kind="stable")
-    ranking = frame(rank_features(explained), "rank_no")
     assert list(ranking.feature) == list(means.index) and list(ranking.rank_no) == list(range(1, 144))
     assert ranking.mean_abs_contribution.iloc[0] > 0 == ranking.mean_abs_contribution.iloc[-1]
 
@@ -180,6 +179,19 @@ def test_networks_beat_repeating_the_previous_day_and_report_their_losses(spark,
     assert len(run) == (windows.is_test & windows.warehouse.isin(learned.index)).sum()
 
 
+def test_networks_cope_with_short_and_flat_series_and_ignore_other_warehouses(spark, awkward, tmp_path):
+    config = replace(DEFAULTS, network=replace(DEFAULTS.network, epochs=3))
+    run = frame(classical.daily_lstm_run(spark, awkward, config), *KEY)
+    assert np.isfinite(run.lstm_pred).all() and not {"OPENS-LATE", "CLOSES-EARLY"} & set(run.warehouse)
+
+    def one_warehouse_and_a_flat_one(lines):
+        return pd.concat([lines[lines.warehouse == "WH-A"], lines[lines.warehouse == "STEADY"].drop_duplicates()])
+
+    fewer = altered_copy(awkward, tmp_path / "tables", DEMAND_LINES, one_warehouse_and_a_flat_one)
+    again = frame(classical.daily_lstm_run(spark, fewer, config), *KEY).groupby("warehouse").lstm_pred.agg(list)
+    assert again["WH-A"] == list(run.lstm_pred[run.warehouse == "WH-A"]) and again["STEADY"] == [5, 5, 5]
+
+
 def test_product_forecasts_beat_the_overall_mean_and_ignore_the_lead_time(spark, sample, tmp_path):
     keys = ["prd_code", "warehouse"]
     run = frame(product_month_after_next(spark, sample), *keys)
