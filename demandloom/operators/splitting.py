@@ -22,6 +22,8 @@ def totals_by_origin(
     over the earlier rows, and ``is_due``, whether the key has a row on the day itself. All history before
     ``first`` is summed up before anything is repeated per day.
     """
+    if first > last:
+        raise ValueError(f"the first forecast day, {first}, lies after the last, {last}")
     era = F.greatest(time, F.date_sub(F.lit(first), 1)).alias(time)
     eras = panel.where(F.col(time) <= last).groupBy(*keys, era)
     eras = eras.agg(F.count(target).alias("_rows"), F.sum(target).alias("_sum"))

@@ -1,5 +1,5 @@
 """The forecasting jobs and their intermediate tables, composed from the operators and models.
 
-A function whose first arguments are ``(spark, source)`` is a runnable query: it reads its inputs from the
-folder ``source`` and returns a DataFrame. The others take DataFrames and can be recombined freely.
+A function whose first arguments are ``(spark, source)`` is a runnable query: it reads its inputs from
+``source`` and returns a DataFrame. The others take DataFrames and can be recombined freely.
 """

@@ -42,6 +42,7 @@ def product_month_after_next(spark: SparkSession, source: Source, config: DailyC
         _level(known).alias("level"),
     )
     scaled = attach(series.where(F.col("active_months") > 0), _seasonal_index(months, known))
+    # Rounding first keeps a level that is computed as 69.99999999 from being truncated to 69.
     pred_cnt = at_least(truncate(F.round(F.col("level") * F.col("seasonal_index"), 6)), 0)
     return scaled.select(*PRODUCT_SERIES, "active_months", DEMAND, pred_cnt.alias("pred_cnt"))
 

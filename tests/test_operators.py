@@ -204,6 +204,8 @@ def test_totals_by_origin_see_only_the_past(spark):
         (day[3], "a", 3, 7, False),
         (day[3], "b", 0, None, True),
     ]
+    with pytest.raises(ValueError, match="lies after"):
+        totals_by_origin(panel, ["key"], "time", "y", day[3], day[2])
 
 
 def test_encodings_fall_back_for_unseen_categories(spark):
