@@ -20,3 +20,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and root, so that it names the same place on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
