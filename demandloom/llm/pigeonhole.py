@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandloom.llm.tallies import tally
+from demandloom.operators.tallies import tally
 from demandloom.runtime import as_lookup
 
 BITS = 64

@@ -11,9 +11,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from demandloom.llm.batches import distinct_pieces, terms, text_slices
+from demandloom.llm.batches import terms, text_slices
 from demandloom.llm.tables import whole_text
-from demandloom.llm.tallies import tally
+from demandloom.operators.tallies import tally
 
 # An index vector has one +1 or -1 in each of so many equal sections.
 _SECTIONS = 4
@@ -22,9 +22,9 @@ _SECTIONS = 4
 def term_buckets(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of every term of these texts, end to end, and the bounds of each text. Case is kept."""
     pieces = terms(texts)
-    distinct, places = distinct_pieces(pieces)
-    hashes = np.fromiter(map(xxhash.xxh32_intdigest, distinct), np.int64, len(distinct))
-    return (hashes % buckets)[places], pieces.offsets.to_numpy()
+    coded = pieces.flatten().dictionary_encode()
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.int64)
+    return (hashes % buckets)[coded.indices.to_numpy()], pieces.offsets.to_numpy()
 
 
 def word_vectors(docs: DataFrame, buckets: int, dimensions: int, seed: int) -> np.ndarray:

@@ -7,7 +7,7 @@ cannot truly be negative, so training pushes it back whenever it is.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +19,13 @@ from demandloom.llm.batches import flat_values, lists_of, terms, text_slices
 from demandloom.llm.labels import labelled_sample
 from demandloom.llm.learning import Adam, sigmoid
 from demandloom.llm.tables import whole_text
-from demandloom.llm.tallies import tally
+from demandloom.operators.tallies import tally
 from demandloom.runtime import materialize, spread
 
 # A cue's strength is the root of its count per so many terms, in a text that is lengthened by as many.
 _TERM_SPAN = 50
+# Strengths are added up as whole numbers. One mention in a text of a few hundred terms comes to about ``_MENTION``.
+_STRENGTH_STEPS, _MENTION = 1000, 400
 _CUES = "struct<cue: array<int>, strength: array<float>>"
 
 
@@ -35,21 +37,26 @@ class ToxicitySettings:
         prior: The share of toxic documents in the corpus; by default their share among the labelled ones.
         max_positives: At most so many confirmed toxic documents are learned from. All unlabelled text is used.
         max_candidates: So many of the terms that are most common in toxic examples are counted over the corpus.
-        max_cues: So many of those, the most over-represented, are the classifier's inputs.
+        max_cues: So many of those, the most clearly over-represented, are the classifier's inputs.
+        min_evidence: The log-likelihood ratio that a term needs to become a cue.
         shard_rows: The corpus is dealt into shards of about this size, or smaller to make ``min_shards``.
             Each fits a classifier against all toxic examples, and their weights are averaged.
-        shrinkage: The weight of the L2 penalty, in toxic examples.
+        shrinkage: The L1 penalty on a unit of weight, in toxic examples.
+        dropout: The share of cues hidden in each step, so that a text is recognised by a part of its cues.
     """
 
     prior: float | None = None
     max_positives: int = 10_000
     max_candidates: int = 50_000
     max_cues: int = 2048
+    min_evidence: float = 3.0
     shard_rows: int = 50_000
     min_shards: int = 4
     steps: int = 400
     learning_rate: float = 0.1
     shrinkage: float = 0.01
+    dropout: float = 0.5
+    seed: int = 42
 
 
 @dataclass(frozen=True)
@@ -86,6 +93,14 @@ class Cues:
         lists = [lists_of(bounds, self.columns), lists_of(bounds, self.strengths)]
         return pa.StructArray.from_arrays(lists, ["cue", "strength"])
 
+    def totals(self, size: int) -> np.ndarray:
+        """The summed strength of each of ``size`` cues, in whole steps."""
+        return np.bincount(self.columns, np.ceil(self.strengths * _STRENGTH_STEPS), size).astype(np.int64)
+
+    def only(self, shown: np.ndarray) -> "Cues":
+        """The same texts without the cues that are not ``shown``."""
+        return replace(self, strengths=self.strengths * shown[self.columns])
+
     def logits(self, weights: np.ndarray) -> np.ndarray:
         """Each text's log odds, from a weight per cue and then a bias."""
         return np.bincount(self.rows, self.strengths * weights[self.columns], self.count) + weights[-1]
@@ -128,7 +143,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
         return ToxicityModel(pa.array([], pa.large_binary()), np.array([-np.inf]))
     prior = settings.prior or _labelled_share(docs, labels)
     corpus = docs.select("doc_id", whole_text())
-    cues, doc_count = _select_cues(corpus, examples, example_count, settings)
+    cues, doc_count = _select_cues(corpus, examples, example_count, prior, settings)
 
     @F.arrow_udf(_CUES)
     def find_cues(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -164,12 +179,14 @@ def risk_gradient(positives: Cues, unlabelled: Cues, weights: np.ndarray, prior:
 
 
 def minimise_risk(positives: Cues, unlabelled: Cues, size: int, prior: float, settings: ToxicitySettings) -> np.ndarray:
-    """The ``size`` weights of one classifier."""
+    """The ``size`` weights of one classifier. A cue can speak for toxicity, but never against it."""
     weights, penalty = np.zeros(size), np.full(size, settings.shrinkage * prior / positives.count)
-    weights[-1] = math.log(prior / (1 - prior))
-    optimiser = Adam([weights], settings.learning_rate)
+    weights[-1], penalty[-1] = math.log(prior / (1 - prior)), 0
+    optimiser, random = Adam([weights], settings.learning_rate), np.random.default_rng(settings.seed)
     for _ in range(settings.steps):
-        optimiser.step([risk_gradient(positives, unlabelled, weights, prior) + penalty * weights])
+        shown = random.random(size) >= settings.dropout
+        optimiser.step([risk_gradient(positives.only(shown), unlabelled.only(shown), weights, prior) + penalty])
+        weights[:-1] = np.maximum(weights[:-1], 0)
     return weights
 
 
@@ -180,33 +197,35 @@ def _labelled_share(docs: DataFrame, labels: DataFrame) -> float:
 
 
 def _select_cues(
-    corpus: DataFrame, examples: DataFrame, example_count: int, settings: ToxicitySettings
+    corpus: DataFrame, examples: DataFrame, example_count: int, prior: float, settings: ToxicitySettings
 ) -> tuple[pa.Array, int]:
-    """The terms that toxic examples hold clearly more often than all documents do, and the number of documents."""
-
-    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in text_slices(batch["text"] for batch in batches):
-            pieces = terms(pc.utf8_lower(texts))
-            pairs = pa.table({"term": pieces.flatten().cast(pa.binary()), "row": pc.list_parent_indices(pieces)})
-            counts = pairs.group_by("term", use_threads=False).aggregate([("row", "count_distinct")])
-            yield from counts.rename_columns(["term", "texts"]).to_batches()
-
-    counts = examples.mapInArrow(count_terms, "term binary, texts long").groupBy("term").agg(F.sum("texts").alias("texts"))
-    common = counts.orderBy(F.desc("texts"), "term").limit(settings.max_candidates).toArrow()
+    """The terms that are clearly stronger in toxic examples than in all documents, and the number of documents."""
+    common = _shared_terms(examples).orderBy(F.desc("strength"), "term").limit(settings.max_candidates).toArrow()
     candidates = corpus.sparkSession.sparkContext.broadcast(common["term"].combine_chunks().cast(pa.large_binary()))
 
-    def count_documents(totals: np.ndarray, batch: pa.RecordBatch) -> None:
+    def add_strengths(totals: np.ndarray, batch: pa.RecordBatch) -> None:
         totals[-1] += len(batch)
         for texts in text_slices([batch["text"]]):
-            totals += np.bincount(Cues.find(texts, candidates.value).columns, minlength=len(totals))
+            totals += Cues.find(texts, candidates.value).totals(len(totals))
+
+    totals = tally(corpus.select("text"), len(common) + 1, add_strengths)
+    observed, expected = common["strength"].to_numpy(), totals[:-1] * (example_count / totals[-1])
+    # A Poisson likelihood ratio. Not even a term that only toxic texts have is truly lifted beyond 1 / prior.
+    lift = np.clip(observed / expected, 1, 1 / prior)
+    evidence = (observed * np.log(lift) - expected * (lift - 1)) / _MENTION * (lift >= min(2, prior**-0.5))
+    ranked = np.argsort(-evidence, kind="stable")[: settings.max_cues]
+    return candidates.value.take(ranked[evidence[ranked] >= settings.min_evidence]), int(totals[-1])
+
 
-    totals = tally(corpus.select("text"), len(common) + 1, count_documents)
-    ranked = rank_cues(common["texts"].to_numpy(), totals[:-1] * example_count / totals[-1])
-    return candidates.value.take(ranked[: settings.max_cues]), int(totals[-1])
+def _shared_terms(examples: DataFrame) -> DataFrame:
+    """Every ``term`` that at least two examples have, with its summed ``strength``."""
 
+    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in text_slices(batch["text"] for batch in batches):
+            vocabulary = terms(pc.utf8_lower(texts)).flatten().unique()
+            found = Cues.find(texts, vocabulary)
+            columns = [vocabulary.cast(pa.binary()), np.bincount(found.columns), found.totals(len(vocabulary))]
+            yield pa.record_batch(columns, names=["term", "texts", "strength"])
 
-def rank_cues(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    """The terms seen in at least twice the expected number of examples, by falling Poisson log-likelihood ratio."""
-    evidence = observed * np.log(observed / expected) - (observed - expected)
-    ranked = np.argsort(-evidence, kind="stable")
-    return ranked[observed[ranked] >= np.maximum(2, 2 * expected[ranked])]
+    by_term = examples.mapInArrow(count_terms, "term binary, texts long, strength long").groupBy("term")
+    return by_term.agg(F.sum("texts").alias("texts"), F.sum("strength").alias("strength")).where("texts >= 2")
