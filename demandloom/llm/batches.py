@@ -55,6 +55,17 @@ def lists_of(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def strings_of(bounds: np.ndarray, data: np.ndarray) -> pa.LargeBinaryArray:
+    """The byte strings ``data[bounds[i]:bounds[i + 1]]``."""
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
+def interleave(chosen: np.ndarray, where_true: pa.Array, where_false: pa.Array) -> pa.Array:
+    """Put the results for the two parts of a column back into the column's order."""
+    places = np.where(chosen, np.cumsum(chosen), len(where_true) + np.cumsum(~chosen)) - 1
+    return pa.concat_arrays([where_true, where_false]).take(places)
+
+
 def flat_values(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The elements of numeric lists end to end, and the bounds of each list. A null list is empty."""
     sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
@@ -75,8 +86,7 @@ def cut(data: np.ndarray, bounds: np.ndarray, cut_after: np.ndarray) -> pa.ListA
     is_edge[1:-1] = cut_after
     is_edge[bounds] = True
     edges = np.flatnonzero(is_edge)
-    pieces = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
-    return lists_of(np.searchsorted(edges, bounds), pieces)
+    return lists_of(np.searchsorted(edges, bounds), strings_of(edges, data))
 
 
 def terms(texts: pa.Array) -> pa.ListArray:
@@ -87,9 +97,3 @@ def terms(texts: pa.Array) -> pa.ListArray:
     visible = kinds != _SPACE
     spaces_before = np.searchsorted(np.flatnonzero(~visible), bounds)
     return cut(data[visible], bounds - spaces_before, begins_run[visible][1:])
-
-
-def distinct_pieces(pieces: pa.ListArray) -> tuple[list[bytes], np.ndarray]:
-    """The distinct elements of lists of byte strings, and for every element its position among them."""
-    coded = pieces.flatten().dictionary_encode()
-    return coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()

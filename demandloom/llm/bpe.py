@@ -2,7 +2,6 @@
 
 import base64
 import heapq
-from array import array
 from collections.abc import Iterator, Mapping
 from functools import partial
 from itertools import chain
@@ -15,9 +14,17 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from demandloom.llm.batches import bounded_runs, flat_bytes, flat_values, places_within, text_slices
+from demandloom.llm.batches import (
+    bounded_runs,
+    bounds_of,
+    flat_bytes,
+    flat_values,
+    lists_of,
+    places_within,
+    text_slices,
+)
 from demandloom.llm.tables import whole_text
-from demandloom.llm.tokenizing import encode_by_words, packed_lists, worker_memory
+from demandloom.llm.tokenizing import WordCache, worker_memory
 
 # The pattern by which the rank files' vocabularies split a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -90,10 +97,10 @@ class BytePairCodec:
         @F.arrow_udf("array<int>")
         def bpe_encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             if not memory.value:
-                memory.value.update(merges=merge_table(ranks.value), words={})
+                memory.value.update(merges=merge_table(ranks.value), words=WordCache())
             with _connect("merges", memory.value["merges"]) as connection:
                 for texts in text_slices(columns):
-                    yield encode_by_words(texts, memory.value["words"], partial(_encode, connection, ranks.value))
+                    yield memory.value["words"].encode(texts, partial(_encode, connection, ranks.value))
 
         return bpe_encode(whole_text(column))
 
@@ -131,34 +138,32 @@ def _connect(name: str, table: pa.Table) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def _encode(connection: duckdb.DuckDBPyConnection, ranks: Mapping[bytes, int], chunks: list[bytes]) -> list[bytes]:
-    """The packed ids of pieces of text. A word that is itself a token is never taken apart."""
-    find_words = regex.compile(SPLIT_PATTERN).findall
-    words_by_chunk = [[word.encode() for word in find_words(chunk.decode())] for chunk in chunks]
-    packed, composite = {}, []
-    for word in dict.fromkeys(chain.from_iterable(words_by_chunk)):
-        if word in ranks:
-            packed[word] = array("i", [ranks[word]]).tobytes()
-        elif len(word) > LONGEST_RECURSIVE_WORD:
-            packed[word] = array("i", _contract_long_word(ranks, word)).tobytes()
+def _encode(connection: duckdb.DuckDBPyConnection, ranks: Mapping[bytes, int], texts: pa.Array) -> pa.ListArray:
+    """The ids of short texts. A word that is itself a token is never taken apart."""
+    matches = list(map(regex.compile(SPLIT_PATTERN).findall, texts.to_numpy(zero_copy_only=False)))
+    words = [word.encode() for word in chain.from_iterable(matches)]
+    owners, ids, recursive = [], [], []
+    for number, word in enumerate(words):
+        if word in ranks or len(word) > LONGEST_RECURSIVE_WORD:
+            ids += [ranks[word]] if word in ranks else _contract_long_word(ranks, word)
+            owners += [number] * (len(ids) - len(owners))
         else:
-            composite.append(word)
-    if composite:
-        packed.update(zip(composite, _contract(connection, ranks, composite), strict=True))
-    return [b"".join([packed[word] for word in words]) for words in words_by_chunk]
+            recursive.append(number)
+    symbols = _symbols(ranks, np.array(recursive, np.int32), pa.array(words, pa.binary()))
+    settled = connection.register("symbols", symbols).execute(CONTRACT_PAIRS).fetchnumpy()
+    owners, ids = np.append(settled["word"], np.int32(owners)), np.append(settled["token"], np.int32(ids))
+    order = np.argsort(owners, kind="stable")
+    return lists_of(np.searchsorted(owners[order], bounds_of(list(map(len, matches)))), ids[order])
 
 
-def _contract(connection: duckdb.DuckDBPyConnection, ranks: Mapping[bytes, int], words: list[bytes]) -> list[bytes]:
-    data, bounds = flat_bytes(pa.array(words, pa.binary()))
-    sizes = np.diff(bounds)
+def _symbols(ranks: Mapping[bytes, int], numbers: np.ndarray, words: pa.Array) -> pa.Table:
+    """The rows that the recursion starts from: a token for every byte of the words with these numbers."""
+    data, bounds = flat_bytes(words.take(numbers))
     tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)[data]
     next_tokens = np.roll(tokens, -1)
     next_tokens[bounds[1:] - 1] = -1
-    starts = places_within(sizes).astype(np.int32)
-    word = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
-    symbols = {"word": word, "start": starts, "stop": starts + 1, "token": tokens, "next_token": next_tokens}
-    settled = connection.register("symbols", pa.table(symbols)).execute(CONTRACT_PAIRS).fetchnumpy()
-    return packed_lists(settled["token"], np.searchsorted(settled["word"], np.arange(len(words) + 1)))
+    word, starts = np.repeat(numbers, np.diff(bounds)), places_within(np.diff(bounds)).astype(np.int32)
+    return pa.table({"word": word, "start": starts, "stop": starts + 1, "token": tokens, "next_token": next_tokens})
 
 
 def _contract_long_word(ranks: Mapping[bytes, int], word: bytes) -> list[int]:

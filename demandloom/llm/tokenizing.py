@@ -3,30 +3,43 @@
 import os
 import string
 import zlib
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import batched, chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from demandloom.llm.batches import ASCII_SPACE, bounds_of, cut, distinct_pieces, flat_bytes, flat_values, lists_of
+from demandloom.llm.batches import (
+    ASCII_SPACE,
+    bounds_of,
+    cut,
+    flat_bytes,
+    flat_values,
+    interleave,
+    lists_of,
+    places_within,
+    strings_of,
+)
 
 # Gives the int32 token ids of each text in a column without nulls.
 Encoder = Callable[[pa.Array], pa.ListArray]
 
-# How many words a Python worker remembers, at about 150 bytes each.
-REMEMBERED_WORDS = 600_000
+# How many words a Python worker remembers, at about 50 bytes each.
+REMEMBERED_WORDS = 2**20
 
+_WORDS_PER_CALL = 256
+_HASH_FACTORS = np.random.default_rng(0).integers(2**64, size=64, dtype=np.uint64)
 _SENTENCE_MARKS = b".,;:!?"
-_LAST_BYTES_OF_SPACES = frozenset(chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace())
+_LAST_BYTES_OF_SPACES = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
 # A tokenizer is used word by word only if that gives this text the same ids as encoding it whole.
-_PROBE = "It's one of the 12 345 tests, e.g. Café!\n\nNew  York \t in\r\n the\u00a0 end\u2003 ΟΔΟΣ x:\n    日本 語. "
+_PROBE = "It's 12 345 tests, e.g. Café!\n\nNew  York \t in\r\n the\u00a0 end\u2003 ΟΔΟΣ x:\n    日本 語. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -51,23 +64,43 @@ def split_words(texts: pa.Array) -> pa.ListArray:
     return cut(data, bounds, _CUTS[data[:-1].astype(np.uint16) << 8 | data[1:]])
 
 
-def encode_by_words(
-    texts: pa.Array, known: dict[bytes, bytes], encode_words: Callable[[list[bytes]], Iterable[bytes]]
-) -> pa.ListArray:
-    """The ids of each text, put together from the packed int32 ids of its words.
+class WordCache:
+    """The ids of words seen so far, in flat arrays behind a direct-mapped hash table.
 
-    ``encode_words`` sees only words that are not ``known`` yet. Frequent words come first in any text, so it is
-    the latest words that are forgotten when there are too many.
+    Frequent words come first in any text, so a word keeps its slot for good, and a full cache takes no more.
     """
-    words = split_words(texts)
-    distinct, places = distinct_pieces(words)
-    if new := [word for word in distinct if word not in known]:
-        known.update(zip(new, encode_words(new), strict=True))
-    packed = pa.array([known[word] for word in distinct], pa.large_binary())
-    while len(known) > REMEMBERED_WORDS:
-        known.popitem()
-    data, bounds = flat_bytes(packed.take(places))
-    return lists_of(bounds[words.offsets.to_numpy()] // 4, data.view(np.int32))
+
+    def __init__(self, capacity: int = REMEMBERED_WORDS):
+        self._capacity = capacity
+        # A free slot points at entry 0, the empty word, which no text has.
+        self._slots = np.zeros(4 * capacity, np.int32)
+        self._words = self._packed_ids = pa.array([b""])
+
+    def encode(self, texts: pa.Array, encode_words: Encoder) -> pa.ListArray:
+        """The ids of each text, put together from those of its words. ``encode_words`` sees only the new ones."""
+        words = split_words(texts)
+        coded = words.flatten().cast(pa.binary()).dictionary_encode()
+        distinct, slots = coded.dictionary, _hashes(coded.dictionary) % len(self._slots)
+        entries = self._slots[slots]
+        is_new = pc.not_equal(self._words.take(entries), distinct).to_numpy(zero_copy_only=False)
+        new_words = distinct.filter(is_new)
+        ids, bounds = flat_values(encode_words(new_words.cast(pa.string())))
+        new_ids = strings_of(4 * bounds, ids.astype(np.int32).view(np.uint8)).cast(pa.binary())
+        packed = interleave(is_new, new_ids, self._packed_ids.take(entries[~is_new]))
+
+        free = np.flatnonzero(entries[is_new] == 0)[: self._capacity - len(self._words)]
+        if len(free):
+            self._slots[slots[is_new][free]] = len(self._words) + np.arange(len(free))
+            self._words = pa.concat_arrays([self._words, new_words.take(free)])
+            self._packed_ids = pa.concat_arrays([self._packed_ids, new_ids.take(free)])
+        data, bounds = flat_bytes(packed.take(coded.indices))
+        return lists_of(bounds[words.offsets.to_numpy()] // 4, data.view(np.int32))
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    data, bounds = flat_bytes(words)
+    factors = _HASH_FACTORS.take(places_within(np.diff(bounds)) % len(_HASH_FACTORS))
+    return np.add.reduceat(factors * data, bounds[:-1]) >> 32
 
 
 def worker_memory(spark: SparkSession) -> Broadcast:
@@ -96,12 +129,10 @@ class LibraryEncoder:
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         memory = self.memory.value
         if "by_words" not in memory:
-            memory["tokenizer"], memory["words"] = self._tokenizer(), {}
+            memory["tokenizer"], memory["words"] = self._tokenizer(), WordCache()
             probe = pa.array([_PROBE])
-            memory["by_words"] = encode_by_words(probe, {}, self._packed_ids).equals(self._encode_whole(probe))
-        if memory["by_words"]:
-            return encode_by_words(texts, memory["words"], self._packed_ids)
-        return self._encode_whole(texts)
+            memory["by_words"] = memory["words"].encode(probe, self._encode_whole).equals(self._encode_whole(probe))
+        return memory["words"].encode(texts, self._encode_words) if memory["by_words"] else self._encode_whole(texts)
 
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs a task on every core.
@@ -116,25 +147,22 @@ class LibraryEncoder:
         encodings = self.memory.value["tokenizer"].encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
-    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """A call costs more than a word does, so words that cannot run into each other are encoded many at a time."""
-        joinable = [word for word in words if word[0] in ASCII_SPACE and word[-1] not in _LAST_BYTES_OF_SPACES]
-        packed = dict(zip(joinable, chain.from_iterable(map(self._encode_joined, batched(joinable, 256)))))
-        others = [word for word in words if word not in packed]
-        packed.update(zip(others, packed_lists(*flat_values(self._encode_whole(pa.array(others, pa.string()))))))
-        return [packed[word] for word in words]
-
-    def _encode_joined(self, words: tuple[bytes, ...]) -> list[bytes]:
-        texts = [word.decode() for word in words]
-        encoding = self.memory.value["tokenizer"].encode("".join(texts), add_special_tokens=False)
-        token_starts = [start for start, _ in encoding.offsets]
-        return packed_lists(np.array(encoding.ids), np.searchsorted(token_starts, bounds_of(list(map(len, texts)))))
-
-
-def packed_lists(ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
-    """The ids between each two bounds as packed int32 values."""
-    packed = ids.astype(np.int32).tobytes()
-    return [packed[begin:end] for begin, end in pairwise((4 * bounds).tolist())]
+        data, bounds = flat_bytes(words)
+        joinable = np.isin(data[bounds[:-1]], list(ASCII_SPACE)) & ~np.isin(data[bounds[1:] - 1], _LAST_BYTES_OF_SPACES)
+        joined, single = self._encode_joined(words.filter(joinable)), self._encode_whole(words.filter(~joinable))
+        return interleave(joinable, joined, single)
+
+    def _encode_joined(self, words: pa.Array) -> pa.ListArray:
+        (data, bounds), word_starts = flat_bytes(words), bounds_of(pc.utf8_length(words).to_numpy())
+        tokenizer, ids, token_starts = self.memory.value["tokenizer"], [], []
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            text = data[bounds[first] : bounds[min(first + _WORDS_PER_CALL, len(words))]].tobytes().decode()
+            encoding, before = tokenizer.encode(text, add_special_tokens=False), word_starts.item(first)
+            ids += encoding.ids
+            token_starts += [before + start for start, _ in encoding.offsets]
+        return lists_of(np.searchsorted(np.array(token_starts), word_starts), np.array(ids, np.int32))
 
 
 def with_end_id(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ from demandloom.llm.elias_fano import EliasFano
 from demandloom.llm.packing import pack_documents
 from demandloom.llm.storage import open_file
 from demandloom.llm.token_files import Shard, read_token_files, token_shards, write_token_files
-from demandloom.llm.tokenizing import LibraryEncoder, tokenizer_file
+from demandloom.llm.tokenizing import LibraryEncoder, WordCache, tokenizer_file
 from tests import support
 from tests.llm.corpus import ODD_TEXTS, documents, odd_documents
 
@@ -54,6 +54,18 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(name):
     assert encoder.memory.value["by_words"]
 
 
+def test_a_full_cache_with_colliding_words_still_gives_the_right_ids():
+    cache, asked = WordCache(capacity=8), []
+
+    def code_points(words: pa.Array) -> pa.ListArray:
+        asked.extend(words.to_pylist())
+        return pa.array([list(map(ord, word)) for word in words.to_pylist()], pa.list_(pa.int32()))
+
+    for texts in (["the"], [""], *([[text or "" for text in ODD_TEXTS] + ["the"]] * 2)):
+        assert cache.encode(pa.array(texts), code_points).to_pylist() == [list(map(ord, text)) for text in texts]
+    assert asked.count("the") == 1
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_LEVEL))
     tokenizer.normalizer = normalizers.Prepend("_")
