@@ -150,7 +150,7 @@ def embedding_groups(
 
 
 def build_index(nodes: DataFrame, threshold: float, settings: GraphSettings) -> tuple[DataFrame, int]:
-    """The stored graphs, with a row per ``node`` that also holds its shard's beam and audited recall; and their number."""
+    """The stored graphs and their number. Each ``node`` is a row, with its shard's beam and audited recall."""
     shards = max(settings.min_shards, math.ceil(nodes.count() / settings.shard_rows))
 
     def build(rows: pa.Table) -> pa.Table:

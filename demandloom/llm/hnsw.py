@@ -21,7 +21,7 @@ class Graph:
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, beam: int) -> "Graph":
-        """Insert all vectors. Each links to ``degree / 2`` of the ``beam`` nearest, and keeps up to ``degree`` links."""
+        """Insert all vectors. Each links to ``degree / 2`` of the ``beam`` nearest, and keeps up to ``degree``."""
         sizes = [len(vectors)]
         while sizes[-1] > degree:
             sizes.append(sizes[-1] // max(2, degree // 2))
@@ -69,7 +69,7 @@ class Graph:
         return nodes, cosines
 
     def _insert(self, wave: np.ndarray, beam: int) -> None:
-        """Link new nodes into every layer that holds them. They cannot find each other yet, so they compare directly."""
+        """Link new nodes into every layer that holds them. Among themselves they are compared directly."""
         entries = np.zeros(len(wave), np.int32)
         for links in reversed(self.layers):
             if len(members := wave[wave < len(links)]):
@@ -105,7 +105,7 @@ class Graph:
             links[some, : chosen.shape[1]] = chosen
 
     def _diverse(self, cosines: np.ndarray, options: np.ndarray, count: int) -> np.ndarray:
-        """Choose from options, nearest first, preferring those that are nearer to the node than to an earlier choice."""
+        """Choose from options, nearest first, preferring those nearer to the node than to any earlier choice."""
         vectors = self.vectors.take(options, axis=0)
         between = vectors @ vectors.transpose(0, 2, 1)
         preferred = options >= 0

@@ -167,7 +167,7 @@ class ProbePlan:
 
 
 def hamming_neighbours(nodes: DataFrame, distance: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Each ``node`` with the smaller ``partners`` whose ``fingerprint`` differs from its own in at most ``distance`` bits.
+    """Each ``node`` with the smaller ``partners`` whose ``fingerprint`` is at most ``distance`` bits from its own.
 
     Fingerprints must be distinct. A node may come on several rows, and a partner in several of its lists.
     """
@@ -178,7 +178,8 @@ def hamming_neighbours(nodes: DataFrame, distance: int, block_rows: int = BLOCK_
     keys = F.array(*(F.col("fingerprint").bitwiseAND(mask_of(members)) for members in plan.indexed))
     entries = nodes.select(F.posexplode(keys).alias("part", "key"), "node", "fingerprint")
     sizes = entries.where(F.col("part") < len(plan.partitions)).groupBy("part", "key").count()
-    split = as_lookup(sizes.select("part", "key", F.ceil(F.col("count") / block_rows).alias("blocks")).where("blocks > 1"))
+    needed = F.ceil(F.col("count") / block_rows).alias("blocks")
+    split = as_lookup(sizes.select("part", "key", needed).where("blocks > 1"))
 
     blocks = F.coalesce("blocks", F.lit(1))
     index = (
@@ -186,7 +187,8 @@ def hamming_neighbours(nodes: DataFrame, distance: int, block_rows: int = BLOCK_
         .groupBy("part", "key", F.pmod(F.xxhash64("node"), blocks).alias("block"))
         .agg(F.collect_list(F.struct("node", "fingerprint")).alias("candidates"))
     )
-    asking = probes.join(split, ["part", "key"], "left").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    asking = probes.join(split, ["part", "key"], "left").withColumn("block", every_block)
     verified = F.filter(
         "candidates",
         lambda other: (other["node"] < F.col("node"))

@@ -103,7 +103,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, settings: QualitySettings =
     examples = sample.select("doc_id", "label", pooled("text").alias("features")).toArrow().sort_by("doc_id")
     if not len(examples):
         return QualityModel(vectors, None)
-    return QualityModel(vectors, fit_calibrated(to_matrix(examples["features"]), examples["label"].to_numpy(), settings))
+    network = fit_calibrated(to_matrix(examples["features"]), examples["label"].to_numpy(), settings)
+    return QualityModel(vectors, network)
 
 
 def fit_calibrated(features: np.ndarray, labels: np.ndarray, settings: QualitySettings) -> Network:

@@ -31,7 +31,12 @@ class Rule:
 
 # A value assigned to a telling name, a cloud access key id, and a long run of hex digits.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=12,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
@@ -65,7 +70,8 @@ def redact_secrets(
     """
     doc = F.col("doc")
     text = F.when(F.size("spans") > 0, _masked(F.col("text"), F.col("spans"), mask)).otherwise(doc["text"])
-    return _scan(docs, rules, index).select(*((text if name == "text" else doc[name]).alias(name) for name in docs.columns))
+    columns = ((text if name == "text" else doc[name]).alias(name) for name in docs.columns)
+    return _scan(docs, rules, index).select(*columns)
 
 
 def _scan(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> DataFrame:
@@ -108,7 +114,8 @@ def _locate(text: Column, matches: Column, rule: Rule, number: int) -> Column:
     if not rule.min_length:
         return spans
     values = F.regexp_extract_all(text, pattern, rule.group)
-    return F.array_compact(F.zip_with(spans, values, lambda found, value: F.when(F.length(value) >= rule.min_length, found)))
+    kept = F.zip_with(spans, values, lambda found, value: F.when(F.length(value) >= rule.min_length, found))
+    return F.array_compact(kept)
 
 
 def _running_totals(steps: Column) -> Column:

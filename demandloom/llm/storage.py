@@ -4,6 +4,7 @@ Every task attempt writes under fresh names and returns a row per file. Spark co
 manifest, so it lists exactly the files of the attempts that counted. Readers go by the manifest alone.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,7 +21,8 @@ _MANIFEST = "manifest.parquet"
 
 
 def _locate(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(path, safe="/:@"))
+    """Arrow's file system for a Hadoop URI. The two know the same schemes, but for the name of S3."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
 
 
 def fresh_name(suffix: str) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from demandloom.llm.batches import bounded_runs
+from demandloom.llm.batches import SLICE_SIZE, bounded_runs
 from demandloom.llm.chains import chain_ends, reachable
 from demandloom.llm.salting import join_salted, salts_seen
 from demandloom.llm.storage import commit_manifest, create_file, fresh_name, open_file, read_manifest
@@ -90,7 +90,7 @@ def read_warc(archives: DataFrame, split_bytes: int = 2**25) -> DataFrame:
 
     A task cannot tell where the records of its split begin, as payloads may hold anything, whole archives included.
     So it reports every candidate with the offset at which its chain of successors leaves the split. Only chains that
-    the start of the file leads to are then read. A truncated or damaged archive fails the job instead of losing records.
+    the start of the file leads to are then read. A truncated or damaged archive fails the job.
     """
 
     def find_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +144,8 @@ def page_captures(records: DataFrame) -> DataFrame:
 def _revisits(rows: DataFrame) -> DataFrame:
     """The pages whose payload a smaller ``original`` page has too. Only ids and digests are shuffled."""
     digests = materialize(rows.select("page_id", "digest"))
-    groups = digests.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("copies"), salts_seen("page_id"))
+    figures = F.min("page_id").alias("original"), F.count("*").alias("copies"), salts_seen("page_id")
+    groups = digests.groupBy("digest").agg(*figures)
     copies = join_salted(digests, groups.where("copies > 1").drop("copies"), ["digest"], "page_id")
     return copies.where("page_id != original").distinct()
 
@@ -189,13 +190,13 @@ def _open_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Split
             yield row["path"], Split(file, row["start"], row["stop"], compressed=row["path"].endswith(".gz"))
 
 
-def _record_batches(path: str, records: Iterable[tuple[int, Record]], batch_bytes: int = 2**22) -> Iterator[pa.RecordBatch]:
+def _record_batches(path: str, records: Iterable[tuple[int, Record]]) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     for offset, record in records:
         named = (record.fields.get(name) for name in ("warc-type", "warc-record-id", "warc-target-uri"))
         rows.append(dict(zip(_RECORDS.names, (path, offset, *named, record.fields, record.payload))))
         held += len(record.block)
-        if held >= batch_bytes:
+        if held >= SLICE_SIZE:
             yield pa.RecordBatch.from_pylist(rows, _RECORDS)
             rows, held = [], 0
     yield pa.RecordBatch.from_pylist(rows, _RECORDS)

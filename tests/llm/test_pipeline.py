@@ -17,7 +17,8 @@ from tests.llm.corpus import documents, odd_documents, sample_rows
 
 
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
-    packed = support.frame(corpus_pipeline.run(spark, support.sample_folder("sf0.01"), str(tmp_path)), "doc_id", "start")
+    sequences = corpus_pipeline.run(spark, support.sample_folder("sf0.01"), str(tmp_path))
+    packed = support.frame(sequences, "doc_id", "start")
     stored = [spark.read.parquet(str(tmp_path / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(docs.columns == list(DOCUMENTS.columns) for docs in stored)
     raw = {row["doc_id"]: row["text"] for row in sample_rows("documents", "sf0.01")}

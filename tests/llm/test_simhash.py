@@ -47,7 +47,8 @@ def clustered_fingerprints() -> np.ndarray:
 
 def test_groups_of_the_samples_equal_brute_force(spark, sample):
     expected = plain_groups([(row["doc_id"], row["text"]) for row in sample_rows("documents")])
-    assert support.rows(simhash_groups(spark, sample)) == [(doc, f"{value:016x}", root) for doc, value, root in expected]
+    in_hex = [(doc_id, f"{value:016x}", root) for doc_id, value, root in expected]
+    assert support.rows(simhash_groups(spark, sample)) == in_hex
     assert any(doc_id != root for doc_id, _, root in expected)
 
 
@@ -71,7 +72,8 @@ def test_the_search_finds_exactly_the_pairs_within_the_distance(spark, distance,
     nodes = spark.createDataFrame(list(enumerate(prints.tolist())), "node long, fingerprint long")
     found = hamming_neighbours(nodes, distance, block_rows).collect()
     close = np.bitwise_count((prints[:, None] ^ prints).view(np.uint64)) <= distance
-    assert {(node, other) for node, partners in found for other in partners} == set(zip(*np.nonzero(np.tril(close, -1))))
+    pairs = {(node, other) for node, partners in found for other in partners}
+    assert pairs == set(zip(*np.nonzero(np.tril(close, -1))))
 
 
 def test_dynamic_programming_finds_the_cheapest_complete_allocation():
