@@ -1,5 +1,6 @@
 """Cleaning raw order lines and rolling them up into demand series."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,10 +10,12 @@ from demandloom.functions.text import empty_to_null, is_blank, parse_date, parse
 from demandloom.operators.cleaning import with_parsed
 from demandloom.operators.panels import to_panel
 from demandloom.plans.daily.config import DAY, DEFAULTS, DEMAND, WAREHOUSE, DailyConfig
-from demandloom.runtime import new_folder
+from demandloom.runtime import output_folder
 from demandloom.sources.schemas import DEMAND_LINES
 from demandloom.sources.tables import Source, read_table
 
+log = logging.getLogger(__name__)
+
 CODES = ("prd_code", WAREHOUSE, "category")
 
 
@@ -51,9 +54,10 @@ def demand_line_rejects(
     spark: SparkSession, source: Source, config: DailyConfig = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Write the rejected lines to the new quarantine folder ``output``, and count them by warehouse and reason."""
-    quarantine = output or new_folder(spark, "quarantine")
+    quarantine = output or output_folder(spark, "quarantine")
     rejects = rejected_lines(read_table(spark, source, DEMAND_LINES), config)
     rejects.write.parquet(quarantine)
+    log.info("wrote the rejected lines to %s", quarantine)
     stored = spark.read.schema(rejects.schema).parquet(quarantine).fillna("", [WAREHOUSE])
     return stored.groupBy(WAREHOUSE, "reason").agg(F.count("*").alias("line_cnt"))
 

@@ -1,6 +1,7 @@
 """How jobs use the cluster: shared scratch space, lineage cuts, task counts and concurrent actions."""
 
 import atexit
+import logging
 import shutil
 import tempfile
 import uuid
@@ -12,7 +13,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.demandloom.outputDir"
 BROADCAST_BYTES = 32 * 2**20
 
 T = TypeVar("T")
@@ -45,6 +49,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, name: str, fresh: bool = True) -> str:
+    """Where results go that were given no folder: under ``spark.demandloom.outputDir``, in a new folder if ``fresh``.
+
+    Without that setting they go to scratch space, which may not outlive the session, and a warning says where.
+    """
+    if root := spark.conf.get(OUTPUT_SETTING, None):
+        return f"{root.rstrip('/')}/{name}" + f"-{uuid.uuid4().hex}" * fresh
+    folder = new_folder(spark, name)
+    log.warning("no output folder is given and %s is unset, so results go to scratch space: %s", OUTPUT_SETTING, folder)
+    return folder
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it survives the loss of any executor."""
     shared_root(df.sparkSession)
@@ -52,17 +68,25 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def as_lookup(df: DataFrame) -> DataFrame:
-    """Materialize a flat table that wide rows will be joined to, and broadcast it if it measures small enough.
+    """Materialize a table that wide rows will be joined to, and broadcast it if it measures small enough.
 
     Left alone, Spark would learn the size only after it had shuffled the wide rows. A larger table is joined
-    by a shuffle, in which adaptive execution splits hot keys.
+    by a shuffle, in which adaptive execution splits hot keys. Columns may be scalars, texts or arrays of numbers.
     """
     stored = materialize(df)
-    text_bytes = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind == "string")
-    size = stored.agg(F.sum(sum(text_bytes, F.lit(8 * len(df.columns))))).first()[0] or 0
+    texts = [F.octet_length(name) for name, kind in df.dtypes if kind == "string"]
+    numbers = [8 * F.array_size(name) for name, kind in df.dtypes if kind.startswith("array")]
+    row_bytes = sum((F.coalesce(extra, F.lit(0)) for extra in texts + numbers), F.lit(8 * len(df.columns)))
+    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark, going by the sizes that it knows without running a job, will broadcast ``df`` in a join."""
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def spread(df: DataFrame, keys: Sequence[str], tasks_per_core: int = 1) -> DataFrame:
     """Partition by ``keys`` ahead of work that costs far more than its input weighs.
 

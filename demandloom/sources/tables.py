@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandloom.runtime import new_folder, run_concurrently
+from demandloom.runtime import output_folder, run_concurrently
 from demandloom.sources.files import exists
 from demandloom.sources.schemas import Table
 
@@ -16,8 +16,8 @@ log = logging.getLogger(__name__)
 Source = str | Mapping[str, DataFrame]
 
 SUFFIXES = (".parquet", ".csv", ".csv.gz")
-# Quotes inside a field are doubled. Lines may end in LF, CRLF or a bare CR.
-CSV_OPTIONS = {"header": "true", "escape": '"'}
+# Set to true if no quoted field holds a line break. Then several tasks can share one large CSV file.
+SPLIT_CSV_SETTING = "spark.demandloom.csv.splitAtLineEnds"
 # How CSV exports write a missing number, date or flag.
 MISSING_MARKS = ("", "NA", "NaN")
 
@@ -27,19 +27,25 @@ def read_table(spark: SparkSession, source: Source, table: Table, **csv_options:
 
     ``source`` is the table's own ``.parquet`` or ``.csv`` path, or a folder that holds it under its name.
     Tables that live elsewhere, such as in a catalog or a database, are passed as DataFrames by name.
-    CSV files are split between tasks at line ends; pass ``multiLine="true"`` if quoted fields span lines.
+    Quoted CSV fields may span lines, so each file goes to one task unless ``SPLIT_CSV_SETTING`` rules that out.
     """
     if isinstance(source, Mapping):
         return source[table.name].select(*(F.col(name).cast(kind).alias(name) for name, kind in table.columns.items()))
     path = _find(spark, str(source).rstrip("/"), table)
     if path.endswith(".parquet"):
         return spark.read.schema(table.schema).parquet(path)
-    reader = spark.read.options(**{**CSV_OPTIONS, **csv_options})
+    reader = spark.read.options(**{**_csv_options(spark), **csv_options})
     if table.by_position:
         return reader.schema(table.schema).csv(path)
     return _typed_by_header(reader.csv(path, enforceSchema=False), table)
 
 
+def _csv_options(spark: SparkSession) -> dict[str, str | bool]:
+    """Quotes inside a field are doubled. Lines may end in LF, CRLF or a bare CR."""
+    splittable = spark.conf.get(SPLIT_CSV_SETTING, "false").lower() == "true"
+    return {"header": True, "escape": '"', "multiLine": not splittable}
+
+
 def _find(spark: SparkSession, source: str, table: Table) -> str:
     if source.endswith(SUFFIXES):
         return source
@@ -67,7 +73,7 @@ def read_arrivals(
     spark: SparkSession, folder: str, table: Table, file_format: str = "parquet", files_per_batch: int = 1000
 ) -> DataFrame:
     """Read the Parquet or CSV files that arrive in ``folder`` as a stream. CSV fields are named by position."""
-    options = CSV_OPTIONS if file_format == "csv" else {}
+    options = _csv_options(spark) if file_format == "csv" else {}
     reader = spark.readStream.schema(table.schema).options(maxFilesPerTrigger=files_per_batch, **options)
     return reader.format(file_format).load(folder)
 
@@ -75,9 +81,9 @@ def read_arrivals(
 def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str | None = None) -> str:
     """Write each table as ``folder/<name>`` in Parquet and return the folder.
 
-    Without a folder, a new one in the shared scratch space is taken. An existing table is never replaced.
+    Without a folder, a new :func:`output_folder` is taken. An existing table is never replaced.
     """
-    folder = folder or new_folder(spark, "reports")
+    folder = folder or output_folder(spark, "reports")
     run_concurrently(spark, lambda name: tables[name].write.parquet(f"{folder}/{name}"), tables)
     log.info("wrote %s to %s", ", ".join(tables), folder)
     return folder
