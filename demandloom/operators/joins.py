@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.functions.numbers import total
+from demandloom.runtime import fits_broadcast
+
+SALTS = 64
 
 
 def attach(df: DataFrame, figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -27,11 +30,26 @@ def forget_partitioning(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct("*"))))
 
 
-def enrich(fact: DataFrame, side: DataFrame, on: Sequence[str], side_name: str) -> DataFrame:
+def look_up(fact: DataFrame, side: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join facts, batch or streaming, to a table with one row per ``key``, although one key may hold most facts.
+
+    A side that Spark will not broadcast is repeated for each of ``SALTS`` salts, over which a hot key's facts are
+    spread. Facts with a null key match nothing, and are scattered over all tasks.
+    """
+    if fits_broadcast(side):
+        return fact.join(side, key, how)
+    own = F.hash(*fact.columns)
+    salted = fact.withColumn("_salt", F.when(F.isnull(key), own).otherwise(F.pmod(own, F.lit(SALTS))))
+    repeated = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def enrich(fact: DataFrame, side: DataFrame, on: Sequence[str], side_name: str, salted: bool = False) -> DataFrame:
     """Left-join a side table, and fail the job if that would change the number of fact rows.
 
     Exact repeats in the side table count once. Two different side rows for a key that a fact row uses are
     an error. The check is part of the join, so it costs no pass of its own and cannot be skipped.
+    A small dimension with a single key may be ``salted``, as in :func:`look_up`.
     """
     attributes = [name for name in side.columns if name not in on]
     row = F.struct(*attributes)
@@ -42,7 +60,8 @@ def enrich(fact: DataFrame, side: DataFrame, on: Sequence[str], side_name: str)
         F.concat_ws(", ", *(F.col(name).cast("string") for name in on)),
     )
     unambiguous = F.assert_true(~F.col("_ambiguous").eqNullSafe(True), complaint).isNull()
-    return attach(fact, lookup, on).where(unambiguous).select(*fact.columns, *attributes)
+    joined = look_up(fact, lookup, *on) if salted else attach(fact, lookup, on)
+    return joined.where(unambiguous).select(*fact.columns, *attributes)
 
 
 def audit_join(fact: DataFrame, side: DataFrame, on: Sequence[str]) -> DataFrame:

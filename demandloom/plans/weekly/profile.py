@@ -7,14 +7,15 @@ from demandloom.functions.dates import day_name, month_start
 from demandloom.functions.numbers import total, truncate
 from demandloom.operators.cleaning import column_means, drop_incomplete, fill_missing
 from demandloom.operators.correlation import correlation_matrix
-from demandloom.operators.joins import attach
+from demandloom.operators.joins import attach, look_up
 from demandloom.operators.panels import roll_up
 from demandloom.operators.profiling import box_stats, describe, null_counts
 from demandloom.operators.quantiles import approx_quartiles
 from demandloom.operators.ranking import stack
 from demandloom.plans.weekly.config import SALES, SERIES, STORE, WEEK
 from demandloom.plans.weekly.star import valid_sales, weekly_star_load, with_holiday_flag
-from demandloom.sources.schemas import DEPT_SALES, MARKDOWNS, STORE_CONDITIONS, STORES
+from demandloom.runtime import materialize
+from demandloom.sources.schemas import DEPT_SALES, MARKDOWNS, STORE_CONDITIONS, STORE_WEEKS, STORES
 from demandloom.sources.tables import Source, read_table, write_tables
 
 NUMERIC_COLUMNS = (*SERIES, SALES, "isholiday", *STORE_CONDITIONS, "store_size")
@@ -23,7 +24,11 @@ _SALES_FIGURES = {figure: f"{figure}_sales" for figure in ("mean", "sd", "min",
 
 
 def _sales_of_listed_stores(spark: SparkSession, source: Source) -> DataFrame:
-    return valid_sales(spark, source).join(read_table(spark, source, STORES), STORE)
+    return look_up(valid_sales(spark, source), read_table(spark, source, STORES), STORE, "inner")
+
+
+def _correlations(star: DataFrame) -> DataFrame:
+    return correlation_matrix(fill_missing(star, column_means(star, MARKDOWNS)), NUMERIC_COLUMNS)
 
 
 def weekly_null_counts(spark: SparkSession, source: Source) -> DataFrame:
@@ -65,8 +70,7 @@ def store_size_sales(spark: SparkSession, source: Source) -> DataFrame:
 
 def weekly_correlation_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """The Pearson correlation of every pair of numeric columns in the joined weekly table, markdowns filled."""
-    star = weekly_star_load(spark, source)
-    return correlation_matrix(fill_missing(star, column_means(star, MARKDOWNS)), NUMERIC_COLUMNS)
+    return _correlations(weekly_star_load(spark, source))
 
 
 def approx_sales_quartiles(spark: SparkSession, source: Source) -> DataFrame:
@@ -76,18 +80,17 @@ def approx_sales_quartiles(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def weekly_profile_report(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Write all weekly profile tables to ``output``, and return one row that describes the raw sales."""
-    profiles = (
-        weekly_null_counts,
-        weekly_correlation_matrix,
-        weekly_sales_trend,
-        holiday_sales_summary,
-        store_type_box_stats,
-        store_size_sales,
-    )
-    write_tables(spark, {profile.__name__: profile(spark, source) for profile in profiles}, output)
+    """Write all weekly profile tables to ``output``, and return one row that describes the raw sales.
+
+    The sales are read once and joined once. Every table is then made from one of those two stored results.
+    """
+    raw = materialize(read_table(spark, source, DEPT_SALES))
+    stored = {DEPT_SALES.name: raw, **{table.name: read_table(spark, source, table) for table in (STORE_WEEKS, STORES)}}
+    star = materialize(weekly_star_load(spark, stored))
+    of_sales = weekly_sales_trend, holiday_sales_summary, store_type_box_stats, store_size_sales
+    tables = {"weekly_null_counts": null_counts(star), "weekly_correlation_matrix": _correlations(star)}
+    write_tables(spark, tables | {profile.__name__: profile(spark, stored) for profile in of_sales}, output)
 
-    raw = read_table(spark, source, DEPT_SALES)
     series = raw.groupBy(*SERIES).agg(F.count("*").alias("rows"), F.count_if(F.col(SALES) >= 0).alias("kept"))
     extent = series.agg(
         total("rows").alias("row_cnt"),

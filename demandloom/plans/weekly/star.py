@@ -24,7 +24,8 @@ def valid_sales(spark: SparkSession, source: Source) -> DataFrame:
 
 def with_side_table(sales: DataFrame, source: Source, table: Table) -> DataFrame:
     """Add a side table's columns, null where nothing matches. The job fails if sales rows would multiply."""
-    return enrich(sales, read_table(sales.sparkSession, source, table), JOIN_KEYS[table.name], table.name)
+    side = read_table(sales.sparkSession, source, table)
+    return enrich(sales, side, JOIN_KEYS[table.name], table.name, salted=table is STORES)
 
 
 def with_holiday_flag(sales: DataFrame) -> DataFrame:

@@ -243,3 +243,13 @@ def test_scores_skip_zero_actuals_and_may_be_negative(spark, score):
     assert (mixed.row_cnt, mixed.zero_cnt, mixed.median_accuracy) == (4, 1, pytest.approx(0.9))
     assert shifted.r2 == pytest.approx(-0.5)
     assert (zero.median_accuracy, zero.r2) == (None, None)
+
+
+def test_a_hot_key_and_null_keys_are_spread_when_a_lookup_is_shuffled(spark):
+    facts = spark.range(900).withColumn("key", F.when(F.col("id") < 400, 1))
+    side = spark.sql("SELECT * FROM VALUES (1, 'hot'), (NULL, 'none') AS side(key, name)")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        joined = joins.look_up(facts, side, "key")
+        assert "Broadcast" not in final_plan(joined)
+        assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 200
+        assert rows(joined.groupBy("name").count()) == [(None, 500), ("hot", 400)]
