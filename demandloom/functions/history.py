@@ -7,12 +7,19 @@ not calendar time, so a missing day is skipped, and they give null before the la
 A family of features, such as 29 lags, is one array column. That keeps plans small; :func:`unpack` gives it columns.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
+def up_to(depth: int) -> range:
+    """The offsets from 1 to ``depth``."""
+    if depth < 1:
+        raise ValueError(f"history must reach at least one row back, not {depth}")
+    return range(1, depth + 1)
+
+
 def numbered(prefix: str, numbers: Iterable[int]) -> list[str]:
     """The column names of a family, such as ``demand_d1``, ``demand_d2``."""
     return [f"{prefix}{number}" for number in numbers]
@@ -92,4 +99,9 @@ def lag_changes(lagged: str, offsets: Sequence[int], triples: Iterable[tuple[int
     def lag(offset: int) -> Column:
         return F.col(lagged)[offsets.index(offset)]
 
-    return F.array(*(F.try_divide(lag(a) - lag(b), lag(c)) for a, b, c in triples))
+    return F.array(*(F.try_divide(lag(a) - lag(b), lag(c)) for a, b, c in triples)).cast("array<double>")
+
+
+def within_reach(changes: Mapping[int, tuple[int, int, int]], depth: int) -> dict[int, tuple[int, int, int]]:
+    """The numbered triples of :func:`lag_changes` that lags up to ``depth`` can serve."""
+    return {number: triple for number, triple in changes.items() if max(triple) <= depth}

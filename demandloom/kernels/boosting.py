@@ -9,6 +9,7 @@ import numpy as np
 
 # Stands for a missing input. It lies below every real value, so one split can set missing values apart.
 MISSING = float(np.finfo(np.float32).min)
+_CACHED_VALUES = 2**15
 
 
 @dataclass(frozen=True)
@@ -76,26 +77,13 @@ def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
 def fit_predict(binned: Binned, labels: np.ndarray, settings: Boosting) -> np.ndarray:
     """Fit on the labelled examples and return the forecasts of the examples after them."""
     forecasts = np.full(binned.codes.shape[1], labels.mean())
-    for _ in _add_trees(forecasts, binned.codes, labels, settings):
+    for _ in add_trees(forecasts, binned.codes, labels, settings):
         pass
     return forecasts[len(labels) :]
 
 
-def fit_nodes(binned: Binned, labels: np.ndarray, settings: Boosting) -> Iterator[Node]:
-    """The model of :func:`fit_predict` as nodes. Tree 0 is a single leaf that holds the mean label."""
-    yield Node(0, 0, labels.mean(), len(labels))
-    forecasts = np.full(binned.codes.shape[1], labels.mean())
-    for tree, (inputs, splits, values, sizes) in enumerate(_add_trees(forecasts, binned.codes, labels, settings), 1):
-        for node, (value, size) in enumerate(zip(values, sizes)):
-            if node in splits:
-                feature, cut, left = splits[node]
-                yield Node(tree, node, value, size, left, left + 1, inputs[feature], binned.edges[inputs[feature]][cut])
-            else:
-                yield Node(tree, node, value, size)
-
-
-def _add_trees(forecasts: np.ndarray, codes: np.ndarray, labels: np.ndarray, settings: Boosting) -> Iterator[tuple]:
-    """Improve ``forecasts`` in place, and yield each tree's inputs, splits, node values and node sizes."""
+def add_trees(forecasts: np.ndarray, codes: np.ndarray, labels: np.ndarray, settings: Boosting) -> Iterator[tuple]:
+    """Improve ``forecasts`` in place, and yield each tree's inputs and splits."""
     random = np.random.default_rng(settings.seed)
     (width, examples), train_rows = codes.shape, len(labels)
     rows, learning_rows = np.arange(examples), train_rows
@@ -121,7 +109,7 @@ def _add_trees(forecasts: np.ndarray, codes: np.ndarray, labels: np.ndarray, set
         for leaf, members in leaves.items():
             step[members] = values[leaf]
         forecasts += step
-        yield inputs, splits, values, sizes
+        yield inputs, splits
 
 
 def _grow(codes: np.ndarray, weights: np.ndarray, rows: np.ndarray, learning_rows: int, settings: Boosting) -> tuple:
@@ -165,9 +153,14 @@ def _grow(codes: np.ndarray, weights: np.ndarray, rows: np.ndarray, learning_row
 def _cumulative_histograms(codes: np.ndarray, weights: np.ndarray, groups: list[np.ndarray], bins: int) -> np.ndarray:
     """Per group of rows, input and bin, the summed weight of the group's rows in that bin or below."""
     rows, span = np.concatenate(groups), len(groups) * bins
-    starts = np.arange(0, span, bins, np.min_scalar_type(span)).repeat([len(group) for group in groups])
-    weights, cells = weights.take(rows), codes.take(rows, axis=1) + starts
-    sums = np.array([np.bincount(column, weights, span) for column in cells])
+    # Inputs are counted as many at a time as stay in the processor's cache.
+    together = min(len(codes), max(1, _CACHED_VALUES // max(len(rows), span)))
+    starts = np.arange(0, span, bins).repeat([len(group) for group in groups]) + span * np.arange(together)[:, None]
+    weights, sums = np.tile(weights.take(rows), together), np.empty((len(codes), span))
+    for first in range(0, len(codes), together):
+        some = codes[first : first + together].take(rows, axis=1)
+        counted = np.bincount((some + starts[: len(some)]).ravel(), weights[: some.size], len(some) * span)
+        sums[first : first + together] = counted.reshape(-1, span)
     return sums.reshape(len(codes), -1, bins).cumsum(axis=2).swapaxes(0, 1).reshape(len(groups), -1)
 
 

@@ -1,7 +1,7 @@
 """The table layout that all tree models read.
 
-*Examples* are rows with ``features`` (an array of inputs, null where one is missing), ``label``, ``is_test``
-(false for rows to learn from, true for rows to forecast) and the key columns that identify the row.
+*Examples* are rows with ``features`` (an array of inputs, null where one is missing), a ``label`` and the key columns
+that identify the row.
 """
 
 from collections.abc import Sequence

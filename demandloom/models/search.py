@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from demandloom.kernels.boosting import Boosting
 from demandloom.models import pooled
-from demandloom.models.pooled import Problems, Trials
+from demandloom.models.pooled import Inputs, Problem, Trials
 from demandloom.operators.scoring import r_squared
 
 
@@ -45,36 +45,29 @@ class Search:
         return replace(self.base, **chosen)
 
 
-def hold_out_each_fold(rows: DataFrame, folds: int) -> DataFrame:
-    """Repeat rows that have a ``fold_no`` once per ``held_out`` fold, in which those of that fold are ``is_test``."""
-    repeated = rows.withColumn("held_out", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))))
-    return repeated.withColumn("is_test", F.col("fold_no") == F.col("held_out")).drop("fold_no", "row_no")
+def cross_validate(examples: DataFrame, keys: Sequence[str], inputs: Sequence[Inputs], search: Search) -> DataFrame:
+    """Score every trial on every ``fold_no`` of the examples, with the ``inputs`` given for that held-out fold.
 
-
-def cross_validate(problems: Problems, searches: Sequence[tuple], search: Search) -> DataFrame:
-    """Score every trial on every fold, for several searches at once.
-
-    ``problems.by`` ends in ``held_out``, and ``searches`` lists the values of the columns before it. Returns one
-    row per search and ``trial_no``, with the searched settings, the score of each fold, their mean and ``is_best``.
+    Returns one row per ``trial_no``, with the searched settings, the score of each fold, their mean and ``is_best``.
     Ties go to the lower number.
     """
-    trials, by = search.trials(), problems.by[:-1]
-    plan = {(*values, fold): trials for values in searches for fold in range(search.folds)}
-    errors = pooled.forecast(problems, plan).withColumn("gap", F.col("raw_pred") - F.col("label"))
+    trials, fold_no = search.trials(), F.col("fold_no")
+    problems = [Problem(fold_no != fold, fold_no == fold, inputs[fold], trials) for fold in range(search.folds)]
+    errors = pooled.forecast(examples, keys, problems).withColumn("gap", F.col("raw_pred") - F.col("label"))
     score, best_first = _metric(search.metric)
-    folds = errors.groupBy(*problems.by, "trial_no").agg(score.alias("score"))
+    folds = errors.groupBy("fold_no", "trial_no").agg(score.alias("score"))
 
     fold_scores, mean_score = f"fold_{search.metric}", f"mean_{search.metric}"
-    in_order = F.sort_array(F.collect_list(F.struct("held_out", "score")))["score"]
-    scores = folds.groupBy(*by, "trial_no").agg(in_order.alias(fold_scores))
+    in_order = F.sort_array(F.collect_list(F.struct("fold_no", "score")))["score"]
+    scores = folds.groupBy("trial_no").agg(in_order.alias(fold_scores))
     summed = F.aggregate(fold_scores, F.lit(0.0), lambda so_far, score: so_far + score)
     scores = scores.withColumn(mean_score, summed / F.size(fold_scores))
-    place = F.row_number().over(Window.partitionBy(*by).orderBy(best_first(mean_score), "trial_no"))
+    place = F.row_number().over(Window.orderBy(best_first(mean_score), "trial_no"))
     drawn = (
         F.element_at(F.lit([getattr(settings, name) for settings in trials.values()]), F.col("trial_no")).alias(name)
         for name in search.space
     )
-    return scores.select(*by, "trial_no", *drawn, fold_scores, mean_score, (place == 1).alias("is_best"))
+    return scores.select("trial_no", *drawn, fold_scores, mean_score, (place == 1).alias("is_best"))
 
 
 def _metric(name: str) -> tuple[Column, Callable[[str], Column]]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from demandloom.functions.numbers import varies
 from demandloom.operators.cleaning import with_blank_row
-from demandloom.operators.correlation import pearson
+from demandloom.operators.correlation import correlation, pearson
 from demandloom.operators.joins import attach
 from demandloom.operators.ranking import with_offsets
 
@@ -46,16 +46,16 @@ def label_encode(categories: DataFrame, label: str, name: str, by: Sequence[str]
     return positioned.select(*categories.columns, F.when(seen, F.col("offset").cast("int")).alias(name))
 
 
-def input_statistics(train: DataFrame, inputs: Sequence[str], target: str, by: Sequence[str] = ()) -> DataFrame:
-    """One row per group and input of complete training rows, from a single pass.
+def input_statistics(train: DataFrame, inputs: Sequence[str], target: str) -> DataFrame:
+    """One row per input of complete training rows, from a single pass.
 
     Columns: ``feature``, its ``position`` among the inputs, ``row_cnt``, ``mean``, the population ``deviation``
     (1 for a constant input) and ``pearson_r`` with the target.
     """
-    rows = train if by else with_blank_row(train)
-    values = rows.select(*by, target, F.posexplode(F.array(*inputs).cast("array<double>")).alias("position", "value"))
+    rows = with_blank_row(train)
+    values = rows.select(target, F.posexplode(F.array(*inputs).cast("array<double>")).alias("position", "value"))
     value = F.col("value")
-    statistics = values.groupBy(*by, "position").agg(
+    statistics = values.groupBy("position").agg(
         F.count(value).alias("row_cnt"),
         F.when(varies(value), F.avg(value)).otherwise(F.min(value)).alias("mean"),
         F.when(varies(value), F.stddev_pop(value)).otherwise(1.0).alias("deviation"),
@@ -64,6 +64,36 @@ def input_statistics(train: DataFrame, inputs: Sequence[str], target: str, by: S
     return statistics.withColumn("feature", F.lit(list(inputs))[F.col("position")])
 
 
+def statistics_without_each_fold(rows: DataFrame, inputs: Sequence[str], target: str, folds: int) -> DataFrame:
+    """:func:`input_statistics` of the rows outside each ``held_out`` fold.
+
+    The rows are summarised once, per ``fold_no``. Only those summaries are repeated and combined.
+    """
+    values = F.posexplode(F.array(*inputs).cast("array<double>")).alias("position", "x")
+    pairs = rows.select("fold_no", F.col(target).alias("y"), values)
+    figures = (figure(side).alias(f"{figure.__name__}_{side}") for side in "xy" for figure in (F.min, F.max, F.avg))
+    spreads = (F.covar_pop(*sides).alias(sides) for sides in ("xx", "xy", "yy"))
+    parts = pairs.groupBy("fold_no", "position").agg(F.count("*").alias("rows"), *figures, *spreads)
+    others = parts.withColumn("held_out", F.explode(F.array_remove(F.lit(list(range(folds))), F.col("fold_no"))))
+
+    weight, group = F.col("rows"), Window.partitionBy("held_out", "position")
+    group_rows = F.sum(weight).over(group)
+    means = {f"mean_{side}": F.sum(weight * F.col(f"avg_{side}")).over(group) / group_rows for side in "xy"}
+
+    def covariance(sides: str) -> Column:
+        first, second = (F.col(f"avg_{side}") - F.col(f"mean_{side}") for side in sides)
+        return F.sum(weight * (F.col(sides) + first * second)) / F.sum(weight)
+
+    x_varies, y_varies = (F.min(f"min_{side}") < F.max(f"max_{side}") for side in "xy")
+    statistics = others.withColumns(means).groupBy("held_out", "position").agg(
+        F.sum(weight).alias("row_cnt"),
+        F.when(x_varies, F.min("mean_x")).otherwise(F.min("min_x")).alias("mean"),
+        F.when(x_varies, F.sqrt(covariance("xx"))).otherwise(1.0).alias("deviation"),
+        F.when(x_varies & y_varies, correlation(*map(covariance, ("xy", "xx", "yy")))).alias("pearson_r"),
+    )
+    return statistics.withColumn("feature", F.lit(list(inputs))[F.col("position")])
+
+
 def select_features(statistics: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
     """Add ``f_score``, ``rank_no`` and ``selected`` to :func:`input_statistics`.
 

@@ -82,16 +82,23 @@ def extend_panel(
 
 
 def repair_by_quantile(
-    df: DataFrame, broken: str, peers: Sequence[str], measures: Sequence[str], quantile: float
+    df: DataFrame,
+    broken: str,
+    peers: Sequence[str],
+    measures: Sequence[str],
+    quantile: float,
+    among: Column | None = None,
 ) -> DataFrame:
     """In rows where ``broken`` is true, replace each measure by an exact quantile over the row's peers.
 
     The broken rows count among their peers. Quantiles are computed only for peer groups that need one, are
     rounded to four decimals so that 6.9999999 cannot become 6, and then take the measure's own type.
-    Sound rows, which are nearly all, pass through without a shuffle.
+    Sound rows, which are nearly all, pass through without a shuffle. With ``among``, only the rows that meet
+    that condition are peers, and a broken row without any keeps its values.
     """
     broken_rows = materialize(df.where(broken))
-    needed = df.join(as_lookup(broken_rows.select(*peers).distinct()), list(peers), "left_semi")
+    eligible = df if among is None else df.where(among)
+    needed = eligible.join(as_lookup(broken_rows.select(*peers).distinct()), list(peers), "left_semi")
     needed = forget_partitioning(needed.select(*peers, *measures))
     values = stack(needed, "measure", {name: {"value": F.col(name).cast("double")} for name in measures})
     quantiles = exact_quantiles(values, [*peers, "measure"], "value", {"typical": quantile})
@@ -100,6 +107,6 @@ def repair_by_quantile(
     )
     types = dict(df.dtypes)
     repaired = attach(broken_rows, typical, peers).withColumns(
-        {name: F.col(f"_{name}").cast(types[name]) for name in measures}
+        {name: F.coalesce(F.col(f"_{name}").cast(types[name]), name) for name in measures}
     )
     return df.where(~F.col(broken).eqNullSafe(True)).union(repaired.select(*df.columns))

@@ -4,15 +4,15 @@ from dataclasses import dataclass
 from datetime import date
 
 from demandloom.kernels.boosting import Boosting
+from demandloom.kernels.ensembles import Forest
 from demandloom.kernels.lstm import Recurrent
-from demandloom.models.cluster import Forest
 from demandloom.models.search import Search
 
 WAREHOUSE, DAY, DEMAND = "warehouse", "target_date", "demand"
 KEY = (WAREHOUSE, DAY)
 
-# Most of the 143 inputs are near copies of each other, so a tree loses nothing by seeing about the square root of them.
-BOOSTING = Boosting(column_share=1 / 12, bins=32)
+# Every shard bins the inputs in its own way, so a model as a whole cuts them much finer than this.
+BOOSTING = Boosting(bins=32)
 
 # The settings that tuning draws from. Learning rates are 100 even steps on a logarithmic scale from 0.001 to 1.
 SEARCH_SPACE = {
@@ -33,9 +33,13 @@ class DailyConfig:
         last_day: Lines after this day are rejected.
         cutoff: The first day that is forecast.
         backtest_end: The last day of a walk-forward backtest.
+        first_month: The first month that the monthly job forecasts, as its first day.
+        last_month: The last such month.
         scorable_demand: Days with less demand are too small for their relative error to mean much.
         baseline_weeks: How many earlier same weekdays the baseline forecast averages.
         large_order: Lines of this many units or more are left out of profiles of ordinary orders.
+        lag_weeks: How many earlier same weekdays the lags, trailing means and smoothing spans reach.
+        ratio_weeks: How many earlier shares of month-to-date demand are inputs.
         boosting: The pooled model.
         forest: The random forest that a blend averages it with.
         search: The search that replaces its settings in a tuned run.
@@ -50,11 +54,15 @@ class DailyConfig:
     last_day: date = date(2016, 12, 31)
     cutoff: date = date(2016, 12, 1)
     backtest_end: date = date(2016, 12, 30)
+    first_month: date = date(2016, 1, 1)
+    last_month: date = date(2016, 12, 1)
     scorable_demand: int = 1000
     baseline_weeks: int = 4
     large_order: int = 10_000
+    lag_weeks: int = 29
+    ratio_weeks: int = 7
     boosting: Boosting = BOOSTING
-    forest: Forest = Forest(column_share=BOOSTING.column_share)
+    forest: Forest = Forest(bins=BOOSTING.bins)
     search: Search = Search(SEARCH_SPACE, draws=50, folds=3, metric="mse", base=BOOSTING)
     arima_order: tuple[int, int, int] = (14, 2, 7)
     season_rows: int = 7

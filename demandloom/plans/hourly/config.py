@@ -66,16 +66,29 @@ class HourlyConfig:
         run_at: The run's date, which is the day to forecast, and its hour.
         lookback_days: How many days before the run day are forecast again.
         repair_disruptions: Replace disrupted hours before the roll-up. Off, because it tends to overcorrect.
+        repair_quantile: The quantile of its region, weekday and hour that a disrupted hour takes.
+        repair_from_past: Take those quantiles only from days before the first forecast day, so that orders on
+            the forecast days cannot reach the training rows through them.
+        lag_days: How many earlier days of the same hour the lags, trailing means and smoothing spans reach.
+        change_days: How many day-to-day changes between those lags are inputs, as far as the lags reach.
+        push_days: How many earlier days of the same hour the lags of push messages reach.
+        cumulative_push_lags: Also give the models the lags of day-to-date push messages.
         site: The business's codes and keywords.
-        boosting: The per-series models. The inputs overlap heavily, so each tree needs only a part of them.
+        boosting: The per-series models.
     """
 
     start: date = date(2022, 10, 1)
     run_at: datetime = datetime(2023, 1, 28, 14)
     lookback_days: int = 0
     repair_disruptions: bool = False
+    repair_quantile: float = 0.9
+    repair_from_past: bool = False
+    lag_days: int = 29
+    change_days: int = 16
+    push_days: int = 14
+    cumulative_push_lags: bool = False
     site: Site = field(default_factory=Site)
-    boosting: Boosting = Boosting(column_share=0.125)
+    boosting: Boosting = Boosting()
 
     @property
     def run_day(self) -> date:

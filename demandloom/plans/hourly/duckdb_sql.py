@@ -244,6 +244,11 @@ SELECT *, sum(push_cnt) OVER today AS push_cnt_cum, {each("lag(push_cnt, #) OVER
 FROM exposed {_WINDOWS}
 """
 
+CUMULATIVE_PUSH_LAGS = f"""
+SELECT {_KEY}, push_cnt_cum, [{each("lag(push_cnt_cum, #) OVER lane", _PUSHES)}] AS push_cnt_cum_d
+FROM ({PUSH_FEATURES}) {_WINDOWS}
+"""
+
 
 def _arrays(numbers, *prefixes: str) -> str:
     return ", ".join(f"[{each(prefix + '#', numbers)}] AS {prefix}" for prefix in prefixes)

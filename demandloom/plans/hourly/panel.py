@@ -1,12 +1,13 @@
 """From regional orders to the hourly panel: one row per day, hour and series, with the three measures to forecast."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from demandloom.functions.dates import SATURDAY
 from demandloom.functions.numbers import total, truncate
 from demandloom.functions.text import series_key
 from demandloom.operators.cleaning import drop_incomplete
+from demandloom.operators.joins import look_up
 from demandloom.operators.panels import (
     allocate_unassigned,
     extend_panel,
@@ -17,11 +18,9 @@ from demandloom.operators.panels import (
 )
 from demandloom.plans.hourly.config import DAY, DEFAULTS, HOUR, KEY, MEASURES, REGION, SERIES, HourlyConfig
 from demandloom.plans.hourly.inputs import HourlyInputs
-from demandloom.runtime import spread
+from demandloom.runtime import materialize, spread
 from demandloom.sources.tables import Source
 
-REPAIR_QUANTILE = 0.9
-
 
 def through_the_day() -> WindowSpec:
     """The hours of one series and day, in order."""
@@ -36,14 +35,14 @@ def with_series(df: DataFrame) -> DataFrame:
 def map_to_series(orders: DataFrame, regions: DataFrame, how: str = "inner") -> DataFrame:
     """Give regional rows, batch or streaming, the series that serves them. Unknown and retired regions have none."""
     served = with_series(regions.where(F.isnotnull("center_code"))).select(REGION, SERIES)
-    return orders.join(served, REGION, how)
+    return look_up(orders, served, REGION, how)
 
 
 def repaired_orders(inputs: HourlyInputs) -> DataFrame:
     """Regional orders with disrupted own-fleet hours set to a busy hour's level, and no parcel orders on Saturdays."""
-    site, hour_key = inputs.config.site, [DAY, HOUR, REGION]
+    config, site, hour_key = inputs.config, inputs.config.site, [DAY, HOUR, REGION]
     disrupted = inputs.extract("disruptions").where(F.col("is_continuity") == 1).select(*hour_key).distinct()
-    orders = inputs.extract("orders").join(inputs.regions, REGION, "left")
+    orders = look_up(inputs.extract("orders"), inputs.regions, REGION)
     orders = orders.join(disrupted.withColumn("disrupted", F.lit(True)), hour_key, "left")
     parcel_saturday = (F.col("dlvy_type") == site.parcel_type) & (F.weekday(DAY) == SATURDAY)
     flagged = orders.fillna(0, list(MEASURES)).select(
@@ -53,7 +52,9 @@ def repaired_orders(inputs: HourlyInputs) -> DataFrame:
         "ord_sales",
         (F.col("dlvy_type").eqNullSafe(site.fleet_type) & F.isnotnull("disrupted")).alias("repaired"),
     )
-    repaired = repair_by_quantile(flagged, "repaired", [REGION, "weekday", HOUR], MEASURES, REPAIR_QUANTILE)
+    peers = [REGION, "weekday", HOUR]
+    among = F.col(DAY) < config.first_forecast_day if config.repair_from_past else None
+    repaired = repair_by_quantile(flagged, "repaired", peers, MEASURES, config.repair_quantile, among)
     return repaired.select(*hour_key, *(truncate(F.col(name)).alias(name) for name in MEASURES), "repaired")
 
 
@@ -91,16 +92,14 @@ def campaign_free_panel(inputs: HourlyInputs) -> DataFrame:
     return panel.withColumn("ord_cnt_purehit", truncate(F.col("ord_cnt") - F.col("uplift_cnt")))
 
 
-def observed(inputs: HourlyInputs, part: Column) -> DataFrame:
-    """One row with the array of ``values`` that a calendar part, such as the hour, takes anywhere in the panel."""
-    per_region = inputs.extract("orders").select(REGION, part.alias("value")).distinct()
-    return map_to_series(per_region, inputs.regions).agg(F.collect_set("value").alias("values"))
-
-
 def with_run_day(panel: DataFrame, inputs: HourlyInputs) -> DataFrame:
-    """Complete the run day: every series, closed ones too, gets a row for every hour seen in the panel."""
-    hours = observed(inputs, F.col(HOUR)).scalar()
-    return extend_panel(spread(panel, [SERIES]), [SERIES], DAY, HOUR, inputs.config.run_day, hours)
+    """Complete the run day: every series, closed ones too, gets a row for every hour seen in the panel.
+
+    The rolled-up panel is stored first, so that listing its hours or weekdays never reads the raw orders again.
+    """
+    stored = materialize(panel)
+    hours = stored.agg(F.collect_set(HOUR)).scalar()
+    return extend_panel(spread(stored, [SERIES]), [SERIES], DAY, HOUR, inputs.config.run_day, hours)
 
 
 def future_panel(inputs: HourlyInputs) -> DataFrame:

@@ -4,13 +4,16 @@ from dataclasses import dataclass
 from datetime import date
 
 from demandloom.kernels.boosting import Boosting
-from demandloom.models.cluster import Forest
+from demandloom.kernels.ensembles import Forest
 from demandloom.models.search import Search
 
 STORE, WEEK, SALES = "store", "week_date", "weekly_sales"
 SERIES = (STORE, "dept")
 KEY = (*SERIES, WEEK)
 
+# Last week's sales are not in yet when a forecast is due, so history starts two rows back.
+FIRST_LAG = 2
+
 # The settings that tuning draws from.
 SEARCH_SPACE = {
     "tree_cnt": range(50, 500, 50),
@@ -27,17 +30,30 @@ class WeeklyConfig:
 
     Attributes:
         cutoff: The first day of the holdout.
-        boosting: The base model. Every tree level costs a pass over the data, so it grows few, deep trees.
+        lag_weeks: How many rows back the sales lags reach. Each series loses so many rows at its start.
+        last_week: The last week of sales that a plan of future weeks learns from.
+        horizon_weeks: How many weeks after it are planned.
+        boosting: The base model.
         forest: The random forest that a blend averages it with.
         search: The search of a tuned run.
         selected_inputs: How many inputs a tuned model keeps.
     """
 
     cutoff: date = date(2012, 10, 1)
-    boosting: Boosting = Boosting(tree_cnt=12, learning_rate=0.4, max_depth=8, max_leaves=256)
+    lag_weeks: int = 13
+    last_week: date = date(2012, 10, 26)
+    horizon_weeks: int = 39
+    boosting: Boosting = Boosting(max_depth=8, max_leaves=128, min_leaf_rows=10, bins=128)
     forest: Forest = Forest()
     search: Search = Search(SEARCH_SPACE, draws=10, folds=5, metric="r2")
     selected_inputs: int = 15
 
+    @property
+    def lags(self) -> range:
+        """How many rows back each sales lag lies."""
+        if self.lag_weeks < FIRST_LAG:
+            raise ValueError(f"lag_weeks must be at least {FIRST_LAG}, not {self.lag_weeks}")
+        return range(FIRST_LAG, self.lag_weeks + 1)
+
 
 DEFAULTS = WeeklyConfig()

@@ -14,7 +14,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from demandloom.kernels.ensembles import Ensemble
+from demandloom.models import pooled
 from demandloom.sources.schemas import Table
 
 ARROW_TYPES = {
@@ -29,6 +32,8 @@ ARROW_TYPES = {
 
 def sample_folder(scale: str) -> str:
     """The folder of sample tables at a scale such as ``sf0.001``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -97,6 +102,31 @@ def column(df: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in df.orderBy(*order).collect()]
 
 
+def walk_trees(model: Ensemble, inputs: np.ndarray) -> np.ndarray:
+    """A model's forecasts, found by following its listed nodes. A missing input goes left."""
+    nodes, forecasts = {(node.tree, node.node): node for node in model.nodes()}, np.zeros(len(inputs))
+    pending = [(node, np.arange(len(inputs))) for node in nodes.values() if node.node == 0]
+    while pending:
+        node, members = pending.pop()
+        if node.left < 0:
+            forecasts[members] += node.value
+        else:
+            above = inputs[members, node.feature] > node.threshold
+            pending += [(nodes[node.tree, node.left], members[~above]), (nodes[node.tree, node.right], members[above])]
+    return forecasts
+
+
+def held_out_errors(
+    spark: SparkSession, keys: pd.DataFrame, inputs: np.ndarray, labels: np.ndarray, fold: np.ndarray, trials: Mapping
+) -> list[float]:
+    """Each trial's mean squared error on the rows of a fold, when the learner is handed the other rows alone."""
+    inputs = inputs.astype(np.float32)
+    train = pa.Table.from_pandas(keys.assign(features=list(inputs), label=labels).drop(fold), preserve_index=False)
+    problem = pooled.Problem(F.lit(True), F.lit(False), pooled.Inputs(range(inputs.shape[1])), trials)
+    (models,) = pooled.fit(spark.createDataFrame(train), list(keys), [problem])
+    return [np.square(walk_trees(model, inputs[fold]) - labels[fold]).mean() for model in models.values()]
+
+
 def nulls_for_nan(values) -> list:
     """Numbers from pandas or NumPy as Spark would return them."""
     return [None if math.isnan(value) else value for value in values]

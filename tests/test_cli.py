@@ -7,9 +7,9 @@ import pytest
 
 from demandloom.cli import main
 from demandloom.plans.daily import duckdb_sql as daily_sql
-from demandloom.plans.hourly.forecast import forecast_table
 from demandloom.plans.weekly import duckdb_sql as weekly_sql
 from demandloom.sources.keyed_table import KeyedTable
+from demandloom.sources.run_table import RunTable
 from tests.support import assert_same_rows, rows, run_sql
 
 PROFILES = {
@@ -54,7 +54,7 @@ def test_the_hourly_job_takes_its_run_time_and_site(spark, awkward, tmp_path):
     (tmp_path / "site.toml").write_text('closing_series = "FC1_BASIC"\npromotion_types = ["gift"]\n')
     options = ["--run-at", "2023-01-28T09", "--lookback-days", "1", "--site", f"{tmp_path}/site.toml"]
     main(["hourly", "--input", awkward, "--output", f"{tmp_path}/forecasts", *options])
-    stored = forecast_table(spark, f"{tmp_path}/forecasts").read()
+    stored = RunTable(spark, f"{tmp_path}/forecasts").read()
     assert rows(stored.select("biz_ymd", "pred_hour").distinct()) == [(date(2023, 1, 27), 9), (date(2023, 1, 28), 9)]
     assert rows(stored.where("center_dlvy = 'FC1_BASIC' AND dlvy_stop = 1").select("pred_sales").distinct()) == [(0,)]
 

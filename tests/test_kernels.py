@@ -10,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from demandloom.kernels import arima, holt_winters, shapley
-from demandloom.kernels.boosting import MISSING, Boosting, bin_inputs, fit_nodes, fit_predict
+from demandloom.kernels.boosting import MISSING, Boosting, bin_inputs, fit_predict
+from demandloom.kernels.ensembles import Ensemble, grow_shapes, leaf_totals
 from demandloom.kernels.lstm import Network, Recurrent
 from demandloom.kernels.smoothing import smooth_lanes
 
@@ -26,6 +27,16 @@ def planted_table(count, seed=0):
     return inputs, labels + dice.normal(0, 0.1, count)
 
 
+def fit_nodes(inputs, labels, boosting):
+    """The model that one shard holding all rows would give."""
+    model, columns = Ensemble(labels.mean()), np.fmax(inputs, MISSING).T
+    binned, residuals = bin_inputs(inputs, len(labels), boosting.bins), labels - model.base
+    trees = list(grow_shapes(binned, residuals, boosting, boosting.tree_cnt, stride=1, seed=[0]))
+    for tree, (sums, counts, row_cnts) in zip(trees, leaf_totals(trees, columns, residuals, boosting, seed=[0])):
+        model.add(tree, boosting.learning_rate * sums / np.maximum(counts, 1), row_cnts)
+    return model.nodes()
+
+
 def planted_series(count, noise, seed=0):
     time = np.arange(count)
     return 500 + 0.5 * time + WEEK[time % 7] + np.random.default_rng(seed).normal(0, noise, count)
@@ -68,7 +79,7 @@ def test_boosting_learns_interactions_and_missing_values(boosting):
 def test_trees_keep_to_their_limits(depth, leaves):
     inputs, labels = planted_table(1000)
     boosting = Boosting(tree_cnt=5, max_depth=depth, max_leaves=leaves, min_leaf_rows=25)
-    nodes = [node for node in fit_nodes(bin_inputs(inputs, 1000, boosting.bins), labels, boosting) if node.tree == 1]
+    nodes = [node for node in fit_nodes(inputs, labels, boosting) if node.tree == 1]
     sizes = [node.row_cnt for node in nodes if node.left < 0]
     assert len(sizes) == min(2**depth, leaves)
     assert min(sizes) >= 25 and sum(sizes) == 1000
@@ -90,7 +101,7 @@ def test_contributions_equal_shapley_values_summed_over_all_coalitions():
     inputs, labels = planted_table(406)
     boosting, width = Boosting(tree_cnt=4, learning_rate=0.5, max_depth=7, min_leaf_rows=5), inputs.shape[1]
     binned = bin_inputs(inputs, 400, boosting.bins)
-    nodes = {(node.tree, node.node): node for node in fit_nodes(binned, labels[:400], boosting)}
+    nodes = {(node.tree, node.node): node for node in fit_nodes(inputs[:400], labels[:400], boosting)}
 
     def expected(node, row, known):
         if node.left < 0:

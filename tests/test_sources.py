@@ -11,12 +11,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from demandloom import runtime
-from demandloom.plans.daily.lines import clean_lines, demand_line_rejects, demand_lines_clean
+from demandloom.plans.daily.lines import daily_demand_panel, demand_line_rejects, demand_lines_clean
 from demandloom.plans.hourly.inputs import HourlyInputs, hourly_source_extract
 from demandloom.plans.weekly.star import weekly_star_load
 from demandloom.sources import schemas
 from demandloom.sources.keyed_table import KeyedTable
-from demandloom.sources.tables import read_table, write_tables
+from demandloom.sources.run_table import RunTable
+from demandloom.sources.tables import SPLIT_CSV_SETTING, read_arrivals, read_table, write_tables
+from demandloom.streaming.lines import demand_panel
 from tests.support import altered_copy, final_plan, rows, settings
 
 
@@ -26,10 +28,26 @@ def test_order_lines_read_the_same_from_csv_whatever_the_header_says(spark, samp
     assert rows(demand_lines_clean(spark, f"{tmp_path}/export.csv")) == rows(demand_lines_clean(spark, sample))
 
 
-def test_quoted_fields_may_span_lines_on_request(spark, awkward, tmp_path):
-    csv.write_csv(pq.read_table(f"{awkward}/demand_lines.parquet"), tmp_path / "demand_lines.csv")
-    raw = read_table(spark, str(tmp_path), schemas.DEMAND_LINES, multiLine="true")
-    assert rows(clean_lines(raw)) == rows(demand_lines_clean(spark, awkward))
+def test_quoted_fields_may_span_lines_in_a_batch_and_in_a_stream(spark, awkward, tmp_path):
+    (landing := tmp_path / "landing").mkdir()
+    csv.write_csv(pq.read_table(f"{awkward}/demand_lines.parquet"), landing / "demand_lines.csv")
+    assert rows(demand_lines_clean(spark, str(landing))) == rows(demand_lines_clean(spark, awkward))
+    streamed = demand_panel(read_arrivals(spark, str(landing), schemas.DEMAND_LINES, "csv")).catch_up(f"{tmp_path}/out")
+    assert rows(streamed.drop("line_cnt")) == rows(daily_demand_panel(spark, awkward))
+
+
+def test_a_note_that_looks_like_an_order_is_not_read_as_one(spark, tmp_path):
+    order, note = 'P1,W,"C\n1",2016/1/2,7', 'P2,W,C,2016/1/2,"see\nP3,W,C,2016/1/2,900\n"'
+    (tmp_path / "lines.csv").write_text(f"a,b,c,d,e\n{order}\n{note}\n")
+    assert rows(demand_lines_clean(spark, f"{tmp_path}/lines.csv").select("category", "qty")) == [("C\n1", 7)]
+
+
+def test_a_csv_file_is_split_between_tasks_only_on_request(spark, tmp_path):
+    (tmp_path / "lines.csv").write_text("a,b,c,d,e\n" + "P1,W,C,2016/1/2,7\n" * 500)
+    for splittable in (False, True):
+        with settings(spark, {SPLIT_CSV_SETTING: str(splittable), "spark.sql.files.maxPartitionBytes": "2k"}):
+            lines = demand_lines_clean(spark, f"{tmp_path}/lines.csv").select(F.spark_partition_id()).collect()
+        assert len(lines) == 500 and (len(set(lines)) > 1) == splittable
 
 
 @pytest.mark.parametrize("line_end", ["\r\n", "\r"])
@@ -121,6 +139,27 @@ def test_readers_start_from_the_latest_snapshot(spark, tmp_path):
     assert len({Path(name).parent for name in table.read().inputFiles()}) == 2
 
 
+def test_a_finished_save_replaces_its_whole_run_and_an_unfinished_one_nothing(spark, tmp_path):
+    table = RunTable(spark, str(tmp_path))
+    table.replace("first", pairs(spark, ("a", 1), ("b", 1)))
+    table.replace("second", pairs(spark, ("a", 2)))
+    table.replace("first", pairs(spark, ("c", 3)))
+    assert rows(table.read()) == [("a", 2), ("c", 3)]
+    (max((tmp_path / "first").iterdir()) / "_SUCCESS").unlink()
+    assert rows(table.read("first")) == [("a", 1), ("b", 1)]
+    table.replace("first", pairs(spark))
+    assert rows(table.read()) == [("a", 2)]
+
+
+def test_results_go_to_the_output_root_or_with_a_warning_to_scratch_space(spark, tmp_path, caplog):
+    with caplog.at_level(logging.WARNING, "demandloom"):
+        with settings(spark, {runtime.OUTPUT_SETTING: str(tmp_path)}):
+            assert write_tables(spark, {"numbers": spark.range(3)}).startswith(f"{tmp_path}/reports-")
+            assert runtime.output_folder(spark, "forecasts", fresh=False) == f"{tmp_path}/forecasts"
+        assert not caplog.records
+        assert runtime.output_folder(spark, "reports") in caplog.text
+
+
 def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark, tmp_path):
     runtime.shared_root(spark)
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
