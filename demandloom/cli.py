@@ -12,12 +12,12 @@ from typing import TypeVar
 from pyspark.sql import SparkSession
 
 from demandloom.models.explain import rank_features
-from demandloom.plans.daily import backtest, classical, lines, products
+from demandloom.plans.daily import backtest, classical, lines, months, products
 from demandloom.plans.daily.config import DailyConfig
 from demandloom.plans.daily.profile import line_profile_report
 from demandloom.plans.hourly.config import HourlyConfig, Site
 from demandloom.plans.hourly.forecast import hourly_forecast_run
-from demandloom.plans.weekly import holdout, scores
+from demandloom.plans.weekly import future, holdout, scores
 from demandloom.plans.weekly.config import WeeklyConfig
 from demandloom.plans.weekly.profile import weekly_profile_report
 from demandloom.runtime import materialize
@@ -43,7 +43,7 @@ def _configured(config: Config, options: Namespace) -> Config:
 
 
 def _hourly(spark: SparkSession, options: Namespace) -> None:
-    """Forecast the run day hour by hour and upsert the rows into the forecast table."""
+    """Forecast the run day hour by hour and save the run in the forecast table."""
     hourly_forecast_run(spark, options.input, _configured(HourlyConfig(), options), options.output)
 
 
@@ -63,6 +63,11 @@ def _daily_lstm(spark: SparkSession, options: Namespace) -> None:
     classical.daily_lstm_run(spark, options.input, _configured(DailyConfig(), options), options.output)
 
 
+def _monthly(spark: SparkSession, options: Namespace) -> None:
+    """Backtest next-month demand per warehouse."""
+    months.warehouse_next_month_run(spark, options.input, _configured(DailyConfig(), options), options.output)
+
+
 def _products(spark: SparkSession, options: Namespace) -> None:
     """Forecast every product's demand at every warehouse in the cutoff's month, two months ahead."""
     forecasts = products.product_month_after_next(spark, options.input, _configured(DailyConfig(), options))
@@ -85,6 +90,11 @@ def _weekly(spark: SparkSession, options: Namespace) -> None:
     write_tables(spark, {analysis.__name__: analysis(forecasts) for analysis in analyses}, options.output)
 
 
+def _weekly_plan(spark: SparkSession, options: Namespace) -> None:
+    """Forecast every store and department over the weeks after the last sales."""
+    future.weekly_future_forecast_run(spark, options.input, _configured(WeeklyConfig(), options), options.output)
+
+
 def _weekly_profile(spark: SparkSession, options: Namespace) -> None:
     """Profile the weekly sales."""
     write_tables(spark, {"overview": weekly_profile_report(spark, options.input, options.output)}, options.output)
@@ -143,17 +153,27 @@ def build_parser() -> ArgumentParser:
     hourly.add_argument("--run-at", type=datetime.fromisoformat, metavar="YYYY-MM-DDTHH")
     hourly.add_argument("--lookback-days", type=int, help="earlier days to forecast again")
     hourly.add_argument("--repair-disruptions", action="store_true", help="replace disrupted hours first")
+    hourly.add_argument("--repair-quantile", type=float, help="the quantile that a disrupted hour takes")
+    hourly.add_argument("--repair-from-past", action="store_true", help="fit it on days before the forecast days")
+    for depth in ("--lag-days", "--change-days", "--push-days"):
+        hourly.add_argument(depth, type=int, help="how far back these inputs reach")
+    hourly.add_argument("--cumulative-push-lags", action="store_true", help="add lags of day-to-date pushes")
     hourly.add_argument("--site", type=_read_site, metavar="FILE", help="TOML file with the site's codes and keywords")
 
     line_range = "--first-day", "--last-day"
     daily = add_job("daily", _daily, *line_range, "--cutoff", "--backtest-end")
     add_job("daily-classical", _daily_classical, *line_range, "--cutoff", "--backtest-end")
     add_job("daily-lstm", _daily_lstm, *line_range, "--cutoff")
+    add_job("monthly", _monthly, *line_range, "--first-month", "--last-month")
     add_job("products", _products, *line_range, "--cutoff")
     add_job("line-profile", _line_profile, *line_range)
 
     weekly = add_job("weekly", _weekly, "--cutoff")
+    plan = add_job("weekly-plan", _weekly_plan, "--last-week")
+    plan.add_argument("--horizon-weeks", type=int, help="how many weeks to plan")
     add_job("weekly-profile", _weekly_profile)
+    for job in (daily, weekly, plan):
+        job.add_argument("--lag-weeks", type=int, help="how many weeks of lags the model reads")
     for job, models in ((daily, BACKTESTS), (weekly, holdout.MODELS)):
         job.add_argument("--model", choices=list(models), default="base")
         job.add_argument("--draws", type=int, help="settings that the tuned model tries")

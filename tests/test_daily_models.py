@@ -6,17 +6,15 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.errors import PythonException
 
-from demandloom.kernels.boosting import bin_inputs, fit_predict
-from demandloom.models.cluster import Forest
-from demandloom.models.pooled import TASK_VALUES_SETTING
+from demandloom.kernels.ensembles import Forest
 from demandloom.plans.daily import backtest, classical, duckdb_sql
 from demandloom.plans.daily.config import DEFAULTS, KEY, SEARCH_SPACE
-from demandloom.plans.daily.features import FEATURE_COLUMNS
+from demandloom.plans.daily.features import feature_columns
+from demandloom.plans.daily.months import warehouse_next_month_run
 from demandloom.plans.daily.products import product_month_after_next
 from demandloom.sources.schemas import DEMAND_LINES
-from tests.support import altered_copy, frame, run_sql, sample_folder, settings, write_table
+from tests.support import altered_copy, frame, held_out_errors, rows, run_sql, sample_folder, write_table
 
 CUTOFF = DEFAULTS.cutoff
 # Two days and small models, for tests of how the parts fit together rather than of accuracy.
@@ -62,18 +60,25 @@ def test_a_days_forecasts_never_depend_on_that_day_or_later(spark, awkward, tmp_
     assert before.pred_cnt.notna().all() and "OPENS-LATE" in set(before.warehouse)
 
 
+def test_later_rows_change_no_forecast_at_any_depth_of_history(spark, awkward):
+    config = replace(BRIEF, lag_weeks=4, ratio_weeks=2)
+    with_later, without = (replace(config, last_day=last_day) for last_day in (config.last_day, config.backtest_end))
+    assert len(feature_columns(config)) < len(feature_columns(BRIEF))
+    assert rows(backtest.daily_backtest_run(spark, awkward, with_later)) == rows(
+        backtest.daily_backtest_run(spark, awkward, without)
+    )
+
+
 def test_a_day_without_anything_to_learn_from_fails(spark, tmp_path):
     write_table(tmp_path, DEMAND_LINES, [("P1", "WH-A", "C1", "2016/12/1", "5")])
-    with pytest.raises(PythonException, match="no training rows"):
+    with pytest.raises(ValueError, match="no training rows"):
         backtest.daily_backtest_run(spark, str(tmp_path), BRIEF)
 
 
-@pytest.mark.parametrize("limits", [{}, {TASK_VALUES_SETTING: "0"}], ids=["side_by_side", "cluster_wide"])
-def test_contributions_add_up_to_the_backtests_own_forecasts(spark, awkward, limits):
-    with settings(spark, limits):
-        run = frame(backtest.daily_backtest_run(spark, awkward, BRIEF), *KEY)
-        explained = backtest.daily_forecast_contributions(spark, awkward, BRIEF)
-        ranking = frame(backtest.daily_feature_ranking(spark, awkward, BRIEF), "rank_no")
+def test_contributions_add_up_to_the_backtests_own_forecasts(spark, awkward):
+    run = frame(backtest.daily_backtest_run(spark, awkward, BRIEF), *KEY)
+    explained = backtest.daily_forecast_contributions(spark, awkward, BRIEF)
+    ranking = frame(backtest.daily_feature_ranking(spark, awkward, BRIEF), "rank_no")
     parts = frame(explained, *KEY, "feature")
     forecasts = parts.groupby(list(KEY), as_index=False).agg(
         inputs=("feature", "nunique"),
@@ -104,16 +109,10 @@ def test_the_search_agrees_with_cross_validation_by_hand_and_the_tuned_run_uses_
         f"""FROM ({duckdb_sql.FEATURE_TABLE}) JOIN ({duckdb_sql.BACKTEST_ENCODINGS}) USING (warehouse)
         WHERE forecast_day = '{CUTOFF}' AND target_date < forecast_day ORDER BY warehouse, target_date""",
     ).to_pandas()
-    inputs = np.hstack([np.vstack(train[name]) for name in (*FEATURE_COLUMNS, *backtest.ENCODINGS)]).astype(np.float32)
-    labels, everyone = train.demand.to_numpy(float), np.arange(len(train))
-
-    def fold_mse(trial, held_out):
-        rest = np.setdiff1d(everyone, held_out)
-        binned = bin_inputs(inputs[np.concatenate([rest, held_out])], len(rest), trial.bins)
-        return np.square(fit_predict(binned, labels[rest], trial) - labels[held_out]).mean()
-
-    folds = np.array_split(everyone, 3)
-    expected = [[fold_mse(trial, fold) for fold in folds] for trial in BRIEF.search.trials().values()]
+    inputs = np.hstack([np.vstack(train[name]) for name in (*feature_columns(BRIEF), *backtest.ENCODINGS)])
+    folds = np.array_split(range(len(train)), 3)
+    keys, labels, drawn = train[list(KEY)], train.demand.to_numpy(float), BRIEF.search.trials()
+    expected = np.transpose([held_out_errors(spark, keys, inputs, labels, fold, drawn) for fold in folds])
     trials = frame(backtest.daily_tuning_trials(spark, awkward, BRIEF), "trial_no")
     np.testing.assert_allclose(np.vstack(trials.fold_mse), expected)
     winner = 1 + np.mean(expected, axis=1).argmin()
@@ -213,3 +212,29 @@ def test_steady_product_demand_is_forecast_as_it_is(spark, tmp_path):
     write_table(tmp_path, DEMAND_LINES, steady + others)
     forecasts = frame(product_month_after_next(spark, str(tmp_path)), "prd_code")
     assert forecasts.to_numpy().tolist() == [["P1", "WH-A", 8, 70, 70], ["P2", "WH-A", 1, 0, 0]]
+
+
+def test_monthly_forecasts_beat_each_warehouses_mean_and_never_look_ahead(spark, tmp_path):
+    folder, keys = sample_folder("sf0.01"), ["warehouse", "month_start"]
+    run, panel = frame(warehouse_next_month_run(spark, folder, output=str(tmp_path / "out")), *keys), panel_of(folder)
+    panel["month_start"] = panel.target_date.map(lambda day: day.replace(day=1))
+    months = panel.groupby(keys).demand.sum()
+    assert list(run.demand) == [months.get(key, 0) for key in zip(run.warehouse, run.month_start)]
+    past = [months[warehouse][lambda own: own.index < month].sum() for warehouse, month in run[keys].to_numpy()]
+    assert run.gap.abs().sum() <= 0.95 * (run.demand - past / run.history_months).abs().sum()
+    assert spark.read.parquet(f"{tmp_path}/out/scores").count() == run.warehouse.nunique()
+
+    cut_short = frame(warehouse_next_month_run(spark, folder, replace(DEFAULTS, last_day=date(2016, 6, 30))), *keys)
+    early, again = (forecasts.pred_cnt[forecasts.month_start <= date(2016, 7, 1)] for forecasts in (run, cut_short))
+    assert list(early) == list(again)
+
+
+def test_monthly_history_counts_empty_months_and_closed_warehouses_stay(spark, tmp_path):
+    lines = [("P1", "STEADY", None, f"2016/{month}/3", "70") for month in range(9, 13)]
+    lines += [("P1", "CLOSED", None, "2016/9/3", "0"), ("P1", "NEW", None, "2016/12/3", "5")]
+    write_table(tmp_path, DEMAND_LINES, [*lines, ("P1", None, None, "2016/9/3", "5")])
+    run = warehouse_next_month_run(spark, str(tmp_path)).drop("month_start", "gap")
+    assert rows(run) == [
+        *(("CLOSED", months, 0, 0, None) for months in (1, 2, 3)),
+        *(("STEADY", months, 70, 70, 1.0) for months in (1, 2, 3)),
+    ]
