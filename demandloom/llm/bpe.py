@@ -92,33 +92,50 @@ class BytePairCodec:
 
     def encode(self, column: str) -> Column:
         """The ids of a whole text; none for a null or empty one. Special tokens are ordinary text."""
-        ranks, memory = self._ranks, self._memory
 
         @F.arrow_udf("array<int>")
         def bpe_encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            if not memory.value:
-                memory.value.update(merges=merge_table(ranks.value), words=WordCache())
-            with _connect("merges", memory.value["merges"]) as connection:
-                for texts in text_slices(columns):
-                    yield memory.value["words"].encode(texts, partial(_encode, connection, ranks.value))
+            with self._connect() as connection:
+                yield from self._encoded(connection, columns)
 
         return bpe_encode(whole_text(column))
 
     def decode(self, column: str | Column) -> Column:
         """The bytes that an array of ids stands for; none for a null array. An unknown id fails the job."""
-        ranks = self._ranks
 
         @F.arrow_udf("binary")
         def bpe_decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokens, digits = pa.array(ranks.value.values(), pa.int32()), [token.hex() for token in ranks.value]
-            with _connect("vocabulary", pa.table({"token": tokens, "digits": digits})) as connection:
-                for ids, bounds in map(flat_values, columns):
-                    sizes = np.diff(bounds)
-                    for run in bounded_runs(sizes, _TOKENS_PER_DECODE):
-                        yield _decode(connection, ids[bounds[run.start] : bounds[run.stop]], sizes[run])
+            with self._connect() as connection:
+                yield from (_decode(connection, ids) for ids in columns)
 
         return bpe_decode(column)
 
+    def round_trip(self, column: str) -> Column:
+        """A struct of a text's ``ids`` and what they are ``decoded`` to, from one Python worker instead of two."""
+
+        @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+        def bpe_round_trip(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            with self._connect() as connection:
+                for ids in self._encoded(connection, columns):
+                    yield pa.StructArray.from_arrays([ids, _decode(connection, ids)], ["ids", "decoded"])
+
+        return bpe_round_trip(whole_text(column))
+
+    def _connect(self) -> duckdb.DuckDBPyConnection:
+        """In a task: a private database with the vocabulary, which keeps to the task's core and writes no files."""
+        ranks, memory = self._ranks.value, self._memory.value
+        if not memory:
+            vocabulary = {"token": pa.array(ranks.values(), pa.int32()), "digits": [token.hex() for token in ranks]}
+            memory.update(vocabulary=pa.table(vocabulary), merges=merge_table(ranks), words=WordCache())
+        connection = duckdb.connect(config={"threads": 1, "temp_directory": ""})
+        for name in ("vocabulary", "merges"):
+            connection.from_arrow(memory[name]).create(name)
+        return connection
+
+    def _encoded(self, connection: duckdb.DuckDBPyConnection, columns: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+        for texts in text_slices(columns):
+            yield self._memory.value["words"].encode(texts, partial(_encode, connection, self._ranks.value))
+
 
 def merge_table(ranks: Mapping[bytes, int]) -> pa.Table:
     """Every pair of tokens whose bytes together are a token, with the id of that token."""
@@ -131,13 +148,6 @@ def merge_table(ranks: Mapping[bytes, int]) -> pa.Table:
     return pa.table(list(np.array(merges, np.int32).reshape(-1, 3).T), names=["token", "next_token", "merged"])
 
 
-def _connect(name: str, table: pa.Table) -> duckdb.DuckDBPyConnection:
-    """A private database of one table that keeps to the task's own core and writes no files."""
-    connection = duckdb.connect(config={"threads": 1, "temp_directory": ""})
-    connection.from_arrow(table).create(name)
-    return connection
-
-
 def _encode(connection: duckdb.DuckDBPyConnection, ranks: Mapping[bytes, int], texts: pa.Array) -> pa.ListArray:
     """The ids of short texts. A word that is itself a token is never taken apart."""
     matches = list(map(regex.compile(SPLIT_PATTERN).findall, texts.to_numpy(zero_copy_only=False)))
@@ -188,13 +198,16 @@ def _contract_long_word(ranks: Mapping[bytes, int], word: bytes) -> list[int]:
     return [ranks[word[start:stop]] for start, stop in stop_of.items()]
 
 
-def _decode(connection: duckdb.DuckDBPyConnection, ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    doc = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-    tokens = pa.table({"doc": doc, "position": np.arange(len(ids), dtype=np.int32), "token": ids})
-    decoded, known = [b""] * len(sizes), 0
-    for place, text, n_tokens in connection.register("tokens", tokens).execute(JOIN_TOKENS).fetchall():
-        decoded[place] = text
-        known += n_tokens
+def _decode(connection: duckdb.DuckDBPyConnection, lists: pa.Array) -> pa.Array:
+    ids, bounds = flat_values(lists)
+    sizes, decoded, known = np.diff(bounds), [b""] * len(lists), 0
+    for run in bounded_runs(sizes, _TOKENS_PER_DECODE):
+        doc = np.repeat(np.arange(run.start, run.stop, dtype=np.int32), sizes[run])
+        positions = np.arange(bounds[run.start], bounds[run.stop], dtype=np.int32)
+        connection.register("tokens", pa.table({"doc": doc, "position": positions, "token": ids[positions]}))
+        for place, text, n_tokens in connection.execute(JOIN_TOKENS).fetchall():
+            decoded[place] = text
+            known += n_tokens
     if known != len(ids):
         raise ValueError(f"{len(ids) - known} ids are not in the vocabulary")
     return pa.array(decoded, pa.binary())
