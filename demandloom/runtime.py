@@ -67,6 +67,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_counted(df: DataFrame, task_rows: int = 2**21) -> tuple[DataFrame, int]:
+    """:func:`materialize` narrow rows and count them.
+
+    Spark packs small files into fewer tasks when it scans them, but not the parts of a checkpoint. This does.
+    """
+    stored, cores = materialize(df), df.sparkSession.sparkContext.defaultParallelism
+    rows = stored.coalesce(cores).count()
+    return stored.coalesce(max(cores, rows // task_rows + 1)), rows
+
+
 def as_lookup(df: DataFrame) -> DataFrame:
     """Materialize a table that wide rows will be joined to, and broadcast it if it measures small enough.
 
