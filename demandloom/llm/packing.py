@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from demandloom.llm.batches import bounds_of, document_slices, flat_values, lists_of
 from demandloom.llm.tables import identified_texts
-from demandloom.llm.tokenizing import Encoder, with_end_id
+from demandloom.llm.tokenizing import Encoder, checksums, with_end_id
 from demandloom.runtime import as_lookup, materialize
 
 # A run is the documents of one task, named by its first doc_id. A place counts its earlier pieces of equal length.
-_PIECES = "doc_id long, start long, length long, doc_tokens long, ids array<int>, run long, place long"
+_PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>, run long, place long"
 
 
 def pack_documents(docs: DataFrame, encoder: Encoder, end_id: int, max_length: int = 2048) -> DataFrame:
@@ -21,8 +21,8 @@ def pack_documents(docs: DataFrame, encoder: Encoder, end_id: int, max_length: i
 
     A document gives as many sequences of ``max_length`` as fit, then one for each binary digit of the rest, longest
     first. Returns per sequence ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens``,
-    ``sequence_id`` and ``ids``. Sequences are numbered from 0 by falling length, then document and start. So each
-    bucket of equal lengths is one range of numbers, from which batches are drawn, whatever the input's layout.
+    ``sequence_id``, ``ids`` and their CRC-32. Sequences are numbered from 0 by falling length, then document and
+    start. So each bucket of equal lengths is one range of numbers to draw batches from, whatever the input's layout.
 
     A null or empty text gives one sequence that holds ``end_id``. Rows without a ``doc_id`` are left out, and rows
     that repeat one are packed each on their own.
@@ -46,6 +46,7 @@ def pack_documents(docs: DataFrame, encoder: Encoder, end_id: int, max_length: i
                     "doc_id": doc_ids[doc],
                     "start": bounds[:-1] - doc_bounds[doc],
                     "length": lengths[bucket],
+                    "ids_crc32": checksums(ids, bounds),
                     "doc_tokens": doc_tokens[doc],
                     "ids": lists_of(bounds, ids),
                     "run": np.full(len(doc), run),
@@ -57,7 +58,7 @@ def pack_documents(docs: DataFrame, encoder: Encoder, end_id: int, max_length: i
     pieces = materialize(in_order.mapInArrow(decompose, _PIECES))
     numbered = pieces.join(as_lookup(_first_numbers(pieces)), ["length", "run"])
     sequence_id = (F.col("first_number") + F.col("place")).alias("sequence_id")
-    return numbered.select("doc_id", "start", "length", "doc_tokens", sequence_id, "ids")
+    return numbered.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", sequence_id, "ids")
 
 
 def _binary_pieces(doc_tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

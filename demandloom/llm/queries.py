@@ -10,7 +10,7 @@ from demandloom.llm.secret_scan import BASE_RULES, find_secrets
 from demandloom.llm.simhash import near_duplicate_groups
 from demandloom.llm.tables import DOCUMENTS, EMBEDDINGS, PAGES, read_corpus
 from demandloom.llm.token_files import read_token_files, write_token_files
-from demandloom.llm.tokenizing import LibraryEncoder, ids_crc32, tokenizer_file
+from demandloom.llm.tokenizing import LibraryEncoder, tokenizer_file
 from demandloom.llm.top_k import quantise, top_inner_products
 from demandloom.llm.warc import page_captures, read_warc, write_warc
 from demandloom.runtime import new_folder
@@ -31,12 +31,12 @@ def simhash_groups(spark: SparkSession, source: Source) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, source: Source, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of byte-pair tokens, and the SHA-256 of its ids and of what they decode to."""
     codec = BytePairCodec(spark, read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)))
-    encoded = read_corpus(spark, source, DOCUMENTS).select("doc_id", codec.encode("text").alias("ids"))
+    encoded = read_corpus(spark, source, DOCUMENTS).select("doc_id", codec.round_trip("text").alias("coded"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -92,7 +92,7 @@ def token_file_round_trip(
     folder = output or new_folder(spark, "tokens")
     encoder = LibraryEncoder.load(spark, tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
     write_token_files(read_table(spark, source, DOCUMENTS), folder, encoder, end_id=2)
-    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", ids_crc32("ids"))
+    return read_token_files(spark, folder).drop("ids")
 
 
 def _verdicts(spark: SparkSession, source: Source, classifier: recipe.Classifier) -> DataFrame:

@@ -10,7 +10,7 @@ from demandloom.llm.labels import in_fold
 from demandloom.llm.packing import pack_documents
 from demandloom.llm.quality import QualityModel, fit_quality
 from demandloom.llm.tables import DOCUMENTS, LABELS, read_corpus
-from demandloom.llm.tokenizing import LibraryEncoder, ids_crc32, tokenizer_file
+from demandloom.llm.tokenizing import LibraryEncoder, tokenizer_file
 from demandloom.llm.toxicity import ToxicityModel, fit_toxicity
 from demandloom.sources.tables import Source, read_table
 
@@ -43,9 +43,7 @@ TOXICITY = Classifier("toxic", fit_toxicity, held_out_fold=1, folds=3, threshold
 def pack(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Training sequences of at most 2048 ids of the word-level vocabulary, in which id 1 ends a document.
 
-    Each has a checksum. It holds a single piece of a document, whose ``offset`` in it is therefore 0.
+    Each holds a single piece of a document, whose ``offset`` in it is therefore 0.
     """
     encoder = LibraryEncoder.load(docs.sparkSession, tokenizer_file("word_bpe_49k.json", tokenizer_dir))
-    sequences = pack_documents(docs, encoder, end_id=1, max_length=2048)
-    offset = F.lit(0).cast("long").alias("offset")
-    return sequences.select("doc_id", "start", "length", ids_crc32("ids"), "doc_tokens", "sequence_id", offset, "ids")
+    return pack_documents(docs, encoder, end_id=1, max_length=2048).withColumn("offset", F.lit(0).cast("long"))

@@ -17,7 +17,7 @@ from demandloom.llm.batches import bounded_runs, bounds_of, document_slices, fla
 from demandloom.llm.elias_fano import EliasFano
 from demandloom.llm.storage import commit_manifest, create_file, fresh_name, open_file, read_manifest
 from demandloom.llm.tables import identified_texts
-from demandloom.llm.tokenizing import Encoder, with_end_id
+from demandloom.llm.tokenizing import Encoder, checksums, with_end_id
 from demandloom.runtime import spread
 from demandloom.sources.files import qualified
 
@@ -59,6 +59,7 @@ class Shard:
                 "doc_id": self.doc_ids.select(first, stop),
                 "start": tokens_before + bounds[:-1],
                 "n_tokens": np.diff(bounds),
+                "ids_crc32": checksums(ids, bounds - bounds[0]),
                 "ids": lists_of(bounds - bounds[0], ids),
             }
         )
@@ -122,7 +123,7 @@ def token_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per stored document: ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens`` and ``ids``."""
+    """Per stored document: ``doc_id``, ``start`` (the ids before it), ``n_tokens``, ``ids`` and their CRC-32."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in chain.from_iterable(batch.to_pylist() for batch in batches):
@@ -134,4 +135,4 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                         yield shard.read(first + run.start, first + run.stop, row["tokens_before"])
 
     shards = spread(token_shards(spark, folder).select("path", "tokens_before"), ["tokens_before"])
-    return shards.mapInArrow(read, "doc_id long, start long, n_tokens long, ids array<int>")
+    return shards.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long, ids array<int>")

@@ -12,8 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from demandloom.llm.batches import (
@@ -170,13 +169,7 @@ def with_end_id(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.nd
     return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
-def ids_crc32(column: str) -> Column:
-    """The CRC-32 of an array of ids, taken as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf("long")
-    def checksum(lists: pa.Array) -> pa.Array:
-        ids, bounds = flat_values(lists)
-        ids = ids.astype("<i4", copy=False)
-        return pa.array([zlib.crc32(ids[begin:end]) for begin, end in pairwise(bounds.tolist())], pa.int64())
-
-    return checksum(column).alias("ids_crc32")
+def checksums(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The CRC-32 of the ids between each two bounds, taken as little-endian unsigned 32-bit integers."""
+    ids = ids.astype("<i4", copy=False)
+    return pa.array([zlib.crc32(ids[begin:end]) for begin, end in pairwise(bounds.tolist())], pa.int64())

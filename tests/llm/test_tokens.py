@@ -1,5 +1,8 @@
 """Tokenizing, byte-pair coding, packing and token files, against the tokenizer libraries."""
 
+import hashlib
+import struct
+import zlib
 from itertools import accumulate, groupby
 from types import SimpleNamespace
 
@@ -12,6 +15,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException, PythonException
 from tokenizers import Tokenizer, normalizers
 
+from demandloom.llm import queries
 from demandloom.llm.bpe import SPLIT_PATTERN, BytePairCodec, read_ranks
 from demandloom.llm.elias_fano import EliasFano
 from demandloom.llm.packing import pack_documents
@@ -19,7 +23,7 @@ from demandloom.llm.storage import open_file
 from demandloom.llm.token_files import Shard, read_token_files, token_shards, write_token_files
 from demandloom.llm.tokenizing import LibraryEncoder, WordCache, tokenizer_file
 from tests import support
-from tests.llm.corpus import ODD_TEXTS, documents, odd_documents
+from tests.llm.corpus import ODD_TEXTS, documents, odd_documents, sample_rows
 
 BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
 TRICKY_PIECES = [*" \n\t\r\x0b\x1c\x85  　aZ9.,'!é́àΣ語", "'s", "the", "  ", "<|endoftext|>"]
@@ -30,6 +34,10 @@ def library_ids(tokenizer: Tokenizer, text: str | None) -> list[int]:
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def crc32(ids: list[int]) -> int:
+    return zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
+
+
 def local_encoder(tokenizer: Tokenizer) -> LibraryEncoder:
     return LibraryEncoder(SimpleNamespace(value=tokenizer.to_str()), SimpleNamespace(value={}), True)
 
@@ -152,7 +160,7 @@ def test_token_files_give_back_every_document_in_id_order(spark, tmp_path, id_by
     (tmp_path / "token files" / "abandoned.tokens").write_bytes(b"half a shard")
     encoded = encoded_in_order(BYTE_LEVEL, end_id=2)
     starts = accumulate((len(ids) for _, ids in encoded), initial=0)
-    expected = [(doc_id, start, len(ids), ids) for (doc_id, ids), start in zip(encoded, starts)]
+    expected = [(doc_id, start, len(ids), crc32(ids), ids) for (doc_id, ids), start in zip(encoded, starts)]
     assert support.rows(read_token_files(spark, folder), "start") == expected
     assert id_bytes == 2 or token_shards(spark, folder).count() > 8
 
@@ -161,7 +169,7 @@ def test_a_shard_serves_single_documents(spark, tmp_path):
     encoder = LibraryEncoder.load(spark, tokenizer_file(BYTE_LEVEL))
     write_token_files(documents(spark, [(9, "c"), (9, "a b"), (9, None)]), str(tmp_path), encoder, end_id=2)
     with open_file(token_shards(spark, str(tmp_path)).first()["path"]) as file:
-        assert Shard(file).read(1, 2).to_pylist() == [{"doc_id": 9, "start": 1, "n_tokens": 3, "ids": [64, 275, 2]}]
+        assert list(Shard(file).read(1, 2).to_pylist()[0].values()) == [9, 1, 3, crc32([64, 275, 2]), [64, 275, 2]]
 
 
 def test_token_files_of_an_empty_table_and_refused_writes(spark, tmp_path):
@@ -172,3 +180,24 @@ def test_token_files_of_an_empty_table_and_refused_writes(spark, tmp_path):
         write_token_files(docs, str(tmp_path / "empty"), encoder, end_id=2)
     with pytest.raises(PythonException, match="do not fit"):
         write_token_files(docs, str(tmp_path / "narrow"), encoder, end_id=70_000)
+
+
+def test_the_digests_of_the_sample_documents(spark, sample):
+    texts = {row["doc_id"]: row["text"] for row in sample_rows("documents")}
+    by_bytes, by_words = (Tokenizer.from_file(tokenizer_file(name)) for name in (BYTE_LEVEL, WORD_LEVEL))
+    coded, stored, start = [], [], 0
+    for doc_id, text in sorted(texts.items()):
+        ids = library_ids(by_bytes, text)
+        digests = (hashlib.sha256(value.encode()).hexdigest() for value in (" ".join(map(str, ids)), text))
+        coded.append((doc_id, len(ids), *digests))
+        stored.append((doc_id, start, len(ids) + 1, crc32([*ids, 2])))
+        start += len(ids) + 1
+    round_trip = queries.bpe_round_trip(spark, sample)
+    assert support.rows(round_trip) == coded and support.final_plan(round_trip).count("bpe_round_trip(") == 1
+    assert support.rows(queries.token_file_round_trip(spark, sample)) == stored
+
+    whole = {doc_id: [*library_ids(by_words, text), 1] for doc_id, text in texts.items()}
+    pieces = queries.packed_sequences(spark, sample).collect()
+    assert sum(piece.length for piece in pieces) == sum(map(len, whole.values()))
+    for doc_id, start, length, checksum, doc_tokens, _, offset in pieces:
+        assert (checksum, doc_tokens, offset) == (crc32(whole[doc_id][start : start + length]), len(whole[doc_id]), 0)
