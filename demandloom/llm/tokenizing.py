@@ -30,8 +30,8 @@ from demandloom.llm.batches import (
 # Gives the int32 token ids of each text in a column without nulls.
 Encoder = Callable[[pa.Array], pa.ListArray]
 
-# How many words a Python worker remembers, at about 50 bytes each.
-REMEMBERED_WORDS = 2**20
+# How many words a Python worker remembers, at about 50 bytes each, and the most bytes of one.
+REMEMBERED_WORDS, LONGEST_REMEMBERED = 2**20, 32
 
 _WORDS_PER_CALL = 256
 _HASH_FACTORS = np.random.default_rng(0).integers(2**64, size=64, dtype=np.uint64)
@@ -87,7 +87,8 @@ class WordCache:
         new_ids = strings_of(4 * bounds, ids.astype(np.int32).view(np.uint8)).cast(pa.binary())
         packed = interleave(is_new, new_ids, self._packed_ids.take(entries[~is_new]))
 
-        free = np.flatnonzero(entries[is_new] == 0)[: self._capacity - len(self._words)]
+        is_short = pc.binary_length(new_words).to_numpy() <= LONGEST_REMEMBERED
+        free = np.flatnonzero((entries[is_new] == 0) & is_short)[: self._capacity - len(self._words)]
         if len(free):
             self._slots[slots[is_new][free]] = len(self._words) + np.arange(len(free))
             self._words = pa.concat_arrays([self._words, new_words.take(free)])

@@ -134,8 +134,9 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
     """Learn from the ``docs`` that ``labels`` confirms as toxic (``label`` 1), against all ``docs`` as unlabelled text.
 
-    Labels of 0 serve only to estimate the prior, which must be given if there are none. Null labels and ids teach
-    nothing, and copies of a toxic example count once. Without any toxic example, every score is 0.
+    Labels of 0 serve only to estimate the prior. Without any it should be given, or it is taken to be no more than the
+    confirmed share of the corpus. Null labels and ids teach nothing, and copies of a toxic example count once.
+    Without any toxic example, every score is 0.
     """
     toxic = labelled_sample(docs, labels.where(F.col("label") == 1), settings.max_positives)
     examples = materialize(toxic.select("text").distinct())
@@ -193,7 +194,7 @@ def minimise_risk(positives: Cues, unlabelled: Cues, size: int, prior: float, se
 def _labelled_share(docs: DataFrame, labels: DataFrame) -> float:
     present = labels.select("doc_id", "label").join(docs.select("doc_id"), "doc_id", "left_semi")
     toxic, clean = present.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
-    return (toxic + 1) / (toxic + clean + 2)
+    return (toxic + 1) / (toxic + (clean or docs.count()) + 2)
 
 
 def _select_cues(
