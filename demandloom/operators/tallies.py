@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-_BLOCKS = 64
+_BLOCKS = 32
 _BLOCK_ROWS = "block long, cells binary"
 
 
@@ -50,7 +50,7 @@ def tally_partitions(
                 sums[block] = sums.get(block, 0) + values
         yield pack(sums)
 
-    summed = rows.mapInArrow(count, _BLOCK_ROWS).repartition("block").mapInArrow(add_up, _BLOCK_ROWS)
+    summed = rows.mapInArrow(count, _BLOCK_ROWS).groupBy("block").applyInArrow(add_up, _BLOCK_ROWS)
     result = np.zeros((_BLOCKS, width), np.int64)
     for block, values in unpack(summed.toArrow()):
         result[block] = values
