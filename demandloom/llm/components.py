@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from demandloom.llm.batches import flat_values
 from demandloom.llm.salting import join_salted, salt_of
-from demandloom.runtime import materialize
+from demandloom.runtime import materialize_counted
 
 _PENDING_LINKS = 2**20
 
@@ -49,12 +49,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has a long ``node`` and an array of its ``partners``, on any number of rows. A task passes on at most one
     link per node, so no node gathers more links than there are tasks, however dense or large its component is.
     """
-    forest = materialize(_contract(links.select("node", "partners")))
-    while not (unsettled := materialize(_unsettled(forest))).isEmpty():
+    forest, _ = materialize_counted(_contract(links.select("node", "partners")))
+    while True:
+        unsettled, remaining = materialize_counted(_unsettled(forest))
+        if not remaining:
+            return forest
         jumped = join_salted(forest, unsettled, ["root"], "node", "left")
         shorter = jumped.select("node", F.array(F.coalesce("next_root", "root")).alias("partners"))
-        forest = materialize(_contract(shorter.repartition("node")))
-    return forest
+        forest, _ = materialize_counted(_contract(shorter.repartition("node")))
 
 
 def _contract(links: DataFrame) -> DataFrame:

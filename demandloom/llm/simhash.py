@@ -14,7 +14,7 @@ from demandloom.llm.components import connected_components
 from demandloom.llm.pigeonhole import BITS, bits_of, hamming_neighbours
 from demandloom.llm.salting import join_salted, salts_seen
 from demandloom.llm.tables import identified_texts, whole_text
-from demandloom.runtime import materialize
+from demandloom.runtime import materialize_counted
 
 HASH_SEED = 42
 SHINGLE_WORDS = 3
@@ -56,8 +56,9 @@ def fingerprint_groups(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> D
     Fingerprints link if they differ in at most ``max_distance`` bits. Equal ones are searched once, however many
     documents share them.
     """
-    prints = materialize(prints.select("doc_id", "fingerprint"))
-    nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), salts_seen("doc_id")))
+    prints, _ = materialize_counted(prints.select("doc_id", "fingerprint"))
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), salts_seen("doc_id"))
+    nodes, _ = materialize_counted(distinct)
     roots = connected_components(hamming_neighbours(nodes, max_distance))
     component_id = F.coalesce("root", "node").alias("component_id")
     groups = nodes.join(roots, "node", "left").select("fingerprint", "salts", component_id)
