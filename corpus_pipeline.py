@@ -4,6 +4,8 @@ Each stage takes what its predecessor kept. The classifiers are fitted to the la
 document gets the same verdict whichever documents come with it.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from demandloom.llm import recipe
 from demandloom.llm.secret_scan import redact_secrets
 from demandloom.llm.simhash import drop_near_duplicates
 from demandloom.llm.tables import DOCUMENTS, read_corpus
-from demandloom.runtime import new_folder
+from demandloom.runtime import output_folder
+from demandloom.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +54,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Run all stages on the documents in ``sf_dir``. Each is stored under ``output``, by default in scratch space."""
-    folder = output or new_folder(spark, "corpus")
+    """Run all stages on the documents in ``sf_dir``. Each is stored under its name in ``output``."""
+    folder = output or output_folder(spark, "corpus")
     docs = read_corpus(spark, sf_dir, DOCUMENTS)
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
@@ -62,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
 def _documents(docs: DataFrame) -> DataFrame:
     return docs.select(*DOCUMENTS.columns)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="folder with the documents and labels tables")
+    parser.add_argument("--output", required=True, help="new folder for the result of every stage")
+    options = parser.parse_args()
+    run(build_session(), options.input, options.output)
