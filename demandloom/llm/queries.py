@@ -41,13 +41,13 @@ def bpe_round_trip(spark: SparkSession, source: Source, tokenizer_dir: str | Non
 
 
 def quality_scores(spark: SparkSession, source: Source) -> DataFrame:
-    """Every document's probability of being good, the verdict, and whether its label was held out from training."""
-    return _verdicts(spark, source, recipe.QUALITY)
+    """Every document's probability of being good, the decision, and whether its label was held out from training."""
+    return _decisions(spark, source, recipe.QUALITY)
 
 
 def toxicity_scores(spark: SparkSession, source: Source) -> DataFrame:
-    """Every document's toxicity score, the verdict, and whether its label was held out from training."""
-    return _verdicts(spark, source, recipe.TOXICITY)
+    """Every document's toxicity score, the decision, and whether its label was held out from training."""
+    return _decisions(spark, source, recipe.TOXICITY)
 
 
 def embedding_duplicates(spark: SparkSession, source: Source) -> DataFrame:
@@ -95,7 +95,7 @@ def token_file_round_trip(
     return read_token_files(spark, folder).drop("ids")
 
 
-def _verdicts(spark: SparkSession, source: Source, classifier: recipe.Classifier) -> DataFrame:
+def _decisions(spark: SparkSession, source: Source, classifier: recipe.Classifier) -> DataFrame:
     score = classifier.fit_score(spark, source).alias("score")
     scored = read_corpus(spark, source, DOCUMENTS).select("doc_id", classifier.held_out().alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= classifier.threshold).cast("int"))

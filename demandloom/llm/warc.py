@@ -169,8 +169,8 @@ def _page_record(
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     if original is None:
         return record_bytes(fields, http + payload, compress)
-    reference = {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": _record_id(original, digest)}
-    return record_bytes(fields | reference, http, compress)
+    revisit = {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": _record_id(original, digest)}
+    return record_bytes(fields | revisit, http, compress)
 
 
 def _fill(folder: str, name: str, records: Iterable[bytes], file_bytes: int) -> int:
