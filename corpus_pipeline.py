@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences: filter, deduplicate, redact and pack.
 
 Each stage takes what its predecessor kept. The classifiers are fitted to the labelled corpus in ``sf_dir``, so a
-document gets the same verdict whichever documents come with it.
+document gets the same score whichever documents come with it.
 """
 
 from argparse import ArgumentParser
