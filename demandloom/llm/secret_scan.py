@@ -20,7 +20,8 @@ _SPANS = "array<struct<start: int, rule: int, end: int, kind: string>>"
 class Rule:
     """A kind of secret, found as the leftmost non-overlapping matches of a Java pattern that never matches nothing.
 
-    A match is dropped if its numbered ``group`` has fewer than ``min_length`` characters.
+    The secret is the numbered ``group``, with which the match must end. A match is dropped if that has fewer than
+    ``min_length`` characters.
     """
 
     kind: str
@@ -46,7 +47,7 @@ FORMAT_RULES = (
     Rule("github_token", r"(?<!\w)gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack_token", r"(?<!\w)xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
-    Rule("url_password", r"://[^\s:/@]++:[^\s:/@]++@"),
+    Rule("url_password", r"://[^\s:/@]++:([\w!$%&'()*+,.;=~-]++)(?=@)", group=1),
 )
 RULES = BASE_RULES + FORMAT_RULES
 
@@ -54,9 +55,9 @@ RULES = BASE_RULES + FORMAT_RULES
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None) -> DataFrame:
     """``doc_id`` and ``spans`` for every row, ordered by ``start`` and then by the number of their ``rule``.
 
-    A span has the ``kind`` of its rule, and covers the whole match in code points with an exclusive ``end``. Spans of
-    different kinds may overlap. A null or empty text has none. Every row is scanned on its own, whether its id is
-    null or repeated. ``index`` may be a stored :func:`trigram_index` of these documents.
+    A span has the ``kind`` of its rule, and covers the secret, such as an assigned value, in code points with an
+    exclusive ``end``. Spans of different kinds may overlap. A null or empty text has none. Every row is scanned on its
+    own, whether its id is null or repeated. ``index`` may be a stored :func:`trigram_index` of these documents.
     """
     return _scan(docs.select("doc_id", "text"), rules, index).select("doc.doc_id", "spans")
 
@@ -106,16 +107,13 @@ def _locate(text: Column, matches: Column, rule: Rule, number: int) -> Column:
     gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
     ends = _running_totals(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
 
-    def span(end: Column, match: Column) -> Column:
-        fields = {"start": end - F.length(match), "rule": F.lit(number), "end": end, "kind": F.lit(rule.kind)}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
+    def span(end: Column, secret: Column) -> Column:
+        fields = {"start": end - F.length(secret), "rule": F.lit(number), "end": end, "kind": F.lit(rule.kind)}
+        found = F.struct(*(value.alias(name) for name, value in fields.items()))
+        return F.when(F.length(secret) >= rule.min_length, found)
 
-    spans = F.zip_with(ends, matches, span)
-    if not rule.min_length:
-        return spans
-    values = F.regexp_extract_all(text, pattern, rule.group)
-    kept = F.zip_with(spans, values, lambda found, value: F.when(F.length(value) >= rule.min_length, found))
-    return F.array_compact(kept)
+    secrets = F.regexp_extract_all(text, pattern, rule.group) if rule.group else matches
+    return F.array_compact(F.zip_with(ends, secrets, span))
 
 
 def _running_totals(steps: Column) -> Column:
