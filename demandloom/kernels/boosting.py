@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -121,17 +122,19 @@ def _grow(codes: np.ndarray, weights: np.ndarray, rows: np.ndarray, learning_row
     capacity = 2 * settings.max_leaves - 1
     below = np.empty((capacity, len(codes) * settings.bins))
     gains, cells = np.zeros(capacity), np.zeros(capacity, np.intp)
-    below[:1] = _cumulative_histograms(codes, weights, [rows[:learning_rows]], settings.bins)
+    below[0] = _cumulative_histograms(codes, weights, [rows[:learning_rows]], settings.bins).ravel()
     splits, leaves, totals, scored = {}, {0: rows}, [below.item(0, -1)], 0
     for steps_left in range(settings.max_depth, 0, -1):
-        fresh, scored = slice(scored, len(totals)), len(totals)
-        gains[fresh], cells[fresh] = _best_splits(below[fresh], settings.min_leaf_rows)
+        fresh = [node for node in range(scored, len(totals)) if round(totals[node]) >= 2 * settings.min_leaf_rows]
+        for nodes in map(list, batched(fresh, math.ceil(_CACHED_VALUES / 2 / below.shape[1]))):
+            gains[nodes], cells[nodes] = _best_splits(below[nodes], settings.min_leaf_rows)
+        scored = len(totals)
         budget = min(math.ceil((settings.max_leaves - len(leaves)) / steps_left), np.count_nonzero(gains))
         if budget == 0:
             break
         parents = (-gains).argsort(kind="stable")[:budget]
         gains[parents] = 0
-        smaller, larger, smaller_rows = [], [], []
+        families = []
         for parent, cell in zip(parents.tolist(), cells[parents].tolist()):
             feature, cut = divmod(cell, settings.bins)
             members, left = leaves.pop(parent), len(totals)
@@ -140,13 +143,15 @@ def _grow(codes: np.ndarray, weights: np.ndarray, rows: np.ndarray, learning_row
             leaves[left], leaves[left + 1] = members.compress(~goes_right), members.compress(goes_right)
             totals += below.item(parent, cell), totals[parent] - below.item(parent, cell)
             small, large = (left, left + 1) if totals[left] < totals[left + 1] else (left + 1, left)
-            smaller.append(small)
-            larger.append(large)
-            smaller_rows.append(leaves[small][: round(totals[small])])
-        if steps_left > 1:
+            if steps_left > 1 and round(totals[large]) >= 2 * settings.min_leaf_rows:
+                families.append((parent, small, large))
+        if families:
             # Only the smaller child is counted; the larger one is what remains of the parent.
-            below[smaller] = counted = _cumulative_histograms(codes, weights, smaller_rows, settings.bins)
-            below[larger] = below[parents] - counted
+            smaller_rows = [leaves[small][: round(totals[small])] for _, small, _ in families]
+            histograms = _cumulative_histograms(codes, weights, smaller_rows, settings.bins)
+            for (parent, small, large), counted in zip(families, histograms):
+                below[small] = counted.ravel()
+                np.subtract(below[parent], below[small], out=below[large])
     return splits, leaves, np.array(totals)
 
 
@@ -160,16 +165,18 @@ def _cumulative_histograms(codes: np.ndarray, weights: np.ndarray, groups: list[
     for first in range(0, len(codes), together):
         some = codes[first : first + together].take(rows, axis=1)
         counted = np.bincount((some + starts[: len(some)]).ravel(), weights[: some.size], len(some) * span)
-        sums[first : first + together] = counted.reshape(-1, span)
-    return sums.reshape(len(codes), -1, bins).cumsum(axis=2).swapaxes(0, 1).reshape(len(groups), -1)
+        np.cumsum(counted.reshape(-1, bins), axis=1, out=sums[first : first + together].reshape(-1, bins))
+    return sums.reshape(len(codes), -1, bins).swapaxes(0, 1)
 
 
 def _best_splits(below: np.ndarray, min_leaf_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, the largest drop in squared error that a split offers, and the histogram cell it cuts at."""
-    total = below[:, -1:]
-    size, left = np.maximum(np.rint(total), 1), np.rint(below)
-    balance = left * (size - left)
+    """Per node, the largest drop in squared error that a split offers, and its cell. Overwrites the histograms."""
+    size, left = np.maximum(np.rint(below[:, -1:]), 1), np.rint(below)
+    balance = size - left
+    balance *= left
     np.putmask(balance, balance < min_leaf_rows * np.maximum(size - min_leaf_rows, min_leaf_rows), np.inf)
-    scores = np.square(below - left * (total / size)) / balance
+    left *= below[:, -1:] / size
+    below -= left
+    scores = np.divide(np.square(below, out=below), balance, out=below)
     cells = scores.argmax(axis=1)
     return scores[np.arange(len(cells)), cells] * size[:, 0], cells
