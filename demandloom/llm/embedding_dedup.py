@@ -16,11 +16,12 @@ from demandloom.llm.components import Stars, connected_components
 from demandloom.llm.hnsw import WAVE, Graph
 from demandloom.llm.salting import join_salted, salts_seen
 from demandloom.llm.tables import is_finite_vector
-from demandloom.runtime import materialize, spread
+from demandloom.runtime import materialize
 
 _NODES = "dimensions int, shard int, node long, copies long, vector array<double>"
 _INDEX = f"{_NODES}, place int, links array<int>, beam int, audited_recall double"
 _COSINES_PER_SCAN = 2**20
+_TASKS_PER_SHARD = 16
 # Single-precision cosines this far below the threshold are still verified.
 _ROUNDING_MARGIN = 1e-4
 
@@ -165,7 +166,7 @@ def build_index(nodes: DataFrame, threshold: float, settings: GraphSettings) ->
         return pa.table(dict(zip(rows.column_names, rows.columns)) | added)
 
     keys = {"dimensions": F.size("vector"), "shard": F.pmod(F.hash("node"), F.lit(shards))}
-    dealt = spread(nodes.withColumns(keys).select(*keys, "node", "copies", "vector"), list(keys))
+    dealt = nodes.withColumns(keys).select(*keys, "node", "copies", "vector").repartitionById(shards, "shard")
     return materialize(dealt.groupBy(*keys).applyInArrow(build, _INDEX)), shards
 
 
@@ -174,16 +175,17 @@ def _search_all_shards(index: DataFrame, shards: int, threshold: float) -> DataF
 
     def search(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("shard", "ascending"), ("place", "ascending")])
-        sides = [rows.filter(pc.equal(rows["shard"], shard)) for shard in sorted({name.as_py() for name in key[1:]})]
+        sides = [rows.filter(pc.equal(rows["shard"], shard)) for shard in sorted({name.as_py() for name in key[-2:]})]
         nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
         linked, roots, stars = np.zeros(len(rows), np.int64), np.arange(len(rows)), Stars()
         if all(len(side) for side in sides):
             for ends, others in _links([Shard.from_rows(side) for side in sides], threshold):
                 np.add.at(linked, ends, copies[others])
                 np.add.at(linked, others, copies[ends])
-                stars.add(ends, others)
-        members, centres = stars.links()
-        roots[members] = centres
+                if (apart := roots[ends] != roots[others]).any():
+                    stars.add(ends[apart], others[apart])
+                    members, centres = stars.links()
+                    roots[members] = centres
         met = np.flatnonzero(linked)
         partners = lists_of(np.arange(len(met) + 1), nodes[roots[met]])
         return pa.table({"node": nodes[met], "linked": linked[met], "partners": partners})
@@ -191,8 +193,12 @@ def _search_all_shards(index: DataFrame, shards: int, threshold: float) -> DataF
     meetings = index.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).withColumns(
         {"low": F.least("shard", "other"), "high": F.greatest("shard", "other")}
     )
-    keys = ["dimensions", "low", "high"]
-    return spread(meetings, keys, 3).groupBy(*keys).applyInArrow(search, "node long, linked long, partners array<long>")
+    # Meetings are numbered and dealt out in turn, as hashing would give some tasks several and others none.
+    tasks = min(math.comb(shards + 1, 2), _TASKS_PER_SHARD * shards)
+    number = F.col("high") / 2 * (F.col("high") + 1) + F.col("low")
+    dealt = meetings.withColumn("task", (number % tasks).cast("int")).repartitionById(tasks, "task")
+    pairs = dealt.groupBy("task", "dimensions", "low", "high")
+    return pairs.applyInArrow(search, "node long, linked long, partners array<long>")
 
 
 def _links(sides: list[Shard], threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
