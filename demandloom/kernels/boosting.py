@@ -89,7 +89,7 @@ def add_trees(forecasts: np.ndarray, codes: np.ndarray, labels: np.ndarray, sett
     (width, examples), train_rows = codes.shape, len(labels)
     rows, learning_rows = np.arange(examples), train_rows
     grid, step = 2.0 ** train_rows.bit_length(), np.empty(examples)
-    for _ in range(settings.tree_cnt):
+    for tree in range(settings.tree_cnt):
         residuals = labels - forecasts[:train_rows]
         scale = 4 * np.abs(residuals).sum()
         if scale == 0:
@@ -99,12 +99,15 @@ def add_trees(forecasts: np.ndarray, codes: np.ndarray, labels: np.ndarray, sett
         # both. On a binary grid all these sums are exact, so equally good splits always tie the same way.
         weights = (residuals / scale + (1 + grid)) - grid
         inputs = np.sort(random.permutation(width)[: math.ceil(width * settings.column_share)])
+        if tree == 0 or settings.column_share < 1:
+            seen = codes[inputs]
+            cells = _histogram_cells(seen[:, :train_rows], settings.bins)
         if settings.row_share < 1:
             drawn = random.random(train_rows, np.float32) < settings.row_share
             rows[:train_rows] = np.concatenate([drawn.nonzero()[0], (~drawn).nonzero()[0]])
             learning_rows = np.count_nonzero(drawn)
 
-        splits, leaves, totals = _grow(codes[inputs], weights, rows, learning_rows, settings)
+        splits, leaves, totals = _grow(seen, cells, weights, rows, learning_rows, settings)
         sizes = np.rint(totals)
         values = settings.learning_rate * scale * (totals - sizes) / np.maximum(sizes, 1)
         for leaf, members in leaves.items():
@@ -113,7 +116,9 @@ def add_trees(forecasts: np.ndarray, codes: np.ndarray, labels: np.ndarray, sett
         yield inputs, splits
 
 
-def _grow(codes: np.ndarray, weights: np.ndarray, rows: np.ndarray, learning_rows: int, settings: Boosting) -> tuple:
+def _grow(
+    codes: np.ndarray, cells: np.ndarray, weights: np.ndarray, rows: np.ndarray, learning_rows: int, settings: Boosting
+) -> tuple:
     """Grow a tree from the first ``learning_rows`` of ``rows``; the others only follow its splits.
 
     Each of ``max_depth`` steps spends an even part of the remaining leaves on the splits that gain most. Returns
@@ -121,21 +126,20 @@ def _grow(codes: np.ndarray, weights: np.ndarray, rows: np.ndarray, learning_row
     """
     capacity = 2 * settings.max_leaves - 1
     below = np.empty((capacity, len(codes) * settings.bins))
-    gains, cells = np.zeros(capacity), np.zeros(capacity, np.intp)
-    below[0] = _cumulative_histograms(codes, weights, [rows[:learning_rows]], settings.bins).ravel()
+    gains, best_cells = np.zeros(capacity), np.zeros(capacity, np.intp)
+    _count_below(below[0], cells, weights, rows[:learning_rows])
     splits, leaves, totals, scored = {}, {0: rows}, [below.item(0, -1)], 0
     for steps_left in range(settings.max_depth, 0, -1):
         fresh = [node for node in range(scored, len(totals)) if round(totals[node]) >= 2 * settings.min_leaf_rows]
         for nodes in map(list, batched(fresh, math.ceil(_CACHED_VALUES / 2 / below.shape[1]))):
-            gains[nodes], cells[nodes] = _best_splits(below[nodes], settings.min_leaf_rows)
+            gains[nodes], best_cells[nodes] = _best_splits(below[nodes], settings.min_leaf_rows)
         scored = len(totals)
         budget = min(math.ceil((settings.max_leaves - len(leaves)) / steps_left), np.count_nonzero(gains))
         if budget == 0:
             break
         parents = (-gains).argsort(kind="stable")[:budget]
         gains[parents] = 0
-        families = []
-        for parent, cell in zip(parents.tolist(), cells[parents].tolist()):
+        for parent, cell in zip(parents.tolist(), best_cells[parents].tolist()):
             feature, cut = divmod(cell, settings.bins)
             members, left = leaves.pop(parent), len(totals)
             splits[parent] = feature, cut, left
@@ -144,29 +148,31 @@ def _grow(codes: np.ndarray, weights: np.ndarray, rows: np.ndarray, learning_row
             totals += below.item(parent, cell), totals[parent] - below.item(parent, cell)
             small, large = (left, left + 1) if totals[left] < totals[left + 1] else (left + 1, left)
             if steps_left > 1 and round(totals[large]) >= 2 * settings.min_leaf_rows:
-                families.append((parent, small, large))
-        if families:
-            # Only the smaller child is counted; the larger one is what remains of the parent.
-            smaller_rows = [leaves[small][: round(totals[small])] for _, small, _ in families]
-            histograms = _cumulative_histograms(codes, weights, smaller_rows, settings.bins)
-            for (parent, small, large), counted in zip(families, histograms):
-                below[small] = counted.ravel()
+                # Only the smaller child is counted; the larger one is what remains of the parent.
+                _count_below(below[small], cells, weights, leaves[small][: round(totals[small])])
                 np.subtract(below[parent], below[small], out=below[large])
     return splits, leaves, np.array(totals)
 
 
-def _cumulative_histograms(codes: np.ndarray, weights: np.ndarray, groups: list[np.ndarray], bins: int) -> np.ndarray:
-    """Per group of rows, input and bin, the summed weight of the group's rows in that bin or below."""
-    rows, span = np.concatenate(groups), len(groups) * bins
-    # Inputs are counted as many at a time as stay in the processor's cache.
-    together = min(len(codes), max(1, _CACHED_VALUES // max(len(rows), span)))
-    starts = np.arange(0, span, bins).repeat([len(group) for group in groups]) + span * np.arange(together)[:, None]
-    weights, sums = np.tile(weights.take(rows), together), np.empty((len(codes), span))
-    for first in range(0, len(codes), together):
-        some = codes[first : first + together].take(rows, axis=1)
-        counted = np.bincount((some + starts[: len(some)]).ravel(), weights[: some.size], len(some) * span)
-        np.cumsum(counted.reshape(-1, bins), axis=1, out=sums[first : first + together].reshape(-1, bins))
-    return sums.reshape(len(codes), -1, bins).swapaxes(0, 1)
+def _histogram_cells(codes: np.ndarray, bins: int) -> np.ndarray:
+    """Each example's cell in the histograms of all inputs, laid end to end. An example's cells lie side by side."""
+    firsts = np.arange(0, len(codes) * bins, bins, np.min_scalar_type(len(codes) * bins))
+    return np.add(codes.T, firsts, order="C")
+
+
+def _count_below(below: np.ndarray, cells: np.ndarray, weights: np.ndarray, rows: np.ndarray) -> None:
+    """Fill ``below``, per input and bin, with the summed weight of the ``rows`` in that bin or a lower one."""
+    width = cells.shape[1]
+
+    def count(some: np.ndarray) -> np.ndarray:
+        return np.bincount(cells.take(some, axis=0).ravel(), weights.take(some).repeat(width), len(below))
+
+    # Rows are counted as many at a time as stay in the processor's cache.
+    together = max(1, _CACHED_VALUES // width)
+    sums = count(rows[:together])
+    for first in range(together, len(rows), together):
+        sums += count(rows[first : first + together])
+    np.add.accumulate(sums.reshape(width, -1), axis=1, out=below.reshape(width, -1))
 
 
 def _best_splits(below: np.ndarray, min_leaf_rows: int) -> tuple[np.ndarray, np.ndarray]:
