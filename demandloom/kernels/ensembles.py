@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -77,6 +78,20 @@ class Ensemble:
                 nodes[parent] = Node(number, parent, 0.0, row_cnt, left, left + 1, feature, threshold)
             yield from nodes
 
+    def __reduce__(self) -> tuple:
+        """Travel to the tasks as five long arrays. Five short ones for every tree take far longer to pickle."""
+        if not self.trees:
+            return Ensemble, (self.base,)
+        parts = (*zip(*self.trees), self.values, self.row_cnts)
+        return _unpickle, (self.base, [(np.concatenate(arrays), list(map(len, arrays))) for arrays in parts])
+
+
+def _unpickle(base: float, parts: Sequence[tuple[np.ndarray, list[int]]]) -> Ensemble:
+    *shapes, values, row_cnts = (
+        [joined[first:stop] for first, stop in pairwise(accumulate(sizes, initial=0))] for joined, sizes in parts
+    )
+    return Ensemble(base, list(map(Tree, *shapes)), values, row_cnts)
+
 
 def tree_weight(settings: Boosting | Forest) -> float:
     """The part of a leaf's mean residual that goes into the forecast."""

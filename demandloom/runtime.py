@@ -97,18 +97,20 @@ def fits_broadcast(df: DataFrame) -> bool:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
+def task_count(spark: SparkSession, tasks_per_core: int = 1) -> int:
+    """How many tasks keep the whole cluster busy."""
+    tasks = spark.sparkContext.defaultParallelism * tasks_per_core
+    # A cluster may still be growing, and its shuffle setting reflects the size of its data.
+    return tasks if _is_local(spark) else max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(df: DataFrame, keys: Sequence[str], tasks_per_core: int = 1) -> DataFrame:
     """Partition by ``keys`` ahead of work that costs far more than its input weighs.
 
     Adaptive execution sizes tasks by bytes, so it would pack narrow rows that are about to grow
     hundreds of columns, or to train a model each, into a few tasks. A stated task count stops that.
     """
-    spark = df.sparkSession
-    tasks = spark.sparkContext.defaultParallelism * tasks_per_core
-    if not _is_local(spark):
-        # A cluster may still be growing, and its shuffle setting reflects the size of its data.
-        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(tasks, *keys)
+    return df.repartition(task_count(df.sparkSession, tasks_per_core), *keys)
 
 
 def one_row(spark: SparkSession) -> DataFrame:

@@ -1,6 +1,7 @@
 """The NumPy routines, against brute force and on series with a planted pattern."""
 
 import math
+import pickle
 from itertools import combinations
 
 import numpy as np
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 
 from demandloom.kernels import arima, holt_winters, shapley
 from demandloom.kernels.boosting import MISSING, Boosting, bin_inputs, fit_predict
-from demandloom.kernels.ensembles import Ensemble, grow_shapes, leaf_totals
+from demandloom.kernels.ensembles import Ensemble, Tree, grow_shapes, leaf_totals
 from demandloom.kernels.lstm import Network, Recurrent
 from demandloom.kernels.smoothing import smooth_lanes
 
@@ -183,3 +184,13 @@ def test_the_network_learns_a_weekly_pattern():
     losses = list(network.train(windows[:350, :10], windows[:350, 10]))
     assert len(losses) == 50 and losses[-1] < losses[0] / 20
     assert np.abs(network.predict(windows[350:, :10]) - windows[350:, 10]).max() < 0.1
+
+
+@pytest.mark.parametrize("split_cnts", [[], [0], [2, 0, 1]])
+def test_a_pickled_model_keeps_every_node(split_cnts):
+    model, dice = Ensemble(1.5), np.random.default_rng(0)
+    for count in split_cnts:
+        numbers = np.arange(count, dtype=np.int32)
+        tree = Tree(numbers, numbers[::-1], dice.normal(size=count).astype(np.float32))
+        model.add(tree, dice.normal(size=tree.size), dice.integers(1, 9, tree.size))
+    assert list(pickle.loads(pickle.dumps(model)).nodes()) == list(model.nodes())
