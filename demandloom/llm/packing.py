@@ -4,16 +4,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandloom.llm.batches import bounds_of, document_slices, flat_values, lists_of
+from demandloom.llm.batches import bounds_of, document_slices, flat_bytes, flat_values, interleave, lists_of, strings_of
 from demandloom.llm.tables import identified_texts
 from demandloom.llm.tokenizing import Encoder, checksums, with_end_id
 from demandloom.runtime import as_lookup, materialize
 
 # A run is the documents of one task, named by its first doc_id. A place counts its earlier pieces of equal length.
-_PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>, run long, place long"
+_PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary, run long, place long"
 
 
 def pack_documents(docs: DataFrame, encoder: Encoder, end_id: int, max_length: int = 2048) -> DataFrame:
@@ -48,7 +49,7 @@ def pack_documents(docs: DataFrame, encoder: Encoder, end_id: int, max_length: i
                     "length": lengths[bucket],
                     "ids_crc32": checksums(ids, bounds),
                     "doc_tokens": doc_tokens[doc],
-                    "ids": lists_of(bounds, ids),
+                    "ids": _to_bytes(ids, bounds),
                     "run": np.full(len(doc), run),
                     "place": so_far[np.arange(len(doc)), bucket] - 1,
                 }
@@ -58,7 +59,8 @@ def pack_documents(docs: DataFrame, encoder: Encoder, end_id: int, max_length: i
     pieces = materialize(in_order.mapInArrow(decompose, _PIECES))
     numbered = pieces.join(as_lookup(_first_numbers(pieces)), ["length", "run"])
     sequence_id = (F.col("first_number") + F.col("place")).alias("sequence_id")
-    return numbered.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", sequence_id, "ids")
+    ids = F.arrow_udf(_from_bytes, "array<int>")("ids", "length").alias("ids")
+    return numbered.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", sequence_id, ids)
 
 
 def _binary_pieces(doc_tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,6 +70,24 @@ def _binary_pieces(doc_tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndar
     return np.divmod(np.repeat(np.arange(counts.size), counts.ravel()), len(lengths))
 
 
+def _to_bytes(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each piece as it is stored while it waits for its number: two bytes an id if all of these fit, else four."""
+    narrow = ids.astype("<u2")
+    stored = narrow if np.array_equal(narrow, ids) else ids.astype("<i4")
+    return strings_of(stored.itemsize * bounds, stored.view(np.uint8)).cast(pa.binary())
+
+
+def _from_bytes(stored: pa.Array, lengths: pa.Array) -> pa.Array:
+    """The inverse of :func:`_to_bytes`, for pieces of either width."""
+
+    def ids_of(chosen: np.ndarray, kind: str) -> pa.ListArray:
+        data, bounds = flat_bytes(stored.filter(chosen))
+        return lists_of(bounds // np.dtype(kind).itemsize, data.view(kind).astype(np.int32))
+
+    is_narrow = pc.binary_length(stored).to_numpy() == 2 * lengths.to_numpy()
+    return interleave(is_narrow, ids_of(is_narrow, "<u2"), ids_of(~is_narrow, "<i4"))
+
+
 def _first_numbers(pieces: DataFrame) -> DataFrame:
     """The number of each run's first sequence of each length. Only counts are shuffled for it, never token ids."""
     counts = pieces.groupBy("length", "run").count()

@@ -128,6 +128,16 @@ def test_packing_cuts_each_document_by_the_binary_digits_of_its_length(spark, la
     assert [length for length, _ in groupby(row[3] for row in found)] == [2**power for power in range(11, -1, -1)]
 
 
+def test_packing_keeps_ids_beyond_two_bytes_beside_small_ones(spark):
+    def code_points(texts: pa.Array) -> pa.ListArray:
+        return pa.array([list(map(ord, text)) for text in texts.to_pylist()], pa.list_(pa.int32()))
+
+    docs = documents(spark, enumerate(["abc", "\U00010000", "\uffff", None]))
+    with support.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        packed = pack_documents(docs, code_points, end_id=1)
+    assert support.column(packed, "ids", "sequence_id") == [[97, 98, 99, 1], [65536, 1], [65535, 1], [1]]
+
+
 def test_packing_an_empty_table_and_refusing_other_lengths(spark):
     encoder = LibraryEncoder.load(spark, tokenizer_file(WORD_LEVEL))
     assert pack_documents(documents(spark, []), encoder, end_id=1).collect() == []
