@@ -54,18 +54,17 @@ def bin_inputs(inputs: np.ndarray, train_rows: int, bins: int) -> Binned:
     edges = []
     for feature, column in enumerate(inputs.T):
         values = np.nan_to_num(column, nan=MISSING)
-        edges.append(_bin_edges(values[:train_rows], bins))
+        edges.append(bin_edges(*np.unique(values[:train_rows], return_counts=True), bins))
         codes[feature] = np.searchsorted(edges[feature], values)
     return Binned(codes, edges)
 
 
-def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
+def bin_edges(distinct: np.ndarray, counts: np.ndarray, bins: int) -> np.ndarray:
     """Edges between distinct values. The least value, which may be the missing one, always has its own bin.
 
     Plain quantiles would put all of the few largest series, which hold most of the demand, into the top bin.
     So the edges follow the number of rows in part, and in part the distance between the values.
     """
-    distinct, counts = np.unique(values, return_counts=True)
     middles = (distinct[:-1].astype(np.float64) + distinct[1:]) / 2
     if len(middles) < bins:
         return middles

@@ -1,13 +1,13 @@
-"""Tree ensembles whose shapes and leaf values are found in separate steps, so that many tasks can share one fit."""
+"""Tree ensembles, stored as flat arrays."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from demandloom.kernels.boosting import Binned, Boosting, Node, add_trees
+from demandloom.kernels.boosting import Boosting, Node
 
 
 @dataclass(frozen=True)
@@ -98,46 +98,13 @@ def tree_weight(settings: Boosting | Forest) -> float:
     return 1 / settings.tree_cnt if isinstance(settings, Forest) else settings.learning_rate
 
 
-def grow_shapes(
-    binned: Binned, residuals: np.ndarray, settings: Boosting | Forest, count: int, stride: int, seed: Sequence[int]
-) -> Iterator[Tree]:
-    """Grow ``count`` trees that will stand ``stride`` places apart in the model, with others' trees in between."""
-    random = np.random.default_rng(seed)
-    if isinstance(settings, Forest):
-        one_tree = Boosting(1, 1.0, settings.max_depth, settings.max_leaves, settings.min_leaf_rows, bins=settings.bins)
-        draws = (random.integers(len(residuals), size=len(residuals)) for _ in range(count))
-        runs = ((binned.codes.take(drawn, axis=1), residuals[drawn], one_tree) for drawn in draws)
-    else:
-        # Each tree stands in for the ones in between too, so it takes all their steps at once.
-        rate = 1 - max(0, 1 - settings.learning_rate) ** stride
-        hurried = replace(settings, tree_cnt=count, learning_rate=rate, seed=random.integers(2**32))
-        runs = [(binned.codes, residuals, hurried)]
-    for codes, targets, boosting in runs:
-        for inputs, splits in add_trees(np.zeros(len(targets)), codes, targets, boosting):
-            features = [inputs[feature] for feature, _, _ in splits.values()]
-            edges = np.array([binned.edges[inputs[feature]][cut] for feature, cut, _ in splits.values()])
-            yield Tree(np.array(list(splits), np.int32), np.array(features, np.int32), _rounded_down(edges))
-
-
-def leaf_totals(
-    trees: Sequence[Tree], columns: np.ndarray, residuals: np.ndarray, settings: Boosting | Forest, seed: Sequence[int]
-) -> Iterator[np.ndarray]:
-    """For each tree three rows, by node: the residual sum and the number of the rows that it learns from, and all rows.
-
-    Each boosted tree sees what the trees before it leave unexplained in these rows.
-    """
-    random, boosted = np.random.default_rng(seed), isinstance(settings, Boosting)
-    for tree in trees:
-        leaves = tree.leaves(columns)
-        row_cnts = counts = np.bincount(leaves, minlength=tree.size)
-        if boosted and settings.row_share < 1:
-            drawn = (random.random(len(leaves), np.float32) < settings.row_share).astype(np.float64)
-            sums, counts = np.bincount(leaves, residuals * drawn, tree.size), np.bincount(leaves, drawn, tree.size)
-        else:
-            sums = np.bincount(leaves, residuals, tree.size)
-        yield np.stack([sums, counts, row_cnts])
-        if boosted:
-            residuals = residuals - (settings.learning_rate * sums / np.maximum(counts, 1)).take(leaves)
+def unbinned(model: Ensemble, edges: Sequence[np.ndarray]) -> Ensemble:
+    """Turn a model of bin numbers into the same model of the inputs that were binned at ``edges``."""
+    trees = []
+    for tree in model.trees:
+        cuts = np.array([edges[feature][cut] for _, _, feature, cut in tree.splits()])
+        trees.append(tree._replace(thresholds=_rounded_down(cuts)))
+    return Ensemble(model.base, trees, model.values, model.row_cnts)
 
 
 def _rounded_down(edges: np.ndarray) -> np.ndarray:

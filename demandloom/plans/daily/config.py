@@ -11,7 +11,6 @@ from demandloom.models.search import Search
 WAREHOUSE, DAY, DEMAND = "warehouse", "target_date", "demand"
 KEY = (WAREHOUSE, DAY)
 
-# Every shard bins the inputs in its own way, so a model as a whole cuts them much finer than this.
 BOOSTING = Boosting(bins=32)
 
 # The settings that tuning draws from. Learning rates are 100 even steps on a logarithmic scale from 0.001 to 1.

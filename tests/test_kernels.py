@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 
 from demandloom.kernels import arima, holt_winters, shapley
 from demandloom.kernels.boosting import MISSING, Boosting, bin_inputs, fit_predict
-from demandloom.kernels.ensembles import Ensemble, Tree, grow_shapes, leaf_totals
+from demandloom.kernels.ensembles import Ensemble, Tree, unbinned
+from demandloom.kernels.growing import Rows, fit_rows
 from demandloom.kernels.lstm import Network, Recurrent
 from demandloom.kernels.smoothing import smooth_lanes
 
@@ -30,12 +31,9 @@ def planted_table(count, seed=0):
 
 def fit_nodes(inputs, labels, boosting):
     """The model that one shard holding all rows would give."""
-    model, columns = Ensemble(labels.mean()), np.fmax(inputs, MISSING).T
-    binned, residuals = bin_inputs(inputs, len(labels), boosting.bins), labels - model.base
-    trees = list(grow_shapes(binned, residuals, boosting, boosting.tree_cnt, stride=1, seed=[0]))
-    for tree, (sums, counts, row_cnts) in zip(trees, leaf_totals(trees, columns, residuals, boosting, seed=[0])):
-        model.add(tree, boosting.learning_rate * sums / np.maximum(counts, 1), row_cnts)
-    return model.nodes()
+    codes, edges = bin_inputs(inputs, len(labels), boosting.bins)
+    model = fit_rows(Rows(codes.T.copy(), labels, np.arange(len(labels))), boosting, labels.mean(), unit=2.0**-36)
+    return unbinned(model, edges).nodes()
 
 
 def planted_series(count, noise, seed=0):

@@ -72,5 +72,54 @@ def test_forecasts_depend_neither_on_the_layout_nor_on_other_rows_or_problems(ex
     assert len(alone) == 200 and alone.raw_pred.equals(crowd.raw_pred)
 
 
+def test_a_hub_with_few_rows_in_each_shard_gets_leaves_for_its_busy_and_its_quiet_days(spark):
+    row = np.arange(6000)
+    size, is_busy = np.where(row < 60, 5000.0, 10 + row // 60), row % 2
+    inputs, labels = np.column_stack([size, is_busy]).astype(np.float32), size * (1 + is_busy)
+    table = spark.createDataFrame(pa.table({"row": row, "features": list(inputs), "label": labels}))
+    everything = Problem(F.lit(True), F.lit(False), Inputs(range(2)), {1: Boosting(), 2: Forest(tree_cnt=10)})
+    (models,) = pooled.fit(table, ["row"], [everything], shard_rows=400)
+    for model in models.values():
+        np.testing.assert_allclose(walk_trees(model, inputs[:60]), labels[:60], rtol=0.01)
+
+
+def test_each_split_is_the_best_that_any_leaf_offers_on_all_rows(spark):
+    inputs, labels = np.nan_to_num(INPUTS[:2000], nan=-9).round(), LABELS[:2000]
+    table = spark.createDataFrame(pa.table({"row": range(2000), "features": list(inputs), "label": labels}))
+    (models,) = pooled.fit(table, ["row"], [problem({1: Boosting(1, max_depth=20, max_leaves=20)})], shard_rows=500)
+
+    def gain(members, feature, threshold):
+        low, high = (labels[members & side(inputs[:, feature], threshold)] for side in (np.less_equal, np.greater))
+        if min(len(low), len(high)) < Boosting.min_leaf_rows:
+            return 0
+        return (low.mean() - high.mean()) ** 2 * len(low) * len(high) / members.sum()
+
+    cuts = [(feature, value) for feature, column in enumerate(inputs.T) for value in np.unique(column)]
+    leaves = {0: np.ones(len(labels), bool)}
+    for left, parent, feature, threshold in models[1].trees[0].splits():
+        best = max(gain(members, *cut) for members in leaves.values() for cut in cuts)
+        members, above = leaves.pop(parent), inputs[:, feature] > threshold
+        assert gain(members, feature, threshold) == pytest.approx(best)
+        leaves[left], leaves[left + 1] = members & ~above, members & above
+    assert len(leaves) == 20
+
+
+def test_summed_shards_give_exactly_the_models_of_one_task_with_all_rows(examples, monkeypatch):
+    trials = {
+        1: Boosting(tree_cnt=2, max_depth=3, bins=16),
+        2: Boosting(tree_cnt=2, max_depth=3, row_share=0.7, column_share=0.8),
+        3: Forest(tree_cnt=4, max_depth=7, min_leaf_rows=400),
+    }
+
+    def nodes(shard_rows):
+        fitted = pooled.fit(examples, ["row"], [problem(trials), problem(trials, 3000)], shard_rows)
+        return [list(model.nodes()) for models in fitted for model in models.values()]
+
+    whole = nodes(pooled.SHARD_ROWS)
+    assert nodes(700) == whole
+    monkeypatch.setattr(pooled, "GATHERED_BYTES", 0)
+    assert nodes(700) == whole
+
+
 def test_no_problems_give_no_forecasts(examples):
     assert pooled.forecast(examples, ["row"], []).collect() == []
