@@ -36,9 +36,8 @@ class ToxicitySettings:
     Attributes:
         prior: The share of toxic documents in the corpus; by default their share among the labelled ones.
         max_positives: At most so many confirmed toxic documents are learned from. All unlabelled text is used.
-        max_candidates: So many of the terms that are most common in toxic examples are counted over the corpus.
-        max_cues: So many of those, the most clearly over-represented, are the classifier's inputs.
-        min_evidence: The log-likelihood ratio that a term needs to become a cue.
+        min_evidence: The log-likelihood ratio that makes a term a cue, that is, an input of the classifier.
+            Every term that two toxic examples share is counted over the corpus and put to this test.
         shard_rows: The corpus is dealt into shards of about this size, or smaller to make ``min_shards``.
             Each fits a classifier against all toxic examples, and their weights are averaged.
         shrinkage: The L1 penalty on a unit of weight, in toxic examples.
@@ -47,8 +46,6 @@ class ToxicitySettings:
 
     prior: float | None = None
     max_positives: int = 10_000
-    max_candidates: int = 50_000
-    max_cues: int = 2048
     min_evidence: float = 3.0
     shard_rows: int = 50_000
     min_shards: int = 4
@@ -201,7 +198,7 @@ def _select_cues(
     corpus: DataFrame, examples: DataFrame, example_count: int, prior: float, settings: ToxicitySettings
 ) -> tuple[pa.Array, int]:
     """The terms that are clearly stronger in toxic examples than in all documents, and the number of documents."""
-    common = _shared_terms(examples).orderBy(F.desc("strength"), "term").limit(settings.max_candidates).toArrow()
+    common = _shared_terms(examples).toArrow().sort_by([("strength", "descending"), ("term", "ascending")])
     candidates = corpus.sparkSession.sparkContext.broadcast(common["term"].combine_chunks().cast(pa.large_binary()))
 
     def add_strengths(totals: np.ndarray, batch: pa.RecordBatch) -> None:
@@ -214,7 +211,7 @@ def _select_cues(
     # A Poisson likelihood ratio. Not even a term that only toxic texts have is truly lifted beyond 1 / prior.
     lift = np.clip(observed / expected, 1, 1 / prior)
     evidence = (observed * np.log(lift) - expected * (lift - 1)) / _MENTION * (lift >= min(2, prior**-0.5))
-    ranked = np.argsort(-evidence, kind="stable")[: settings.max_cues]
+    ranked = np.argsort(-evidence, kind="stable")
     return candidates.value.take(ranked[evidence[ranked] >= settings.min_evidence]), int(totals[-1])
 
 
