@@ -5,14 +5,17 @@ import logging
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandloom.sources.files import OwnFolders
+
 log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -49,6 +52,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in shared scratch space that is removed at the end of the block."""
+    own = OwnFolders(spark)
+    folder = own.create(shared_root(spark), f"{purpose}-")
+    try:
+        yield folder
+    finally:
+        own.discard(folder)
+
+
 def output_folder(spark: SparkSession, name: str, fresh: bool = True) -> str:
     """Where results go that were given no folder: under ``spark.demandloom.outputDir``, in a new folder if ``fresh``.
 
@@ -77,6 +91,16 @@ def materialize_counted(df: DataFrame, task_rows: int = 2**21) -> tuple[DataFram
     return stored.coalesce(max(cores, rows // task_rows + 1)), rows
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """``df``, held by the executors for the length of a block. Joins can rely on how it is partitioned."""
+    try:
+        df.persist().write.format("noop").mode("overwrite").save()
+        yield df
+    finally:
+        df.unpersist()
+
+
 def as_lookup(df: DataFrame) -> DataFrame:
     """Materialize a table that wide rows will be joined to, and broadcast it if it measures small enough.
 

@@ -1,5 +1,11 @@
-"""Read-only questions to whichever file system a path is on: local, HDFS or an object store."""
+"""Files on whichever file system a path is on: local, HDFS or an object store."""
 
+import re
+import uuid
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -26,3 +32,66 @@ def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and root, so that it names the same place on every machine."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a small file appear whole or not at all. If there is one already, leave it and return false."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    return not file_system.exists(location) and file_system.rename(draft, location)
+
+
+class OwnFolders:
+    """Makes folders under names that nobody else has, and removes only what it has made itself."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._made = spark, set()
+
+    def create(self, parent: str, prefix: str) -> str:
+        """The path of a new, empty folder."""
+        folder = f"{parent}/{prefix}{uuid.uuid4().hex}"
+        file_system, location = _locate(self._spark, folder)
+        file_system.mkdirs(location)
+        self._made.add(folder)
+        return folder
+
+    def written_into(self, folder: str) -> list[str]:
+        """The names of what a job has just written into one of these folders, which then counts as made here too."""
+        names = list_names(self._spark, folder) if folder in self._made else []
+        self._made.update(f"{folder}/{name}" for name in names)
+        return names
+
+    def discard(self, folder: str) -> bool:
+        """Remove a folder if it was made here, and say whether it was."""
+        if folder not in self._made:
+            return False
+        file_system, location = _locate(self._spark, folder)
+        file_system.delete(location, True)
+        self._made.remove(folder)
+        return True
+
+
+def arrow_location(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a Hadoop URI, for use in tasks. The two name their schemes alike, but for S3."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
+
+
+def open_file(path: str) -> pa.NativeFile:
+    """Open a file, given by its full URI, for reading at any offset."""
+    file_system, location = arrow_location(path)
+    return file_system.open_input_file(location)

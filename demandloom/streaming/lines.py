@@ -12,4 +12,4 @@ from demandloom.streaming.sink import LiveView
 def demand_panel(raw_lines: DataFrame, config: DailyConfig = DEFAULTS) -> LiveView:
     """Lines and demand per warehouse and day, cleaned by the same rules as in the batch jobs."""
     lines = clean_lines(raw_lines, config).withColumns({"line_cnt": F.lit(1), DEMAND: F.col("qty")})
-    return LiveView(to_panel(lines, [WAREHOUSE], DAY, ["line_cnt", DEMAND]), KEY)
+    return LiveView(to_panel(lines, [WAREHOUSE], DAY, ["line_cnt", DEMAND]), KEY, DAY, "year")

@@ -39,7 +39,7 @@ def _series_rows(orders: DataFrame, regions: DataFrame, start: date) -> DataFram
 def series_totals(orders: DataFrame, regions: DataFrame, start: date = DEFAULTS.start) -> LiveView:
     """Rows, orders and sales per day, hour and series. Parcel carry-over is not added."""
     rows = _series_rows(orders, regions, start).withColumn("row_cnt", F.lit(1))
-    return LiveView(roll_up(rows, KEY, ["row_cnt", *MEASURES]), KEY)
+    return LiveView(roll_up(rows, KEY, ["row_cnt", *MEASURES]), KEY, DAY)
 
 
 def goal_progress(orders: DataFrame, regions: DataFrame, goals: DataFrame, start: date = DEFAULTS.start) -> LiveView:
@@ -47,7 +47,7 @@ def goal_progress(orders: DataFrame, regions: DataFrame, goals: DataFrame, start
     days = _series_rows(orders, regions, start).groupBy(DAY, SERIES)
     so_far = days.agg(F.max(HOUR).alias("last_hour"), total("ord_cnt").alias("ord_cnt"))
     planned = with_goals(so_far, goals.where(F.col(DAY) >= start).withColumnRenamed("center_cd", "center_code"))
-    return LiveView(planned.withColumn("goal_share", F.try_divide("ord_cnt", "ar_cnt")), (DAY, SERIES))
+    return LiveView(planned.withColumn("goal_share", F.try_divide("ord_cnt", "ar_cnt")), (DAY, SERIES), DAY)
 
 
 def hourly_baselines(orders: DataFrame, regions: DataFrame, start: date = DEFAULTS.start) -> LiveView:

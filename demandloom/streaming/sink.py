@@ -11,14 +11,16 @@ from demandloom.sources.keyed_table import KeyedTable
 
 @dataclass(frozen=True)
 class LiveView:
-    """A streaming result and the columns that identify its rows."""
+    """A streaming result, the columns that identify its rows, and the period of a date by which it is stored."""
 
     rows: DataFrame
     keys: Sequence[str]
+    dated_by: str | None = None
+    grain: str = "month"
 
     def table(self, path: str) -> KeyedTable:
         """The stored form of the result."""
-        return KeyedTable(self.rows.sparkSession, path, self.keys)
+        return KeyedTable(self.rows.sparkSession, path, self.keys, self.dated_by, self.grain)
 
     def start(self, path: str, every: str | None = None) -> StreamingQuery:
         """Start upserting the rows that each batch changes into the table at ``path``.

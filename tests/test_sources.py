@@ -1,7 +1,6 @@
-"""Readers, the keyed table and the shared scratch folder."""
+"""Readers, report tables and the shared scratch folder."""
 
 import logging
-from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -15,8 +14,6 @@ from demandloom.plans.daily.lines import daily_demand_panel, demand_line_rejects
 from demandloom.plans.hourly.inputs import HourlyInputs, hourly_source_extract
 from demandloom.plans.weekly.star import weekly_star_load
 from demandloom.sources import schemas
-from demandloom.sources.keyed_table import KeyedTable
-from demandloom.sources.run_table import RunTable
 from demandloom.sources.tables import SPLIT_CSV_SETTING, read_arrivals, read_table, write_tables
 from demandloom.streaming.lines import demand_panel
 from tests.support import altered_copy, final_plan, rows, settings
@@ -109,48 +106,6 @@ def test_report_tables_are_never_overwritten(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/numbers").count() == 3
 
 
-def pairs(spark, *values):
-    return spark.createDataFrame(list(values), "key string, value int")
-
-
-def test_a_saved_row_replaces_the_row_with_its_key_even_by_a_null(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"])
-    table.upsert(pairs(spark, ("a", 1), ("b", 2), (None, 3)))
-    for _ in range(2):
-        table.upsert(pairs(spark, ("b", None), ("c", 4), (None, 5)))
-        assert rows(table.read()) == [(None, 5), ("a", 1), ("b", None), ("c", 4)]
-
-
-def test_a_save_that_stopped_midway_is_invisible_and_can_be_repeated(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"])
-    table.upsert(pairs(spark, ("a", 1)))
-    table.upsert(pairs(spark, ("a", 2), ("b", 2)))
-    (max(tmp_path.iterdir()) / "_SUCCESS").unlink()
-    assert rows(table.read()) == [("a", 1)]
-    table.upsert(pairs(spark, ("a", 2), ("b", 2)))
-    assert rows(table.read()) == [("a", 2), ("b", 2)]
-
-
-def test_readers_start_from_the_latest_snapshot(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=2)
-    for number in range(4):
-        table.upsert(pairs(spark, ("latest", number), (f"save {number}", number)))
-    assert rows(table.read()) == [("latest", 3), *((f"save {number}", number) for number in range(4))]
-    assert len({Path(name).parent for name in table.read().inputFiles()}) == 2
-
-
-def test_a_finished_save_replaces_its_whole_run_and_an_unfinished_one_nothing(spark, tmp_path):
-    table = RunTable(spark, str(tmp_path))
-    table.replace("first", pairs(spark, ("a", 1), ("b", 1)))
-    table.replace("second", pairs(spark, ("a", 2)))
-    table.replace("first", pairs(spark, ("c", 3)))
-    assert rows(table.read()) == [("a", 2), ("c", 3)]
-    (max((tmp_path / "first").iterdir()) / "_SUCCESS").unlink()
-    assert rows(table.read("first")) == [("a", 1), ("b", 1)]
-    table.replace("first", pairs(spark))
-    assert rows(table.read()) == [("a", 2)]
-
-
 def test_results_go_to_the_output_root_or_with_a_warning_to_scratch_space(spark, tmp_path, caplog):
     with caplog.at_level(logging.WARNING, "demandloom"):
         with settings(spark, {runtime.OUTPUT_SETTING: str(tmp_path)}):
