@@ -1,5 +1,7 @@
 """Moving columns between Arrow and NumPy. Null on one side is NaN on the other."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,3 +26,17 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     """A matrix as a column with one list of doubles per row."""
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, to_column(matrix.ravel()))
+
+
+def rebatched(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The same rows, ``size`` at a time and then the rest."""
+    held, row_cnt = [], 0
+    for batch in batches:
+        held.append(batch)
+        row_cnt += len(batch)
+        while row_cnt >= size:
+            table = pa.Table.from_batches(held)
+            yield table[:size]
+            held, row_cnt = table[size:].to_batches(), row_cnt - size
+    if row_cnt:
+        yield pa.Table.from_batches(held)

@@ -12,11 +12,10 @@ from demandloom.kernels.boosting import Boosting, Node
 
 @dataclass(frozen=True)
 class Forest:
-    """Settings of a random forest. Each tree is grown on a bootstrap sample, and may split on any input."""
+    """Settings of a random forest. Each tree has a bootstrap sample, may split on any input, and grows while it can."""
 
     tree_cnt: int = 100
-    max_depth: int = 14
-    max_leaves: int = 256
+    max_depth: int | None = None
     min_leaf_rows: int = 5
     bins: int = 64
     seed: int = 42
@@ -38,12 +37,35 @@ class Tree(NamedTuple):
         """The left child, parent, input and threshold of each split, from the root down."""
         return zip(range(1, self.size, 2), *(values.tolist() for values in self))
 
+    def steps(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The left child, input and threshold of each node. A leaf sends every row to itself."""
+        lefts, features = np.arange(self.size), np.zeros(self.size, np.intp)
+        thresholds = np.full(self.size, np.inf, np.float32)
+        lefts[self.parents] = np.arange(1, self.size, 2)
+        features[self.parents], thresholds[self.parents] = self.features, self.thresholds
+        return lefts, features, thresholds
+
     def leaves(self, columns: np.ndarray) -> np.ndarray:
-        """The leaf of each example in an (inputs, examples) matrix."""
-        nodes = np.zeros(columns.shape[1], np.min_scalar_type(self.size))
-        for left, parent, feature, threshold in self.splits():
-            nodes += (nodes == parent) * ((columns[feature] > threshold) + nodes.dtype.type(left - parent))
-        return nodes.astype(np.intp)
+        """The leaf of each example in an (inputs, examples) matrix. All examples go down one level at a time."""
+        columns = columns if columns.flags.forc else np.ascontiguousarray(columns)
+        values, (input_step, example_step) = columns.ravel("K"), np.array(columns.strides) // columns.itemsize
+        (lefts, features, thresholds), nodes = self.steps(), np.zeros(columns.shape[1], np.intp)
+        starts, examples = features * input_step, np.arange(len(nodes)) * example_step
+        while ((children := lefts.take(nodes)) != nodes).any():
+            nodes = children + (values.take(starts.take(nodes) + examples) > thresholds.take(nodes))
+        return nodes
+
+
+class Fitted(NamedTuple):
+    """A tree, with what each leaf adds to a forecast and the number of its training rows."""
+
+    tree: Tree
+    values: np.ndarray
+    row_cnts: np.ndarray
+
+    def predict(self, columns: np.ndarray) -> np.ndarray:
+        """What the tree adds for each example in an (inputs, examples) matrix."""
+        return self.values.take(self.tree.leaves(columns))
 
 
 @dataclass(frozen=True)
@@ -78,32 +100,33 @@ class Ensemble:
                 nodes[parent] = Node(number, parent, 0.0, row_cnt, left, left + 1, feature, threshold)
             yield from nodes
 
+    def members(self) -> list[Fitted]:
+        """The trees with their leaves."""
+        return list(map(Fitted, self.trees, self.values, self.row_cnts))
+
+    def flattened(self) -> tuple:
+        """The model as five long arrays for :func:`restore`. Five short ones per tree take far longer to pickle."""
+        parts = (*zip(*self.trees), self.values, self.row_cnts) if self.trees else ()
+        return self.base, [(np.concatenate(arrays), list(map(len, arrays))) for arrays in parts]
+
     def __reduce__(self) -> tuple:
-        """Travel to the tasks as five long arrays. Five short ones for every tree take far longer to pickle."""
-        if not self.trees:
-            return Ensemble, (self.base,)
-        parts = (*zip(*self.trees), self.values, self.row_cnts)
-        return _unpickle, (self.base, [(np.concatenate(arrays), list(map(len, arrays))) for arrays in parts])
+        return restore, self.flattened()
 
 
-def _unpickle(base: float, parts: Sequence[tuple[np.ndarray, list[int]]]) -> Ensemble:
+def restore(base: float, parts: Sequence[tuple[np.ndarray, list[int]]]) -> Ensemble:
+    """The model that :meth:`Ensemble.flattened` took apart."""
+    if not parts:
+        return Ensemble(base)
     *shapes, values, row_cnts = (
         [joined[first:stop] for first, stop in pairwise(accumulate(sizes, initial=0))] for joined, sizes in parts
     )
     return Ensemble(base, list(map(Tree, *shapes)), values, row_cnts)
 
 
-def tree_weight(settings: Boosting | Forest) -> float:
-    """The part of a leaf's mean residual that goes into the forecast."""
-    return 1 / settings.tree_cnt if isinstance(settings, Forest) else settings.learning_rate
-
-
 def unbinned(model: Ensemble, edges: Sequence[np.ndarray]) -> Ensemble:
     """Turn a model of bin numbers into the same model of the inputs that were binned at ``edges``."""
-    trees = []
-    for tree in model.trees:
-        cuts = np.array([edges[feature][cut] for _, _, feature, cut in tree.splits()])
-        trees.append(tree._replace(thresholds=_rounded_down(cuts)))
+    cuts, firsts = _rounded_down(np.concatenate(edges)), np.cumsum([0, *map(len, edges)])
+    trees = [tree._replace(thresholds=cuts[firsts[tree.features] + tree.thresholds]) for tree in model.trees]
     return Ensemble(model.base, trees, model.values, model.row_cnts)
 
 

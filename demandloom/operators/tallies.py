@@ -1,57 +1,78 @@
 """Statistics of a fixed size, added up over all rows."""
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from demandloom.runtime import task_count
+
+# The most parts that one task merges for a key.
+FAN_IN = 256
+PARTS = "key long, part binary"
 
 _BLOCKS = 32
-_BLOCK_ROWS = "block long, cells binary"
+# If the arrays of all tasks together are no larger, the caller adds them up itself, which saves a shuffle.
+_DIRECT_BYTES = 64 * 2**20
 
 
-def tally(rows: DataFrame, size: int, add: Callable[[np.ndarray, pa.RecordBatch], None]) -> np.ndarray:
-    """An array of ``size`` integers into which ``add`` has counted every batch of ``rows``."""
+def parts_of(parts: dict[int, bytes]) -> pa.RecordBatch:
+    """Partial results by key, as ``PARTS``."""
+    return pa.record_batch({"key": pa.array(parts.keys(), pa.int64()), "part": pa.array(parts.values(), pa.binary())})
 
-    def add_all(totals: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
-        for batch in batches:
-            add(totals, batch)
 
-    return tally_partitions(rows, size, add_all)
+def merge_in_levels(parts: DataFrame, merge: Callable[[Iterator[pa.Buffer]], bytes], tasks: int) -> DataFrame:
+    """Merge the ``PARTS`` that about so many ``tasks`` emit into one per key, as they stream past.
+
+    Each level divides the number of a key's parts by ``FAN_IN``, so no task's share grows with the cluster.
+    """
+
+    def merge_group(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged = merge(part.as_buffer() for batch in batches for part in batch["part"])
+        yield parts_of({group[0].as_py(): merged}).append_column("branch", pa.array([group[1]]))
+
+    parts = parts.withColumn("branch", F.spark_partition_id())
+    while True:
+        tasks = math.ceil(tasks / FAN_IN)
+        groups = parts.withColumn("branch", F.col("branch") % tasks).groupBy("key", "branch")
+        parts = groups.applyInArrow(merge_group, f"{PARTS}, branch int")
+        if tasks == 1:
+            return parts.drop("branch")
 
 
-def tally_partitions(
-    rows: DataFrame, size: int, fill: Callable[[np.ndarray, Iterator[pa.RecordBatch]], None]
+def tally(
+    rows: DataFrame, size: int, add: Callable[[np.ndarray, pa.RecordBatch], None], tasks: int | None = None
 ) -> np.ndarray:
-    """The sum of the arrays of ``size`` integers that ``fill`` makes out of zeros, one for each partition.
+    """An array of ``size`` integers into which ``add`` has counted every batch of ``rows``.
 
-    The arrays are cut into blocks, which the executors sum as they stream past, so the caller receives ``size``
-    numbers however many tasks there were. Integer sums do not depend on the order of the tasks.
+    Each task counts into an array of its own. The executors sum these block by block, so the caller receives ``size``
+    numbers however many tasks there were. ``tasks`` is the number of partitions of ``rows``, where that is certain.
+    Integer sums do not depend on the order of the tasks.
     """
-    width = max(1, -(-size // _BLOCKS))
+    width = max(1, math.ceil(size / _BLOCKS))
 
-    def pack(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
-        cells = [pa.compress(values.tobytes(), "zstd", asbytes=True) for values in blocks.values()]
-        return pa.record_batch({"block": pa.array(list(blocks), pa.int64()), "cells": pa.array(cells, pa.binary())})
+    def pack(values: np.ndarray) -> bytes:
+        return pa.compress(values.tobytes(), "zstd", asbytes=True)
 
-    def unpack(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-        for block, cells in zip(batch["block"].to_pylist(), batch["cells"]):
-            yield block, np.frombuffer(pa.decompress(cells.as_buffer(), 8 * width, "zstd"), np.int64)
+    def unpack(part: pa.Buffer) -> np.ndarray:
+        return np.frombuffer(pa.decompress(part, 8 * width, "zstd"), np.int64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(_BLOCKS * width, np.int64)
-        fill(totals[:size], batches)
-        yield pack({block: values for block, values in enumerate(totals.reshape(_BLOCKS, width)) if values.any()})
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {}
+        totals = np.zeros((_BLOCKS, width), np.int64)
         for batch in batches:
-            for block, values in unpack(batch):
-                sums[block] = sums.get(block, 0) + values
-        yield pack(sums)
-
-    summed = rows.mapInArrow(count, _BLOCK_ROWS).groupBy("block").applyInArrow(add_up, _BLOCK_ROWS)
-    result = np.zeros((_BLOCKS, width), np.int64)
-    for block, values in unpack(summed.toArrow()):
-        result[block] = values
+            add(totals.ravel()[:size], batch)
+        yield parts_of({block: pack(values) for block, values in enumerate(totals) if values.any()})
+
+    def add_up(parts: Iterable[pa.Buffer]) -> bytes:
+        return pack(sum(map(unpack, parts)))
+
+    parts = rows.mapInArrow(count, PARTS)
+    if tasks is None or tasks > FAN_IN or 8 * size * tasks > _DIRECT_BYTES:
+        parts = merge_in_levels(parts, add_up, tasks or max(task_count(rows.sparkSession), len(rows.inputFiles())))
+    summed, result = parts.toArrow(), np.zeros((_BLOCKS, width), np.int64)
+    for block, part in zip(summed["key"].to_pylist(), summed["part"]):
+        result[block] += unpack(part.as_buffer())
     return result.ravel()[:size]

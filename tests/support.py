@@ -5,6 +5,7 @@ import os
 import shutil
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -13,11 +14,14 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom.kernels.ensembles import Ensemble
 from demandloom.models import pooled
+from demandloom.models.problems import Inputs, Problem
+from demandloom.sources.commits import CommitLog
 from demandloom.sources.schemas import Table
 
 ARROW_TYPES = {
@@ -72,6 +76,26 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stopped_before_commit(after: int = 0) -> Iterator[None]:
+    """Let a block make so many commits, and expect it to be stopped just before the next."""
+    commit, numbers = CommitLog.commit, count()
+
+    def commit_or_stop(log: CommitLog, change: Callable[[dict], dict]) -> dict:
+        if next(numbers) >= after:
+            raise InterruptedError
+        return commit(log, change)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(CommitLog, "commit", commit_or_stop)
+        yield
+
+
+def data_files(folder: Path, marked: str = "") -> set[Path]:
+    """The Parquet files below a folder whose path holds a mark."""
+    return {path for path in folder.rglob("*.parquet") if marked in str(path)}
+
+
 def final_plan(df: DataFrame) -> str:
     """Run a query and return the physical plan that it ended up with."""
     df.collect()
@@ -122,7 +146,7 @@ def held_out_errors(
     """Each trial's mean squared error on the rows of a fold, when the learner is handed the other rows alone."""
     inputs = inputs.astype(np.float32)
     train = pa.Table.from_pandas(keys.assign(features=list(inputs), label=labels).drop(fold), preserve_index=False)
-    problem = pooled.Problem(F.lit(True), F.lit(False), pooled.Inputs(range(inputs.shape[1])), trials)
+    problem = Problem(F.lit(True), F.lit(False), Inputs(range(inputs.shape[1])), trials)
     (models,) = pooled.fit(spark.createDataFrame(train), list(keys), [problem])
     return [np.square(walk_trees(model, inputs[fold]) - labels[fold]).mean() for model in models.values()]
 

@@ -12,9 +12,12 @@ from hypothesis import strategies as st
 
 from demandloom.kernels import arima, holt_winters, shapley
 from demandloom.kernels.boosting import MISSING, Boosting, bin_inputs, fit_predict
-from demandloom.kernels.ensembles import Ensemble, Tree, unbinned
+from demandloom.kernels.ensembles import Ensemble, Forest, Tree, unbinned
+from demandloom.kernels.forest import Sample, grow_fully
 from demandloom.kernels.growing import Rows, fit_rows
+from demandloom.kernels.histograms import BundledCounter
 from demandloom.kernels.lstm import Network, Recurrent
+from demandloom.kernels.sampling import bootstrap
 from demandloom.kernels.smoothing import smooth_lanes
 
 WEEK = np.array([30.0, 10, 0, -5, 5, -25, -15])
@@ -192,3 +195,40 @@ def test_a_pickled_model_keeps_every_node(split_cnts):
         tree = Tree(numbers, numbers[::-1], dice.normal(size=count).astype(np.float32))
         model.add(tree, dice.normal(size=tree.size), dice.integers(1, 9, tree.size))
     assert list(pickle.loads(pickle.dumps(model)).nodes()) == list(model.nodes())
+
+
+def test_bundled_inputs_give_the_histograms_of_single_ones():
+    dice = np.random.default_rng(3)
+    codes = np.clip(dice.integers(0, 16, (4000, 1)) + dice.integers(-1, 2, (4000, 9)), 0, 15).astype(np.uint8)
+    weights, counter = 1 + 1j * dice.integers(-(10**9), 10**9, len(codes)), BundledCounter(codes, 16)
+    assert 1 < counter.bundled.codes.shape[1] < 9
+    for members in (np.arange(0), np.arange(0, 4000, 400), np.arange(4000)):
+        sums = np.zeros((9, 16), complex)
+        counter.add(sums.ravel(), members, weights)
+        expected = [[weights[members][column == code].sum() for code in range(16)] for column in codes[members].T]
+        np.testing.assert_array_equal(sums, expected)
+
+
+def test_a_forest_tree_takes_the_best_split_at_every_node_until_none_is_left():
+    (inputs, labels), forest = planted_table(300), Forest(tree_cnt=1, min_leaf_rows=3, bins=8)
+    rows = Rows(bin_inputs(inputs, 300, forest.bins).codes.T.copy(), labels, np.arange(300))
+    tree, values, row_cnts = grow_fully(Sample(rows, forest, 0, 0.0, 2.0**-36), forest).fitted(2.0**-36, 2.0**-40)
+
+    def gain(members, feature, cut):
+        low, high = (labels[members][side(rows.codes[members, feature], cut)] for side in (np.less_equal, np.greater))
+        if min(len(low), len(high)) < forest.min_leaf_rows:
+            return 0
+        return (low.mean() - high.mean()) ** 2 * len(low) * len(high) / len(members)
+
+    def best_gain(members):
+        return max(gain(members, feature, cut) for feature in range(5) for cut in range(forest.bins))
+
+    leaves = {0: np.arange(300).repeat(bootstrap(rows.hashes, forest.seed, 0))}
+    for left, parent, feature, cut in tree.splits():
+        members = leaves.pop(parent)
+        assert gain(members, feature, cut) == pytest.approx(best_gain(members))
+        above = rows.codes[members, feature] > cut
+        leaves[left], leaves[left + 1] = members[~above], members[above]
+    for leaf, members in leaves.items():
+        assert best_gain(members) == 0 and set(tree.leaves(rows.codes[members].T)) == {leaf}
+        assert (row_cnts[leaf], values[leaf]) == pytest.approx((len(members), labels[members].mean()))

@@ -1,6 +1,7 @@
 """The pooled learner itself, on a table with a planted pattern."""
 
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -8,9 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandloom.kernels.boosting import Boosting, bin_inputs, fit_predict
-from demandloom.kernels.ensembles import Forest
-from demandloom.models import pooled
-from demandloom.models.pooled import Inputs, Problem
+from demandloom.kernels.ensembles import Forest, Tree
+from demandloom.models import boosted, forests, pooled, store
+from demandloom.models.problems import Inputs, Problem
+from demandloom.operators import tallies
+from demandloom.runtime import shared_root
+from demandloom.sources.files import list_names
 from tests.support import frame, walk_trees
 from tests.test_kernels import planted_table
 
@@ -117,9 +121,130 @@ def test_summed_shards_give_exactly_the_models_of_one_task_with_all_rows(example
 
     whole = nodes(pooled.SHARD_ROWS)
     assert nodes(700) == whole
-    monkeypatch.setattr(pooled, "GATHERED_BYTES", 0)
+    monkeypatch.setattr(store, "GATHERED_BYTES", 0)
     assert nodes(700) == whole
 
 
 def test_no_problems_give_no_forecasts(examples):
     assert pooled.forecast(examples, ["row"], []).collect() == []
+
+
+def test_spread_and_gathered_fits_give_the_very_same_forecasts(examples, monkeypatch):
+    trials = {1: Boosting(3, max_depth=2), 2: Boosting(1, max_depth=2), 3: Forest(tree_cnt=3)}
+    scaled = replace(problem(trials, 3000), inputs=Inputs([2, 0, 1], [0.5, -3, 0], [2, 0.1, 1]))
+    gathered = pooled.forecast(examples, ["row"], [problem(trials), scaled])
+    monkeypatch.setattr(store, "GATHERED_BYTES", 0)
+    monkeypatch.setattr(forests, "_SHUFFLED_TREES", 4)
+    spread = pooled.forecast(examples, ["row"], [problem(trials), scaled], shard_rows=3500)
+    gathered, spread = (frame(rows, "problem_no", "trial_no", "row") for rows in (gathered, spread))
+    assert len(spread) == 3 * (2000 + 9000) and spread.equals(gathered)
+
+    monkeypatch.undo()
+    (models,) = pooled.fit(examples, ["row"], [problem(trials)])
+    walked = [walk_trees(model, INPUTS[TRAIN_ROWS:]) for model in models.values()]
+    np.testing.assert_allclose(spread.raw_pred[spread.problem_no == 0], np.concatenate(walked), atol=1e-9)
+
+
+def test_a_spread_fit_walks_each_tree_once_never_shuffles_again_and_leaves_no_forecasts(spark, examples, monkeypatch):
+    walked, leaves, passes = spark.sparkContext.accumulator(0), Tree.leaves, []
+
+    def counted_leaves(tree, columns):
+        walked.add(columns.shape[1])
+        return leaves(tree, columns)
+
+    def noted_tally(rows, *arguments):
+        steps = rows._jdf.queryExecution().executedPlan().executedPlan()
+        inputs = [steps] if steps.children().isEmpty() else [steps, *descendants(steps)]
+        passes.append((walked.value, {step.nodeName() for step in inputs}))
+        return tallies.tally(rows, *arguments)
+
+    def descendants(step):
+        for child in map(step.children().apply, range(step.children().size())):
+            yield from (child, *descendants(child))
+
+    monkeypatch.setattr(Tree, "leaves", counted_leaves)
+    monkeypatch.setattr(boosted, "tally", noted_tally)
+    monkeypatch.setattr(store, "GATHERED_BYTES", 0)
+    before = set(list_names(spark, shared_root(spark)))
+    pooled.fit(examples, ["row"], [problem({1: Boosting(tree_cnt=5, max_depth=2)})])
+    assert [rows for rows, _ in passes] == [TRAIN_ROWS * tree_no for tree_no in range(5) for _ in range(2)]
+    assert not any("Exchange" in name for _, steps in passes for name in steps)
+    assert not [name for name in set(list_names(spark, shared_root(spark))) - before if name.startswith("forecasts-")]
+
+
+def test_a_spread_fit_goes_on_when_the_executors_lose_what_they_hold(spark, examples, monkeypatch):
+    problems, carry = [problem({1: Boosting(tree_cnt=3, max_depth=2)})], boosted._carry
+    (undisturbed,) = pooled.fit(examples, ["row"], problems)
+
+    def lose_and_carry(*arguments):
+        spark.catalog.clearCache()
+        return carry(*arguments)
+
+    monkeypatch.setattr(boosted, "_carry", lose_and_carry)
+    monkeypatch.setattr(store, "GATHERED_BYTES", 0)
+    assert list(pooled.fit(examples, ["row"], problems)[0][1].nodes()) == list(undisturbed[1].nodes())
+
+
+def test_every_view_of_the_store_is_the_table_that_its_problem_would_have_to_itself(examples):
+    scaled = Inputs([3, 2, 0], [0.25, -7.0, 1e3], [3.0, 1e-3, 0.7])
+    problems = [problem({1: Boosting(bins=bins)}, rows) for rows, bins in ((900, 16), (950, 16), (2000, 300))]
+    problems.append(replace(problem({1: Boosting()}, 1500), inputs=scaled))
+    shared = store.build_store(examples.repartition(3), ["row"], problems, shard_rows=250)
+    records = np.frombuffer(b"".join(row.block for row in shared.blocks.collect()), shared.record_type)
+    records = records[records["label"].argsort()[LABELS.argsort().argsort()]]
+    tables = [INPUTS] * 3 + [((INPUTS[:, scaled.positions] - scaled.centres) / scaled.scales).astype(np.float32)]
+    for fit, inputs in zip(shared.fits, tables, strict=True):
+        codes, edges = bin_inputs(inputs, fit.view.row_cnt, fit.settings.bins)
+        assert all(map(np.array_equal, shared.edges[fit.view], edges))
+        np.testing.assert_array_equal(fit.view.bins_of(records), codes.T)
+        np.testing.assert_array_equal(fit.view.training_rows(records).labels, LABELS[: fit.view.row_cnt])
+
+
+def test_thirty_days_are_stored_in_little_more_room_than_one(examples):
+    def stored_bytes(days):
+        shared = store.build_store(examples, ["row"], [problem({1: Boosting()}, 9000 + 50 * day) for day in range(days)])
+        assert shared.blocks.agg(F.sum(F.length("block"))).first()[0] == shared.size
+        return shared.size
+
+    assert stored_bytes(30) < 1.5 * stored_bytes(1)
+
+
+def test_one_forest_is_dealt_to_all_cores_and_has_no_cap_on_its_leaves(spark, examples, monkeypatch):
+    deal, tasks = store.Store.deal, []
+
+    def noted_deal(self, hands, *arguments):
+        tasks.append(len(hands))
+        return deal(self, hands, *arguments)
+
+    monkeypatch.setattr(store.Store, "deal", noted_deal)
+    cores = spark.sparkContext.defaultParallelism
+    (models,) = pooled.fit(examples, ["row"], [problem({1: Forest(tree_cnt=cores)})])
+    assert tasks == [cores] and all(len(tree.parents) > TRAIN_ROWS / 10 for tree in models[1].trees)
+
+
+def test_a_large_node_that_cannot_be_split_forecasts_without_a_hand_off(spark, monkeypatch):
+    row = np.arange(3000)
+    inputs, labels = np.maximum(row - 2000, 0).astype(np.float32)[:, None], np.where(row > 2000, 50.0 + row % 7, 0)
+    table = spark.createDataFrame(pa.table({"row": row, "features": list(inputs), "label": labels}))
+    problems = [Problem(F.lit(True), F.col("row") % 10 == 0, Inputs([0]), {1: Forest(tree_cnt=2)})]
+    gathered = frame(pooled.forecast(table, ["row"], problems), "row")
+    monkeypatch.setattr(store, "GATHERED_BYTES", 0)
+    assert frame(pooled.forecast(table, ["row"], problems, shard_rows=1200), "row").equals(gathered)
+    assert gathered.raw_pred.between(0, 56).all() and gathered.raw_pred[gathered.row < 2000].max() < 1e-9
+
+
+def test_tallies_are_the_same_through_any_number_of_levels(spark, monkeypatch):
+    def add(totals, batch):
+        totals += np.bincount(batch["id"].to_numpy() % 70, minlength=70)
+
+    numbers, expected = spark.range(0, 5000, numPartitions=9), np.bincount(np.arange(5000) % 70)
+    np.testing.assert_array_equal(tallies.tally(numbers, 70, add, tasks=9), expected)
+    monkeypatch.setattr(tallies, "FAN_IN", 3)
+    np.testing.assert_array_equal(tallies.tally(numbers, 70, add, tasks=9), expected)
+
+    def widest_merge(parts):
+        widths = [part.to_pybytes()[0] for part in parts]
+        return bytes([max(len(widths), *widths)])
+
+    parts = spark.range(0, 27, numPartitions=27).select(F.lit(0).cast("long").alias("key"), F.lit(b"\1").alias("part"))
+    assert [tuple(row) for row in tallies.merge_in_levels(parts, widest_merge, 27).collect()] == [(0, b"\3")]
