@@ -1,18 +1,27 @@
 """Cross-validated random search over boosted-tree settings."""
 
+import logging
 import math
 import random
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandloom.functions.numbers import whole_quotient
 from demandloom.kernels.boosting import Boosting
-from demandloom.models import pooled
-from demandloom.models.pooled import Inputs, Problem, Trials
-from demandloom.operators.scoring import r_squared
+from demandloom.models import boosted
+from demandloom.models.ledger import Ledger
+from demandloom.models.problems import Inputs, Problem, Trials
+from demandloom.models.store import build_store
+from demandloom.runtime import new_folder
+
+log = logging.getLogger(__name__)
+
+# The sort order that puts each metric's best score first.
+_BEST_FIRST = {"mse": F.asc, "r2": F.desc}
 
 
 @dataclass(frozen=True)
@@ -25,6 +34,8 @@ class Search:
         folds: The number of cross-validation folds.
         metric: ``mse`` (lower is better) or ``r2`` (higher is better).
         base: The settings that are not searched. Its seed also fixes the draws.
+        ledger: A folder in which the scores of finished fits are kept. Given the same one again, a search that was
+            stopped makes only the fits that are missing. Without one, scores are kept in scratch space.
     """
 
     space: Mapping[str, Sequence[float]]
@@ -32,6 +43,11 @@ class Search:
     folds: int
     metric: str
     base: Boosting = Boosting()
+    ledger: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.metric not in _BEST_FIRST:
+            raise ValueError(f"metric must be 'mse' or 'r2', not {self.metric!r}")
 
     def trials(self) -> Trials:
         """The drawn settings, numbered from 1; all combinations if there are no more than ``draws``."""
@@ -40,42 +56,44 @@ class Search:
         cells = random.Random(self.base.seed).sample(range(size), min(self.draws, size))
         return {number: self._settings(np.unravel_index(cell, shape)) for number, cell in enumerate(cells, start=1)}
 
+    def problems(self, fold_no: Column, inputs: Sequence[Inputs]) -> list[Problem]:
+        """All trials on each held-out fold, with that fold's ``inputs``. Rows without a ``fold_no`` take no part."""
+        trials = self.trials()
+        return [Problem(fold_no != fold, fold_no == fold, inputs[fold], trials) for fold in range(self.folds)]
+
     def _settings(self, choices: Sequence[int]) -> Boosting:
         chosen = {name: values[choice] for (name, values), choice in zip(self.space.items(), choices)}
         return replace(self.base, **chosen)
 
 
-def cross_validate(examples: DataFrame, keys: Sequence[str], inputs: Sequence[Inputs], search: Search) -> DataFrame:
-    """Score every trial on every ``fold_no`` of the examples, with the ``inputs`` given for that held-out fold.
+def cross_validate(examples: DataFrame, keys: Sequence[str], problems: Sequence[Problem], search: Search) -> DataFrame:
+    """Score the :meth:`Search.problems` of one search, or those of several one after the other, on one binned store.
 
-    Returns one row per ``trial_no``, with the searched settings, the score of each fold, their mean and ``is_best``.
-    Ties go to the lower number.
+    Returns one row per ``search_no``, from 0, and ``trial_no``, with the searched settings, the score of each fold,
+    their mean and ``is_best``. Ties go to the lower number. Scores reach the ledger wave by wave.
     """
-    trials, fold_no = search.trials(), F.col("fold_no")
-    problems = [Problem(fold_no != fold, fold_no == fold, inputs[fold], trials) for fold in range(search.folds)]
-    errors = pooled.forecast(examples, keys, problems).withColumn("gap", F.col("raw_pred") - F.col("label"))
-    score, best_first = _metric(search.metric)
-    folds = errors.groupBy("fold_no", "trial_no").agg(score.alias("score"))
-
-    fold_scores, mean_score = f"fold_{search.metric}", f"mean_{search.metric}"
-    in_order = F.sort_array(F.collect_list(F.struct("fold_no", "score")))["score"]
-    scores = folds.groupBy("trial_no").agg(in_order.alias(fold_scores))
+    spark, store = examples.sparkSession, build_store(examples, keys, problems)
+    ledger = Ledger(spark, search.ledger or new_folder(spark, "ledger"), store.digests())
+    missing = ledger.missing(store.fits)
+    finished = len(store.fits) - len(missing)
+    for wave in boosted.waves(store, missing):
+        log.info("%d of %d fits are in the ledger; making %d more", finished, len(store.fits), len(wave))
+        ledger.record(wave, boosted.forecasts(store, wave))
+        finished += len(wave)
+    return _ranked(ledger.scores(store.fits), search)
+
+
+def _ranked(folds: DataFrame, search: Search) -> DataFrame:
+    trials, fold_scores, mean_score = search.trials(), f"fold_{search.metric}", f"mean_{search.metric}"
+    search_no = whole_quotient(F.col("problem_no"), F.lit(search.folds)).cast("int").alias("search_no")
+    in_order = F.sort_array(F.collect_list(F.struct("problem_no", search.metric)))[search.metric]
+    scores = folds.groupBy(search_no, F.col("trial_no").cast("int").alias("trial_no")).agg(in_order.alias(fold_scores))
     summed = F.aggregate(fold_scores, F.lit(0.0), lambda so_far, score: so_far + score)
     scores = scores.withColumn(mean_score, summed / F.size(fold_scores))
-    place = F.row_number().over(Window.orderBy(best_first(mean_score), "trial_no"))
+    ranking = Window.partitionBy("search_no").orderBy(_BEST_FIRST[search.metric](mean_score), "trial_no")
+    place = F.row_number().over(ranking)
     drawn = (
         F.element_at(F.lit([getattr(settings, name) for settings in trials.values()]), F.col("trial_no")).alias(name)
         for name in search.space
     )
-    return scores.select("trial_no", *drawn, fold_scores, mean_score, (place == 1).alias("is_best"))
-
-
-def _metric(name: str) -> tuple[Column, Callable[[str], Column]]:
-    """The aggregate that scores a fold, and the sort order that puts the best score first."""
-    mse = F.avg(F.col("gap") * F.col("gap"))
-    if name == "mse":
-        return mse, F.asc
-    if name == "r2":
-        # A fold whose labels are all equal has no variance to explain: it scores 1 if hit exactly, else 0.
-        return F.coalesce(r_squared("label"), (mse == 0).cast("double")), F.desc
-    raise ValueError(f"metric must be 'mse' or 'r2', not {name!r}")
+    return scores.select("search_no", "trial_no", *drawn, fold_scores, mean_score, (place == 1).alias("is_best"))

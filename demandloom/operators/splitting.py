@@ -46,13 +46,15 @@ def assign_folds(panel: DataFrame, series: Sequence[str], time: str, folds: int,
     starts = as_lookup(with_offsets(panel.groupBy(*keys).count(), series, F.col("count"), by).drop("count"))
     row_no = F.col("offset") + F.row_number().over(Window.partitionBy(*keys).orderBy(time))
     numbered = panel.join(starts, keys).withColumn("row_no", row_no)
+    fold_no = fold_of(F.col("row_no") - 1, F.col("extent"), folds)
+    return numbered.select(*panel.columns, "row_no", fold_no.alias("fold_no"))
 
-    size, larger_folds = whole_quotient(F.col("extent"), F.lit(folds)), F.col("extent") % folds
-    index = F.col("row_no") - 1
-    fold_no = F.when(index < larger_folds * (size + 1), whole_quotient(index, size + 1)).otherwise(
-        whole_quotient(index - larger_folds, size)
-    )
-    return numbered.select(*panel.columns, "row_no", fold_no.cast("int").alias("fold_no"))
+
+def fold_of(index: Column, row_cnt: Column, folds: int) -> Column:
+    """The fold of the row at ``index``, from 0, when ``row_cnt`` rows are cut into runs, the larger ones first."""
+    size, larger_folds = whole_quotient(row_cnt, F.lit(folds)), row_cnt % folds
+    in_larger = F.when(index < larger_folds * (size + 1), whole_quotient(index, size + 1))
+    return in_larger.otherwise(whole_quotient(index - larger_folds, size)).cast("int")
 
 
 def beyond_share(series: WindowSpec, share: float) -> Column:
