@@ -105,11 +105,12 @@ def as_lookup(df: DataFrame) -> DataFrame:
     """Materialize a table that wide rows will be joined to, and broadcast it if it measures small enough.
 
     Left alone, Spark would learn the size only after it had shuffled the wide rows. A larger table is joined
-    by a shuffle, in which adaptive execution splits hot keys. Columns may be scalars, texts or arrays of numbers.
+    by a shuffle, in which adaptive execution splits hot keys. Columns may be scalars, texts, or arrays of numbers or
+    of structs of numbers.
     """
     stored = materialize(df)
     texts = [F.octet_length(name) for name, kind in df.dtypes if kind == "string"]
-    numbers = [8 * F.array_size(name) for name, kind in df.dtypes if kind.startswith("array")]
+    numbers = [8 * (1 + kind.count(":")) * F.array_size(name) for name, kind in df.dtypes if kind.startswith("array")]
     row_bytes = sum((F.coalesce(extra, F.lit(0)) for extra in texts + numbers), F.lit(8 * len(df.columns)))
     size = stored.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
@@ -121,6 +122,11 @@ def fits_broadcast(df: DataFrame) -> bool:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
+def scan_bytes(spark: SparkSession) -> int:
+    """The most bytes of input that the session gives to one task."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def task_count(spark: SparkSession, tasks_per_core: int = 1) -> int:
     """How many tasks keep the whole cluster busy."""
     tasks = spark.sparkContext.defaultParallelism * tasks_per_core

@@ -2,21 +2,24 @@
 
 import logging
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom.runtime import output_folder, run_concurrently
+from demandloom.sources.catalog import Catalog
 from demandloom.sources.files import exists
 from demandloom.sources.schemas import Table
+from demandloom.sources.split_csv import read_split_csv
 
 log = logging.getLogger(__name__)
 
-# A folder of tables, the path of a single table, or DataFrames by table name.
+# A folder of tables, the path of a single table, or DataFrames by table name, such as a Catalog.
 Source = str | Mapping[str, DataFrame]
 
 SUFFIXES = (".parquet", ".csv", ".csv.gz")
-# Set to true if no quoted field holds a line break. Then several tasks can share one large CSV file.
+# Set to true if no quoted field holds a line break. That saves the pass that looks for the ends of records.
 SPLIT_CSV_SETTING = "spark.demandloom.csv.splitAtLineEnds"
 # How CSV exports write a missing number, date or flag.
 MISSING_MARKS = ("", "NA", "NaN")
@@ -27,17 +30,31 @@ def read_table(spark: SparkSession, source: Source, table: Table, **csv_options:
 
     ``source`` is the table's own ``.parquet`` or ``.csv`` path, or a folder that holds it under its name.
     Tables that live elsewhere, such as in a catalog or a database, are passed as DataFrames by name.
-    Quoted CSV fields may span lines, so each file goes to one task unless ``SPLIT_CSV_SETTING`` rules that out.
+    Many tasks share a CSV file, even if its quoted fields span lines. Only a compressed one, or one that is read with
+    ``csv_options`` of Spark's own reader, goes to a single task.
     """
     if isinstance(source, Mapping):
         return source[table.name].select(*(F.col(name).cast(kind).alias(name) for name, kind in table.columns.items()))
-    path = _find(spark, str(source).rstrip("/"), table)
+    path = find_table(spark, str(source), table)
     if path.endswith(".parquet"):
         return spark.read.schema(table.schema).parquet(path)
-    reader = spark.read.options(**{**_csv_options(spark), **csv_options})
-    if table.by_position:
-        return reader.schema(table.schema).csv(path)
-    return _typed_by_header(reader.csv(path, enforceSchema=False), table)
+    options = _csv_options(spark)
+    reader = spark.read.options(**(options | csv_options))
+    text = reader.schema(table.schema).csv(path) if table.by_position else reader.csv(path, enforceSchema=False)
+    if options["multiLine"] and not csv_options:
+        split = read_split_csv(spark, path, text.columns, check_header=not table.by_position)
+        text = text if split is None else split
+    return _typed_by_header(text, table)
+
+
+def within(source: Source, first: date | None = None, last: date | None = None) -> Source:
+    """A source for a job that needs only these days. It may still hold other rows, but a catalog skips other months."""
+    return source.months(first, last) if isinstance(source, Catalog) else source
+
+
+def are_bucketed_alike(source: Source, *tables: Table) -> bool:
+    """Whether a source keeps the rows of these tables that share a join key in the same bucket."""
+    return isinstance(source, Catalog) and source.are_bucketed_alike(*(table.name for table in tables))
 
 
 def _csv_options(spark: SparkSession) -> dict[str, str | bool]:
@@ -46,8 +63,9 @@ def _csv_options(spark: SparkSession) -> dict[str, str | bool]:
     return {"header": True, "escape": '"', "multiLine": not splittable}
 
 
-def _find(spark: SparkSession, source: str, table: Table) -> str:
-    if source.endswith(SUFFIXES):
+def find_table(spark: SparkSession, source: str, table: Table) -> str:
+    """The path of a table, given that path or the folder in which the table lies."""
+    if (source := source.rstrip("/")).endswith(SUFFIXES):
         return source
     for name in (table.name, *table.other_names):
         for suffix in SUFFIXES:
@@ -64,7 +82,7 @@ def _typed_by_header(text: DataFrame, table: Table) -> DataFrame:
 
     def typed(name: str, kind: str):
         value = text[fields[name]]
-        return value if kind == "string" else F.when(~value.isin(*MISSING_MARKS), value).cast(kind)
+        return value if kind == "string" else F.when(~value.cast("string").isin(*MISSING_MARKS), value).cast(kind)
 
     return text.select(*(typed(name, kind).alias(name) for name, kind in table.columns.items()))
 

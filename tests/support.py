@@ -3,7 +3,7 @@
 import math
 import os
 import shutil
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyarrow import csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +50,14 @@ def write_table(folder: Path, table: Table, values: Sequence[tuple], name: str |
     pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name or table.name}.parquet")
 
 
+def export_csv(source: str, folder: Path, tables: Iterable[Table]) -> str:
+    """Write tables as one headed CSV file each, with all texts in quotes."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for table in tables:
+        csv.write_csv(pq.read_table(f"{source}/{table.name}.parquet"), folder / f"{table.name}.csv")
+    return str(folder)
+
+
 def altered_copy(source: str, folder: Path, table: Table, change: Callable[[pd.DataFrame], pd.DataFrame]) -> str:
     """A copy of a folder of tables in which one table has been changed, and its rows shuffled."""
     shutil.copytree(source, folder, copy_function=shutil.copyfile)

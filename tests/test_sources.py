@@ -39,12 +39,12 @@ def test_a_note_that_looks_like_an_order_is_not_read_as_one(spark, tmp_path):
     assert rows(demand_lines_clean(spark, f"{tmp_path}/lines.csv").select("category", "qty")) == [("C\n1", 7)]
 
 
-def test_a_csv_file_is_split_between_tasks_only_on_request(spark, tmp_path):
+def test_a_csv_file_is_split_between_tasks_with_or_without_a_promise_about_its_lines(spark, tmp_path):
     (tmp_path / "lines.csv").write_text("a,b,c,d,e\n" + "P1,W,C,2016/1/2,7\n" * 500)
     for splittable in (False, True):
         with settings(spark, {SPLIT_CSV_SETTING: str(splittable), "spark.sql.files.maxPartitionBytes": "2k"}):
             lines = demand_lines_clean(spark, f"{tmp_path}/lines.csv").select(F.spark_partition_id()).collect()
-        assert len(lines) == 500 and (len(set(lines)) > 1) == splittable
+        assert len(lines) == 500 and len(set(lines)) > 1
 
 
 @pytest.mark.parametrize("line_end", ["\r\n", "\r"])
