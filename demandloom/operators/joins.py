@@ -44,12 +44,15 @@ def look_up(fact: DataFrame, side: DataFrame, key: str, how: str = "left") -> Da
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
-def enrich(fact: DataFrame, side: DataFrame, on: Sequence[str], side_name: str, salted: bool = False) -> DataFrame:
+def enrich(
+    fact: DataFrame, side: DataFrame, on: Sequence[str], side_name: str, salted: bool = False, bucketed: bool = False
+) -> DataFrame:
     """Left-join a side table, and fail the job if that would change the number of fact rows.
 
     Exact repeats in the side table count once. Two different side rows for a key that a fact row uses are
     an error. The check is part of the join, so it costs no pass of its own and cannot be skipped.
-    A small dimension with a single key may be ``salted``, as in :func:`look_up`.
+    A small dimension with a single key may be ``salted``, as in :func:`look_up`. If both tables are ``bucketed`` by
+    the key, they are joined bucket by bucket and neither is shuffled.
     """
     attributes = [name for name in side.columns if name not in on]
     row = F.struct(*attributes)
@@ -60,7 +63,10 @@ def enrich(fact: DataFrame, side: DataFrame, on: Sequence[str], side_name: str,
         F.concat_ws(", ", *(F.col(name).cast("string") for name in on)),
     )
     unambiguous = F.assert_true(~F.col("_ambiguous").eqNullSafe(True), complaint).isNull()
-    joined = look_up(fact, lookup, *on) if salted else attach(fact, lookup, on)
+    if bucketed:
+        joined = fact.join(lookup, list(on), "left")
+    else:
+        joined = look_up(fact, lookup, *on) if salted else attach(fact, lookup, on)
     return joined.where(unambiguous).select(*fact.columns, *attributes)
 
 

@@ -12,7 +12,7 @@ from demandloom.operators.panels import to_panel
 from demandloom.plans.daily.config import DAY, DEFAULTS, DEMAND, WAREHOUSE, DailyConfig
 from demandloom.runtime import output_folder
 from demandloom.sources.schemas import DEMAND_LINES
-from demandloom.sources.tables import Source, read_table
+from demandloom.sources.tables import Source, read_table, within
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +47,7 @@ def rejected_lines(raw: DataFrame, config: DailyConfig = DEFAULTS) -> DataFrame:
 
 def demand_lines_clean(spark: SparkSession, source: Source, config: DailyConfig = DEFAULTS) -> DataFrame:
     """The order lines that have a numeric quantity and a date in range, with proper types."""
-    return clean_lines(read_table(spark, source, DEMAND_LINES), config)
+    return clean_lines(read_table(spark, within(source, config.first_day, config.last_day), DEMAND_LINES), config)
 
 
 def demand_line_rejects(

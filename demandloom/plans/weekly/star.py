@@ -11,7 +11,7 @@ from demandloom.operators.cleaning import column_means, fill_missing
 from demandloom.operators.joins import audit_join, enrich
 from demandloom.plans.weekly.config import KEY, SALES, STORE, WEEK
 from demandloom.sources.schemas import DEPT_SALES, MARKDOWNS, STORE_WEEKS, STORES, Table
-from demandloom.sources.tables import Source, read_table
+from demandloom.sources.tables import Source, are_bucketed_alike, read_table
 
 # The columns that each side table is matched on.
 JOIN_KEYS = {STORE_WEEKS.name: (STORE, WEEK, "isholiday"), STORES.name: (STORE,)}
@@ -24,8 +24,8 @@ def valid_sales(spark: SparkSession, source: Source) -> DataFrame:
 
 def with_side_table(sales: DataFrame, source: Source, table: Table) -> DataFrame:
     """Add a side table's columns, null where nothing matches. The job fails if sales rows would multiply."""
-    side = read_table(sales.sparkSession, source, table)
-    return enrich(sales, side, JOIN_KEYS[table.name], table.name, salted=table is STORES)
+    side, bucketed = read_table(sales.sparkSession, source, table), are_bucketed_alike(source, DEPT_SALES, table)
+    return enrich(sales, side, JOIN_KEYS[table.name], table.name, salted=table is STORES, bucketed=bucketed)
 
 
 def with_holiday_flag(sales: DataFrame) -> DataFrame:
