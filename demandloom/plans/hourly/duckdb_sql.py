@@ -316,3 +316,30 @@ SELECT center_dlvy, method, count(*) AS hour_cnt, count(*) FILTER (ord_cnt = 0)
     median(1 - abs(gap) / nullif(ord_cnt, 0)) AS median_accuracy, {r_squared("ord_cnt")} AS r2
 FROM errors GROUP BY center_dlvy, method
 """
+
+# Reads one more view, ``forecasts``: the rows of the saved runs that are monitored.
+RUN_SCORES = f"""
+WITH actuals AS (
+    FROM (SELECT {_KEY}, ord_cnt::DOUBLE AS ord_cnt, ord_sales, ord_cnt_purehit FROM ({CAMPAIGN_FREE_ORDERS}))
+    UNPIVOT (actual FOR measure IN (ord_cnt, ord_sales, ord_cnt_purehit))
+), saved AS (
+    FROM (
+        SELECT {_KEY}, pred_date, pred_hour,
+            pred_cnt AS ord_cnt, pred_sales AS ord_sales, pred_cnt_purehit AS ord_cnt_purehit
+        FROM forecasts
+        WHERE biz_ymd = pred_date AND biz_hour >= pred_hour
+            AND (dlvy_stop IS DISTINCT FROM 1 OR center_dlvy <> 'FC3_NON_BASIC')
+    ) UNPIVOT (forecast FOR measure IN (ord_cnt, ord_sales, ord_cnt_purehit))
+), matched AS (
+    SELECT *, forecast - actual AS gap, (
+        SELECT avg(past.actual) FROM actuals AS past
+        WHERE (past.center_dlvy, past.measure) = (saved.center_dlvy, saved.measure) AND past.biz_ymd < saved.pred_date
+    ) AS baseline
+    FROM saved JOIN actuals USING ({_KEY}, measure)
+)
+SELECT pred_date, pred_hour, center_dlvy, measure, count(*) AS hour_cnt, sum(actual) AS actual_total,
+    sum(forecast)::BIGINT AS pred_total, sum(abs(gap)) AS abs_gap, sum(abs(baseline - actual)) AS baseline_gap,
+    median(if(actual > 0, 1 - abs(gap) / actual, NULL)) AS median_accuracy, {r_squared("actual")} AS r2
+FROM matched
+GROUP BY pred_date, pred_hour, center_dlvy, measure
+"""
