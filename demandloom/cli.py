@@ -17,13 +17,18 @@ from demandloom.plans.daily.config import DailyConfig
 from demandloom.plans.daily.profile import line_profile_report
 from demandloom.plans.hourly.config import HourlyConfig, Site
 from demandloom.plans.hourly.forecast import hourly_forecast_run
-from demandloom.plans.weekly import future, holdout, scores
+from demandloom.plans.hourly.monitor import monitor_forecasts
+from demandloom.plans.hourly.upkeep import maintain_forecasts
+from demandloom.plans.ingest.load import ingest_sources
+from demandloom.plans.weekly import future, holdout, saved_model, scores
 from demandloom.plans.weekly.config import WeeklyConfig
 from demandloom.plans.weekly.profile import weekly_profile_report
 from demandloom.runtime import materialize
 from demandloom.session import build_session
 from demandloom.sources import schemas
+from demandloom.sources.catalog import Catalog
 from demandloom.sources.files import list_names
+from demandloom.sources.run_table import RunTable
 from demandloom.sources.tables import read_arrivals, read_table, write_tables
 from demandloom.streaming import orders
 from demandloom.streaming.lines import demand_panel
@@ -37,16 +42,37 @@ VIEWS = ("daily-panel", "hourly-totals", "goal-progress", "hourly-baselines")
 def _configured(config: Config, options: Namespace) -> Config:
     """The configuration with every field replaced that an option of the same name was given for."""
     given = {field.name: getattr(options, field.name) for field in fields(config) if field.name in options}
-    if "draws" in options:
-        given["search"] = replace(config.search, draws=options.draws)
+    if hasattr(config, "search"):
+        given["search"] = _configured(config.search, options)
     return replace(config, **given)
 
 
+def _ingest(spark: SparkSession, options: Namespace) -> None:
+    """Load the four CSV sources into stored tables, and report their monthly control totals."""
+    totals = ingest_sources(spark, options.input, Catalog(spark, options.tables), options.buckets)
+    write_tables(spark, {"control_totals": totals}, options.output)
+
+
 def _hourly(spark: SparkSession, options: Namespace) -> None:
     """Forecast the run day hour by hour and save the run in the forecast table."""
     hourly_forecast_run(spark, options.input, _configured(HourlyConfig(), options), options.output)
 
 
+def _hourly_monitor(spark: SparkSession, options: Namespace) -> None:
+    """Score saved hourly runs against the orders that came in after them."""
+    table, config = RunTable(spark, options.forecasts), _configured(HourlyConfig(), options)
+    run_scores = monitor_forecasts(table, options.input, options.first, options.last, config)
+    write_tables(spark, {"scores": run_scores}, options.output)
+
+
+def _hourly_upkeep(spark: SparkSession, options: Namespace) -> None:
+    """Expire and compact the runs of the forecast table that is the input, and list the folders that it no longer uses."""
+    table = RunTable(spark, options.input)
+    runs = maintain_forecasts(table, options.today, options.keep_days)
+    unused = spark.createDataFrame([(folder,) for folder in table.unused_folders()], "folder string")
+    write_tables(spark, {"runs": runs, "unused_folders": unused}, options.output)
+
+
 def _daily(spark: SparkSession, options: Namespace) -> None:
     """Backtest next-day demand per warehouse."""
     BACKTESTS[options.model](spark, options.input, _configured(DailyConfig(), options), options.output)
@@ -90,6 +116,18 @@ def _weekly(spark: SparkSession, options: Namespace) -> None:
     write_tables(spark, {analysis.__name__: analysis(forecasts) for analysis in analyses}, options.output)
 
 
+def _weekly_train(spark: SparkSession, options: Namespace) -> None:
+    """Fit the weekly preparation and model to the sales before the cutoff, and save them as the output's next version."""
+    config = _configured(WeeklyConfig(), options)
+    saved_model.train_weekly_model(spark, options.input, options.output, config, options.model == "tuned")
+
+
+def _weekly_score(spark: SparkSession, options: Namespace) -> None:
+    """Forecast and explain weeks with a saved model."""
+    scored = saved_model.score_with_saved_model(spark, options.input, options.saved_model, options.first, options.last)
+    write_tables(spark, {"forecasts": scored}, options.output)
+
+
 def _weekly_plan(spark: SparkSession, options: Namespace) -> None:
     """Forecast every store and department over the weeks after the last sales."""
     future.weekly_future_forecast_run(spark, options.input, _configured(WeeklyConfig(), options), options.output)
@@ -149,6 +187,14 @@ def build_parser() -> ArgumentParser:
         job.set_defaults(run=run)
         return job
 
+    def add_period(job: ArgumentParser, of: str) -> None:
+        for end in ("first", "last"):
+            job.add_argument(f"--{end}", required=True, type=date.fromisoformat, help=f"the {end} {of}")
+
+    ingest = add_job("ingest", _ingest)
+    ingest.add_argument("--tables", required=True, help="folder in which the tables are stored")
+    ingest.add_argument("--buckets", type=int, default=None, help="buckets of sales and store weeks; by size if not given")
+
     hourly = add_job("hourly", _hourly, "--start")
     hourly.add_argument("--run-at", type=datetime.fromisoformat, metavar="YYYY-MM-DDTHH")
     hourly.add_argument("--lookback-days", type=int, help="earlier days to forecast again")
@@ -158,7 +204,14 @@ def build_parser() -> ArgumentParser:
     for depth in ("--lag-days", "--change-days", "--push-days"):
         hourly.add_argument(depth, type=int, help="how far back these inputs reach")
     hourly.add_argument("--cumulative-push-lags", action="store_true", help="add lags of day-to-date pushes")
-    hourly.add_argument("--site", type=_read_site, metavar="FILE", help="TOML file with the site's codes and keywords")
+    monitor = add_job("hourly-monitor", _hourly_monitor, "--start")
+    monitor.add_argument("--forecasts", required=True, help="the forecast table")
+    add_period(monitor, "run date to score")
+    for job in (hourly, monitor):
+        job.add_argument("--site", type=_read_site, metavar="FILE", help="TOML file with the site's codes and keywords")
+    upkeep = add_job("hourly-upkeep", _hourly_upkeep)
+    upkeep.add_argument("--today", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
+    upkeep.add_argument("--keep-days", required=True, type=int, help="how many days of runs stay, today included")
 
     line_range = "--first-day", "--last-day"
     daily = add_job("daily", _daily, *line_range, "--cutoff", "--backtest-end")
@@ -171,14 +224,21 @@ def build_parser() -> ArgumentParser:
     weekly = add_job("weekly", _weekly, "--cutoff")
     plan = add_job("weekly-plan", _weekly_plan, "--last-week")
     plan.add_argument("--horizon-weeks", type=int, help="how many weeks to plan")
+    train, score = add_job("weekly-train", _weekly_train, "--cutoff"), add_job("weekly-score", _weekly_score)
+    score.add_argument("--saved-model", required=True, help="the output folder of weekly-train")
+    add_period(score, "week to forecast")
     add_job("weekly-profile", _weekly_profile)
-    for job in (daily, weekly, plan):
+    for job in (daily, weekly, plan, train):
         job.add_argument("--lag-weeks", type=int, help="how many weeks of lags the model reads")
-    for job, models in ((daily, BACKTESTS), (weekly, holdout.MODELS)):
+    for job, models in ((daily, BACKTESTS), (weekly, holdout.MODELS), (train, ("base", "tuned"))):
         job.add_argument("--model", choices=list(models), default="base")
         job.add_argument("--draws", type=int, help="settings that the tuned model tries")
+        job.add_argument("--ledger", help="folder of finished fits, from which a stopped search goes on")
 
     add_job("explain", _explain, *line_range, "--cutoff").add_argument("job", choices=("daily", "weekly"))
+    for name, job in jobs.choices.items():
+        if not name.startswith(("hourly", "ingest")):
+            job.add_argument("--stored", action="store_true", help="the input is the --tables folder of ingest")
 
     stream = add_job("stream", _stream, *line_range, "--start")
     stream.add_argument("view", choices=VIEWS)
@@ -194,6 +254,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("demandloom").setLevel(logging.INFO)
     spark = build_session()
-    if options.run not in (_hourly, _stream) and list_names(spark, options.output):
+    if options.run not in (_hourly, _stream, _weekly_train) and list_names(spark, options.output):
         raise SystemExit(f"{options.output} is not empty, and reports are never overwritten")
+    if "stored" in options:
+        options.input = Catalog(spark, options.input)
     options.run(spark, options)

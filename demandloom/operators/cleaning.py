@@ -19,9 +19,14 @@ def with_parsed(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
+def is_complete(columns: Sequence[str]) -> Column:
+    """Whether a row has all of ``columns``."""
+    return reduce(and_, map(F.isnotnull, columns), F.lit(True))
+
+
 def drop_incomplete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep the rows that have all of ``columns``. Unlike ``dropna``, this filter reaches the scan."""
-    return df.where(reduce(and_, map(F.isnotnull, columns), F.lit(True)))
+    return df.where(is_complete(columns))
 
 
 def with_blank_row(df: DataFrame) -> DataFrame:

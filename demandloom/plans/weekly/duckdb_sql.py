@@ -94,6 +94,39 @@ SELECT feature, r AS pearson_r, r * r * (n - 2) / nullif(1 - r * r, 0) AS f_scor
 FROM (SELECT unnest([{each("'#'", _INPUTS)}]) AS feature) LEFT JOIN related USING (feature)
 """
 
+_ON_PAST_SALES = f"WITH dept_sales AS (FROM main.dept_sales WHERE week_date < {_CUTOFF})"
+
+# The rows that a saved model scores and the inputs that it reads. Its forecasts are beyond SQL.
+SAVED_MODEL_INPUTS = f"""
+WITH past AS ({_ON_PAST_SALES} FROM ({STAR_LOAD})), learned AS ({_ON_PAST_SALES} FROM ({MODEL_MATRIX})),
+kept AS ({_ON_PAST_SALES} FROM ({FEATURE_SELECTION}) WHERE selected), scaling AS (
+    SELECT feature, avg(x) AS mean, if(min(x) < max(x), stddev_pop(x), 1) AS deviation
+    FROM (SELECT {each("#::DOUBLE AS #", _INPUTS)} FROM learned) UNPIVOT (x FOR feature IN ({each("#", _INPUTS)}))
+    GROUP BY feature
+), later AS (
+    SELECT {_KEY}, weekly_sales, {each("#", _OBSERVED)}, store_type
+    FROM (SELECT * REPLACE ({each("coalesce(#, (SELECT avg(#) FROM past)) AS #", _MARKDOWNS)}) FROM ({STAR_LOAD}))
+        JOIN ({HISTORY_FEATURES}) USING ({_KEY}, weekly_sales)
+    WHERE week_date >= {_CUTOFF}
+), encoded AS (
+    SELECT * REPLACE (
+        coalesce(type_code, -1) AS type_code, coalesce(store_enc, (SELECT avg(weekly_sales) FROM learned)) AS store_enc
+    )
+    FROM (FROM later WHERE COLUMNS(*) IS NOT NULL)
+        LEFT JOIN (SELECT DISTINCT store_type, type_code FROM learned JOIN stores USING (store)) USING (store_type)
+        LEFT JOIN (SELECT DISTINCT store, store_enc FROM learned) USING (store)
+), scaled AS (
+    SELECT {_KEY}, list(feature ORDER BY rank_no) AS features, list((x - mean) / deviation ORDER BY rank_no) AS z_values
+    FROM (
+        SELECT {_KEY}, unnest([{each("'#'", _INPUTS)}]) AS feature, unnest([{each("#::DOUBLE", _INPUTS)}]) AS x
+        FROM encoded
+    ) JOIN kept USING (feature) JOIN scaling USING (feature)
+    GROUP BY {_KEY}
+)
+SELECT {_KEY}, weekly_sales, features IS NOT NULL AS scored, features, z_values
+FROM later LEFT JOIN scaled USING ({_KEY})
+"""
+
 CV_FOLDS = f"""
 SELECT {_KEY}, row_number() OVER (ORDER BY {_KEY}) AS row_no, (ntile(5) OVER (ORDER BY {_KEY}) - 1)::INT AS fold_no
 FROM ({MODEL_MATRIX}) WHERE NOT is_holdout
