@@ -97,3 +97,17 @@ def terms(texts: pa.Array) -> pa.ListArray:
     visible = kinds != _SPACE
     spaces_before = np.searchsorted(np.flatnonzero(~visible), bounds)
     return cut(data[visible], bounds - spaces_before, begins_run[visible][1:])
+
+
+def numbered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The words between ASCII white space, end to end as numbers that equal words share, and each text's bounds."""
+    data, bounds = flat_bytes(texts)
+    visible = _BYTE_KINDS[data] != _SPACE
+    begins_word = np.diff(visible, prepend=False)[visible]
+    words = cut(data[visible], bounds - np.searchsorted(np.flatnonzero(~visible), bounds), begins_word[1:])
+    return numbered(words.values), words.offsets.to_numpy().astype(np.int64)
+
+
+def numbered(values: np.ndarray | pa.Array) -> np.ndarray:
+    """For each value, the number of distinct values that occur before its first occurrence."""
+    return pc.dictionary_encode(values).indices.to_numpy()

@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandloom.functions.numbers import whole_quotient
 from demandloom.llm import recipe
 from demandloom.llm.bpe import BytePairCodec, read_ranks
 from demandloom.llm.embedding_dedup import embedding_groups
+from demandloom.llm.periodic_runs import collapse_runs
+from demandloom.llm.quality_rules import fit_line_labeller, judge_documents, spliced_examples
 from demandloom.llm.secret_scan import BASE_RULES, find_secrets
 from demandloom.llm.simhash import near_duplicate_groups
 from demandloom.llm.tables import DOCUMENTS, EMBEDDINGS, PAGES, read_corpus
@@ -95,6 +98,36 @@ def token_file_round_trip(
     return read_token_files(spark, folder).drop("ids")
 
 
+def quality_verdicts(spark: SparkSession, source: Source) -> DataFrame:
+    """Every document's counts, whether they fail it, and whether it is kept once its lines have been labelled."""
+    docs = read_corpus(spark, source, DOCUMENTS)
+    chain = fit_line_labeller(spliced_examples(docs, recipe.QUALITY.training_labels(spark, source)))
+    return judge_documents(docs, chain).drop("is_content", "content")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Every document's number of periodic runs, its most repetitive one, and digests of its runs and collapsed text.
+
+    Of runs with the same ratio of length to period, the first is reported. ``exponent_milli`` is that ratio in 1000ths.
+    """
+
+    def more_repetitive(best: Column, run: Column) -> Column:
+        return F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+
+    best = F.aggregate("runs", F.get("runs", 0), more_repetitive).alias("best")
+    listed = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run["length"], run.period), F.lit("\n")))
+    return collapse_runs(docs).select("*", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        whole_quotient(1000 * F.col("best.length"), F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def _decisions(spark: SparkSession, source: Source, classifier: recipe.Classifier) -> DataFrame:
     score = classifier.fit_score(spark, source).alias("score")
     scored = read_corpus(spark, source, DOCUMENTS).select("doc_id", classifier.held_out().alias("held_out"), score)

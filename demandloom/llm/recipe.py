@@ -29,11 +29,14 @@ class Classifier:
         """Whether a document's label is kept from training, so that it can measure the classifier."""
         return in_fold(self.held_out_fold, self.folds)
 
+    def training_labels(self, spark: SparkSession, source: Source) -> DataFrame:
+        """``doc_id`` and ``label`` of the labelled documents that are not held out."""
+        labels = read_table(spark, source, LABELS).where(~self.held_out())
+        return labels.select("doc_id", F.col(self.label).alias("label"))
+
     def fit_score(self, spark: SparkSession, source: Source) -> Column:
         """Fit to the documents and labels of ``source``, and return the score of any table's ``text``."""
-        labels = read_table(spark, source, LABELS).where(~self.held_out())
-        docs = read_corpus(spark, source, DOCUMENTS)
-        return self.fit(docs, labels.select("doc_id", F.col(self.label).alias("label"))).score("text")
+        return self.fit(read_corpus(spark, source, DOCUMENTS), self.training_labels(spark, source)).score("text")
 
 
 QUALITY = Classifier("quality", fit_quality, held_out_fold=0, folds=5, threshold=0.3)

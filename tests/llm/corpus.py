@@ -26,7 +26,10 @@ ODD_TEXTS = [
 ]
 
 # Names that operators use for their own columns.
-CLASHING = ("fingerprint", "component_id", "score", "label", "salt", "block", "spans", "doc", "ids", "digest", "place")
+CLASHING = (
+    *("fingerprint", "component_id", "score", "label", "salt", "block", "spans", "doc", "ids", "digest", "place"),
+    *("lines", "kept", "n_words", "is_content", "word", "run", "n", "other", "runs", "text_hash", "period"),
+)
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
