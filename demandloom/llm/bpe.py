@@ -2,15 +2,16 @@
 
 import base64
 import heapq
+import re
 from collections.abc import Iterator, Mapping
-from functools import partial
+from functools import cache, partial
 from itertools import chain
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,17 +79,44 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+@cache
+def spelled_out_patterns() -> tuple[str, str]:
+    """``SPLIT_PATTERN`` with its classes as ranges: a quicker one for texts within the basic plane, and one for all.
+
+    Every regular expression engine has the letters and digits of its own Unicode version, and the ids depend on them.
+    So ``tiktoken`` is asked once which code points its engine counts to each class.
+    """
+    code_points = np.r_[:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
+    single_bytes, members = {bytes([byte]): byte for byte in range(256)}, {}
+    for name in (r"\p{L}", r"\p{N}", r"\s"):
+        matcher = tiktoken.Encoding(name, pat_str=f"{name}{{1,16}}", mergeable_ranks=single_bytes, special_tokens={})
+        members[name] = np.frombuffer(bytes(matcher.encode_ordinary(code_points)).decode().encode("utf-32-le"), "<u4")
+
+    def spelled_out(limit: int) -> str:
+        ranges = {}
+        for name, codes in members.items():
+            runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
+            ranges[name] = "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs if run[0] < limit)
+        pattern = SPLIT_PATTERN.replace(r"[^\s\p{L}\p{N}]", f"[^{''.join(ranges.values())}]")
+        for name, own in (*ranges.items(), (r"\S", "^" + ranges[r"\s"])):
+            pattern = pattern.replace(name, f"[{own}]")
+        return pattern
+
+    return spelled_out(0x10000), spelled_out(0x110000)
+
+
 class BytePairCodec:
     """Column functions that encode and decode with one vocabulary, to the same ids as ``tiktoken``.
 
-    They work row by row and shuffle nothing, so ids, repeated rows and other columns do not matter to them.
+    They work row by row and shuffle nothing, so ids, repeated rows and other columns do not matter to them. A text of
+    any length is encoded whole, in some tens of times its size of memory, or 250 times that of its longest word.
     """
 
     def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks = spark.sparkContext.broadcast(dict(ranks))
-        self._memory = worker_memory(spark)
+        self._memory, self._patterns = worker_memory(spark), spelled_out_patterns()
 
     def encode(self, column: str) -> Column:
         """The ids of a whole text; none for a null or empty one. Special tokens are ordinary text."""
@@ -133,8 +161,9 @@ class BytePairCodec:
         return connection
 
     def _encoded(self, connection: duckdb.DuckDBPyConnection, columns: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+        encode_words = partial(_encode, connection, self._ranks.value, self._patterns)
         for texts in text_slices(columns):
-            yield self._memory.value["words"].encode(texts, partial(_encode, connection, self._ranks.value))
+            yield self._memory.value["words"].encode(texts, encode_words)
 
 
 def merge_table(ranks: Mapping[bytes, int]) -> pa.Table:
@@ -148,9 +177,12 @@ def merge_table(ranks: Mapping[bytes, int]) -> pa.Table:
     return pa.table(list(np.array(merges, np.int32).reshape(-1, 3).T), names=["token", "next_token", "merged"])
 
 
-def _encode(connection: duckdb.DuckDBPyConnection, ranks: Mapping[bytes, int], texts: pa.Array) -> pa.ListArray:
+def _encode(
+    connection: duckdb.DuckDBPyConnection, ranks: Mapping[bytes, int], patterns: tuple[str, str], texts: pa.Array
+) -> pa.ListArray:
     """The ids of short texts. A word that is itself a token is never taken apart."""
-    matches = list(map(regex.compile(SPLIT_PATTERN).findall, texts.to_numpy(zero_copy_only=False)))
+    has_four_byte_codes = bool((flat_bytes(texts)[0] >= 0xF0).any())
+    matches = list(map(re.compile(patterns[has_four_byte_codes]).findall, texts.to_numpy(zero_copy_only=False)))
     words = [word.encode() for word in chain.from_iterable(matches)]
     owners, ids, recursive = [], [], []
     for number, word in enumerate(words):

@@ -1,6 +1,7 @@
 """Tokenizing, byte-pair coding, packing and token files, against the tokenizer libraries."""
 
 import hashlib
+import re
 import struct
 import zlib
 from itertools import accumulate, groupby
@@ -16,7 +17,7 @@ from pyspark.errors import AnalysisException, PythonException
 from tokenizers import Tokenizer, normalizers
 
 from demandloom.llm import queries
-from demandloom.llm.bpe import SPLIT_PATTERN, BytePairCodec, read_ranks
+from demandloom.llm.bpe import SPLIT_PATTERN, BytePairCodec, read_ranks, spelled_out_patterns
 from demandloom.llm.elias_fano import EliasFano
 from demandloom.llm.packing import pack_documents
 from demandloom.llm.storage import open_file
@@ -86,6 +87,7 @@ def test_byte_pair_ids_equal_tiktoken_and_decode_to_the_text(spark, name):
     expected = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     random = np.random.default_rng(0)
     rows = odd_documents() + [(7, "".join(random.choice(TRICKY_PIECES, 30))) for _ in range(300)]
+    rows += [(8, f"{chr(code)}'s a{chr(code)}1") for code in (0x558, 0x323B0, *range(0xE000, 0x110000, 499))]
     codec = BytePairCodec(spark, ranks)
     encoded = documents(spark, rows).withColumn("ids", codec.encode("text"))
     found = encoded.select("text", "ids", codec.decode("ids")).collect()
@@ -95,6 +97,19 @@ def test_byte_pair_ids_equal_tiktoken_and_decode_to_the_text(spark, name):
         assert decoded == (text or "").encode()
 
 
+def test_every_code_point_is_split_from_its_neighbours_as_tiktoken_splits_it():
+    # With these tokens, a neighbour merges with a byte of the code point only if the two lie in one word.
+    pairs = [bytes(pair) for near in b"a1 '" for byte in range(256) for pair in ((near, byte), (byte, near))]
+    ranks = {token: rank for rank, token in enumerate(dict.fromkeys([*(bytes([byte]) for byte in range(256)), *pairs]))}
+    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    at_our_cuts = tiktoken.Encoding("test", pat_str="[^\0]+", mergeable_ranks=ranks, special_tokens={})
+    for pattern, limit in zip(spelled_out_patterns(), (0x10000, 0x110000)):
+        code_points = map(chr, (*range(1, 0xD800), *range(0xE000, limit)))
+        text = "".join(f"a{one}1{one} {one}'s\n" for one in code_points)
+        ours = at_our_cuts.encode_to_numpy("\0".join(re.findall(pattern, text)))
+        assert np.array_equal(ours, library.encode_to_numpy(text))
+
+
 def test_the_leftmost_pair_of_lowest_rank_is_merged_first(spark):
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"bc": 256, b"aa": 257, b"ab": 258, b"xyz": 259}
     docs = documents(spark, enumerate(["aaa", "abc", "aab", "xyz", "xyzx"]))
