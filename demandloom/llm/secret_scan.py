@@ -58,6 +58,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
     A span has the ``kind`` of its rule, and covers the secret, such as an assigned value, in code points with an
     exclusive ``end``. Spans of different kinds may overlap. A null or empty text has none. Every row is scanned on its
     own, whether its id is null or repeated. ``index`` may be a stored :func:`trigram_index` of these documents.
+    A text of any length is scanned whole by one task, at about a megabyte a second. Other columns are not read.
     """
     return _scan(docs.select("doc_id", "text"), rules, index).select("doc.doc_id", "spans")
 

@@ -4,27 +4,19 @@ Every task attempt writes under fresh names and returns a row per file. Spark co
 manifest, so it lists exactly the files of the attempts that counted. Readers go by the manifest alone.
 """
 
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandloom.sources.files import qualified
+from demandloom.sources.files import arrow_location, qualified
 
 _MANIFEST = "manifest.parquet"
 
 
-def _locate(path: str) -> tuple[FileSystem, str]:
-    """Arrow's file system for a Hadoop URI. The two know the same schemes, but for the name of S3."""
-    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
-
-
 def fresh_name(suffix: str) -> str:
     """A file name that no other task attempt will use."""
     return f"{uuid.uuid4().hex}{suffix}"
@@ -33,18 +25,12 @@ def fresh_name(suffix: str) -> str:
 @contextmanager
 def create_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
     """Open a new file for writing, in a folder given by its full URI."""
-    file_system, location = _locate(folder)
+    file_system, location = arrow_location(folder)
     file_system.create_dir(location)
     with file_system.open_output_stream(f"{location}/{name}", compression=None, buffer_size=2**20) as stream:
         yield stream
 
 
-def open_file(path: str) -> pa.NativeFile:
-    """Open a file, given by its full URI, for reading at any offset."""
-    file_system, location = _locate(path)
-    return file_system.open_input_file(location)
-
-
 def commit_manifest(files: DataFrame, folder: str) -> None:
     """Run the job that writes ``files``, which has a ``name`` for each. A folder with a manifest is refused."""
     files.write.parquet(f"{folder}/{_MANIFEST}")

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from demandloom.llm.batches import bounded_runs, bounds_of, document_slices, flat_values, lists_of
 from demandloom.llm.elias_fano import EliasFano
-from demandloom.llm.storage import commit_manifest, create_file, fresh_name, open_file, read_manifest
+from demandloom.llm.storage import commit_manifest, create_file, fresh_name, read_manifest
 from demandloom.llm.tables import identified_texts
 from demandloom.llm.tokenizing import Encoder, checksums, with_end_id
 from demandloom.runtime import spread
-from demandloom.sources.files import qualified
+from demandloom.sources.files import open_file, qualified
 
 _MAGIC = b"TOKENEF1"
 # The bytes of the boundaries, of the doc_id values and of one id, then the magic.
@@ -72,7 +72,8 @@ def write_token_files(
 
     Ids take ``id_bytes`` bytes, 2 or 4, and one that does not fit fails the job. A task begins another shard once it
     has passed ``shard_tokens``; no document spans two. A null or empty text is stored as ``end_id`` alone. Rows
-    without a ``doc_id`` are left out, and rows that repeat one are all stored, in the order of their texts.
+    without a ``doc_id`` are left out, and rows that repeat one are all stored, in the order of their texts. A text of
+    any length is tokenized whole, in some tens of times its size of memory. Other columns are not read.
     """
     if id_bytes not in (2, 4):
         raise ValueError(f"id_bytes must be 2 or 4, not {id_bytes}")

@@ -18,10 +18,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from demandloom.llm.batches import SLICE_SIZE, bounded_runs
 from demandloom.llm.chains import chain_ends, reachable
 from demandloom.llm.salting import join_salted, salts_seen
-from demandloom.llm.storage import commit_manifest, create_file, fresh_name, open_file, read_manifest
+from demandloom.llm.storage import commit_manifest, create_file, fresh_name, read_manifest
 from demandloom.llm.warc_records import Record, Split, record_bytes
 from demandloom.runtime import as_lookup, materialize, spread
-from demandloom.sources.files import qualified
+from demandloom.sources.files import open_file, qualified
 
 # The name that the standard gives to revisits whose payload equals that of an earlier record.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -52,7 +52,8 @@ def write_warc(
     The payload is ``html`` in UTF-8, and empty if that is null. Of equal payloads with at least ``min_revisit_bytes``
     bytes, the one with the smallest ``page_id`` is stored as a response and the others as revisits of it. A null
     ``url`` is written as ``about:blank``. Rows without a ``page_id`` are left out; rows that repeat one each get a
-    record. A task begins another archive once it has passed ``file_bytes``.
+    record. A task begins another archive once it has passed ``file_bytes``. A page of any length is one record, and takes
+    a few times its size of memory. Other columns are not read.
     """
     spark = pages.sparkSession
     folder = qualified(spark, folder)
