@@ -1,5 +1,6 @@
 """Turning texts into token ids inside tasks, asking the tokenizer about each distinct word only once."""
 
+import json
 import os
 import string
 import zlib
@@ -37,8 +38,24 @@ _WORDS_PER_CALL = 256
 _HASH_FACTORS = np.random.default_rng(0).integers(2**64, size=64, dtype=np.uint64)
 _SENTENCE_MARKS = b".,;:!?"
 _LAST_BYTES_OF_SPACES = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
-# A tokenizer is used word by word only if that gives this text the same ids as encoding it whole.
-_PROBE = "It's 12 345 tests, e.g. Café!\n\nNew  York \t in\r\n the\u00a0 end\u2003 ΟΔΟΣ x:\n    日本 語. "
+# The steps of a tokenizer that are known never to look across a cut of ``split_words``. Splitters also cut there.
+_SPLITTERS = (
+    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+)
+_LOCAL_STEPS = (
+    *_SPLITTERS,
+    {"type": "ByteLevel", "add_prefix_space": False},
+    {"type": "NFC"},
+    {"type": "NFD"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -63,6 +80,29 @@ def split_words(texts: pa.Array) -> pa.ListArray:
     return cut(data, bounds, _CUTS[data[:-1].astype(np.uint16) << 8 | data[1:]])
 
 
+def works_word_by_word(definition: dict) -> bool:
+    """Whether a tokenizer's JSON shows that the pieces of :func:`split_words` get the ids that they have in the text."""
+
+    def steps(part: str, members: str) -> list[dict]:
+        return definition[part].get(members, [definition[part]]) if definition.get(part) else []
+
+    def is_among(step: dict, known: tuple[dict, ...]) -> bool:
+        return any(own.items() <= step.items() for own in known)
+
+    def stands_alone(token: dict) -> bool:
+        reaches_out = token["lstrip"] or token["rstrip"] or token["single_word"] or (token["normalized"] and normalizers)
+        is_cut = any(map(str.isspace, token["content"])) or len(split_words(pa.array([token["content"]]))[0]) > 1
+        return not (reaches_out or is_cut)
+
+    normalizers, splitters = steps("normalizer", "normalizers"), steps("pre_tokenizer", "pretokenizers")
+    return (
+        any(is_among(step, _SPLITTERS) for step in splitters[:1])
+        and all(is_among(step, _LOCAL_STEPS) for step in normalizers + splitters)
+        and all(map(stands_alone, definition["added_tokens"]))
+        and not definition["model"].get("dropout")
+    )
+
+
 class WordCache:
     """The ids of words seen so far, in flat arrays behind a direct-mapped hash table.
 
@@ -130,8 +170,7 @@ class LibraryEncoder:
         memory = self.memory.value
         if "by_words" not in memory:
             memory["tokenizer"], memory["words"] = self._tokenizer(), WordCache()
-            probe = pa.array([_PROBE])
-            memory["by_words"] = memory["words"].encode(probe, self._encode_whole).equals(self._encode_whole(probe))
+            memory["by_words"] = works_word_by_word(json.loads(self.definition.value))
         return memory["words"].encode(texts, self._encode_words) if memory["by_words"] else self._encode_whole(texts)
 
     def _tokenizer(self) -> Tokenizer:

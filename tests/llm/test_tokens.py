@@ -14,15 +14,15 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException, PythonException
-from tokenizers import Tokenizer, normalizers
+from tokenizers import AddedToken, Tokenizer, normalizers
 
 from demandloom.llm import queries
 from demandloom.llm.bpe import SPLIT_PATTERN, BytePairCodec, read_ranks, spelled_out_patterns
 from demandloom.llm.elias_fano import EliasFano
 from demandloom.llm.packing import pack_documents
-from demandloom.llm.storage import open_file
 from demandloom.llm.token_files import Shard, read_token_files, token_shards, write_token_files
 from demandloom.llm.tokenizing import LibraryEncoder, WordCache, tokenizer_file
+from demandloom.sources.files import open_file
 from tests import support
 from tests.llm.corpus import ODD_TEXTS, documents, odd_documents, sample_rows
 
@@ -81,6 +81,13 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     assert local_encoder(tokenizer)(pa.array(["one two"])).to_pylist() == [library_ids(tokenizer, "one two")]
 
 
+@pytest.mark.parametrize("added", ["node.js", "use node", AddedToken("use", rstrip=True), "js"])
+def test_added_tokens_are_found_even_across_the_cuts_between_words(added):
+    tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_LEVEL))
+    tokenizer.add_tokens([added])
+    assert local_encoder(tokenizer)(pa.array(["use node.js"])).to_pylist() == [library_ids(tokenizer, "use node.js")]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_byte_pair_ids_equal_tiktoken_and_decode_to_the_text(spark, name):
     ranks = read_ranks(tokenizer_file(name))
