@@ -63,6 +63,18 @@ class Network:
         """The log odds of label 1."""
         return self.forward(features)[-1]
 
+    def gradients(self, features: np.ndarray, labels: np.ndarray, weight_decay: float) -> list[np.ndarray]:
+        """Before calibration, the slope of the mean cross-entropy plus weight decay in each layer's weights and bias."""
+        inputs, hidden, logits = self.forward(features)
+        error = (sigmoid(logits) - labels) / len(labels)
+        hidden_error = np.outer(error, self.weights) * (hidden > 0)
+        return [
+            inputs.T @ hidden_error + weight_decay * self.hidden_weights,
+            hidden_error.sum(axis=0),
+            hidden.T @ error + weight_decay * self.weights,
+            error.sum(keepdims=True),
+        ]
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -74,7 +86,8 @@ class QualityModel:
     def score(self, column: str = "text") -> Column:
         """The probability that a whole text is of good quality; 0.5 without a network.
 
-        It depends on the text alone, so repeated rows score alike. A null text scores as an empty one.
+        It depends on the text alone, so repeated rows score alike. A null text scores as an empty one. A text of any
+        length is read whole, in some tens of times its size of memory.
         """
         vectors, network = self.vectors, self.network
 
@@ -128,17 +141,7 @@ def fit_network(features: np.ndarray, labels: np.ndarray, settings: QualitySetti
     optimiser = Adam(parameters, settings.learning_rate)
     for _ in range(settings.steps):
         rows = random.integers(len(labels), size=settings.batch_rows)
-        inputs, hidden, logits = network.forward(features[rows])
-        error = (sigmoid(logits) - labels[rows]) / len(rows)
-        hidden_error = np.outer(error, weights) * (hidden > 0)
-        optimiser.step(
-            [
-                inputs.T @ hidden_error + settings.weight_decay * hidden_weights,
-                hidden_error.sum(axis=0),
-                hidden.T @ error + settings.weight_decay * weights,
-                error.sum(keepdims=True),
-            ]
-        )
+        optimiser.step(network.gradients(features[rows], labels[rows], settings.weight_decay))
     return network
 
 

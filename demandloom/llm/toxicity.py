@@ -19,8 +19,7 @@ from demandloom.llm.batches import flat_values, lists_of, terms, text_slices
 from demandloom.llm.labels import labelled_sample
 from demandloom.llm.learning import Adam, sigmoid
 from demandloom.llm.tables import whole_text
-from demandloom.operators.tallies import tally
-from demandloom.runtime import materialize, spread
+from demandloom.runtime import as_lookup, materialize, spread
 
 # A cue's strength is the root of its count per so many terms, in a text that is lengthened by as many.
 _TERM_SPAN = 50
@@ -55,6 +54,10 @@ class ToxicitySettings:
     dropout: float = 0.5
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if self.prior is not None and not 0 < self.prior < 1:
+            raise ValueError(f"prior must lie between 0 and 1, not {self.prior}")
+
 
 @dataclass(frozen=True)
 class Cues:
@@ -69,13 +72,17 @@ class Cues:
     def find(cls, texts: pa.Array, vocabulary: pa.Array) -> "Cues":
         """Count the terms of ``vocabulary`` in whole texts, whatever their case."""
         pieces = terms(pc.utf8_lower(texts))
-        bounds = pieces.offsets.to_numpy()
         places = pc.index_in(pieces.flatten(), vocabulary).fill_null(-1).to_numpy()
+        return cls.of_terms(places, pieces.offsets.to_numpy())
+
+    @classmethod
+    def of_terms(cls, places: np.ndarray, bounds: np.ndarray) -> "Cues":
+        """From the cue of every term, -1 for none, and the bounds of each text among the terms."""
         found = np.flatnonzero(places >= 0)
         cells = (np.searchsorted(bounds, found, side="right") - 1) << 32 | places[found]
         cells, counts = np.unique(cells, return_counts=True)
         strengths = np.sqrt(_TERM_SPAN * counts / (np.diff(bounds)[cells >> 32] + _TERM_SPAN))
-        return cls(len(texts), cells >> 32, cells.astype(np.int32), strengths.astype(np.float32))
+        return cls(len(bounds) - 1, cells >> 32, cells.astype(np.int32), strengths.astype(np.float32))
 
     @classmethod
     def from_column(cls, column: pa.ChunkedArray) -> "Cues":
@@ -118,6 +125,7 @@ class ToxicityModel:
         """How likely a whole text is toxic, from 0 to 1.
 
         It depends on the text alone, so repeated rows score alike. Null and empty texts score as any without cues.
+        A text of any length is read whole, in some tens of times its size of memory.
         """
 
         @F.arrow_udf("double")
@@ -197,33 +205,32 @@ def _labelled_share(docs: DataFrame, labels: DataFrame) -> float:
 def _select_cues(
     corpus: DataFrame, examples: DataFrame, example_count: int, prior: float, settings: ToxicitySettings
 ) -> tuple[pa.Array, int]:
-    """The terms that are clearly stronger in toxic examples than in all documents, and the number of documents."""
-    common = _shared_terms(examples).toArrow().sort_by([("strength", "descending"), ("term", "ascending")])
-    candidates = corpus.sparkSession.sparkContext.broadcast(common["term"].combine_chunks().cast(pa.large_binary()))
+    """The terms that are clearly stronger in toxic examples than in all documents, and the number of documents.
 
-    def add_strengths(totals: np.ndarray, batch: pa.RecordBatch) -> None:
-        totals[-1] += len(batch)
-        for texts in text_slices([batch["text"]]):
-            totals += Cues.find(texts, candidates.value).totals(len(totals))
-
-    totals = tally(corpus.select("text"), len(common) + 1, add_strengths)
-    observed, expected = common["strength"].to_numpy(), totals[:-1] * (example_count / totals[-1])
+    Candidates are the terms that two examples share. They are counted and judged in Spark, and only cues are collected.
+    """
+    sums = F.sum("texts").alias("texts"), F.sum("strength").alias("observed")
+    candidates = as_lookup(_term_strengths(examples).groupBy("term").agg(*sums).where("texts >= 2").drop("texts"))
+    doc_count, counted = corpus.count(), _term_strengths(corpus).join(candidates, "term").groupBy("term", "observed")
+    observed, expected = F.col("observed"), F.sum("strength") * (example_count / doc_count)
     # A Poisson likelihood ratio. Not even a term that only toxic texts have is truly lifted beyond 1 / prior.
-    lift = np.clip(observed / expected, 1, 1 / prior)
-    evidence = (observed * np.log(lift) - expected * (lift - 1)) / _MENTION * (lift >= min(2, prior**-0.5))
-    ranked = np.argsort(-evidence, kind="stable")
-    return candidates.value.take(ranked[evidence[ranked] >= settings.min_evidence]), int(totals[-1])
+    lift = F.least(F.greatest(observed / expected, F.lit(1.0)), F.lit(1 / prior))
+    ratio = (observed * F.log(lift) - expected * (lift - 1)) / _MENTION
+    judged = counted.agg(F.when(lift >= min(2, prior**-0.5), ratio).otherwise(0.0).alias("evidence"))
+    cues = judged.where(F.col("evidence") >= settings.min_evidence).toArrow()
+    ranked = cues.sort_by([("evidence", "descending"), ("observed", "descending"), ("term", "ascending")])
+    return ranked["term"].combine_chunks().cast(pa.large_binary()), doc_count
 
 
-def _shared_terms(examples: DataFrame) -> DataFrame:
-    """Every ``term`` that at least two examples have, with its summed ``strength``."""
+def _term_strengths(rows: DataFrame) -> DataFrame:
+    """For each slice of texts, every ``term`` with the number of ``texts`` that have it and its summed ``strength``."""
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_slices(batch["text"] for batch in batches):
-            vocabulary = terms(pc.utf8_lower(texts)).flatten().unique()
-            found = Cues.find(texts, vocabulary)
-            columns = [vocabulary.cast(pa.binary()), np.bincount(found.columns), found.totals(len(vocabulary))]
+            pieces = terms(pc.utf8_lower(texts))
+            coded = pieces.flatten().dictionary_encode()
+            found, vocabulary = Cues.of_terms(coded.indices.to_numpy(), pieces.offsets.to_numpy()), coded.dictionary
+            columns = [vocabulary.cast(pa.string()), np.bincount(found.columns), found.totals(len(vocabulary))]
             yield pa.record_batch(columns, names=["term", "texts", "strength"])
 
-    by_term = examples.mapInArrow(count_terms, "term binary, texts long, strength long").groupBy("term")
-    return by_term.agg(F.sum("texts").alias("texts"), F.sum("strength").alias("strength")).where("texts >= 2")
+    return rows.select("text").mapInArrow(count_terms, "term string, texts long, strength long")
