@@ -2,9 +2,13 @@
 
 Each stage takes what its predecessor kept. The classifiers are fitted to the labelled corpus in ``sf_dir``, so a
 document gets the same score whichever documents come with it.
+
+Every stage reads texts of any length whole, ignores and drops columns that the documents table does not have, and
+turns an empty table into an empty one.
 """
 
 from argparse import ArgumentParser
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,32 +19,48 @@ from demandloom.llm.simhash import drop_near_duplicates
 from demandloom.llm.tables import DOCUMENTS, read_corpus
 from demandloom.runtime import output_folder
 from demandloom.session import build_session
+from demandloom.sources.files import exists, publish_text, qualified, read_text
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality classifier accepts. Each row is judged by its text, a null one as empty."""
+    """The documents that the quality classifier accepts, without any extra columns.
+
+    Each row, repeated or not, is judged by its whole text, a null one as empty. No rows give no rows.
+    """
     return _documents(docs).where(recipe.QUALITY.fit_score(spark, sf_dir) >= recipe.QUALITY.threshold)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the toxicity classifier does not flag. Each row is judged by its text, a null one as empty."""
+    """The documents that the toxicity classifier does not flag, without any extra columns.
+
+    Each row, repeated or not, is judged by its whole text, a null one as empty. No rows give no rows.
+    """
     return _documents(docs).where(recipe.TOXICITY.fit_score(spark, sf_dir) < recipe.TOXICITY.threshold)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of each group of near duplicates: the smallest id. Blank texts are a group, and rows without an id go."""
+    """One row of each group of near duplicates, by whole texts: the smallest id, without any extra columns.
+
+    Blank texts are a group, and rows without an id go. No rows give no rows.
+    """
     return drop_near_duplicates(_documents(docs))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row with its secrets masked, and ``n_chars`` counted again where that changed the text."""
+    """Every row, without any extra columns, with the secrets in its whole text masked and ``n_chars`` counted again.
+
+    A row without secrets, such as one with a null text, stays as it is. No rows give no rows.
+    """
     redacted = redact_secrets(_documents(docs).withColumn("text_hash", F.xxhash64("text")))
     n_chars = F.when(F.xxhash64("text") == F.col("text_hash"), F.col("n_chars")).otherwise(F.length("text"))
     return _documents(redacted.withColumn("n_chars", n_chars))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per training sequence, with its token ``ids``. A blank text is the end id, and rows without an id go."""
+    """One row per training sequence, with its token ``ids``. Only ids and whole texts are read.
+
+    A blank text is the end id, rows without an id go, and repeated rows are each packed. No rows give no rows.
+    """
     return recipe.pack(docs)
 
 
@@ -54,15 +74,30 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Run all stages on the documents in ``sf_dir``. Each is stored under its name in ``output``."""
-    folder = output or output_folder(spark, "corpus")
+    """Run all stages on the documents in ``sf_dir``. Each is stored under its name in ``output``.
+
+    Given the ``output`` of a run on the same input that stopped, it goes on after the stages that had finished.
+    """
+    folder, source = output or output_folder(spark, "corpus"), qualified(spark, sf_dir)
+    if not exists(spark, f"{folder}/_input"):
+        publish_text(spark, f"{folder}/_input", source)
+    if (earlier := read_text(spark, f"{folder}/_input")) != source:
+        raise ValueError(f"{folder} holds a run on {earlier}, not on {source}")
     docs = read_corpus(spark, sf_dir, DOCUMENTS)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if not exists(spark, path := _stage_folder(spark, f"{folder}/{name}")):
+            result = stage(spark, docs, sf_dir)
+            result.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
+def _stage_folder(spark: SparkSession, first: str) -> str:
+    """Where a stage has finished, or else where it can start. What a stopped attempt has left is not touched."""
+    attempts = chain([first], (f"{first}-attempt-{number}" for number in count(2)))
+    return next(path for path in attempts if exists(spark, f"{path}/_SUCCESS") or not exists(spark, path))
+
+
 def _documents(docs: DataFrame) -> DataFrame:
     return docs.select(*DOCUMENTS.columns)
 
@@ -70,6 +105,6 @@ def _documents(docs: DataFrame) -> DataFrame:
 if __name__ == "__main__":
     parser = ArgumentParser(description=__doc__)
     parser.add_argument("--input", required=True, help="folder with the documents and labels tables")
-    parser.add_argument("--output", required=True, help="new folder for the result of every stage")
+    parser.add_argument("--output", required=True, help="folder for every stage's result; a stopped run goes on there")
     options = parser.parse_args()
     run(build_session(), options.input, options.output)

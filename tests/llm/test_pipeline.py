@@ -46,3 +46,20 @@ def test_a_stage_handles_odd_rows_and_an_empty_table(spark, sample, name, stage)
     assert name == "packing" or result.columns == list(DOCUMENTS.columns)
     assert set() < {row["doc_id"] for row in result.collect()} <= {doc_id for doc_id, _ in odd_documents()}
     assert stage(spark, docs.limit(0), sample).collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_finished_stages(spark, sample, tmp_path, monkeypatch):
+    def pieces(output):
+        return support.rows(corpus_pipeline.run(spark, sample, f"{tmp_path}/{output}").drop("sequence_id"))
+
+    def failing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error(F.lit("stopped")).cast("string"))
+
+    stages, unbroken = corpus_pipeline.STAGES, pieces("unbroken")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:3], (stages[3][0], failing)])
+    with pytest.raises(Exception, match="stopped"):
+        pieces("resumed")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, failing) for name, _ in stages[:3]), *stages[3:]])
+    assert pieces("resumed") == unbroken
+    with pytest.raises(ValueError, match="holds a run on"):
+        corpus_pipeline.run(spark, support.sample_folder("sf0.01"), f"{tmp_path}/resumed")
