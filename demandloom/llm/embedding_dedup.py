@@ -6,7 +6,6 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +14,12 @@ from demandloom.llm.batches import bounds_of, flat_values, lists_of, places_with
 from demandloom.llm.components import Stars, connected_components
 from demandloom.llm.hnsw import WAVE, Graph
 from demandloom.llm.salting import join_salted, salts_seen
+from demandloom.llm.storage import create_file, fresh_name
 from demandloom.llm.tables import is_finite_vector
-from demandloom.runtime import materialize
+from demandloom.runtime import materialize, scratch_folder
+from demandloom.sources.files import open_file, qualified
 
-_NODES = "dimensions int, shard int, node long, copies long, vector array<double>"
-_INDEX = f"{_NODES}, place int, links array<int>, beam int, audited_recall double"
+_INDEX = "dimensions int, shard int, path string, beam int, audited_recall double"
 _COSINES_PER_SCAN = 2**20
 _TASKS_PER_SHARD = 16
 # Single-precision cosines this far below the threshold are still verified.
@@ -69,14 +69,14 @@ class Shard:
         return shard, recall
 
     @classmethod
-    def from_rows(cls, rows: pa.Table) -> "Shard":
-        """Restore a shard from its rows of the index, in the order of their ``place``."""
+    def from_rows(cls, rows: pa.Table, beam: int) -> "Shard":
+        """Restore a shard from the rows of its file."""
         vectors, norms, units = _normalised(to_matrix(rows["vector"]))
         links, bounds = flat_values(rows["links"])
         degree = bounds[-1] - bounds[-2]
         levels = places_within(np.diff(bounds) // degree)
         layers = [links.reshape(-1, degree)[levels == level] for level in range(levels.max() + 1)]
-        return cls(vectors, norms, Graph(units, layers), rows["beam"][0].as_py())
+        return cls(vectors, norms, Graph(units, layers), beam)
 
     def link_lists(self) -> pa.ListArray:
         """Each node's links in all the layers that hold it, lowest first."""
@@ -132,7 +132,8 @@ def embedding_groups(
         )
     )
 
-    found = materialize(_search_all_shards(*build_index(nodes, threshold, settings), threshold))
+    with scratch_folder(embeddings.sparkSession, "graphs") as folder:
+        found = materialize(_search_all_shards(*build_index(nodes, folder, threshold, settings), threshold))
     counts = found.groupBy("node").agg(F.sum("linked").alias("linked"))
     groups = nodes.join(counts, "node", "left").join(connected_components(found), "node", "left")
     groups = groups.select(
@@ -150,20 +151,19 @@ def embedding_groups(
     )
 
 
-def build_index(nodes: DataFrame, threshold: float, settings: GraphSettings) -> tuple[DataFrame, int]:
-    """The stored graphs and their number. Each ``node`` is a row, with its shard's beam and audited recall."""
+def build_index(nodes: DataFrame, folder: str, threshold: float, settings: GraphSettings) -> tuple[DataFrame, int]:
+    """Write each shard's vectors and graph to a file in ``folder``. Returns a row for each, and the number of shards."""
     shards = max(settings.min_shards, math.ceil(nodes.count() / settings.shard_rows))
+    folder = qualified(nodes.sparkSession, folder)
 
     def build(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("node").take(np.random.default_rng(settings.seed).permutation(len(rows)))
         shard, recall = Shard.build(to_matrix(rows["vector"]), threshold, settings)
-        added = {
-            "place": np.arange(len(rows), dtype=np.int32),
-            "links": shard.link_lists(),
-            "beam": np.full(len(rows), shard.beam, np.int32),
-            "audited_recall": np.full(len(rows), recall),
-        }
-        return pa.table(dict(zip(rows.column_names, rows.columns)) | added)
+        stored = rows.select(["node", "copies", "vector"]).append_column("links", shard.link_lists())
+        with create_file(folder, name := fresh_name(".arrow")) as file, pa.ipc.new_file(file, stored.schema) as writer:
+            writer.write_table(stored)
+        added = {"path": [f"{folder}/{name}"], "beam": np.int32([shard.beam]), "audited_recall": [recall]}
+        return pa.table({key: rows[key][:1] for key in ("dimensions", "shard")} | added)
 
     keys = {"dimensions": F.size("vector"), "shard": F.pmod(F.hash("node"), F.lit(shards))}
     dealt = nodes.withColumns(keys).select(*keys, "node", "copies", "vector").repartitionById(shards, "shard")
@@ -171,15 +171,19 @@ def build_index(nodes: DataFrame, threshold: float, settings: GraphSettings) ->
 
 
 def _search_all_shards(index: DataFrame, shards: int, threshold: float) -> DataFrame:
-    """Let every two shards query each other. Gives per node the rows ``linked`` there, and at most one partner."""
-
-    def search(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("shard", "ascending"), ("place", "ascending")])
-        sides = [rows.filter(pc.equal(rows["shard"], shard)) for shard in sorted({name.as_py() for name in key[-2:]})]
-        nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-        linked, roots, stars = np.zeros(len(rows), np.int64), np.arange(len(rows)), Stars()
-        if all(len(side) for side in sides):
-            for ends, others in _links([Shard.from_rows(side) for side in sides], threshold):
+    """Let every two shards query each other. Gives per node the rows ``linked`` there, and at most one partner.
+
+    Only the shards' paths are shuffled. A task reads the two files of each of its meetings from shared storage.
+    """
+
+    def search(key: tuple[pa.Scalar, ...], meeting: pa.Table) -> pa.Table:
+        present = meeting.sort_by("shard").to_pylist()
+        sides = [_read_shard(side["path"]) for side in present]
+        nodes, copies = (pa.concat_tables(sides)[name].to_numpy() for name in ("node", "copies"))
+        linked, roots, stars = np.zeros(len(nodes), np.int64), np.arange(len(nodes)), Stars()
+        if len(sides) == len({name.as_py() for name in key[-2:]}):
+            restored = [Shard.from_rows(rows, side["beam"]) for rows, side in zip(sides, present)]
+            for ends, others in _links(restored, threshold):
                 np.add.at(linked, ends, copies[others])
                 np.add.at(linked, others, copies[ends])
                 if (apart := roots[ends] != roots[others]).any():
@@ -201,6 +205,11 @@ def _search_all_shards(index: DataFrame, shards: int, threshold: float) -> DataF
     return pairs.applyInArrow(search, "node long, linked long, partners array<long>")
 
 
+def _read_shard(path: str) -> pa.Table:
+    with open_file(path) as file:
+        return pa.ipc.open_file(file).read_all()
+
+
 def _links(sides: list[Shard], threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Every link found within one shard, or between two, exactly once. The shards' rows are numbered end to end."""
     vectors, norms = np.concatenate([side.vectors for side in sides]), np.concatenate([side.norms for side in sides])
