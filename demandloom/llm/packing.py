@@ -13,29 +13,32 @@ from demandloom.llm.tables import identified_texts
 from demandloom.llm.tokenizing import Encoder, checksums, with_end_id
 from demandloom.runtime import as_lookup, materialize
 
-# A run is the documents of one task, named by its first doc_id. A place counts its earlier pieces of equal length.
-_PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary, run long, place long"
+# A run is the documents of one task. A place counts its earlier pieces of equal length.
+_PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary, place long"
 
 
-def pack_documents(docs: DataFrame, encoder: Encoder, end_id: int, max_length: int = 2048) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, encoder: Encoder, end_id: int, max_length: int = 2048, in_id_order: bool = True
+) -> DataFrame:
     """Cut each document's ids, followed by ``end_id``, into sequences whose lengths are powers of two.
 
     A document gives as many sequences of ``max_length`` as fit, then one for each binary digit of the rest, longest
     first. Returns per sequence ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens``,
     ``sequence_id``, ``ids`` and their CRC-32. Sequences are numbered from 0 by falling length, then document and
     start. So each bucket of equal lengths is one range of numbers to draw batches from, whatever the input's layout.
+    That order costs a shuffle of the texts. Without ``in_id_order`` there is none, and a bucket follows the input's order.
 
     A null or empty text gives one sequence that holds ``end_id``. Rows without a ``doc_id`` are left out, and rows
-    that repeat one are packed each on their own.
+    that repeat one are packed each on their own. A text of any length is tokenized whole, in some tens of times its
+    size of memory. Other columns are not read.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError(f"max_length must be a power of two, not {max_length}")
     lengths = max_length >> np.arange(max_length.bit_length())
 
     def decompose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run, filled = None, np.zeros(len(lengths), np.int64)
+        filled = np.zeros(len(lengths), np.int64)
         for doc_ids, texts in document_slices(batches):
-            run = doc_ids[0] if run is None else run
             ids, doc_bounds = with_end_id(*flat_values(encoder(texts)), end_id)
             doc_tokens = np.diff(doc_bounds)
             doc, bucket = _binary_pieces(doc_tokens, lengths)
@@ -50,13 +53,14 @@ def pack_documents(docs: DataFrame, encoder: Encoder, end_id: int, max_length: i
                     "ids_crc32": checksums(ids, bounds),
                     "doc_tokens": doc_tokens[doc],
                     "ids": _to_bytes(ids, bounds),
-                    "run": np.full(len(doc), run),
                     "place": so_far[np.arange(len(doc)), bucket] - 1,
                 }
             )
 
-    in_order = identified_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    pieces = materialize(in_order.mapInArrow(decompose, _PIECES))
+    texts = identified_texts(docs)
+    if in_id_order:
+        texts = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    pieces = materialize(texts.mapInArrow(decompose, _PIECES).withColumn("run", F.spark_partition_id()))
     numbered = pieces.join(as_lookup(_first_numbers(pieces)), ["length", "run"])
     sequence_id = (F.col("first_number") + F.col("place")).alias("sequence_id")
     ids = F.arrow_udf(_from_bytes, "array<int>")("ids", "length").alias("ids")

@@ -22,7 +22,7 @@ from demandloom.sources.tables import Source, read_table
 
 def packed_sequences(spark: SparkSession, source: Source, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document is packed, with a checksum of its ids."""
-    return recipe.pack(read_table(spark, source, DOCUMENTS), tokenizer_dir).drop("ids")
+    return recipe.pack(read_corpus(spark, source, DOCUMENTS), tokenizer_dir).drop("ids")
 
 
 def simhash_groups(spark: SparkSession, source: Source) -> DataFrame:

@@ -49,4 +49,5 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     Each holds a single piece of a document, whose ``offset`` in it is therefore 0.
     """
     encoder = LibraryEncoder.load(docs.sparkSession, tokenizer_file("word_bpe_49k.json", tokenizer_dir))
-    return pack_documents(docs, encoder, end_id=1, max_length=2048).withColumn("offset", F.lit(0).cast("long"))
+    pieces = pack_documents(docs, encoder, end_id=1, max_length=2048, in_id_order=False)
+    return pieces.withColumn("offset", F.lit(0).cast("long"))
