@@ -14,7 +14,7 @@ from demandloom.llm.components import connected_components
 from demandloom.llm.pigeonhole import BITS, bits_of, hamming_neighbours
 from demandloom.llm.salting import join_salted, salts_seen
 from demandloom.llm.tables import identified_texts, whole_text
-from demandloom.runtime import materialize_counted
+from demandloom.runtime import as_lookup, materialize_counted
 
 HASH_SEED = 42
 SHINGLE_WORDS = 3
@@ -71,7 +71,8 @@ def near_duplicate_groups(
     """``doc_id``, :func:`fingerprint` and ``component_id`` (the smallest id of its group) for every document.
 
     Null and empty texts have the fingerprint 0 and link like any others. Rows without a ``doc_id`` are left out.
-    Rows that repeat one each get a row, and belong to one group.
+    Rows that repeat one each get a row, and belong to one group. A text of any length is fingerprinted whole, in about
+    ten times its size of memory. Other columns are not read.
     """
     prints = identified_texts(docs).select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
     return fingerprint_groups(prints, max_distance)
@@ -80,9 +81,18 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One document of each group, with all its columns: the smallest id, and of rows that share it the first text."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    kept = docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    rows = F.struct(*(kept[f"`{name}`"] for name in docs.columns))
-    return kept.select(rows.alias("doc"), place.alias("place")).where("place = 1").select("doc.*")
+    """One document of each group, with all its columns: the smallest id, and of rows that share it the first text.
+
+    The ids to drop are broadcast if they measure small enough; then only rows that share an id are shuffled.
+    """
+    ids = near_duplicate_groups(docs, shingle_words, max_distance).groupBy("doc_id", "component_id").count()
+    is_kept = F.col("doc_id") == F.col("component_id")
+    special = as_lookup(ids.where(~is_kept | (F.col("count") > 1)).select("doc_id", is_kept.alias("is_kept")))
+    whole = F.struct(*(docs[f"`{name}`"] for name in docs.columns)).alias("doc")
+    rows = docs.where(F.isnotnull("doc_id")).select("doc_id", whole)
+    kept, shared_ids = rows.join(special, "doc_id", "left_anti").select("doc.*"), special.where("is_kept")
+    if shared_ids.isEmpty():
+        return kept
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc.text"))
+    sharing = rows.join(shared_ids, "doc_id", "left_semi").withColumn("place", place)
+    return kept.union(sharing.where("place = 1").select("doc.*"))
