@@ -45,7 +45,7 @@ class Shard(NamedTuple):
 
 
 def collect_window(entries: DataFrame, window: range) -> np.ndarray:
-    """The lanes of a window of blocks, end to end. Spark merges the entries, so one row per block reaches the caller."""
+    """The lanes of a window of blocks, end to end. Spark merges the entries, so a row per block is collected."""
     own = entries.where(F.col("block").between(window.start, window.stop - 1))
     blocks, *masks = own.groupBy("block").agg(*map(F.bit_or, _LANES)).toArrow().columns
     lanes = np.zeros((len(window), len(_LANES)), np.int64)

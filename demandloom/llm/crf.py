@@ -35,7 +35,7 @@ def viterbi(scores: Sequence[float], transitions: Sequence[Sequence[float]]) ->
 
 
 def gradient(chain: Chain, features: np.ndarray, labels: np.ndarray, bounds: np.ndarray) -> Chain:
-    """The gradient of the labels' negative log-likelihood, by the forward-backward algorithm on all sequences at once."""
+    """The gradient of the labels' negative log-likelihood, by forward and backward passes over all sequences."""
     sizes = np.diff(bounds)
     steps = [bounds[:-1][sizes > place] + place for place in range(1, sizes.max())]
     emissions = np.outer(features @ chain.weights, [0, 1])

@@ -152,7 +152,7 @@ def embedding_groups(
 
 
 def build_index(nodes: DataFrame, folder: str, threshold: float, settings: GraphSettings) -> tuple[DataFrame, int]:
-    """Write each shard's vectors and graph to a file in ``folder``. Returns a row for each, and the number of shards."""
+    """Write each shard's vectors and graph to a file in ``folder``. Returns a row for each, and their number."""
     shards = max(settings.min_shards, math.ceil(nodes.count() / settings.shard_rows))
     folder = qualified(nodes.sparkSession, folder)
 

@@ -26,7 +26,7 @@ def pack_documents(
     first. Returns per sequence ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens``,
     ``sequence_id``, ``ids`` and their CRC-32. Sequences are numbered from 0 by falling length, then document and
     start. So each bucket of equal lengths is one range of numbers to draw batches from, whatever the input's layout.
-    That order costs a shuffle of the texts. Without ``in_id_order`` there is none, and a bucket follows the input's order.
+    That costs a shuffle of the texts. Without ``in_id_order`` there is none, and a bucket follows the input's order.
 
     A null or empty text gives one sequence that holds ``end_id``. Rows without a ``doc_id`` are left out, and rows
     that repeat one are packed each on their own. A text of any length is tokenized whole, in some tens of times its

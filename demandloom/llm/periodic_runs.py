@@ -101,7 +101,8 @@ def _tiles(docs: pa.RecordBatch, settings: RunSettings) -> Iterator[pa.RecordBat
         groups, owners = np.append(firsts, len(places)), owners[firsts]
         starts = np.maximum(places[firsts] - spacing, 0)
         lengths = np.minimum(places[groups[1:] - 1] + spacing + 2 * scale, sizes[owners]) - starts
-        own_words = lists_of(bounds_of(lengths), words[(bounds[owners] + starts).repeat(lengths) + places_within(lengths)])
+        covered = (bounds[owners] + starts).repeat(lengths) + places_within(lengths)
+        own_words = lists_of(bounds_of(lengths), words[covered])
         tiles = {"scale": np.full(len(starts), scale), "offset": starts, "words": own_words}
         keys = {name: docs[name].take(owners) for name in _DOCUMENT}
         yield pa.record_batch(keys | tiles | {"boundaries": lists_of(groups, places)})
@@ -123,7 +124,7 @@ def _live_boundaries(words: np.ndarray, places: np.ndarray, scale: int, spacing:
 def _solve_tile(
     scale: int, offset: int, words: list[int], boundaries: list[int], settings: RunSettings
 ) -> list[list[int]]:
-    """The period, start and stop of the intervals of matches around a tile's boundaries, as far as the tile shows them."""
+    """The period, start and stop of the intervals of matches around a tile's boundaries, as far as it shows them."""
     spacing, fragments, latest = settings.spacing(scale), [], {}
     for boundary in boundaries:
         at = boundary - offset
@@ -168,7 +169,8 @@ def _stitch(fragments: DataFrame) -> DataFrame:
     marked = fragments.distinct().withColumn("begins", F.when(F.col("start") <= reached, 0).otherwise(1))
     wholes = marked.withColumn("run_no", F.sum("begins").over(lane)).groupBy(*_DOCUMENT, "period", "run_no")
     length = F.max("stop") - F.min("start") + F.col("period")
-    return wholes.agg(F.min("start").alias("start"), length.alias("length")).select(*_DOCUMENT, "start", "length", "period")
+    runs = wholes.agg(F.min("start").alias("start"), length.alias("length"))
+    return runs.select(*_DOCUMENT, "start", "length", "period")
 
 
 def _without_repeats(text: str, runs: str) -> Column:

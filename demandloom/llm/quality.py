@@ -64,7 +64,7 @@ class Network:
         return self.forward(features)[-1]
 
     def gradients(self, features: np.ndarray, labels: np.ndarray, weight_decay: float) -> list[np.ndarray]:
-        """Before calibration, the slope of the mean cross-entropy plus weight decay in each layer's weights and bias."""
+        """Before calibration, the slopes of the mean cross-entropy plus weight decay in all weights and biases."""
         inputs, hidden, logits = self.forward(features)
         error = (sigmoid(logits) - labels) / len(labels)
         hidden_error = np.outer(error, self.weights) * (hidden > 0)

@@ -130,7 +130,7 @@ def _in_repeated_windows(words: np.ndarray, owners: np.ndarray) -> np.ndarray:
 
 
 def label_lines(column: str, chain: crf.Chain = UNTRAINED) -> Column:
-    """A struct of a whole text's counts, its ``content_words``, and ``is_content`` for each line; null for a blank one."""
+    """A struct of a whole text's counts, its ``content_words``, and ``is_content`` per line, null if blank."""
     transitions, fields = chain.transitions.tolist(), (*_COUNTS, "content_words")
 
     @F.arrow_udf(", ".join([*(f"{name} long" for name in fields), "is_content array<boolean>"]))
@@ -191,12 +191,13 @@ def spliced_examples(
     run = F.struct("draw", "lines", F.array_repeat(F.col("label") == 1, F.size("lines")).alias("is_good"))
     spliced = drawn.groupBy(F.pmod("draw", F.lit(example_cnt))).agg(F.sort_array(F.collect_list(run)).alias("runs"))
     flat = spliced.select(F.flatten("runs.lines").alias("lines"), F.flatten("runs.is_good").alias("is_good"))
-    is_content = F.transform("lines", lambda line, at: F.col("is_good")[at] & (F.array_position("lines", line) == at + 1))
+    is_first = F.transform("lines", lambda line, at: F.array_position("lines", line) == at + 1)
+    is_content = F.zip_with("is_good", is_first, lambda good, first: good & first)
     return flat.select(F.array_join("lines", "\n").alias("text"), is_content.alias("is_content"))
 
 
 def fit_line_labeller(examples: DataFrame, training: Training = Training()) -> crf.Chain:
-    """Train the field on a bounded sample of rows with a ``text`` and, in ``is_content``, a label for each of its lines.
+    """Train the field on a bounded sample of rows with a ``text`` and, in ``is_content``, a label for each line.
 
     A null label means boilerplate. Without any examples, the result is the untrained rules.
     """

@@ -114,8 +114,11 @@ def run_digests(docs: DataFrame) -> DataFrame:
     def more_repetitive(best: Column, run: Column) -> Column:
         return F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
 
+    def as_line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+
     best = F.aggregate("runs", F.get("runs", 0), more_repetitive).alias("best")
-    listed = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run["length"], run.period), F.lit("\n")))
+    listed = F.transform("runs", as_line)
     return collapse_runs(docs).select("*", best).select(
         "doc_id",
         F.size("runs").cast("long").alias("n_runs"),

@@ -44,7 +44,8 @@ def letter_runs(docs: DataFrame, min_length: int = MIN_LENGTH, letters: str = LE
     """
     runs = F.explode(F.regexp_extract_all(whole_text(), F.lit(f"[{letters}]{{{min_length},}}"), 0)).alias("run")
     is_ascii, lowered = F.octet_length("run") == F.length("run"), F.translate("run", _CAPITALS, _CAPITALS.lower())
-    return docs.select("doc_id", runs).select("doc_id", F.when(is_ascii, F.lower("run")).otherwise(lowered).alias("word"))
+    word = F.when(is_ascii, F.lower("run")).otherwise(lowered).alias("word")
+    return docs.select("doc_id", runs).select("doc_id", word)
 
 
 def count_words(words: DataFrame, min_length: int = MIN_LENGTH, min_count: int = 2) -> DataFrame:
@@ -73,11 +74,11 @@ def group_spellings(
     pairs = near_pairs(vocabulary, filter_bytes)
     sides = (("word", "other", "other_n"), ("other", "word", "n"))
     offers = (
-        F.struct(F.col(word).alias("word"), F.struct((-F.col(n)).alias("rank"), F.col(form).alias("form")).alias("offer"))
+        F.struct(F.col(word).alias("word"), (-F.col(n)).alias("rank"), F.col(form).alias("form"))
         for word, form, n in sides
     )
     neighbours = pairs.select(F.inline(F.array(*offers))).groupBy("word")
-    best = neighbours.agg(F.count("*").alias("n_near"), F.min("offer").alias("offer"))
+    best = neighbours.agg(F.count("*").alias("n_near"), F.min(F.struct("rank", "form")).alias("offer"))
     form_n = -F.col("offer.rank")
     has_form = form_n >= ratio * F.col("n")
     formed = vocabulary.join(best, "word", "left").select(
@@ -122,7 +123,7 @@ def near_pairs(vocabulary: DataFrame, filter_bytes: int = BROADCAST_BYTES) -> Da
 
 
 def _lay_out_filters(vocabulary: DataFrame) -> dict[int, _Length]:
-    """Size each length's filter. Longer words have more edits, so they get more bits to keep false positives as rare."""
+    """Size each length's filter. Longer words have more edits, and get more bits to keep false positives rare."""
 
     def count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, letters in _by_length(batches):
@@ -167,13 +168,13 @@ def _positive_edits(vocabulary: DataFrame, lengths: dict[int, _Length], window:
     return positives
 
 
-def _deletions(letters: np.ndarray, shorter: _Length, lanes: np.ndarray, window: range) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of the words whose deletions pass, and these deletions. Of equal neighbours, only the first is deleted."""
+def _deletions(letters: np.ndarray, own: _Length, lanes: np.ndarray, window: range) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the words whose deletions pass, and these deletions. Of equal neighbours, only the first goes."""
     length, powers = letters.shape[1], _powers(letters.shape[1])
     in_place, moved_up = letters * powers, (letters * np.append(np.uint64(0), powers[:-1])).cumsum(axis=1)
     hashes = in_place.cumsum(axis=1) - in_place + moved_up[:, -1:] - moved_up
     cells = np.flatnonzero(np.diff(letters.astype(np.int64), prepend=-1))
-    rows, places = np.divmod(cells[shorter.shard.probe(hashes.take(cells), lanes, window)], length)
+    rows, places = np.divmod(cells[own.shard.probe(hashes.take(cells), lanes, window)], length)
     return rows, letters[rows][np.arange(length) != places[:, None]]
 
 

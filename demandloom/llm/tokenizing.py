@@ -81,7 +81,7 @@ def split_words(texts: pa.Array) -> pa.ListArray:
 
 
 def works_word_by_word(definition: dict) -> bool:
-    """Whether a tokenizer's JSON shows that the pieces of :func:`split_words` get the ids that they have in the text."""
+    """Whether a tokenizer's JSON shows that the pieces of :func:`split_words` get the same ids by themselves."""
 
     def steps(part: str, members: str) -> list[dict]:
         return definition[part].get(members, [definition[part]]) if definition.get(part) else []
@@ -90,9 +90,9 @@ def works_word_by_word(definition: dict) -> bool:
         return any(own.items() <= step.items() for own in known)
 
     def stands_alone(token: dict) -> bool:
-        reaches_out = token["lstrip"] or token["rstrip"] or token["single_word"] or (token["normalized"] and normalizers)
+        reaches_out = token["lstrip"] or token["rstrip"] or token["single_word"]
         is_cut = any(map(str.isspace, token["content"])) or len(split_words(pa.array([token["content"]]))[0]) > 1
-        return not (reaches_out or is_cut)
+        return not (reaches_out or is_cut or (token["normalized"] and normalizers))
 
     normalizers, splitters = steps("normalizer", "normalizers"), steps("pre_tokenizer", "pretokenizers")
     return (

@@ -52,8 +52,8 @@ def write_warc(
     The payload is ``html`` in UTF-8, and empty if that is null. Of equal payloads with at least ``min_revisit_bytes``
     bytes, the one with the smallest ``page_id`` is stored as a response and the others as revisits of it. A null
     ``url`` is written as ``about:blank``. Rows without a ``page_id`` are left out; rows that repeat one each get a
-    record. A task begins another archive once it has passed ``file_bytes``. A page of any length is one record, and takes
-    a few times its size of memory. Other columns are not read.
+    record. A task begins another archive once it has passed ``file_bytes``. A page of any length is one record, and
+    takes a few times its size of memory. Other columns are not read.
     """
     spark = pages.sparkSession
     folder = qualified(spark, folder)

@@ -51,7 +51,9 @@ def nested_repeats(dice, depth):
     return (unit * 8)[: dice.randint(len(unit), 7 * len(unit))] + dice.choices("abcd", k=dice.randint(0, 2))
 
 
-@pytest.mark.parametrize("settings", [RunSettings(), RunSettings(tile_words=1), RunSettings(2, 2, 5), RunSettings(20, 3, 16)])
+@pytest.mark.parametrize(
+    "settings", [RunSettings(), RunSettings(tile_words=1), RunSettings(2, 2, 5), RunSettings(20, 3, 16)]
+)
 def test_every_run_is_found_whole_however_small_the_tiles(spark, settings):
     dice = random.Random(settings.tile_words)
     texts = [nested_repeats(dice, depth) for depth in (1, 2, 3, 4) for _ in range(40)]

@@ -27,8 +27,8 @@ def counted_plainly(doc_id, text):
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
     repeated = len({at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)})
-    counts = len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), repeated
-    return doc_id, *counts, len(words) < 50 or 100 * repeated > 50 * len(words)
+    counts = len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines))
+    return doc_id, *counts, repeated, len(words) < 50 or 100 * repeated > 50 * len(words)
 
 
 def test_counts_equal_plain_loops_on_odd_rows(spark):
@@ -42,7 +42,8 @@ def test_counts_equal_plain_loops_on_odd_rows(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "\n \n")]])
 def test_tables_without_words_train_nothing_and_keep_nothing(spark, rows):
-    docs, labels = documents(spark, rows), spark.createDataFrame([(1, 1), (None, 0), (2, None)], "doc_id long, label int")
+    docs = documents(spark, rows)
+    labels = spark.createDataFrame([(1, 1), (None, 0), (2, None)], "doc_id long, label int")
     chain = fit_line_labeller(spliced_examples(docs, labels))
     assert all(map(np.array_equal, chain, UNTRAINED))
     assert [(row.kept, row.content_share) for row in judge_documents(docs, chain).collect()] == [(False, 0)] * len(rows)
@@ -98,8 +99,8 @@ def test_annotated_lines_can_overturn_the_untrained_rules(spark):
 
 
 def test_held_out_good_documents_stay_and_poor_ones_go(spark):
-    verdicts = quality_verdicts(spark, support.sample_folder("sf0.01")).withColumn("held_out", recipe.QUALITY.held_out())
-    by_id = {row.doc_id: row for row in verdicts.collect()}
+    verdicts = quality_verdicts(spark, support.sample_folder("sf0.01"))
+    by_id = {row.doc_id: row for row in verdicts.withColumn("held_out", recipe.QUALITY.held_out()).collect()}
     expected = [counted_plainly(row["doc_id"], row["text"]) for row in sample_rows("documents", "sf0.01")]
     assert sorted(row[: len(COUNTS)] for row in by_id.values()) == sorted(expected)
     labelled = ((label["quality"], by_id[label["doc_id"]]) for label in sample_rows("labels", "sf0.01"))

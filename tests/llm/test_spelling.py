@@ -41,7 +41,8 @@ def grouped_plainly(words, min_length=7, min_count=2, ratio=10, candidates=lambd
     def root(word):
         return root(forms[word]) if forms[word] else word
 
-    return sorted((word, forms[word], root(word), n, len(near[word]), counts.get(forms[word])) for word, n in counts.items())
+    in_order = sorted(forms.items())
+    return [(word, form, root(word), counts[word], len(near[word]), counts.get(form)) for word, form in in_order]
 
 
 def word_table(spark, words):
@@ -70,7 +71,7 @@ def test_roots_lie_at_the_end_of_long_chains_and_ties_go_to_the_first_word(spark
 
 def test_odd_documents_and_huge_words(spark):
     huge = "".join(random.Random(1).choices("abc", k=1_000_000))
-    texts = [f"{huge} {huge[1:]} {huge[:-1]}z " * 2, "ÉCLAIRES éclaires Éclaires1éclaires ×÷×÷×÷× ×÷×÷×÷× ÿĀabcdefg" * 2]
+    texts = [f"{huge} {huge[1:]} {huge[:-1]}z " * 2, "ÉCLAIRES éclaires Éclaires1éclaires ×÷×÷×÷× ÿĀabcdefg" * 2]
     docs = [*odd_documents()[:20], *odd_documents()[-3:], *enumerate(texts)]
     expected = grouped_plainly(run for _, text in docs for run in runs_of(text))
     assert rows(group_spellings(letter_runs(documents(spark, docs)))) == expected
