@@ -66,7 +66,7 @@ def _hourly_monitor(spark: SparkSession, options: Namespace) -> None:
 
 
 def _hourly_upkeep(spark: SparkSession, options: Namespace) -> None:
-    """Expire and compact the runs of the forecast table that is the input, and list the folders that it no longer uses."""
+    """Expire and compact the runs of a forecast table, and list the folders that it no longer uses."""
     table = RunTable(spark, options.input)
     runs = maintain_forecasts(table, options.today, options.keep_days)
     unused = spark.createDataFrame([(folder,) for folder in table.unused_folders()], "folder string")
@@ -117,7 +117,7 @@ def _weekly(spark: SparkSession, options: Namespace) -> None:
 
 
 def _weekly_train(spark: SparkSession, options: Namespace) -> None:
-    """Fit the weekly preparation and model to the sales before the cutoff, and save them as the output's next version."""
+    """Fit the weekly preparation and model to the sales before the cutoff, and save them as a new version."""
     config = _configured(WeeklyConfig(), options)
     saved_model.train_weekly_model(spark, options.input, options.output, config, options.model == "tuned")
 
@@ -193,7 +193,7 @@ def build_parser() -> ArgumentParser:
 
     ingest = add_job("ingest", _ingest)
     ingest.add_argument("--tables", required=True, help="folder in which the tables are stored")
-    ingest.add_argument("--buckets", type=int, default=None, help="buckets of sales and store weeks; by size if not given")
+    ingest.add_argument("--buckets", type=int, default=None, help="buckets of the weekly tables; else by size")
 
     hourly = add_job("hourly", _hourly, "--start")
     hourly.add_argument("--run-at", type=datetime.fromisoformat, metavar="YYYY-MM-DDTHH")

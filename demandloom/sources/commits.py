@@ -28,7 +28,8 @@ class CommitLog:
         beyond = 1
         while exists(self.spark, self._path(beyond)):
             beyond *= 2
-        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda at: not exists(self.spark, self._path(at))) - 1
+        unknown = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect_left(unknown, True, key=lambda at: not exists(self.spark, self._path(at)))
 
     def read(self, version: int | None = None) -> dict:
         """The latest or a numbered description; empty before the first commit."""

@@ -44,7 +44,7 @@ class DatedTable:
     def free_storage(self) -> list[str]:
         """Remove the :meth:`unused_folders` that this object wrote itself, and return the others.
 
-        What another job wrote is left to the storage's own retention rules. Readers of removed parts have to start anew.
+        What another job wrote is left to the storage's retention rules. Readers of removed parts have to start anew.
         """
         return [folder for folder in self.unused_folders() if not self._own.discard(folder)]
 

@@ -202,7 +202,8 @@ def test_every_view_of_the_store_is_the_table_that_its_problem_would_have_to_its
 
 def test_thirty_days_are_stored_in_little_more_room_than_one(examples):
     def stored_bytes(days):
-        shared = store.build_store(examples, ["row"], [problem({1: Boosting()}, 9000 + 50 * day) for day in range(days)])
+        problems = [problem({1: Boosting()}, 9000 + 50 * day) for day in range(days)]
+        shared = store.build_store(examples, ["row"], problems)
         assert shared.blocks.agg(F.sum(F.length("block"))).first()[0] == shared.size
         return shared.size
 

@@ -16,7 +16,8 @@ from demandloom.sources.tables import read_table
 from tests.support import export_csv, rows, settings, write_table
 
 # Made up for the tests: fields that look like the ends of fields and records.
-TRICKY = (None, "", " ", '"', '""', '"' * 41, ",", "\n", "\r", "\r\n", '",\n"', "\nP,W,C,2016/1/2,9\n", "﻿é日", "\\", "NA")
+TRICKY = (None, "", " ", '"', '""', '"' * 41, ",", "\n", "\r", "\r\n", '",\n"', "\nP,W,C,2016/1/2,9\n")
+TRICKY += ("\ufeffé日", "\\", "NA")
 
 
 def in_ranges_of(spark, size):
@@ -50,7 +51,7 @@ def test_stray_quotes_and_ragged_records_read_as_they_do_from_start_to_end(spark
 
 def test_every_file_of_a_folder_has_its_header_and_all_must_agree(spark, tmp_path):
     (folder := tmp_path / "stores.csv").mkdir()
-    texts = {"a": "﻿Store,Type,Size\n1,A,5\n", "b": "store,type,size\n2,,6", "c": "Store,Type,Size", "d": ""}
+    texts = {"a": "\ufeffStore,Type,Size\n1,A,5\n", "b": "store,type,size\n2,,6", "c": "Store,Type,Size", "d": ""}
     for name, text in texts.items():
         (folder / name).write_text(text, encoding="utf-8")
     assert rows(read_table(spark, str(tmp_path), STORES)) == [(1, "A", 5), (2, None, 6)]
