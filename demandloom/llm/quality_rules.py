@@ -60,7 +60,7 @@ class Rules:
 
 @dataclass(frozen=True)
 class Training:
-    """How the field is trained. ``max_examples`` and ``max_lines`` bound what reaches the driver.
+    """How the field is trained. ``max_examples`` and ``max_lines`` bound what is collected.
 
     Attributes:
         max_examples: The most annotated texts that it learns from, chosen by a hash.
