@@ -53,9 +53,9 @@ def read_split_csv(spark: SparkSession, path: str, columns: Sequence[str], check
         own = F.pmod(F.hash("path") + F.floor(F.col("start") / range_bytes), F.lit(tasks))
         return ranges.repartitionById(tasks, own.cast("int"))
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def note_effects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            notes = (_survey_range(one["path"], one["start"], one["start"] + range_bytes) for one in batch.to_pylist())
+            notes = (_quote_effects(one["path"], one["start"], one["start"] + range_bytes) for one in batch.to_pylist())
             for name, values in zip(("end_states", "boundaries"), zip(*notes)):
                 batch = batch.append_column(name, pa.array(values, pa.list_(pa.int64())))
             yield batch
@@ -70,8 +70,8 @@ def read_split_csv(spark: SparkSession, path: str, columns: Sequence[str], check
 
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(range_bytes))).alias("start")
     ranges = in_tasks(files.select("path", "length", starts))
-    surveyed = ranges.mapInArrow(survey, f"{ranges.schema.toDDL()}, end_states array<long>, boundaries array<long>")
-    pieces = materialize(in_tasks(_pieces(surveyed)))
+    noted = ranges.mapInArrow(note_effects, f"{ranges.schema.toDDL()}, end_states array<long>, boundaries array<long>")
+    pieces = materialize(in_tasks(_pieces(noted)))
     fields = pieces.mapInArrow(parse, ", ".join(f"{name} string" for name in _field_names(len(columns))))
     return fields.select(*(F.make_valid_utf8(field).alias(name) for field, name in zip(fields.columns, columns)))
 
@@ -85,7 +85,7 @@ def _can_open(path: str) -> bool:
     return True
 
 
-def _survey_range(path: str, start: int, stop: int) -> tuple[list[int], list[int | None]]:
+def _quote_effects(path: str, start: int, stop: int) -> tuple[list[int], list[int | None]]:
     """For a start outside quotes (0) and one inside (1): the state at the range's end, and its first boundary.
 
     A run of an even number of quotes never changes the state. An odd run flips it after a separator. Anywhere else it
@@ -118,7 +118,7 @@ def _past_quotes(file: pa.NativeFile, offset: int) -> int:
     return offset
 
 
-def _pieces(surveyed: DataFrame) -> DataFrame:
+def _pieces(noted: DataFrame) -> DataFrame:
     """The bytes from ``start`` to ``stop`` between neighbouring boundaries, and where each file's header ends.
 
     A range either ends in the same state from both, or it keeps or flips the state. So a range starts inside quotes if
@@ -126,7 +126,7 @@ def _pieces(surveyed: DataFrame) -> DataFrame:
     """
     in_order = Window.partitionBy("path").orderBy("start")
     earlier, ends = in_order.rowsBetween(Window.unboundedPreceding, -1), F.col("end_states")
-    counted = surveyed.withColumn("flips", F.coalesce(F.sum(ends[0]).over(earlier), F.lit(0)))
+    counted = noted.withColumn("flips", F.coalesce(F.sum(ends[0]).over(earlier), F.lit(0)))
     settled = F.last(F.when(ends[0] == ends[1], F.col("flips")), ignorenulls=True).over(earlier)
     known = counted.withColumn("state", ((F.col("flips") - F.coalesce(settled, F.lit(0))) % 2).cast("int"))
     is_cut_off = F.lead("start").over(in_order).isNull() & (ends[F.col("state")] == 1)
