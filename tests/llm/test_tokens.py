@@ -3,6 +3,8 @@
 import hashlib
 import re
 import struct
+import subprocess
+import sys
 import zlib
 from itertools import accumulate, groupby
 from types import SimpleNamespace
@@ -13,6 +15,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.errors import AnalysisException, PythonException
 from tokenizers import AddedToken, Tokenizer, normalizers
 
@@ -117,6 +120,11 @@ def test_every_code_point_is_split_from_its_neighbours_as_tiktoken_splits_it():
         assert np.array_equal(ours, library.encode_to_numpy(text))
 
 
+def test_the_codec_reaches_workers_that_do_not_have_the_package():
+    script = "import pickle, sys; sys.modules['demandloom'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(BytePairCodec), check=True)
+
+
 def test_the_leftmost_pair_of_lowest_rank_is_merged_first(spark):
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"bc": 256, b"aa": 257, b"ab": 258, b"xyz": 259}
     docs = documents(spark, enumerate(["aaa", "abc", "aab", "xyz", "xyzx"]))
