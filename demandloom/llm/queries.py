@@ -94,7 +94,7 @@ def token_file_round_trip(
     """Store all documents as token shards, in scratch space unless ``output`` is given, and find each one in them."""
     folder = output or new_folder(spark, "tokens")
     encoder = LibraryEncoder.load(spark, tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
-    write_token_files(read_table(spark, source, DOCUMENTS), folder, encoder, end_id=2)
+    write_token_files(read_corpus(spark, source, DOCUMENTS), folder, encoder, end_id=2)
     return read_token_files(spark, folder).drop("ids")
 
 

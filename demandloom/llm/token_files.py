@@ -13,18 +13,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandloom.llm.batches import bounded_runs, bounds_of, document_slices, flat_values, lists_of
+from demandloom.llm.batches import (
+    bounded_runs,
+    bounds_of,
+    document_slices,
+    flat_bytes,
+    flat_values,
+    lists_of,
+    strings_of,
+)
 from demandloom.llm.elias_fano import EliasFano
 from demandloom.llm.storage import commit_manifest, create_file, fresh_name, read_manifest
 from demandloom.llm.tables import identified_texts
 from demandloom.llm.tokenizing import Encoder, checksums, with_end_id
-from demandloom.runtime import spread
+from demandloom.runtime import spread, task_count
 from demandloom.sources.files import open_file, qualified
 
 _MAGIC = b"TOKENEF1"
 # The bytes of the boundaries, of the doc_id values and of one id, then the magic.
 _FOOTER = "<IIB8s"
 _FOOTER_BYTES = struct.calcsize(_FOOTER)
+_PACKED = "range_no int, doc_id long, ids binary"
 _SHARDS = "name string, first_doc_id long, serial long, n_docs long, n_tokens long"
 _DOCS_PER_SELECT = 2**16
 
@@ -72,30 +81,53 @@ def write_token_files(
 
     Ids take ``id_bytes`` bytes, 2 or 4, and one that does not fit fails the job. A task begins another shard once it
     has passed ``shard_tokens``; no document spans two. A null or empty text is stored as ``end_id`` alone. Rows
-    without a ``doc_id`` are left out, and rows that repeat one are all stored, in the order of their texts. A text of
-    any length is tokenized whole, in some tens of times its size of memory. Other columns are not read.
+    without a ``doc_id`` are left out, and rows that repeat one are all stored, in the order of their token ids. A
+    text of any length is tokenized whole, in some tens of times its size of memory. Other columns are not read.
+
+    Texts are read once and tokenized where they are read. Only their packed ids are shuffled into order.
     """
     if id_bytes not in (2, 4):
         raise ValueError(f"id_bytes must be 2 or 4, not {id_bytes}")
-    folder = qualified(docs.sparkSession, folder)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Encoded]:
-        for doc_ids, texts in document_slices(batches):
-            ids, bounds = with_end_id(*flat_values(encoder(texts)), end_id)
+    folder, texts = qualified(docs.sparkSession, folder), identified_texts(docs)
+    cuts = _range_cuts(texts)
+    # With the high byte first, packed ids sort as the numbers do.
+    packed_type, stored_type = f">u{id_bytes}", f"<u{id_bytes}"
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, some in document_slices(batches):
+            ids, bounds = with_end_id(*flat_values(encoder(some)), end_id)
             if ids.min() < 0 or int(ids.max()) >= 256**id_bytes:
                 raise ValueError(f"ids from {ids.min()} to {ids.max()} do not fit into {id_bytes} bytes")
-            ids, sizes = ids.astype(f"<u{id_bytes}"), np.diff(bounds)
+            packed = strings_of(bounds * id_bytes, ids.astype(packed_type).view(np.uint8)).cast(pa.binary())
+            range_nos = cuts.searchsorted(doc_ids, "right").astype(np.int32)
+            yield pa.record_batch({"range_no": range_nos, "doc_id": doc_ids, "ids": packed})
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Encoded]:
+        for batch in batches:
+            (data, bounds), doc_ids = flat_bytes(batch["ids"]), batch["doc_id"].to_numpy()
+            sizes = np.diff(bounds) // id_bytes
             for run in bounded_runs(sizes, shard_tokens):
-                yield doc_ids[run].copy(), ids[bounds[run.start] : bounds[run.stop]], sizes[run]
+                ids = data[bounds[run.start] : bounds[run.stop]].view(packed_type)
+                yield doc_ids[run].copy(), ids.astype(stored_type), sizes[run]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = encode(batches)
+        pending = unpack(batches)
         for serial, first in enumerate(pending):
             shard = _write_shard(folder, chain([first], pending), shard_tokens, serial)
             yield pa.RecordBatch.from_pylist([shard])
 
-    in_order = identified_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    commit_manifest(in_order.mapInArrow(write, _SHARDS), folder)
+    ranges = texts.mapInArrow(encode, _PACKED).repartitionById(len(cuts) + 1, "range_no")
+    commit_manifest(ranges.sortWithinPartitions("doc_id", "ids").mapInArrow(write, _SHARDS), folder)
+
+
+def _range_cuts(docs: DataFrame) -> np.ndarray:
+    """The ``doc_id`` at which each task but the first begins. Only that column is read.
+
+    Ranges are found ahead because Spark would sample them from the tokenized rows, and so tokenize everything twice.
+    """
+    ranges = docs.select("doc_id").repartitionByRange(task_count(docs.sparkSession), "doc_id")
+    firsts = ranges.groupBy(F.spark_partition_id()).agg(F.min("doc_id").alias("first"))
+    return np.unique(firsts.toArrow()["first"].to_numpy())[1:]
 
 
 def _write_shard(folder: str, pending: Iterable[Encoded], shard_tokens: int, serial: int) -> dict:

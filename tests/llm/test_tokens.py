@@ -212,6 +212,20 @@ def test_a_shard_serves_single_documents(spark, tmp_path):
         assert list(Shard(file).read(1, 2).to_pylist()[0].values()) == [9, 1, 3, crc32([64, 275, 2]), [64, 275, 2]]
 
 
+def test_token_files_tokenize_each_text_once_and_order_ids_of_any_sign(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def by_code_points(texts):
+        seen.add(len(texts))
+        return pa.array([list(map(ord, text)) for text in texts.to_pylist()], pa.list_(pa.int32()))
+
+    docs = [*((number * 7919 % 401 - 200, "ab" * (number % 5)) for number in range(401)), (2**40, "Ā"), (2**40, "ÿ")]
+    write_token_files(documents(spark, docs), str(tmp_path), by_code_points, end_id=2)
+    assert seen.value == len(docs)
+    stored = read_token_files(spark, str(tmp_path)).orderBy("start").select("doc_id", "ids").collect()
+    assert list(map(tuple, stored)) == [(doc_id, [*map(ord, text), 2]) for doc_id, text in sorted(docs)]
+
+
 def test_token_files_of_an_empty_table_and_refused_writes(spark, tmp_path):
     encoder, docs = LibraryEncoder.load(spark, tokenizer_file(BYTE_LEVEL)), documents(spark, enumerate(ODD_TEXTS[:4]))
     write_token_files(docs.limit(0), str(tmp_path / "empty"), encoder, end_id=2)
