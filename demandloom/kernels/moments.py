@@ -1,38 +1,62 @@
 """Moments of every pair of columns, over the rows that have both values."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 import numpy as np
 
 
+class Groups(NamedTuple):
+    """Groups of rows, as (columns, groups) matrices. A group has a column in all its rows, or else NaN.
+
+    ``inner`` has each group's summed products of deviations, for the ordered pairs of columns that vary within groups.
+    """
+
+    sizes: np.ndarray
+    means: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+    inner: Mapping[tuple[int, int], np.ndarray]
+
+
 def pair_moments(blocks: Iterable[np.ndarray], width: int) -> dict[str, np.ndarray]:
     """Reduce blocks of rows, with NaN for a missing value, to matrices in which cell [a, b] describes that pair.
 
     ``rows`` counts the rows and ``products`` sums the products of their deviations from the pair's means.
     ``mean``, ``squares`` (of the deviations), ``low`` and ``high`` describe column a on those rows.
     """
+    by_column = (np.ascontiguousarray(block.T) for block in blocks)
+    return pair_moments_of_groups((Groups(np.ones(own.shape[1]), own, own, own, {}) for own in by_column), width)
+
+
+def pair_moments_of_groups(blocks: Iterable[Groups], width: int) -> dict[str, np.ndarray]:
+    """The :func:`pair_moments` of the rows that the groups stand for."""
     rows, sums, squares, products = np.zeros((4, width, width))
     low, high = np.full((2, width, width), np.nan)
     # Sums are taken around a value of each column, so that a large common offset does not swallow the digits.
     anchor = np.full(width, np.nan)
-    for block in blocks:
-        columns = np.ascontiguousarray(block.T)
-        anchor = np.where(np.isnan(anchor), np.fmin.reduce(columns, axis=1), anchor)
-        present = ~np.isnan(columns)
-        counted, shifted = present.astype(np.float64), np.where(present, columns - anchor[:, None], 0)
-        rows += counted @ counted.T
+    for sizes, means, lows, highs, inner in blocks:
+        anchor = np.where(np.isnan(anchor), np.fmin.reduce(means, axis=1), anchor)
+        present = ~np.isnan(means)
+        counted, shifted = present * sizes, np.where(present, means - anchor[:, None], 0)
+        rows += present @ counted.T
         sums += shifted @ counted.T
         squares += np.square(shifted) @ counted.T
-        products += shifted @ shifted.T
+        products += shifted @ (shifted * sizes).T
+        for (first, second), within in inner.items():
+            products[first, second] += within.sum()
+            if first == second:
+                squares[first] += present @ within
         for other, has_other in enumerate(present):
-            shared = columns if has_other.all() else columns.compress(has_other, axis=1)
-            low[:, other] = np.fmin(low[:, other], np.fmin.reduce(shared, axis=1, initial=np.nan))
-            high[:, other] = np.fmax(high[:, other], np.fmax.reduce(shared, axis=1, initial=np.nan))
+            shared = slice(None) if has_other.all() else has_other
+            low[:, other] = np.fmin(low[:, other], np.fmin.reduce(lows[:, shared], axis=1, initial=np.nan))
+            high[:, other] = np.fmax(high[:, other], np.fmax.reduce(highs[:, shared], axis=1, initial=np.nan))
 
     offset = sums / np.maximum(rows, 1)
+    products -= sums * offset.T
     return {
         "rows": rows,
-        "products": products - sums * offset.T,
+        "products": (products + products.T) / 2,
         "mean": anchor[:, None] + offset,
         "squares": squares - sums * offset,
         "low": low,

@@ -34,9 +34,16 @@ def with_blank_row(df: DataFrame) -> DataFrame:
     return df.unionByName(one_row(df.sparkSession), allowMissingColumns=True)
 
 
-def column_means(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row with the mean of each column; null for a column without values."""
-    return df.agg(*(F.avg(name).alias(name) for name in columns))
+def column_means(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
+    """One row with the mean of each column; null for a column without values.
+
+    ``weight`` names a column that says how many rows each row stands for.
+    """
+
+    def weighted(name: str) -> Column:
+        return F.try_divide(F.sum(F.col(name) * F.col(weight)), F.sum(F.when(F.isnotnull(name), F.col(weight))))
+
+    return df.agg(*((weighted(name) if weight else F.avg(name)).alias(name) for name in columns))
 
 
 def fill_missing(df: DataFrame, fills: DataFrame) -> DataFrame:

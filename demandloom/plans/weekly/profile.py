@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom.functions.dates import day_name, month_start
-from demandloom.functions.numbers import total, truncate
+from demandloom.functions.numbers import truncate
 from demandloom.operators.cleaning import column_means, drop_incomplete, fill_missing
-from demandloom.operators.correlation import correlation_matrix
+from demandloom.operators.correlation import correlation_matrix, correlation_matrix_of_groups
 from demandloom.operators.joins import attach, look_up
 from demandloom.operators.panels import roll_up
-from demandloom.operators.profiling import box_stats, describe, null_counts
+from demandloom.operators.profiling import box_stats, box_stats_of_counts, describe, describe_counts, null_counts
 from demandloom.operators.quantiles import approx_quartiles
 from demandloom.operators.ranking import stack
 from demandloom.plans.weekly.config import SALES, SERIES, STORE, WEEK
 from demandloom.plans.weekly.star import valid_sales, weekly_star_load, with_holiday_flag
-from demandloom.runtime import materialize
+from demandloom.plans.weekly.tallies import VARYING, SalesTallies
+from demandloom.runtime import materialize, run_concurrently
 from demandloom.sources.schemas import DEPT_SALES, MARKDOWNS, STORE_CONDITIONS, STORE_WEEKS, STORES
 from demandloom.sources.tables import Source, read_table, write_tables
 
@@ -27,8 +28,17 @@ def _sales_of_listed_stores(spark: SparkSession, source: Source) -> DataFrame:
     return look_up(valid_sales(spark, source), read_table(spark, source, STORES), STORE, "inner")
 
 
-def _correlations(star: DataFrame) -> DataFrame:
-    return correlation_matrix(fill_missing(star, column_means(star, MARKDOWNS)), NUMERIC_COLUMNS)
+def _trend(weeks: DataFrame) -> DataFrame:
+    week = F.col(WEEK)
+    grains = {
+        "week": {"period_date": week, "day_name": day_name(week)},
+        "month": {"period_date": month_start(week), "day_name": F.lit(None)},
+    }
+    return roll_up(stack(weeks, "grain", grains), ["grain", "period_date", "day_name"], ["row_cnt", "total_sales"])
+
+
+def _sales_boxes(boxes: DataFrame) -> DataFrame:
+    return boxes.withColumn("mean", truncate(F.col("mean"))).withColumnsRenamed(_SALES_FIGURES)
 
 
 def weekly_null_counts(spark: SparkSession, source: Source) -> DataFrame:
@@ -39,13 +49,7 @@ def weekly_null_counts(spark: SparkSession, source: Source) -> DataFrame:
 def weekly_sales_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Chain-wide sales and row counts per week, with the weekday that it is dated on, and per month."""
     totals = F.count("*").alias("row_cnt"), F.sum(SALES).alias("total_sales")
-    weeks = valid_sales(spark, source).groupBy(WEEK).agg(*totals)
-    week = F.col(WEEK)
-    grains = {
-        "week": {"period_date": week, "day_name": day_name(week)},
-        "month": {"period_date": month_start(week), "day_name": F.lit(None)},
-    }
-    return roll_up(stack(weeks, "grain", grains), ["grain", "period_date", "day_name"], ["row_cnt", "total_sales"])
+    return _trend(valid_sales(spark, source).groupBy(WEEK).agg(*totals))
 
 
 def holiday_sales_summary(spark: SparkSession, source: Source) -> DataFrame:
@@ -56,8 +60,7 @@ def holiday_sales_summary(spark: SparkSession, source: Source) -> DataFrame:
 
 def store_type_box_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Mean and exact box-plot figures of weekly department sales for each store type."""
-    boxes = box_stats(_sales_of_listed_stores(spark, source), ["store_type"], SALES)
-    return boxes.withColumn("mean", truncate(F.col("mean"))).withColumnsRenamed(_SALES_FIGURES)
+    return _sales_boxes(box_stats(_sales_of_listed_stores(spark, source), ["store_type"], SALES))
 
 
 def store_size_sales(spark: SparkSession, source: Source) -> DataFrame:
@@ -70,7 +73,8 @@ def store_size_sales(spark: SparkSession, source: Source) -> DataFrame:
 
 def weekly_correlation_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """The Pearson correlation of every pair of numeric columns in the joined weekly table, markdowns filled."""
-    return _correlations(weekly_star_load(spark, source))
+    star = weekly_star_load(spark, source)
+    return correlation_matrix(fill_missing(star, column_means(star, MARKDOWNS)), NUMERIC_COLUMNS)
 
 
 def approx_sales_quartiles(spark: SparkSession, source: Source) -> DataFrame:
@@ -79,26 +83,51 @@ def approx_sales_quartiles(spark: SparkSession, source: Source) -> DataFrame:
     return approx_quartiles(sales, ["store_type", "isholiday"], SALES)
 
 
+def _store_week_tables(store_weeks: DataFrame) -> dict[str, DataFrame]:
+    """The profile tables that follow from the tally by store week."""
+    rows = F.col("row_cnt")
+    joined = dict.fromkeys(name for table in (DEPT_SALES, STORE_WEEKS, STORES) for name in table.columns)
+    typical = store_weeks.withColumnsRenamed({f"mean_{name}": name for name in VARYING}).select(*joined, rows)
+    filled = fill_missing(store_weeks, column_means(store_weeks, MARKDOWNS, "row_cnt"))
+    sizes = drop_incomplete(store_weeks, ["store_size"]).groupBy(STORE, "store_size")
+    return {
+        "weekly_correlation_matrix": correlation_matrix_of_groups(filled, NUMERIC_COLUMNS, VARYING),
+        "weekly_null_counts": null_counts(typical, "row_cnt"),
+        "weekly_sales_trend": _trend(store_weeks.select(WEEK, rows, "total_sales")),
+        "store_size_sales": sizes.agg(
+            F.sum(rows).alias("row_cnt"),
+            F.min(f"min_{SALES}").alias("min_sales"),
+            (F.sum("total_sales") / F.sum(rows)).alias("mean_sales"),
+            F.max(f"max_{SALES}").alias("max_sales"),
+        ),
+    }
+
+
+def _amount_tables(amounts: DataFrame) -> dict[str, DataFrame]:
+    """The profile tables that follow from the tally by amount."""
+    valid = amounts.where(F.col(SALES) >= 0)
+    return {
+        "holiday_sales_summary": describe_counts(valid, ["isholiday"], SALES).withColumnsRenamed(_SALES_FIGURES),
+        "store_type_box_stats": _sales_boxes(box_stats_of_counts(valid, ["store_type"], SALES)),
+    }
+
+
+def _overview(tallies: SalesTallies) -> DataFrame:
+    spread = describe_counts(tallies.amounts, [], SALES).withColumnsRenamed({"row_cnt": "sales_cnt", **_SALES_FIGURES})
+    overview = attach(spread, tallies.extent)
+    counts = "row_cnt", "store_cnt", "dept_cnt", "sales_cnt", "kept_cnt"
+    return overview.select(*counts, *overview.drop(*counts).columns)
+
+
 def weekly_profile_report(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write all weekly profile tables to ``output``, and return one row that describes the raw sales.
 
-    The sales are read once and joined once. Every table is then made from one of those two stored results.
+    The sales are first reduced to shared :class:`SalesTallies`, from which every table is then made.
     """
-    raw = materialize(read_table(spark, source, DEPT_SALES))
-    stored = {DEPT_SALES.name: raw, **{table.name: read_table(spark, source, table) for table in (STORE_WEEKS, STORES)}}
-    star = materialize(weekly_star_load(spark, stored))
-    of_sales = weekly_sales_trend, holiday_sales_summary, store_type_box_stats, store_size_sales
-    tables = {"weekly_null_counts": null_counts(star), "weekly_correlation_matrix": _correlations(star)}
-    write_tables(spark, tables | {profile.__name__: profile(spark, stored) for profile in of_sales}, output)
-
-    series = raw.groupBy(*SERIES).agg(F.count("*").alias("rows"), F.count_if(F.col(SALES) >= 0).alias("kept"))
-    extent = series.agg(
-        total("rows").alias("row_cnt"),
-        F.count_distinct(STORE).alias("store_cnt"),
-        F.count_distinct("dept").alias("dept_cnt"),
-        total("kept").alias("kept_cnt"),
-    )
-    spread = describe(raw, [], SALES).withColumnsRenamed({"row_cnt": "sales_cnt", **_SALES_FIGURES})
-    overview = attach(extent, spread)
-    counts = "row_cnt", "store_cnt", "dept_cnt", "sales_cnt", "kept_cnt"
-    return overview.select(*counts, *overview.drop(*counts).columns)
+    tallies = SalesTallies.of(spark, source)
+
+    def write() -> None:
+        write_tables(spark, _amount_tables(tallies.amounts) | _store_week_tables(tallies.store_weeks), output)
+
+    _, overview = run_concurrently(spark, lambda step: step(), (write, lambda: materialize(_overview(tallies))))
+    return overview
