@@ -200,6 +200,22 @@ def test_every_view_of_the_store_is_the_table_that_its_problem_would_have_to_its
         np.testing.assert_array_equal(fit.view.training_rows(records).labels, LABELS[: fit.view.row_cnt])
 
 
+def test_a_view_reads_shared_codes_in_place_and_walks_its_trees_on_them(examples):
+    scaled = replace(problem({1: Boosting(2, bins=16)}, 1500), inputs=Inputs([3, 2, 0], [0.25, -7, 0], [3, 0.1, 1]))
+    shared = store.build_store(examples, ["row"], [problem({1: Boosting(2, bins=300)}, 2000), scaled])
+    records = np.frombuffer(b"".join(row.block for row in shared.blocks.collect()), shared.record_type)
+    codes, members, inputs = records["codes"].copy(), np.array([1400, 3, 3, 77]), np.array([0, 2])
+    for fit, model in zip(shared.fits, boosted.models(shared, shared.fits), strict=True):
+        whole = fit.view.training_rows(records).codes
+        lazy = fit.view.bins_at(codes, fit.view.places(records, "is_train"))
+        assert lazy.codes is codes and lazy.shape == whole.shape
+        np.testing.assert_array_equal(lazy[members, 1], whole[members, 1])
+        np.testing.assert_array_equal(lazy.take(inputs, axis=1).take(members, axis=0), whole[np.ix_(members, inputs)])
+        for tree in model.trees:
+            leaves = fit.view.on_codes(tree).leaves(codes.T)
+            np.testing.assert_array_equal(leaves, tree.leaves(fit.view.bins_of(records).T))
+
+
 def test_thirty_days_are_stored_in_little_more_room_than_one(examples):
     def stored_bytes(days):
         problems = [problem({1: Boosting()}, 9000 + 50 * day) for day in range(days)]
