@@ -201,8 +201,8 @@ def test_bundled_inputs_give_the_histograms_of_single_ones():
     dice = np.random.default_rng(3)
     codes = np.clip(dice.integers(0, 16, (4000, 1)) + dice.integers(-1, 2, (4000, 9)), 0, 15).astype(np.uint8)
     weights, counter = 1 + 1j * dice.integers(-(10**9), 10**9, len(codes)), BundledCounter(codes, 16)
-    assert 1 < counter.bundled.codes.shape[1] < 9
-    for members in (np.arange(0), np.arange(0, 4000, 400), np.arange(4000)):
+    assert 1 < len(counter.bundles) < 9
+    for members in (np.arange(0), np.arange(0, 4000, 400), np.arange(1, 4000), np.arange(4000)):
         sums = np.zeros((9, 16), complex)
         counter.add(sums.ravel(), members, weights)
         expected = [[weights[members][column == code].sum() for code in range(16)] for column in codes[members].T]
