@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom.operators.correlation import group_figures
-from demandloom.operators.joins import look_up
 from demandloom.plans.weekly.config import SALES, STORE
 from demandloom.plans.weekly.star import JOIN_KEYS, valid_sales, with_holiday_flag, with_side_table
 from demandloom.runtime import materialize, run_concurrently
@@ -35,8 +34,7 @@ def by_store_week(spark: SparkSession, source: Source) -> DataFrame:
 
 def by_amount(spark: SparkSession, source: Source) -> DataFrame:
     """The ``row_cnt`` of every amount, negative and missing ones too, per holiday flag and store type, if any."""
-    types = read_table(spark, source, STORES).select(STORE, "store_type")
-    sales = look_up(read_table(spark, source, DEPT_SALES).select(STORE, "isholiday", SALES), types, STORE)
+    sales = with_side_table(read_table(spark, source, DEPT_SALES).select(STORE, "isholiday", SALES), source, STORES)
     return with_holiday_flag(sales).groupBy("isholiday", "store_type", SALES).agg(F.count("*").alias("row_cnt"))
 
 
