@@ -8,8 +8,10 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
+from demandloom import runtime
 from demandloom.llm.periodic_runs import RunSettings, collapse_runs, find_runs
 from demandloom.llm.queries import run_digests
+from tests import support
 from tests.llm.corpus import documents, odd_documents
 from tests.support import rows
 
@@ -74,6 +76,16 @@ def test_digests_of_odd_rows_and_ties(spark):
     assert rows(run_digests(documents(spark, []))) == []
 
 
+def test_runs_too_large_to_broadcast_give_the_same_digests(spark, monkeypatch):
+    docs = [(1, "p q " * 6), (1, "p q " * 6), (1, "y " * 7), (2, None), (3, "nothing is repeated here")]
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        digests = run_digests(documents(spark, docs))
+        found = Counter(map(tuple, digests.collect()))
+        assert "Broadcast" not in support.final_plan(digests)
+    assert found == Counter(digested(doc_id, words_of(text)) for doc_id, text in docs)
+
+
 def test_a_text_of_several_megabytes_is_stitched_from_many_tiles(spark):
     chorus = [f"word{number}" for number in range(70_001)]
     words = ["start", *["la", "di"] * 20_000, *chorus * 4, *chorus[:5], "end"]
