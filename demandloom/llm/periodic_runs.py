@@ -88,14 +88,14 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _tiles(docs: pa.RecordBatch, settings: RunSettings) -> Iterator[pa.RecordBatch]:
-    """The ``_TILES`` of each octave, but for those in which no boundary can lie in a run."""
+    """The ``_TILES`` of each octave, but for those in which no boundary can lie in a run of that octave."""
     words, bounds = numbered_words(docs["text"])
     sizes = np.diff(bounds)
     for scale in (2**octave for octave in range(int(sizes.max() // settings.min_repeats).bit_length())):
         spacing = settings.spacing(scale)
         counts = np.where(sizes >= settings.min_repeats * scale, (sizes - scale - 1) // spacing + 1, 0)
         owners, places = np.arange(len(sizes)).repeat(counts), places_within(counts) * spacing
-        live = _live_boundaries(words, bounds[owners] + places, scale, spacing)
+        live = _live_boundaries(words, bounds, bounds[owners] + places, scale, spacing)
         owners, places, core = owners[live], places[live], max(settings.tile_words, 4 * spacing)
         firsts = np.flatnonzero((np.diff(owners, prepend=-1) != 0) | (np.diff(places // core, prepend=-1) != 0))
         groups, owners = np.append(firsts, len(places)), owners[firsts]
@@ -108,8 +108,12 @@ def _tiles(docs: pa.RecordBatch, settings: RunSettings) -> Iterator[pa.RecordBat
         yield pa.record_batch(keys | tiles | {"boundaries": lists_of(groups, places)})
 
 
-def _live_boundaries(words: np.ndarray, places: np.ndarray, scale: int, spacing: int) -> np.ndarray:
-    """Which boundaries pass a test that all inside runs do: some period matches there, and far to one side."""
+def _live_boundaries(words: np.ndarray, bounds: np.ndarray, places: np.ndarray, scale: int, spacing: int) -> np.ndarray:
+    """Which boundaries pass the tests that all inside the octave's runs do.
+
+    Some period matches there, and far to one side. And no shorter period holds all around, or else a long run would be
+    sent off again in every higher octave. Its multiples all match, so the gap between two matches gives it away.
+    """
     later = places[:, None] + np.arange(scale, 2 * scale)
     numbers, periods = np.nonzero(words.take(later, mode="clip") == words[places, None])
     reach, own, later = (spacing + 1) // 2, places[numbers, None], later[numbers, periods, None]
@@ -118,7 +122,22 @@ def _live_boundaries(words: np.ndarray, places: np.ndarray, scale: int, spacing:
         (words.take(own + steps, mode="clip") == words.take(later + steps, mode="clip")).all(axis=1)
         for steps in (spots, -1 - spots)
     )
-    return np.unique(numbers[ahead | behind])
+    periods = periods[ahead | behind]
+    live, firsts, counts = np.unique(numbers[ahead | behind], return_index=True, return_counts=True)
+    suspects = np.flatnonzero(counts > 1)
+    gaps = periods[firsts[suspects] + 1] - periods[firsts[suspects]]
+    return np.delete(live, suspects[_is_period(words, bounds, places[live[suspects]], gaps, scale)])
+
+
+def _is_period(words: np.ndarray, bounds: np.ndarray, places: np.ndarray, gaps: np.ndarray, scale: int) -> np.ndarray:
+    """Whether each gap, below ``scale``, is a period of its text from two scales before its place to four after it.
+
+    A run of the octave through that place has two periods inside this stretch. So it would also have a period that
+    divides both its own and the gap (Fine and Wilf, 1965), and belong to a lower octave.
+    """
+    ends = bounds.searchsorted(places, side="right")[:, None]
+    at = (places[:, None] + np.arange(-2 * scale, 4 * scale)).clip(bounds[ends - 1], bounds[ends] - gaps[:, None] - 1)
+    return (words.take(at) == words.take(at + gaps[:, None])).all(axis=1)
 
 
 def _solve_tile(

@@ -6,10 +6,11 @@ from fractions import Fraction
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from demandloom import runtime
-from demandloom.llm.periodic_runs import RunSettings, collapse_runs, find_runs
+from demandloom.llm.periodic_runs import RunSettings, _tiles, collapse_runs, find_runs
 from demandloom.llm.queries import run_digests
 from tests import support
 from tests.llm.corpus import documents, odd_documents
@@ -67,6 +68,21 @@ def test_every_run_is_found_whole_however_small_the_tiles(spark, settings):
         assert list(map(tuple, row.runs)) == runs and row.collapsed == collapsed(words, runs)
 
 
+def test_long_periods_that_are_nearly_all_one_short_period_are_found(spark):
+    units = [(short * 99)[:length] + ["end"] for short in (["a"], ["a", "b"], [*"aab"]) for length in range(3, 99, 4)]
+    texts = [(unit * 6)[lead : lead + 4 * len(unit)] for unit in units for lead in (0, len(unit) // 2, len(unit) - 1)]
+    found = collapse_runs(documents(spark, enumerate(map(" ".join, texts)))).orderBy("doc_id").collect()
+    assert [list(map(tuple, row.runs)) for row in found] == list(map(runs_of, texts))
+
+
+@pytest.mark.parametrize("period", [1, 2, 7, 100])
+@pytest.mark.parametrize("length", [5000, 200_000])
+def test_one_long_run_is_shipped_a_few_times_however_many_octaves_its_text_has(period, length):
+    text = " ".join(str(at % period) for at in range(length))
+    tiles = _tiles(pa.record_batch({"doc_id": [1], "text_hash": [0], "text": [text]}), RunSettings())
+    assert length <= sum(len(batch["words"].values) for batch in tiles) < 2.5 * length
+
+
 def test_digests_of_odd_rows_and_ties(spark):
     tie = "p q " * 6 + "x " * 6 + "r s t " * 6
     docs = [*odd_documents(), (1, tie), (1, tie), (1, "y\t" * 7), (2, "y y y y y"), (3, "é ü\n" * 4 + "é")]
