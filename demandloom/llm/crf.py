@@ -19,19 +19,23 @@ class Chain(NamedTuple):
     transitions: np.ndarray
 
 
-def viterbi(scores: Sequence[float], transitions: Sequence[Sequence[float]]) -> list[bool]:
-    """The best labelling of one sequence, given what label 1 scores at each position. Ties go to label 1."""
-    if not scores:
-        return []
+def viterbi(scores: Sequence[float], transitions: Sequence[Sequence[float]]) -> bytearray:
+    """The best labelling of one sequence, given what label 1 scores at each position. Ties go to label 1.
+
+    It takes a byte per position: first for the best label before either label, and then for the position's own.
+    """
+    path = bytearray(len(scores))
+    if not path:
+        return path
     (stay_low, rise), (fall, stay_high) = transitions
-    low, high, came_from_high = 0.0, scores[0], []
-    for score in scores[1:]:
-        came_from_high.append((high + fall >= low + stay_low, high + stay_high >= low + rise))
-        low, high = max(high + fall, low + stay_low), max(high + stay_high, low + rise) + score
-    labels = [high >= low]
-    for choices in reversed(came_from_high):
-        labels.append(choices[labels[-1]])
-    return labels[::-1]
+    low, high = 0.0, scores[0]
+    for at in range(1, len(path)):
+        path[at] = (high + fall >= low + stay_low) | (high + stay_high >= low + rise) << 1
+        low, high = max(high + fall, low + stay_low), max(high + stay_high, low + rise) + scores[at]
+    label = int(high >= low)
+    for at in reversed(range(len(path))):
+        path[at], label = label, path[at] >> label & 1
+    return path
 
 
 def gradient(chain: Chain, features: np.ndarray, labels: np.ndarray, bounds: np.ndarray) -> Chain:

@@ -78,22 +78,24 @@ class Training:
 
 
 class _Lines:
-    """The lines of a slice of texts, and what is counted in each."""
+    """The lines with words in a slice of texts, and what is counted in each. Of the others, only a flag is kept."""
 
     def __init__(self, texts: pa.Array):
         split = pc.split_pattern(texts, "\n")
-        self.texts, self.bounds = split.flatten(), bounds_of(pc.list_value_length(split).to_numpy())
+        every, self.all_bounds = split.flatten(), bounds_of(pc.list_value_length(split).to_numpy())
+        self.has_words = ~pc.or_(pc.ascii_is_space(every), pc.equal(every, "")).to_numpy(zero_copy_only=False)
+        self.texts = every.filter(self.has_words)
+        self.bounds = np.flatnonzero(self.has_words).searchsorted(self.all_bounds)
         owners = np.arange(len(texts)).repeat(np.diff(self.bounds))
         words, word_bounds = numbered_words(self.texts)
         self.words = np.diff(word_bounds)
-        self.has_words = self.words > 0
 
         data, byte_bounds = flat_bytes(self.texts)
         kinds = _KIND_OF[data]
         self.kinds = {name: _sums(kinds == number, byte_bounds) for number, name in enumerate(_KINDS)}
         self.chars = np.diff(byte_bounds) - self.kinds["unseen"]
         numbers = numbered(owners * len(owners) + numbered(self.texts))
-        self.is_repeat = self.has_words & (np.diff(np.maximum.accumulate(numbers), prepend=-1) == 0)
+        self.is_repeat = np.diff(np.maximum.accumulate(numbers), prepend=-1) == 0
         word_owners = owners.repeat(self.words)
         self.stutters = _sums((np.diff(words, prepend=-1) == 0) & (np.diff(word_owners, prepend=-1) == 0), word_bounds)
         self.repeated_words = _sums(_in_repeated_windows(words, word_owners), word_bounds)
@@ -101,18 +103,30 @@ class _Lines:
     def per_text(self, values: np.ndarray) -> np.ndarray:
         return _sums(values, self.bounds)
 
-    def features(self) -> tuple[np.ndarray, np.ndarray]:
-        """The rules' values for each line that has words, and the bounds of each text among those lines."""
-        values = {
-            "any_line": np.ones(len(self.words)),
-            "log_words": np.log1p(self.words),
-            "few_words": self.words <= 4,
-            "ends_a_sentence": pc.match_substring_regex(self.texts, _SENTENCE_END).to_numpy(zero_copy_only=False),
-            "repeats_a_line": self.is_repeat,
-            "stutter_share": self.stutters / np.maximum(self.words, 1),
-        } | {f"{name}_share": counts / np.maximum(self.chars, 1) for name, counts in self.kinds.items()}
-        matrix = np.column_stack([values[rule] for rule in RULE_WEIGHTS])
-        return matrix[self.has_words], bounds_of(self.per_text(self.has_words))
+    def rule_values(self) -> Iterator[np.ndarray]:
+        """The lines' values, for one rule at a time."""
+        plain = {
+            "any_line": lambda: np.ones(len(self.words)),
+            "log_words": lambda: np.log1p(self.words),
+            "few_words": lambda: self.words <= 4,
+            "ends_a_sentence": lambda: np.asarray(pc.match_substring_regex(self.texts, _SENTENCE_END), bool),
+            "repeats_a_line": lambda: self.is_repeat,
+            "stutter_share": lambda: self.stutters / self.words,
+        }
+        for rule in RULE_WEIGHTS:
+            yield plain[rule]() if rule in plain else self.kinds[rule.removesuffix("_share")] / self.chars
+
+    def labels(self, chain: crf.Chain) -> np.ndarray:
+        """Whether each line is content in the best labelling of its text."""
+        scores = memoryview(sum(weight * values for weight, values in zip(chain.weights, self.rule_values())))
+        transitions, texts = chain.transitions.tolist(), pairwise(self.bounds.tolist())
+        return np.frombuffer(b"".join(crf.viterbi(scores[first:stop], transitions) for first, stop in texts), bool)
+
+    def with_blanks(self, labels: np.ndarray) -> pa.ListArray:
+        """For each text, the labels of all its lines, null for those without words."""
+        every = np.zeros(len(self.has_words), bool)
+        every[self.has_words] = labels
+        return lists_of(self.all_bounds, pa.array(every, mask=~self.has_words))
 
 
 def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -131,19 +145,15 @@ def _in_repeated_windows(words: np.ndarray, owners: np.ndarray) -> np.ndarray:
 
 def label_lines(column: str, chain: crf.Chain = UNTRAINED) -> Column:
     """A struct of a whole text's counts, its ``content_words``, and ``is_content`` per line, null if blank."""
-    transitions, fields = chain.transitions.tolist(), (*_COUNTS, "content_words")
+    fields = (*_COUNTS, "content_words")
 
     @F.arrow_udf(", ".join([*(f"{name} long" for name in fields), "is_content array<boolean>"]))
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lines in map(_Lines, text_slices(columns)):
-            features, bounds = lines.features()
-            scores, is_content = (features * chain.weights).sum(axis=1).tolist(), np.zeros(len(lines.words), bool)
-            sequences = (scores[first:stop] for first, stop in pairwise(bounds.tolist()))
-            is_content[lines.has_words] = [label for own in sequences for label in crf.viterbi(own, transitions)]
+            is_content = lines.labels(chain)
             counts = lines.words, lines.chars, lines.kinds["symbol"], lines.is_repeat, lines.repeated_words
             sums = map(lines.per_text, (*counts, lines.words * is_content))
-            labels = lists_of(lines.bounds, pa.array(is_content, mask=~lines.has_words))
-            yield pa.StructArray.from_arrays([*sums, labels], [*fields, "is_content"])
+            yield pa.StructArray.from_arrays([*sums, lines.with_blanks(is_content)], [*fields, "is_content"])
 
     return decode(whole_text(column))
 
@@ -157,7 +167,8 @@ def judge_documents(docs: DataFrame, chain: crf.Chain = UNTRAINED, rules: Rules
     counts is never kept; for any other, its ``content_share`` of words decides. ``is_content`` labels its lines.
 
     Each row is judged by its own text, so null and repeated ids pass through, and other columns are not read. A null
-    text is empty: it counts zero and fails. A text of any length is read whole, in about 30 times its size of memory.
+    text is empty: it counts zero and fails. A text of any length is read whole. Prose takes about 30 times its size
+    of memory, and the worst case, a letter on each line, about 100 times.
     """
     judged = docs.select(F.col("doc_id").cast("long"), whole_text(), label_lines("text", chain).alias("lines"))
     words, share = F.col("n_words"), F.coalesce(F.try_divide("content_words", "n_words"), F.lit(0.0))
@@ -206,9 +217,9 @@ def fit_line_labeller(examples: DataFrame, training: Training = Training()) -> c
         for batch in batches:
             labels = pc.list_flatten(batch["is_content"]).fill_null(False)
             for lines in map(_Lines, text_slices([batch["text"]])):
-                (features, bounds), own = lines.features(), labels[: len(lines.words)].filter(lines.has_words)
-                labels, values = labels[len(lines.words) :], lists_of(bounds * len(RULE_WEIGHTS), features.ravel())
-                yield pa.record_batch({"features": values, "labels": lists_of(bounds, own)})
+                own, labels = labels[: len(lines.has_words)].filter(lines.has_words), labels[len(lines.has_words) :]
+                values = lists_of(lines.bounds * len(RULE_WEIGHTS), np.column_stack(list(lines.rule_values())).ravel())
+                yield pa.record_batch({"features": values, "labels": lists_of(lines.bounds, own)})
 
     line_cnt = F.size(F.split("text", "\n"))
     is_usable = (line_cnt == F.array_size("is_content")) & (line_cnt <= training.max_lines)

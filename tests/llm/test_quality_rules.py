@@ -1,15 +1,17 @@
 """Counts against plain loops, the random field against all labellings, and verdicts on held-out documents."""
 
 import re
+import tracemalloc
 from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
 from demandloom.llm import crf, recipe
-from demandloom.llm.quality_rules import UNTRAINED, fit_line_labeller, judge_documents, spliced_examples
+from demandloom.llm.quality_rules import UNTRAINED, _Lines, fit_line_labeller, judge_documents, spliced_examples
 from demandloom.llm.queries import quality_verdicts
 from tests import support
 from tests.llm.corpus import documents, odd_documents, sample_rows
@@ -33,6 +35,7 @@ def counted_plainly(doc_id, text):
 
 def test_counts_equal_plain_loops_on_odd_rows(spark):
     texts = ["a a a a", "a b", "c a b c", "x\n\nx\n \n \nx\r\nx", "é#\n" * 3, "one two\nthree one\ntwo three"]
+    texts += ["\x1c\n\x1f\n\x85\n\xa0\n\x00\n" * 2]
     long_text = "\n".join(f"Line {number % 150_000} of a long text." for number in range(160_000))
     rows = [*odd_documents(), *enumerate([*texts, long_text])]
     judged = judge_documents(documents(spark, rows)).select(*COUNTS, "kept").collect()
@@ -49,6 +52,20 @@ def test_tables_without_words_train_nothing_and_keep_nothing(spark, rows):
     assert [(row.kept, row.content_share) for row in judge_documents(docs, chain).collect()] == [(False, 0)] * len(rows)
 
 
+@pytest.mark.parametrize("line, most", [("\n", 10), (" \t\r\x0b\x0c\n", 10), ("a\n", 80)])
+def test_a_text_of_very_many_short_lines_is_labelled_in_bounded_memory(line, most):
+    text = line * 100_000
+    texts = pa.array([text])
+    tracemalloc.start()
+    try:
+        lines = _Lines(texts)
+        labels = lines.with_blanks(lines.labels(UNTRAINED))
+        assert tracemalloc.get_traced_memory()[1] < most * len(text)
+    finally:
+        tracemalloc.stop()
+    assert labels[0].as_py()[1:] == [False if line.strip() else None] * 99_999 + [None]
+
+
 def score_of(labels, scores, transitions):
     return np.dot(labels, scores) + sum(transitions[pair] for pair in pairwise(labels))
 
@@ -60,7 +77,7 @@ def test_viterbi_finds_the_best_of_all_labellings(length):
         scores, transitions = dice.normal(size=length), dice.normal(size=(2, 2))
         best = max(product((0, 1), repeat=length), key=lambda labels: score_of(labels, scores, transitions))
         assert tuple(crf.viterbi(scores.tolist(), transitions.tolist())) == best
-    assert crf.viterbi([0.0] * length, [[0, 0], [0, 0]]) == [True] * length
+    assert list(crf.viterbi([0.0] * length, [[0, 0], [0, 0]])) == [True] * length
 
 
 def test_the_gradient_is_that_of_the_likelihood_summed_over_all_labellings():
