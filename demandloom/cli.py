@@ -12,6 +12,7 @@ from typing import TypeVar
 from pyspark.sql import SparkSession
 
 from demandloom.models.explain import rank_features
+from demandloom.models.progress import PROGRESS_SETTING
 from demandloom.plans.daily import backtest, classical, lines, months, products
 from demandloom.plans.daily.config import DailyConfig
 from demandloom.plans.daily.profile import line_profile_report
@@ -235,7 +236,10 @@ def build_parser() -> ArgumentParser:
         job.add_argument("--draws", type=int, help="settings that the tuned model tries")
         job.add_argument("--ledger", help="folder of finished fits, from which a stopped search goes on")
 
-    add_job("explain", _explain, *line_range, "--cutoff").add_argument("job", choices=("daily", "weekly"))
+    explain = add_job("explain", _explain, *line_range, "--cutoff")
+    explain.add_argument("job", choices=("daily", "weekly"))
+    for job in (daily, weekly, plan, train, explain):
+        job.add_argument("--progress", help="folder of finished trees, from which a stopped fit on large data goes on")
     for name, job in jobs.choices.items():
         if not name.startswith(("hourly", "ingest")):
             job.add_argument("--stored", action="store_true", help="the input is the --tables folder of ingest")
@@ -256,6 +260,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     if options.run not in (_hourly, _stream, _weekly_train) and list_names(spark, options.output):
         raise SystemExit(f"{options.output} is not empty, and reports are never overwritten")
+    if "progress" in options:
+        spark.conf.set(PROGRESS_SETTING, options.progress)
     if "stored" in options:
         options.input = Catalog(spark, options.input)
     options.run(spark, options)
