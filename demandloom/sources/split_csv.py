@@ -39,7 +39,7 @@ def read_split_csv(spark: SparkSession, path: str, columns: Sequence[str], check
 
     An empty field is null, and an empty quoted one an empty text. Missing fields are null, and surplus ones are
     dropped. A quote opens a field only at its start. A file that ends inside quotes fails the job, and so does, with
-    ``check_header``, one whose header is not ``columns``.
+    ``check_header``, one whose header is not ``columns``. Bytes that are not UTF-8 become U+FFFD.
     """
     files = list_files(spark, path).where("length > 0")
     figures = F.count("*"), F.sum("length"), F.min("path"), F.bool_or(F.col("path").rlike(_COMPRESSED))
@@ -73,7 +73,7 @@ def read_split_csv(spark: SparkSession, path: str, columns: Sequence[str], check
     noted = ranges.mapInArrow(note_effects, f"{ranges.schema.toDDL()}, end_states array<long>, boundaries array<long>")
     pieces = materialize(in_tasks(_pieces(noted)))
     fields = pieces.mapInArrow(parse, ", ".join(f"{name} string" for name in _field_names(len(columns))))
-    return fields.select(*(F.make_valid_utf8(field).alias(name) for field, name in zip(fields.columns, columns)))
+    return fields.toDF(*columns)
 
 
 def _can_open(path: str) -> bool:
@@ -145,6 +145,8 @@ def _parse(text: bytes, width: int) -> Iterator[pa.Table]:
     """Whole records in so many columns. Those with another number of fields are parsed apart and fitted."""
     if not text.strip(_LINE_BREAKS):
         return
+    # Arrow can hand over a ragged record only if it is valid UTF-8.
+    text = text if text.isascii() else text.decode(errors="replace").encode()
     names, ragged = _field_names(width), defaultdict(list)
 
     def set_aside(record: csv.InvalidRow) -> str:

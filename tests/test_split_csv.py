@@ -49,6 +49,16 @@ def test_stray_quotes_and_ragged_records_read_as_they_do_from_start_to_end(spark
     assert sorted(read, key=repr) == sorted(expected, key=repr)
 
 
+def test_bytes_that_are_not_utf8_are_replaced_in_ragged_records_too(spark, tmp_path):
+    # Made up for the test: a file in Latin-1.
+    (tmp_path / "lines.csv").write_bytes("a,b,c,d,e\nP1,café,C,D,1\nP2,café\nP3,café,C,D,3,é\n".encode("latin-1"))
+    assert rows(read_table(spark, f"{tmp_path}/lines.csv", DEMAND_LINES)) == [
+        ("P1", "caf\ufffd", "C", "D", "1"),
+        ("P2", "caf\ufffd", None, None, None),
+        ("P3", "caf\ufffd", "C", "D", "3"),
+    ]
+
+
 def test_every_file_of_a_folder_has_its_header_and_all_must_agree(spark, tmp_path):
     (folder := tmp_path / "stores.csv").mkdir()
     texts = {"a": "\ufeffStore,Type,Size\n1,A,5\n", "b": "store,type,size\n2,,6", "c": "Store,Type,Size", "d": ""}
