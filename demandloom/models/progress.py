@@ -38,7 +38,7 @@ class TreeJournal:
         self._spark, self._fits, self._folders = store.blocks.sparkSession, fits, []
         if root := _root(self._spark):
             digests = store.digests(["is_train"])
-            names = (_checksum(_origin(fit, digests[fit.view]), replace(fit.settings, tree_cnt=0)) for fit in fits)
+            names = (_hashed(_origin(fit, digests[fit.view]), replace(fit.settings, tree_cnt=0)) for fit in fits)
             self._folders = [f"{root}/trees-{name}" for name in names]
 
     def models(self) -> list[Ensemble]:
@@ -76,7 +76,7 @@ def kept_shares(store: Store, trees: Iterable[tuple[Fit, int]], shares: DataFram
         (_origin(fit, digests[fit.view]), fit.settings, fit.view.problem_no, fit.trial_no, tree_no)
         for fit, tree_no in trees
     ]
-    commits = CommitLog(spark, f"{root}/shares-{_checksum(sources, store.shard_rows)}")
+    commits = CommitLog(spark, f"{root}/shares-{_hashed(sources, store.shard_rows)}")
     if not (saved := commits.read()):
         own = OwnFolders(spark).create(commits.folder, "rows-")
         shares.write.mode("append").parquet(own)
@@ -92,7 +92,7 @@ def _origin(fit: Fit, digest: str) -> tuple:
     return digest, fit.view.width, fit.view.mean, fit.view.unit
 
 
-def _checksum(*parts: object) -> str:
+def _hashed(*parts: object) -> str:
     return hashlib.sha256(repr(parts).encode()).hexdigest()[:32]
 
 
