@@ -1,5 +1,7 @@
 """Each operator applied with its production settings to a whole table, with digests in place of bulky results."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from demandloom.llm.bpe import BytePairCodec, read_ranks
 from demandloom.llm.embedding_dedup import embedding_groups
 from demandloom.llm.periodic_runs import collapse_runs
 from demandloom.llm.quality_rules import fit_line_labeller, judge_documents, spliced_examples
-from demandloom.llm.secret_scan import BASE_RULES, find_secrets
+from demandloom.llm.secret_scan import BASE_RULES, FORMAT_RULES, find_secrets
 from demandloom.llm.simhash import near_duplicate_groups
 from demandloom.llm.tables import DOCUMENTS, EMBEDDINGS, PAGES, read_corpus
 from demandloom.llm.token_files import read_token_files, write_token_files
@@ -59,7 +61,10 @@ def embedding_duplicates(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, source: Source) -> DataFrame:
-    """Every document's number of secrets of each base kind, a digest of their spans, and the spans of all kinds."""
+    """Every document's number of secrets of each base kind, a digest of their spans, and the spans of all kinds.
+
+    The span of a base kind is its whole match, so that of an assignment starts at the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -68,7 +73,8 @@ def secret_findings(spark: SparkSession, source: Source) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     base_kinds = [rule.kind for rule in BASE_RULES]
-    return find_secrets(read_corpus(spark, source, DOCUMENTS)).select(
+    rules = [*(replace(rule, whole_match=True) for rule in BASE_RULES), *FORMAT_RULES]
+    return find_secrets(read_corpus(spark, source, DOCUMENTS), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(written_out(of_kinds(*base_kinds)), 256).alias("base_sha256"),

@@ -21,13 +21,14 @@ class Rule:
     """A kind of secret, found as the leftmost non-overlapping matches of a Java pattern that never matches nothing.
 
     The secret is the numbered ``group``, with which the match must end. A match is dropped if that has fewer than
-    ``min_length`` characters.
+    ``min_length`` characters. Its span is the secret alone, or with ``whole_match`` also what leads up to it.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 0
+    whole_match: bool = False
 
 
 # A value assigned to a telling name, a cloud access key id, and a long run of hex digits.
@@ -108,13 +109,15 @@ def _locate(text: Column, matches: Column, rule: Rule, number: int) -> Column:
     gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
     ends = _running_totals(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
 
-    def span(end: Column, secret: Column) -> Column:
-        fields = {"start": end - F.length(secret), "rule": F.lit(number), "end": end, "kind": F.lit(rule.kind)}
-        found = F.struct(*(value.alias(name) for name, value in fields.items()))
-        return F.when(F.length(secret) >= rule.min_length, found)
+    def covered(match: Column, secret: Column) -> Column:
+        return F.when(F.length(secret) >= rule.min_length, F.length(match if rule.whole_match else secret))
+
+    def span(end: Column, length: Column) -> Column:
+        fields = {"start": end - length, "rule": F.lit(number), "end": end, "kind": F.lit(rule.kind)}
+        return F.when(length.isNotNull(), F.struct(*(value.alias(name) for name, value in fields.items())))
 
     secrets = F.regexp_extract_all(text, pattern, rule.group) if rule.group else matches
-    return F.array_compact(F.zip_with(ends, secrets, span))
+    return F.array_compact(F.zip_with(ends, F.zip_with(matches, secrets, covered), span))
 
 
 def _running_totals(steps: Column) -> Column:
