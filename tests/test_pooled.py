@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from demandloom.kernels.boosting import Boosting, bin_inputs, fit_predict
 from demandloom.kernels.ensembles import Forest, Tree
-from demandloom.models import boosted, forests, pooled, store
+from demandloom.models import boosted, forests, pooled, shards, store
 from demandloom.models.problems import Inputs, Problem
 from demandloom.operators import tallies
 from demandloom.runtime import shared_root
@@ -172,6 +172,24 @@ def test_a_spread_fit_walks_each_tree_once_never_shuffles_again_and_leaves_no_fo
     assert not [name for name in set(list_names(spark, shared_root(spark))) - before if name.startswith("forecasts-")]
 
 
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_passes_are_sent_no_rows_where_scratch_space_is_mounted(spark, examples, monkeypatch, is_mounted):
+    shared = store.build_store(examples, ["row"], [problem({1: Boosting(tree_cnt=2, max_depth=2)})], shard_rows=500)
+    (gathered,), passes = boosted.models(shared, shared.fits), []
+
+    def noted_tally(rows, *arguments):
+        passes.append((rows.toArrow().nbytes < 2 * TRAIN_ROWS, rows.rdd.getNumPartitions()))
+        return tallies.tally(rows, *arguments)
+
+    monkeypatch.setattr(boosted, "tally", noted_tally)
+    monkeypatch.setattr(store, "GATHERED_BYTES", 0)
+    if not is_mounted:
+        monkeypatch.setattr(shards, "qualified", lambda _, folder: f"hdfs://cluster{folder}")
+    assert list(boosted.models(shared, shared.fits)[0].nodes()) == list(gathered.nodes())
+    assert passes == [(is_mounted, spark.sparkContext.defaultParallelism)] * 4
+    assert not [name for name in list_names(spark, shared_root(spark)) if name.startswith("shards-")]
+
+
 def test_a_spread_fit_goes_on_when_the_executors_lose_what_they_hold(spark, examples, monkeypatch):
     problems, carry = [problem({1: Boosting(tree_cnt=3, max_depth=2)})], boosted._carry
     (undisturbed,) = pooled.fit(examples, ["row"], problems)
