@@ -190,6 +190,15 @@ def test_passes_are_sent_no_rows_where_scratch_space_is_mounted(spark, examples,
     assert not [name for name in list_names(spark, shared_root(spark)) if name.startswith("shards-")]
 
 
+def test_models_whose_own_rows_fit_a_task_need_no_pass_over_a_larger_store(examples, monkeypatch):
+    trials = {1: Boosting(4), 2: Boosting(9, row_share=0.7, column_share=0.6)}
+    shared = store.build_store(examples, ["row"], [problem(trials), problem(trials, 300)], shard_rows=700)
+    gathered = [list(model.nodes()) for model in boosted.models(shared, shared.fits)]
+    monkeypatch.setattr(store, "GATHERED_BYTES", shared.size - 1)
+    monkeypatch.setattr(boosted, "tally", lambda *_: pytest.fail("made a pass over all shards"))
+    assert [list(model.nodes()) for model in boosted.models(shared, shared.fits)] == gathered
+
+
 def test_a_spread_fit_goes_on_when_the_executors_lose_what_they_hold(spark, examples, monkeypatch):
     problems, carry = [problem({1: Boosting(tree_cnt=3, max_depth=2)})], boosted._carry
     (undisturbed,) = pooled.fit(examples, ["row"], problems)
