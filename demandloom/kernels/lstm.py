@@ -20,11 +20,24 @@ class Recurrent:
     seed: int = 42
 
 
+class _Tape:
+    """Room for all that a batch of one shape computes. It is cut into steps once, and serves batch after batch."""
+
+    def __init__(self, rows: int, steps: int, units: int, dtype: np.dtype):
+        self.reads = np.zeros((steps + 1, rows, units + 2), dtype)
+        self.reads[:, :, units + 1] = 1
+        self.gates, self.d_gates = np.empty((2, steps, 4, rows, units), dtype)
+        self.cells, self.shares = np.zeros((steps + 1, rows, units), dtype), np.empty((4, rows, units), dtype)
+        states = zip(self.reads, self.gates, self.cells, self.cells[1:], self.reads[1:, :, :units])
+        self.forward = [(read, gate, gate[:3], *gate, *state) for read, gate, *state in states]
+        self.backward = [(gate[1], gate[2], d_gate, *d_gate) for gate, d_gate in zip(self.gates, self.d_gates)]
+
+
 class Network:
     """Maps a (rows, steps) matrix of sequences to one value per row."""
 
     def __init__(self, settings: Recurrent, dtype: type = np.float32):
-        self.settings = settings
+        self.settings, self._tapes = settings, {}
         self.random = np.random.default_rng(settings.seed)
         units = settings.units
         self.weights = np.zeros(4 * (units + 2) * units + units + 1, dtype)
@@ -65,40 +78,57 @@ class Network:
             momentum[np.abs(momentum) < 1e-25] = 0
             yield squared_error / len(targets)
 
-    def _forward(self, sequences: np.ndarray) -> tuple[np.ndarray, ...]:
-        (rows, steps), units, dtype = sequences.shape, self.settings.units, self.weights.dtype
-        reads = np.zeros((steps + 1, rows, units + 2), dtype)
-        reads[:-1, :, units], reads[:, :, units + 1] = sequences.T, 1
-        gates, cells = np.empty((steps, 4, rows, units), dtype), np.zeros((steps + 1, rows, units), dtype)
-        for step, gate in enumerate(gates):
-            np.matmul(reads[step], self.gates, out=gate)
-            gate[:3] = 0.5 * np.tanh(0.5 * gate[:3]) + 0.5
-            np.maximum(gate[3], 0, out=gate[3])
+    def _forward(self, sequences: np.ndarray) -> tuple[np.ndarray, _Tape]:
+        units, half = self.settings.units, np.array(0.5, self.weights.dtype)
+        if sequences.shape not in self._tapes:
+            self._tapes[sequences.shape] = _Tape(*sequences.shape, units, self.weights.dtype)
+        tape = self._tapes[sequences.shape]
+        tape.reads[:-1, :, units], zeros, product = sequences.T, tape.cells[0], tape.shares[0]
+        # The logistic function is (1 + tanh(x / 2)) / 2, and halving the weights halves x in all steps at once.
+        halved = self.gates.copy()
+        halved[:3] *= half
+        for read, gate, squashed, entry, forget, output, candidate, earlier, cell, hidden in tape.forward:
+            np.matmul(read, halved, gate)
+            np.tanh(squashed, squashed)
+            squashed *= half
+            squashed += half
+            np.maximum(candidate, zeros, out=candidate)
             # Cells are sums of non-negative terms, so their ReLU is the identity.
-            cells[step + 1] = gate[1] * cells[step] + gate[0] * gate[3]
-            reads[step + 1, :, :units] = gate[2] * cells[step + 1]
-        return reads[-1, :, :units] @ self.head[:units] + self.head[units], reads, gates, cells
+            np.multiply(forget, earlier, cell)
+            cell += np.multiply(entry, candidate, product)
+            hidden[:] = np.multiply(output, cell, product)
+        return tape.reads[-1, :, :units] @ self.head[:units] + self.head[units], tape
 
     def loss_and_gradient(self, sequences: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
         """The mean squared error and its derivative by ``weights``, from backpropagation through time."""
         units = self.settings.units
-        outputs, reads, gates, cells = self._forward(sequences)
+        outputs, tape = self._forward(sequences)
+        reads, gates, cells = tape.reads, tape.gates, tape.cells
         misses = (outputs - targets).astype(self.weights.dtype)
         d_output = 2 * misses / len(misses)
 
-        d_gates = gates * (1 - gates)
+        d_gates = np.subtract(1, gates, tape.d_gates)
+        d_gates *= gates
         d_gates[:, 0] *= gates[:, 3]
         d_gates[:, 1] *= cells[:-1]
         d_gates[:, 2] *= cells[1:]
         d_gates[:, 3] = gates[:, 0] * (gates[:, 3] > 0)
         backward = np.ascontiguousarray(self.gates[:, :units].transpose(0, 2, 1))
-        d_hidden, d_cell = np.outer(d_output, self.head[:units]), 0
-        for gate, d_gate in zip(gates[::-1], d_gates[::-1]):
-            d_cell = d_cell + d_hidden * gate[2]
-            d_gate[:2] *= d_cell
-            d_gate[2] *= d_hidden
-            d_gate[3] *= d_cell
-            d_hidden, d_cell = (d_gate @ backward).sum(axis=0), d_cell * gate[1]
+        d_hidden, d_cell = np.outer(d_output, self.head[:units]), np.zeros_like(cells[0])
+        first, second, third, fourth = tape.shares
+        for step in reversed(range(len(gates))):
+            forget, output, d_gate, d_entry, d_forget, d_exit, d_candidate = tape.backward[step]
+            d_cell += np.multiply(d_hidden, output, first)
+            d_entry *= d_cell
+            d_forget *= d_cell
+            d_exit *= d_hidden
+            d_candidate *= d_cell
+            if step:
+                np.matmul(d_gate, backward, tape.shares)
+                np.add(first, second, d_hidden)
+                d_hidden += third
+                d_hidden += fourth
+                d_cell *= forget
 
         by_gate = reads[:-1].reshape(-1, units + 2).T @ d_gates.transpose(1, 0, 2, 3).reshape(4, -1, units)
         gradient = np.concatenate([by_gate.ravel(), d_output @ reads[-1, :, :units], d_output.sum(keepdims=True)])
