@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from demandloom.kernels.boosting import Boosting, bin_inputs, fit_predict
+from demandloom.kernels.boosting import Boosting, _Cells, bin_inputs, fit_predict
 from tests.support import peak_bytes
 
 
@@ -12,3 +12,19 @@ def test_repeated_inputs_and_empty_bins_change_no_forecast_and_take_no_histogram
     once, repeated = (bin_inputs(np.tile(flags, times), 400, boosting.bins) for times in (1, 30))
     np.testing.assert_array_equal(fit_predict(repeated, labels, boosting), fit_predict(once, labels, boosting))
     assert peak_bytes(lambda: fit_predict(repeated, labels, boosting)) < 2 * 8 * len(repeated.codes) * boosting.bins
+
+
+def test_roots_are_added_up_in_runs_and_give_the_forecasts_of_counting_row_by_row(monkeypatch):
+    inputs = np.random.default_rng(1).normal(size=(1100, 70)).astype(np.float32)
+    binned, labels, boosting = bin_inputs(inputs, 1000, 64), inputs[:1000] @ np.arange(70.0), Boosting(tree_cnt=5)
+    count, counted = _Cells._count, []
+
+    def noted_count(cells, weights, rows):
+        counted.append(len(rows))
+        return count(cells, weights, rows)
+
+    monkeypatch.setattr(_Cells, "_count", noted_count)
+    in_runs = fit_predict(binned, labels, boosting)
+    assert max(counted) <= len(labels) / 2
+    monkeypatch.setattr(_Cells, "sort_rows", lambda _: None)
+    np.testing.assert_array_equal(fit_predict(binned, labels, boosting), in_runs)
