@@ -266,6 +266,23 @@ def test_one_forest_is_dealt_to_all_cores_and_has_no_cap_on_its_leaves(spark, ex
     assert tasks == [cores] and all(len(tree.parents) > TRAIN_ROWS / 10 for tree in models[1].trees)
 
 
+@pytest.mark.parametrize("nodes_per_pass", [1000, 3])
+def test_the_tops_of_a_forest_count_one_child_of_a_split_while_there_is_room(examples, monkeypatch, nodes_per_pass):
+    settings = Forest(tree_cnt=2, min_leaf_rows=200)
+    shared = store.build_store(examples, ["row"], [problem({1: settings})], shard_rows=1500)
+    (gathered,), histograms, counted = forests.models(shared, shared.fits), forests._histograms, Counter()
+
+    def noted_histograms(*arguments):
+        counted.update((tree, (node + 1) // 2) for tree, nodes in arguments[-1].items() for node in nodes)
+        return histograms(*arguments)
+
+    monkeypatch.setattr(forests, "_histograms", noted_histograms)
+    monkeypatch.setattr(forests, "_PASS_CELLS", nodes_per_pass * INPUTS.shape[1] * settings.bins)
+    monkeypatch.setattr(store, "GATHERED_BYTES", 0)
+    assert list(forests.models(shared, shared.fits)[0].nodes()) == list(gathered.nodes())
+    assert len(counted) > 6 and max(counted.values()) == (1 if nodes_per_pass > 3 else 2)
+
+
 def test_a_large_node_that_cannot_be_split_forecasts_without_a_hand_off(spark, monkeypatch):
     row = np.arange(3000)
     inputs, labels = np.maximum(row - 2000, 0).astype(np.float32)[:, None], np.where(row > 2000, 50.0 + row % 7, 0)
