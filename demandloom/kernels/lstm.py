@@ -1,5 +1,6 @@
 """One LSTM layer (Hochreiter and Schmidhuber, 1997) with ReLU activation and a linear output, trained by Adam."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -7,6 +8,7 @@ import numpy as np
 
 # Adam's decay rates and its guard against division by zero (Kingma and Ba, 2015).
 _MOMENTUM_DECAY, _VARIANCE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
+_CACHE_LINE_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -20,17 +22,28 @@ class Recurrent:
     seed: int = 42
 
 
+def _aligned_zeros(shape: tuple[int, ...], dtype: np.dtype | type) -> np.ndarray:
+    """Zeros that start on a cache line. Elsewhere, each of the processor's widest loads and stores touches two."""
+    size = math.prod(shape) * np.dtype(dtype).itemsize
+    room = np.zeros(size + _CACHE_LINE_BYTES, np.uint8)
+    return room[-room.ctypes.data % _CACHE_LINE_BYTES :][:size].view(dtype).reshape(shape)
+
+
 class _Tape:
     """Room for all that a batch of one shape computes. It is cut into steps once, and serves batch after batch."""
 
     def __init__(self, rows: int, steps: int, units: int, dtype: np.dtype):
-        self.reads = np.zeros((steps + 1, rows, units + 2), dtype)
+        self.reads = _aligned_zeros((steps + 1, rows, units + 2), dtype)
         self.reads[:, :, units + 1] = 1
-        self.gates, self.d_gates = np.empty((2, steps, 4, rows, units), dtype)
-        self.cells, self.shares = np.zeros((steps + 1, rows, units), dtype), np.empty((4, rows, units), dtype)
+        self.gates = _aligned_zeros((steps, 4, rows, units), dtype)
+        # Derivatives are worked out for all steps at once, so they lie gate by gate.
+        self.by_gate, self.d_gates = _aligned_zeros((2, 4, steps, rows, units), dtype)
+        self.cells = _aligned_zeros((steps + 1, rows, units), dtype)
+        self.shares, self.d_state = np.split(_aligned_zeros((6, rows, units), dtype), [4])
         states = zip(self.reads, self.gates, self.cells, self.cells[1:], self.reads[1:, :, :units])
         self.forward = [(read, gate, gate[:3], *gate, *state) for read, gate, *state in states]
-        self.backward = [(gate[1], gate[2], d_gate, *d_gate) for gate, d_gate in zip(self.gates, self.d_gates)]
+        by_step = zip(self.gates, self.d_gates.swapaxes(0, 1))
+        self.backward = [(gate[1], gate[2], d_gate, *d_gate) for gate, d_gate in by_step]
 
 
 class Network:
@@ -40,10 +53,14 @@ class Network:
         self.settings, self._tapes = settings, {}
         self.random = np.random.default_rng(settings.seed)
         units = settings.units
-        self.weights = np.zeros(4 * (units + 2) * units + units + 1, dtype)
+        self.weights = _aligned_zeros((4 * (units + 2) * units + units + 1,), dtype)
         # Gates in the order input, forget, output, candidate; each reads the hidden state, the value and a bias.
         self.gates = self.weights[: -units - 1].reshape(4, units + 2, units)
         self.head = self.weights[-units - 1 :]
+        # The copies of the gates that every step multiplies by have each of their rows start on a cache line.
+        padded = units + -units % (_CACHE_LINE_BYTES // self.weights.itemsize)
+        self._halved = _aligned_zeros((4, units + 2, padded), dtype)[..., :units]
+        self._backward = _aligned_zeros((4, units, padded), dtype)[..., :units]
         orthogonal = np.linalg.qr(self.random.standard_normal((4 * units, units)))[0]
         self.gates[:, :units] = orthogonal.reshape(4, units, units).transpose(0, 2, 1)
         self.gates[:, units] = self.random.uniform(-1, 1, (4, units)) * np.sqrt(6 / (1 + 4 * units))
@@ -60,7 +77,7 @@ class Network:
 
     def train(self, sequences: np.ndarray, targets: np.ndarray) -> Iterator[float]:
         """Train in shuffled batches, and yield after each epoch the mean squared error met during it."""
-        momentum, variance = np.zeros_like(self.weights), np.zeros_like(self.weights)
+        momentum, variance, change, spread = (_aligned_zeros(self.weights.shape, self.weights.dtype) for _ in range(4))
         updates = 0
         for _ in range(self.settings.epochs):
             order, squared_error = self.random.permutation(len(targets)), 0.0
@@ -69,11 +86,13 @@ class Network:
                 loss, gradient = self.loss_and_gradient(sequences[batch], targets[batch])
                 squared_error += loss * len(batch)
                 updates += 1
-                momentum += (1 - _MOMENTUM_DECAY) * (gradient - momentum)
-                variance += (1 - _VARIANCE_DECAY) * (gradient * gradient - variance)
+                momentum += np.multiply(np.subtract(gradient, momentum, change), 1 - _MOMENTUM_DECAY, change)
+                np.subtract(np.square(gradient, change), variance, change)
+                variance += np.multiply(change, 1 - _VARIANCE_DECAY, change)
                 warm_up = (1 - _VARIANCE_DECAY**updates) ** 0.5 / (1 - _MOMENTUM_DECAY**updates)
                 rate = self.settings.learning_rate * warm_up
-                self.weights -= rate * momentum / (np.sqrt(variance) + _EPSILON)
+                np.add(np.sqrt(variance, spread), _EPSILON, spread)
+                self.weights -= np.divide(np.multiply(momentum, rate, change), spread, change)
             # Momentum of idle units decays into subnormal numbers, on which processors are very slow.
             momentum[np.abs(momentum) < 1e-25] = 0
             yield squared_error / len(targets)
@@ -85,8 +104,8 @@ class Network:
         tape = self._tapes[sequences.shape]
         tape.reads[:-1, :, units], zeros, product = sequences.T, tape.cells[0], tape.shares[0]
         # The logistic function is (1 + tanh(x / 2)) / 2, and halving the weights halves x in all steps at once.
-        halved = self.gates.copy()
-        halved[:3] *= half
+        halved = self._halved
+        halved[:3], halved[3] = self.gates[:3] * half, self.gates[3]
         for read, gate, squashed, entry, forget, output, candidate, earlier, cell, hidden in tape.forward:
             np.matmul(read, halved, gate)
             np.tanh(squashed, squashed)
@@ -103,20 +122,22 @@ class Network:
         """The mean squared error and its derivative by ``weights``, from backpropagation through time."""
         units = self.settings.units
         outputs, tape = self._forward(sequences)
-        reads, gates, cells = tape.reads, tape.gates, tape.cells
+        reads, gates, cells = tape.reads, tape.by_gate, tape.cells
+        gates[:] = tape.gates.swapaxes(0, 1)
         misses = (outputs - targets).astype(self.weights.dtype)
         d_output = 2 * misses / len(misses)
 
         d_gates = np.subtract(1, gates, tape.d_gates)
         d_gates *= gates
-        d_gates[:, 0] *= gates[:, 3]
-        d_gates[:, 1] *= cells[:-1]
-        d_gates[:, 2] *= cells[1:]
-        d_gates[:, 3] = gates[:, 0] * (gates[:, 3] > 0)
-        backward = np.ascontiguousarray(self.gates[:, :units].transpose(0, 2, 1))
-        d_hidden, d_cell = np.outer(d_output, self.head[:units]), np.zeros_like(cells[0])
+        d_gates[0] *= gates[3]
+        d_gates[1] *= cells[:-1]
+        d_gates[2] *= cells[1:]
+        np.multiply(gates[0], gates[3] > 0, d_gates[3])
+        backward, (d_hidden, d_cell) = self._backward, tape.d_state
+        backward[:], d_cell[:] = self.gates[:, :units].transpose(0, 2, 1), 0
+        np.multiply(d_output[:, None], self.head[:units], d_hidden)
         first, second, third, fourth = tape.shares
-        for step in reversed(range(len(gates))):
+        for step in reversed(range(len(tape.backward))):
             forget, output, d_gate, d_entry, d_forget, d_exit, d_candidate = tape.backward[step]
             d_cell += np.multiply(d_hidden, output, first)
             d_entry *= d_cell
@@ -130,6 +151,6 @@ class Network:
                 d_hidden += fourth
                 d_cell *= forget
 
-        by_gate = reads[:-1].reshape(-1, units + 2).T @ d_gates.transpose(1, 0, 2, 3).reshape(4, -1, units)
+        by_gate = reads[:-1].reshape(-1, units + 2).T @ d_gates.reshape(4, -1, units)
         gradient = np.concatenate([by_gate.ravel(), d_output @ reads[-1, :, :units], d_output.sum(keepdims=True)])
         return float(misses @ misses) / len(misses), gradient

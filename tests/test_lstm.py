@@ -13,3 +13,10 @@ def test_a_later_batch_reuses_the_room_of_earlier_ones_and_none_of_their_values(
     batch, gate_bytes = (dice.random((16, 40)), dice.random(16)), 16 * 40 * 4 * Recurrent.units * used.weights.itemsize
     assert peak_bytes(lambda: used.loss_and_gradient(*batch)) < 2 * gate_bytes
     np.testing.assert_equal(used.loss_and_gradient(*batch), fresh.loss_and_gradient(*batch))
+
+
+def test_a_training_step_allocates_no_copy_of_its_gates():
+    dice, network = np.random.default_rng(0), Network(Recurrent())
+    batch, gate_bytes = (dice.random((16, 80)), dice.random(16)), 16 * 80 * 4 * Recurrent.units * 4
+    network.loss_and_gradient(*batch)
+    assert peak_bytes(lambda: network.loss_and_gradient(*batch)) < gate_bytes / 2
