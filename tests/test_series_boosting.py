@@ -1,6 +1,7 @@
 """What a boosted model of a single series spends its work on."""
 
 import numpy as np
+import pytest
 
 from demandloom.kernels.boosting import Boosting, _Cells, bin_inputs, fit_predict
 from tests.support import peak_bytes
@@ -28,3 +29,37 @@ def test_roots_are_added_up_in_runs_and_give_the_forecasts_of_counting_row_by_ro
     assert max(counted) <= len(labels) / 2
     monkeypatch.setattr(_Cells, "sort_rows", lambda _: None)
     np.testing.assert_array_equal(fit_predict(binned, labels, boosting), in_runs)
+
+
+@pytest.mark.parametrize("row_cnt", [255, 256, 3000])
+def test_runs_leave_out_each_inputs_fullest_bin_and_still_count_every_row(row_cnt):
+    dice = np.random.default_rng(2)
+    codes = np.where(dice.random((12, row_cnt)) < 0.8, np.arange(12)[:, None], dice.integers(0, 12, (12, row_cnt)))
+    codes[5] = 3
+    cells, weights = _Cells(codes, 16), 1 + dice.integers(-99, 100, row_cnt) / 2**20
+    cells.sort_rows()
+    expected = (codes[cells.features] <= cells.cuts[:, None]) @ weights
+    np.testing.assert_array_equal(cells.count_below(weights, np.arange(row_cnt)), expected)
+    assert sum(rows.size for table in cells._runs for rows in table) < codes.size / 3
+
+
+@pytest.mark.parametrize(
+    ("boosting", "layouts"),
+    [(Boosting(tree_cnt=4), 1), (Boosting(tree_cnt=4, row_share=0.6), 1), (Boosting(tree_cnt=4, column_share=0.5), 8)],
+)
+def test_targets_share_the_layout_of_their_inputs_and_get_the_forecasts_of_separate_fits(
+    monkeypatch, boosting, layouts
+):
+    inputs = np.random.default_rng(3).normal(size=(330, 20)).astype(np.float32)
+    labels = np.array([inputs[:300] @ np.arange(20.0), np.full(300, 7.0), np.square(inputs[:300, 4])])
+    binned = bin_inputs(inputs, 300, boosting.bins)
+    separately = [fit_predict(binned, target, boosting) for target in labels]
+    lay_out, laid_out = _Cells.__init__, []
+
+    def noted_layout(cells, codes, bins):
+        laid_out.append(codes.shape)
+        lay_out(cells, codes, bins)
+
+    monkeypatch.setattr(_Cells, "__init__", noted_layout)
+    np.testing.assert_array_equal(fit_predict(binned, labels, boosting), separately)
+    assert len(laid_out) == layouts
